@@ -1,0 +1,82 @@
+"""The stored history that live events are measured against."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from logwarden.operators.baselines import build_role_baselines
+from logwarden.operators.detector import Detector, FrozenDetector, risk_among_history
+from logwarden.operators.features import (
+    ExpectedSystems,
+    Habits,
+    accessed_resources,
+    all_accounts,
+    known_access_lookup,
+    live_features,
+)
+from logwarden.operators.percentiles import score_counts
+from logwarden.operators.risk import with_deviation_score
+from logwarden.plans.audit_data import AuditData
+from logwarden.sources.store import Store
+
+Scorer = Callable[[DataFrame], DataFrame]
+
+
+class FrozenHistory:
+    """Baselines, model and score distribution, saved below ``history`` when first needed.
+
+    A restarted job loads what is saved, so its results do not change with the access log.
+    """
+
+    def __init__(self, data: AuditData, store: Store):
+        self._data = data
+        self._store = Store(store.spark, store.path("history"))
+        tables = self._baseline_tables()
+        self._habits = Habits(tables["accounts"], tables["role_baselines"])
+        self._systems = ExpectedSystems(tables["dept_resources"])
+        self._known_accesses = known_access_lookup(tables["known_accesses"])
+
+    def features(self, events: DataFrame) -> DataFrame:
+        """The features of standardised live events."""
+        return live_features(events, self._habits, self._systems, self._known_accesses)
+
+    def forest_scorer(self) -> Scorer:
+        """Scores live events with the full detector."""
+        if not self._store.has("anomaly_score_counts"):
+            Detector.train(self._data.stored_features(), self._store).freeze()
+        detector = FrozenDetector.load(self._store)
+        return self._scorer(detector.score, detector.counts)
+
+    def deviation_scorer(self) -> Scorer:
+        """Scores live events by their summed deviations."""
+        if not self._store.has("raw_score_counts"):
+            history = with_deviation_score(self._data.habits.compare(self._data.log))
+            self._store.write("raw_score_counts", score_counts(history, "raw_score"))
+        counts = self._store.read("raw_score_counts")
+
+        def score(features: DataFrame) -> DataFrame:
+            return risk_among_history(with_deviation_score(features), "raw_score", counts)
+
+        return self._scorer(score, counts)
+
+    def _scorer(self, score: Scorer, counts: DataFrame) -> Scorer:
+        """Without any history there is nothing to rank against, and no event gets a score."""
+        if counts.isEmpty():
+            return lambda events: score(self.features(events.limit(0)))
+        return lambda events: score(self.features(events))
+
+    def _baseline_tables(self) -> dict[str, DataFrame]:
+        data, store = self._data, self._store
+        names = ("accounts", "role_baselines", "known_accesses", "dept_resources")
+        if all(map(store.has, names)):
+            return {name: store.read(name) for name in names}
+        log, profiles, dept_resources = data.validate()
+        baselines = data.accounts
+        return store.write_all(
+            {
+                "accounts": lambda: all_accounts(baselines, profiles),
+                "role_baselines": lambda: build_role_baselines(baselines),
+                "known_accesses": lambda: accessed_resources(log),
+                "dept_resources": lambda: dept_resources,
+            }
+        )
