@@ -1,5 +1,6 @@
 """Glue between SQL text and the DataFrame API."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
@@ -12,6 +13,16 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def stage_break(rows: DataFrame) -> DataFrame:
+    """Finish the expressions built so far before the next ones start. No data is moved.
+
+    Spark compiles a chain of joins and projections into one Java method, and copies a column's
+    whole derivation into every filter on it. Past 8,000 bytes the JVM no longer optimises a method,
+    which costs a factor of ten. An observation ends both the method and the copying.
+    """
+    return rows.observe(f"rows_{uuid.uuid4().hex}", F.expr("count(1)"))
+
+
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

@@ -5,7 +5,9 @@ the busiest account to one row per task before it shuffles, and lets a nightly j
 to stored totals.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from logwarden.functions.dates import MICROS_PER_DAY, micros_between
 from logwarden.functions.numeric import round_half_even, stable_mean
@@ -69,12 +71,23 @@ def account_habits(log: DataFrame) -> DataFrame:
 
     ``log_rows`` counts all of the account's rows, ``total_events`` those with a timestamp.
     """
-    return _habits(_event_totals(log, "user_id"))
+    return _habits(event_totals(log, "user_id"), "user_id")
+
+
+def event_totals(log: DataFrame, *keys: str) -> DataFrame:
+    """Additive totals of the events that have an account, for each value of the keys."""
+    totals = {name: f"{combine}({value})" for name, (combine, value) in _TOTALS.items()}
+    return log.where("user_id IS NOT NULL").groupBy(*keys).agg(*named(**totals))
+
+
+def habits_from_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """The habits for each value of the keys, from finer ``event_totals``."""
+    return _habits(totals.groupBy(*keys).agg(*_combined_totals()), *keys)
 
 
 def resource_totals(log: DataFrame) -> DataFrame:
     """Additive totals for each account and resource."""
-    return _event_totals(log, "user_id", "resource")
+    return event_totals(log, "user_id", "resource")
 
 
 def habits_with_resources(totals: DataFrame) -> DataFrame:
@@ -88,7 +101,7 @@ def habits_with_resources(totals: DataFrame) -> DataFrame:
             resource_set="sort_array(collect_list(resource))",
         ),
     )
-    habits = _habits(per_account, "n_unique_resources", "top_resource", "resource_set")
+    habits = _habits(per_account, "user_id", "n_unique_resources", "top_resource", "resource_set")
     return habits.select(*HABIT_COLUMNS, "log_rows")
 
 
@@ -102,12 +115,12 @@ def build_user_baselines(log: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_profiles(habits_with_resources(resource_totals(log)), profiles)
 
 
-def build_role_baselines(user_baselines: DataFrame) -> DataFrame:
+def build_role_baselines(user_baselines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean habits per privilege level. Accounts weigh the same, so no busy one defines its role."""
     means = {role_habit: stable_mean(habit) for habit, role_habit in ROLE_HABITS.items()}
     return (
         user_baselines.where("privilege_level IS NOT NULL")
-        .groupBy("privilege_level")
+        .groupBy(*by, "privilege_level")
         .agg(*named(users="count(*)", **means))
     )
 
@@ -163,12 +176,7 @@ def _after(events: DataFrame, event_id: int | None) -> DataFrame:
     return events if event_id is None else events.where(f"event_id > {event_id}")
 
 
-def _event_totals(log: DataFrame, *keys: str) -> DataFrame:
-    totals = {name: f"{combine}({value})" for name, (combine, value) in _TOTALS.items()}
-    return log.where("user_id IS NOT NULL").groupBy(*keys).agg(*named(**totals))
-
-
-def _combined_totals() -> list:
+def _combined_totals() -> list[Column]:
     return named(**{name: f"{combine}({name})" for name, (combine, _) in _TOTALS.items()})
 
 
@@ -176,13 +184,12 @@ def _habits(totals: DataFrame, *passed_through: str) -> DataFrame:
     # Elapsed 24-hour periods, not calendar days: 23:00 to 01:00 is one active day.
     active_days = f"({micros_between('first_seen', 'last_seen')} DIV {MICROS_PER_DAY} + 1)"
     return totals.select(
-        "user_id",
+        *passed_through,
         "log_rows",
         "total_events",
         "max_sensitivity",
         "first_seen",
         "last_seen",
-        *passed_through,
         *named(
             pct_offhours="offhours / log_rows",
             pct_weekend="weekends / log_rows",

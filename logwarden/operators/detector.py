@@ -1,63 +1,23 @@
-"""The full detector: isolation forest, percentile rank and risk rules."""
-
-from dataclasses import dataclass
+"""From any detector's score to risk and severity, for a whole log and for later events."""
 
 from pyspark.sql import DataFrame
 
-from logwarden.operators.forest import ForestSettings, IsolationForest
-from logwarden.operators.percentiles import rank_counts, score_counts, with_frozen_percentile
-from logwarden.operators.risk import with_boost, with_risk
+from logwarden.operators.percentiles import score_counts, with_frozen_percentile, with_percentile
+from logwarden.operators.risk import with_risk
 from logwarden.sources.store import Store, materialise
 
-# What the risk rules read besides the features.
-DETECTOR_INPUTS = ("action", "time_classification")
-
-
-@dataclass(frozen=True)
-class Detector:
-    """A forest, and the scores that it gave to the distinct feature vectors of its history."""
-
-    forest: IsolationForest
-    vectors: DataFrame
-    store: Store
-
-    @classmethod
-    def train(
-        cls, history: DataFrame, store: Store, settings: ForestSettings = ForestSettings()
-    ) -> "Detector":
-        """Train on a stored feature table. The forest's nodes are written to ``store``."""
-        forest = IsolationForest.train(history, store, settings)
-        return cls(forest, forest.score_vectors(history), store)
-
-    def score_history(self, history: DataFrame) -> DataFrame:
-        """Give the training events their anomaly score, exact percentile, risk and severity."""
-        ranked = materialise(rank_counts(self.vectors.drop("mean_path_length"), "anomaly_score"))
-        return with_risk(with_boost(self.forest.attach_scores(history, ranked)))
-
-    def freeze(self) -> "FrozenDetector":
-        """Save all that is needed to score later events."""
-        counts = score_counts(self.vectors, "anomaly_score", weight="events")
-        self.forest.save_settings(self.store)
-        return FrozenDetector(self.forest, self.store.write("anomaly_score_counts", counts))
-
-
-@dataclass(frozen=True)
-class FrozenDetector:
-    """A saved detector. It ranks new events among its history and learns nothing from them."""
-
-    forest: IsolationForest
-    counts: DataFrame
 
-    @classmethod
-    def load(cls, store: Store) -> "FrozenDetector":
-        return cls(IsolationForest.load(store), store.read("anomaly_score_counts"))
+def risk_within(events: DataFrame, score: str, store: Store) -> DataFrame:
+    """Rate boosted events by how their score ranks among their own.
 
-    def score(self, features: DataFrame) -> DataFrame:
-        """Give new events their anomaly score, percentile, risk and severity."""
-        return risk_among_history(self.forest.score(features), "anomaly_score", self.counts)
+    The events are stored first, so the detector runs once. The distribution of the score is kept
+    in ``store`` as ``<score>_counts``, for ``risk_against``.
+    """
+    events = materialise(events)
+    counts = store.write(f"{score}_counts", score_counts(events, score))
+    return with_risk(with_percentile(events, score, counts))
 
 
-def risk_among_history(features: DataFrame, score: str, counts: DataFrame) -> DataFrame:
-    """Risk and severity of new events, from any detector's score and its stored distribution."""
-    boosted = materialise(with_boost(features))
-    return with_risk(with_frozen_percentile(boosted, score, counts))
+def risk_against(events: DataFrame, score: str, counts: DataFrame) -> DataFrame:
+    """Rate new boosted events by how their score ranks in a stored distribution."""
+    return with_risk(with_frozen_percentile(materialise(events), score, counts))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from logwarden.functions.numeric import flag, ratio, ratio_or_zero
 from logwarden.functions.sql import derive, inline, literal, named, struct
-from logwarden.operators.features import SENSITIVE, THIN_HISTORY
+from logwarden.operators.features import FEATURES, SENSITIVE, THIN_HISTORY
 from logwarden.operators.risk import ALERT_THRESHOLD, BOOST_RULES, BoostRule
 
 # The analyst rules; an event that meets any of them is labelled anomalous.
@@ -24,8 +24,8 @@ LABEL_RULES = {
     " AND (is_offhours = 1 OR is_first_time_resource = 1)",
     "rule_g": "admin_op_by_nonadmin = 1",
 }
-# What the label rules read besides the features.
-LABEL_INPUTS = ("action", "privilege_level")
+# The columns that label rules may read.
+LABEL_INPUTS = (*FEATURES, "action", "privilege_level")
 
 # Kinds of legitimate work that the detector should tolerate.
 COHORTS = {
@@ -147,16 +147,16 @@ def quality_scores(tp: str, flagged: str, labelled: str) -> dict[str, str]:
     }
 
 
-def _conditional_counts(events: DataFrame, key: str, groups: Mapping, **counts: str) -> DataFrame:
+def _conditional_counts(rows: DataFrame, key: str, groups: Mapping, **counts: str) -> DataFrame:
     """One row per group, empty ones included, for groups that overlap; a single aggregation.
 
     ``groups`` maps each key value to its condition, which fills the ``{}`` of each of ``counts``.
     """
-    rows = {
+    structs = {
         f"_group_{number}": struct(
             **{key: literal(value)},
             **{name: f"count_if({test.format(f'({condition})')})" for name, test in counts.items()},
         )
         for number, (value, condition) in enumerate(groups.items())
     }
-    return events.select(*named(**rows)).selectExpr(inline(rows))
+    return rows.select(*named(**structs)).selectExpr(inline(structs))

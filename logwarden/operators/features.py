@@ -1,12 +1,16 @@
 """The fifteen features that say how far an event departs from its account's habits."""
 
+import json
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from logwarden.functions.dates import epoch_micros
 from logwarden.functions.numeric import flag, round_half_even
-from logwarden.functions.sql import derive, literal, named
+from logwarden.functions.sql import derive, literal, named, stage_break
 from logwarden.operators.baselines import PROFILE_CONTEXT, ROLE_HABITS
-from logwarden.operators.skew import Lookup
+from logwarden.operators.skew import Lookup, fits_broadcast
 
 DEVIATIONS = (
     "offhours_deviation",
@@ -46,6 +50,7 @@ FEATURE_CONTEXT = (
 )
 
 MIN_HISTORY_EVENTS = 5
+MAX_INLINED_PAIRS = 1_000
 
 # The habits assumed when neither the account nor its role has any.
 DEFAULT_HABITS = {
@@ -62,59 +67,90 @@ _AFTER_ALL_TIMES = 5 * 10**18
 
 
 class ExpectedSystems:
-    """Tells whether an access leaves the systems that the account's department should use."""
+    """Tells whether an access leaves the systems that the account's department should use.
+
+    The expectations are normally a short hand-kept list, which becomes a constant in the plan. A
+    longer one is joined.
+    """
 
     def __init__(self, dept_resources: DataFrame):
-        pairs = dept_resources.select("department", "resource").distinct()
-        departments = dept_resources.select("department").distinct()
-        self._pairs = Lookup(derive(pairs, _expected="true"), ["department", "resource"])
-        self._departments = Lookup(derive(departments, _listed="true"), ["department"])
+        self._pairs = dept_resources.select("department", "resource").dropna()
+        self._listed = self._pairs.take(MAX_INLINED_PAIRS + 1)
 
     def flag_cross_department(self, rows: DataFrame) -> DataFrame:
         """Add ``cross_dept_access``. A department without expectations never crosses."""
-        joined = self._pairs.attach(self._departments.attach(rows))
-        crossing = derive(joined, cross_dept_access=flag("_listed AND _expected IS NULL"))
+        if len(self._listed) > MAX_INLINED_PAIRS:
+            return self._flag_by_join(rows)
+        systems = defaultdict(list)
+        for department, resource in self._listed:
+            systems[department].append(resource)
+        own = f"from_json({literal(json.dumps(systems))}, 'map<string, array<string>>')[department]"
+        crossing = f"{own} IS NOT NULL AND array_contains({own}, resource) IS NOT TRUE"
+        return derive(rows, cross_dept_access=flag(crossing))
+
+    def _flag_by_join(self, rows: DataFrame) -> DataFrame:
+        for marker, keys in (("_listed", ["department"]), ("_expected", self._pairs.columns)):
+            marked = derive(self._pairs.select(*keys).distinct(), **{marker: "true"})
+            rows = Lookup(marked, keys).attach(rows)
+        crossing = derive(rows, cross_dept_access=flag("_listed AND _expected IS NULL"))
         return crossing.drop("_listed", "_expected")
 
 
 class Habits:
-    """Account and role baselines, ready to be compared with events."""
+    """What each account's events are measured against, from stored account and role baselines.
+
+    An account with a thin history gets the habits of its privilege level. ``by`` names further
+    keys, where there are several sets of baselines.
+    """
 
-    def __init__(self, accounts: DataFrame, role_baselines: DataFrame):
-        weight = "log_rows" if "log_rows" in accounts.columns else None
-        self._accounts = Lookup(accounts.drop("resource_set"), ["user_id"], weight)
-        self._roles = Lookup(role_baselines.drop("users"), ["privilege_level"])
+    def __init__(self, accounts: DataFrame, role_baselines: DataFrame, by: Sequence[str] = ()):
+        keys, loads = [*by, "user_id"], None
+        if "log_rows" in accounts.columns:
+            loads = accounts.select(*keys, *named(load="log_rows"))
+        accounts = accounts.drop("resource_set", "log_rows")
+        small = fits_broadcast(accounts)
+        # There are no more roles than accounts, so they need measuring only if those are many.
+        roles = Lookup(role_baselines.drop("users"), [*by, "privilege_level"], small or None)
+        habits = {own: f"if({THIN_HISTORY}, {role}, {own})" for own, role in ROLE_HABITS.items()}
+        self._accounts = Lookup(derive(roles.attach(accounts), **habits), keys, small, loads)
 
     def compare(self, events: DataFrame) -> DataFrame:
-        """Add the account's columns and the four deviations.
+        """Add the account's columns and the four deviations."""
+        return with_deviations(self._accounts.attach(stage_break(events)))
 
-        An account with a thin history is measured against its privilege level instead.
-        """
-        joined = self._roles.attach(self._accounts.attach(events))
-        habits = {own: f"if({THIN_HISTORY}, {role}, {own})" for own, role in ROLE_HABITS.items()}
-        return with_deviations(derive(joined, **habits))
+
+def with_features(events: DataFrame, habits: Habits, systems: ExpectedSystems) -> DataFrame:
+    """Complete the features of standardised events that carry ``is_first_time_resource``."""
+    features = derive(
+        systems.flag_cross_department(habits.compare(events)),
+        priv_mismatch=flag(privilege_mismatch("privilege_level")),
+        admin_op_by_nonadmin=flag(admin_operation_by_nonadmin("privilege_level")),
+        stale_account_active=flag("stale_account = 1"),
+    )
+    return stage_break(features)
 
 
 def log_features(log: DataFrame, habits: Habits, systems: ExpectedSystems) -> DataFrame:
-    """Features of a whole standardised log, in which first accesses are found by time."""
-    compared = habits.compare(log).drop("is_first_time_resource")
-    marked = compared.join(first_access_ids(log), "event_id", "left")
-    marked = derive(marked, is_first_time_resource="coalesce(is_first_time_resource, 0)")
-    return _with_account_flags(systems.flag_cross_department(marked))
+    """The features of a whole standardised log."""
+    return with_features(mark_first_accesses(log, first_access_ids(log)), habits, systems)
 
 
-def live_features(
-    events: DataFrame, habits: Habits, systems: ExpectedSystems, known_accesses: Lookup
-) -> DataFrame:
-    """Features of new events against a frozen history. The events never affect each other."""
-    marked = known_accesses.attach(habits.compare(events))
-    marked = derive(marked, is_first_time_resource=flag("_known IS NULL")).drop("_known")
-    return _with_account_flags(systems.flag_cross_department(marked))
+def mark_first_accesses(events: DataFrame, first_ids: DataFrame) -> DataFrame:
+    """Set ``is_first_time_resource`` for events of a log, from its ``first_access_ids``."""
+    joined = events.join(derive(first_ids, _first="true"), "event_id", "left")
+    return derive(joined, is_first_time_resource=flag("_first")).drop("_first")
 
 
-def known_access_lookup(accesses: DataFrame) -> Lookup:
-    """Prepare distinct (user_id, resource) pairs for ``live_features``."""
-    return Lookup(derive(accesses, _known="true"), ["user_id", "resource"])
+class KnownAccesses:
+    """The stored ``accessed_resources`` of a history, against which new events are checked."""
+
+    def __init__(self, accesses: DataFrame):
+        self._accesses = Lookup(derive(accesses, _known="true"), ["user_id", "resource"])
+
+    def mark_new(self, events: DataFrame) -> DataFrame:
+        """Set ``is_first_time_resource`` wherever the history lacks the account and resource."""
+        joined = self._accesses.attach(events)
+        return derive(joined, is_first_time_resource=flag("_known IS NULL")).drop("_known")
 
 
 def accessed_resources(log: DataFrame) -> DataFrame:
@@ -137,9 +173,7 @@ def first_access_ids(log: DataFrame) -> DataFrame:
     micros = f"cast(coalesce({epoch_micros('timestamp')}, {_AFTER_ALL_TIMES}) AS decimal(19, 0))"
     packed = f"{micros} * {2**64} + event_id + {2**63}"
     earliest = log.groupBy("user_id", "resource").agg(*named(packed=f"min({packed})"))
-    return earliest.select(
-        *named(event_id=f"bigint(pmod(packed, {2**64}) - {2**63})", is_first_time_resource="1")
-    )
+    return earliest.select(*named(event_id=f"bigint(pmod(packed, {2**64}) - {2**63})"))
 
 
 def with_deviations(events: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Samples depend only on the seed and on ``event_id``, never on the order or parti
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -16,18 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from logwarden.functions.sql import derive, literal, literals, named
+from logwarden.functions.sql import derive, literal, literals, named, translate
 from logwarden.operators import trees
 from logwarden.operators.features import FEATURES
-from logwarden.operators.skew import Lookup
 from logwarden.operators.statistics import quantile, rank_values
-from logwarden.sources.store import Store, materialise
+from logwarden.sources.store import Store
 
 # The tree code travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(trees)
 
 _NODE_SCHEMA = pa.schema(
     [
+        ("forest", pa.int32()),
         ("tree_id", pa.int32()),
         ("node_id", pa.int32()),
         ("depth", pa.int32()),
@@ -42,13 +43,17 @@ _NODE_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``contamination`` is the share of training events that count as outliers."""
+    """How to train. ``contamination`` is the share of events that count as outliers.
+
+    ``by`` is an integer SQL expression with few values; each value gets a forest of its own.
+    """
 
     trees: int = 200
     seed: int = 42
     sample_size: int = 256
     contamination: float = 0.10
     features: tuple[str, ...] = FEATURES
+    by: str = "0"
 
 
 @dataclass(frozen=True)
@@ -57,104 +62,116 @@ class IsolationForest:
 
     nodes: DataFrame
     features: tuple[str, ...]
+    by: str
     score_offset: float | None = None
 
     @classmethod
     def train(
-        cls, events: DataFrame, store: Store, settings: ForestSettings = ForestSettings()
+        cls,
+        events: DataFrame,
+        store: Store,
+        settings: ForestSettings = ForestSettings(),
+        add_features: Callable[[DataFrame], DataFrame] = lambda events: events,
     ) -> "IsolationForest":
-        """Grow a forest and save it in ``store``. The events should be a stored table."""
-        nodes = store.write("forest_nodes", _grow_trees(events, settings))
-        return cls(nodes, settings.features)
+        """Grow a forest and write its nodes to ``store``.
+
+        ``add_features`` is applied after sampling, so features are derived for the sample only.
+        """
+        events = derive(events, _forest=settings.by)
+        hands = _deal(events, settings.trees, settings.sample_size, str(settings.seed))
+        nodes = store.write("forest_nodes", _grow_trees(add_features(hands), settings))
+        return cls(nodes, settings.features, settings.by)
 
     @classmethod
     def load(cls, store: Store) -> "IsolationForest":
         saved = store.read("forest_settings").collect()[0]
-        return cls(store.read("forest_nodes"), tuple(saved.features), saved.score_offset)
+        return cls(store.read("forest_nodes"), tuple(saved.features), saved.by, saved.score_offset)
 
     def save_settings(self, store: Store) -> None:
         """Store the feature order and score offset beside the nodes, so that ``load`` works."""
-        settings = store.spark.sql(
-            f"SELECT array({literals(self.features)}) AS features,"
-            f" double({literal(self.score_offset)}) AS score_offset"
+        settings = named(
+            features=f"array({literals(self.features)})",
+            by=literal(self.by),
+            score_offset=f"double({literal(self.score_offset)})",
         )
-        store.write("forest_settings", settings)
+        store.write("forest_settings", store.spark.range(0, 1, numPartitions=1).select(*settings))
 
-    def calibrated(self, vectors: DataFrame, contamination: float) -> "IsolationForest":
-        """This forest with the offset that makes outliers of that share of ``score_vectors``."""
-        ranked = rank_values(vectors.select(*named(value="anomaly_score", occurrences="events")))
-        offset = ranked.selectExpr(quantile(1 - contamination)).collect()[0][0]
+    def calibrated(self, scored: DataFrame, contamination: float) -> "IsolationForest":
+        """This forest with the offset that makes outliers of that share of the scored events."""
+        counts = scored.groupBy(*named(value="anomaly_score")).agg(*named(occurrences="count(*)"))
+        offset = rank_values(counts).selectExpr(quantile(1 - contamination)).collect()[0][0]
         return replace(self, score_offset=offset)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``mean_path_length`` and ``anomaly_score``, from 0 to 1 with higher stranger."""
         shared = self._shared_trees
-        if shared is None:
-            return derive(rows, mean_path_length="double(NULL)", anomaly_score="double(NULL)")
 
         @F.arrow_udf("double")
-        def mean_path_length(*columns: pa.Array) -> pa.Array:
-            matrix = np.column_stack([column.fill_null(0).to_numpy() for column in columns])
-            return pa.array(shared.value.mean_path_lengths(matrix.astype(float, copy=False)))
-
-        typical = trees.expected_path_length(shared.value.sample_size)
-        score = f"pow(2D, -mean_path_length / {literal(typical)})" if typical else "0.5D"
-        walked = rows.withColumn("mean_path_length", mean_path_length(*self.features))
-        return derive(walked, anomaly_score=score)
-
-    def score_vectors(self, events: DataFrame) -> DataFrame:
-        """Score each distinct feature vector once, and count the ``events`` that share it."""
-        vectors = events.groupBy(*self.features).agg(*named(events="count(*)"))
-        return materialise(self.score(vectors))
-
-    def attach_scores(self, events: DataFrame, vectors: DataFrame) -> DataFrame:
-        """Give each event the columns of its row in ``score_vectors``."""
-        return Lookup(vectors, self.features, weight="events").attach(events)
+        def mean_path_length(forest: pa.Array, *features: pa.Array) -> pa.Array:
+            forest, matrix = forest.to_numpy(), trees.as_matrix(features)
+            lengths = np.full(len(forest), np.nan)
+            for number in shared.value.keys() & set(np.unique(forest)):
+                own = forest == number
+                lengths[own] = trees.mean_path_lengths(shared.value[number], matrix[own])
+            return pa.array(lengths, mask=np.isnan(lengths))
+
+        typical = {number: packed["typical_length"] for number, packed in shared.value.items()}
+        # A forest grown from one event has no typical length; everything is as usual as that event.
+        relative = f"coalesce(try_divide(mean_path_length, {translate(self.by, typical)}), 1)"
+        length = mean_path_length(F.expr(self.by), *self.features)
+        walked = rows.withColumn("mean_path_length", length)
+        return derive(walked, anomaly_score=f"pow(2D, -{relative})")
 
     @cached_property
-    def _shared_trees(self) -> Broadcast | None:
-        nodes = self.nodes.toArrow().sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
-        if not nodes.num_rows:
-            return None
-        packed = trees.PackedTrees.from_nodes(nodes.to_pylist(), self.features)
+    def _shared_trees(self) -> Broadcast:
+        position = f"array_position(array({literals(self.features)}), feature) - 1"
+        nodes = derive(self.nodes, feature=position).fillna(-1).toArrow()
+        nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
+        columns = {name: nodes[name].to_numpy() for name in nodes.column_names}
+        packed = {}
+        for number in np.unique(columns["forest"]).tolist():
+            own = columns["forest"] == number
+            packed[number] = trees.pack({name: values[own] for name, values in columns.items()})
         return self.nodes.sparkSession.sparkContext.broadcast(packed)
 
 
 def sample_events(events: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample of exactly ``size`` events, or all of them if there are fewer."""
-    candidates = _deal(events, events.count(), samples=1, size=size, seed=f"'subset', {seed}")
-    return candidates.orderBy("_draw", "event_id").limit(size).drop("_draw", "_sample")
+    candidates = _deal(derive(events, _forest="0"), 1, size, f"'subset', {seed}")
+    return candidates.orderBy("_draw", "event_id").limit(size).select(*events.columns)
 
 
-def _deal(events: DataFrame, total: int, samples: int, size: int, seed: str) -> DataFrame:
+def _deal(events: DataFrame, samples: int, size: int, seed: str) -> DataFrame:
     """Candidates for several samples: the ``size`` lowest ``_draw`` of a ``_sample`` are uniform.
 
     Events are dealt by hash into hands ten standard deviations larger than ``size``, and each
     sample takes one hand. A large table has hands to spare, so this is a plain filter on it; a
     small one is dealt again until every sample has a hand.
     """
-    hands = max(1, total // math.ceil(size + 10 * math.sqrt(size) + 30))
-    deals = math.ceil(samples / hands)
-    dealt = derive(events, _deal=f"explode(sequence(0, {deals - 1}))")
+    hand_size = math.ceil(size + 10 * math.sqrt(size) + 30)
+    totals = dict(events.groupBy("_forest").count().collect())
+    hands = translate("_forest", {key: max(1, n // hand_size) for key, n in totals.items()}, 1)
+    dealt = derive(events, _deal=f"explode(sequence(0, {samples - 1} DIV {hands}))")
     dealt = derive(dealt, _draw=f"xxhash64({seed}, _deal, event_id)")
     dealt = derive(dealt, _sample=f"_deal * {hands} + pmod(_draw, {hands})")
     return dealt.where(f"_sample < {samples}").drop("_deal")
 
 
-def _grow_trees(events: DataFrame, settings: ForestSettings) -> DataFrame:
-    features, seed, schema = settings.features, settings.seed, _NODE_SCHEMA
-    total = events.count()
-    size = min(settings.sample_size, total)
+def _grow_trees(hands: DataFrame, settings: ForestSettings) -> DataFrame:
+    features, seed, size = settings.features, settings.seed % 2**64, settings.sample_size
 
     def grow(hand: pa.Table) -> pa.Table:
-        tree_id = hand["_sample"][0].as_py()
-        drawn = hand.sort_by([("_draw", "ascending"), ("event_id", "ascending")]).slice(0, size)
-        sample = np.column_stack([drawn[name].fill_null(0).to_numpy() for name in features])
-        nodes = trees.grow_tree(sample.astype(float), features, [seed % 2**64, tree_id])
-        return pa.Table.from_pylist([{"tree_id": tree_id, **node} for node in nodes], schema)
+        tree = {"forest": hand["_forest"][0].as_py(), "tree_id": hand["_sample"][0].as_py()}
+        drawn = np.lexsort([hand["event_id"].to_numpy(), hand["_draw"].to_numpy()])[:size]
+        sample = trees.as_matrix([hand[name] for name in features])[drawn]
+        nodes = trees.grow_tree(sample, features, [seed, tree["tree_id"]])
+        return pa.Table.from_pylist([{**tree, **node} for node in nodes], _NODE_SCHEMA)
 
-    hands = _deal(events.select("event_id", *features), total, settings.trees, size, str(seed))
     # The hands are tiny; left to itself Spark would put all of them into one task.
-    tasks = min(settings.trees, events.sparkSession.sparkContext.defaultParallelism)
-    by_tree = hands.repartition(tasks, "_sample").groupBy("_sample")
-    return by_tree.applyInArrow(grow, from_arrow_schema(schema))
+    tasks = min(settings.trees, hands.sparkSession.sparkContext.defaultParallelism)
+    return (
+        hands.select("_forest", "_sample", "_draw", "event_id", *features)
+        .repartition(tasks, "_forest", "_sample")
+        .groupBy("_forest", "_sample")
+        .applyInArrow(grow, from_arrow_schema(_NODE_SCHEMA))
+    )

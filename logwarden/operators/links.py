@@ -28,13 +28,13 @@ def group_probed_accounts(log: DataFrame) -> DataFrame:
         contacts.groupBy("source_ip")
         .agg(
             *named(
-                anchor="min(user_id)", accounts="count(*)", probes="2 * sum(failures) > sum(events)"
+                anchor="min(user_id)", load="count(*)", probes="2 * sum(failures) > sum(events)"
             )
         )
         .where("probes")
         .drop("probes")
     )
-    probed = Lookup(addresses, ["source_ip"], weight="accounts").attach(contacts)
+    probed = Lookup(addresses.drop("load"), ["source_ip"], loads=addresses).attach(contacts)
     probed = probed.where("anchor IS NOT NULL")
     groups = connected_components(probed.select(*named(a="user_id", b="anchor")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.sql import derive, literals, named
 from logwarden.operators.skew import Lookup, hot_key_hashes, key_hash, salt
-from logwarden.session import split_count
+from logwarden.session import hot_group_rows, split_count
 from logwarden.sources.store import materialise
 
 _ON_CUT = "_slice % 2 = 1"
@@ -57,20 +57,17 @@ def with_running(
 ) -> DataFrame:
     """Add exact running aggregates along the numeric expression ``order``, per ``by`` group.
 
-    Ordinary groups take one plain window. Hot groups, or all rows if there is no ``by``, are cut at
-    quantiles of the order. Rows exactly on a cut form a slice of their own: they all tie, so they
-    need no order among themselves and are salted. Any heavily repeated value is such a cut.
+    Groups are counted first. Small ones take a plain window and hot ones are cut at quantiles of
+    the order. Rows exactly on a cut form a slice of their own: they all tie, so they need no order
+    among themselves and are salted. Any heavily repeated value is such a cut.
 
     ``order``, ``by`` and summed values must not be null. ``rows`` is read several times.
     """
     rows = derive(rows, _order=order)
-    is_hot = "true"
-    if by:
-        hashes = hot_key_hashes(rows, by)
-        if not hashes:
-            local = {name: _within(measure, by) for name, measure in measures.items()}
-            return derive(rows, **local).drop("_order")
-        is_hot = f"{key_hash(by)} IN ({literals(hashes)})"
+    is_hot = _hot_rows(rows, by)
+    if not is_hot:
+        local = {name: _within(measure, by) for name, measure in measures.items()}
+        return derive(rows, **local).drop("_order")
 
     cuts = cut_points(rows.where(is_hot), "_order", split_count(rows.sparkSession))
     slice_number = f"{count_below('_order', cuts)} + {count_up_to('_order', cuts)}"
@@ -148,13 +145,21 @@ def _binary_search(ascending: Sequence, comparison: str) -> str:
     return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
 
 
+def _hot_rows(rows: DataFrame, by: Sequence[str]) -> str | None:
+    """A condition for the rows of groups too large for one task, or None if there are none."""
+    if not by:
+        return "true" if rows.count() > hot_group_rows(rows.sparkSession) else None
+    hashes = hot_key_hashes(rows, by)
+    return f"{key_hash(by)} IN ({literals(hashes)})" if hashes else None
+
+
 def _within(measure: Running, partition: Sequence[str]) -> str:
     """The measure over one window partition. The leading hash makes its sort compare numbers."""
-    window = f"PARTITION BY {key_hash(partition)}, {', '.join(partition)} ORDER BY _order"
+    keys = f"PARTITION BY {key_hash(partition)}, {', '.join(partition)}" if partition else ""
 
     def over(start: str, end: str) -> str:
         frame = f"RANGE BETWEEN {start} AND {end}"
-        return f"{measure.function}({measure.value}) OVER ({window} {frame})"
+        return f"{measure.function}({measure.value}) OVER ({keys} ORDER BY _order {frame})"
 
     if measure.reach is Reach.OVERALL:
         return over("UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")

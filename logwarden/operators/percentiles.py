@@ -1,5 +1,7 @@
 """Placing scores among all scores. Ties share their mean rank, and the top rank is 1."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from logwarden.functions.sql import derive, literals, named
@@ -11,50 +13,37 @@ from logwarden.operators.ordering import (
     sum_through,
     with_running,
 )
-from logwarden.operators.skew import Lookup
-from logwarden.sources.store import materialise
+from logwarden.operators.skew import Lookup, fits_broadcast
 
 # The grid adds at most 1/(2 x 1,000) of rank error and the sketch 1/10,000.
 _GRID_POINTS = 1_000
 _SKETCH_ACCURACY = 10_000
 
 
-def score_counts(events: DataFrame, score: str, weight: str = "1") -> DataFrame:
+def score_counts(events: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The distribution of a score: how many ``events`` have each non-null value."""
-    return events.where(f"{score} IS NOT NULL").groupBy(score).agg(*named(events=f"sum({weight})"))
-
-
-def rank_counts(counts: DataFrame, score: str) -> DataFrame:
-    """Add the exact ``percentile`` to stored rows that each stand for a number of ``events``."""
-    ranked = with_running(
-        counts,
-        score,
-        _below=sum_before("events"),
-        _up_to=sum_through("events"),
-        _total=sum_overall("events"),
-    )
-    percentile = "least(try_divide(_below + (_up_to - _below + 1) / 2, _total), 1D)"
-    return derive(ranked, percentile=percentile).drop("_below", "_up_to", "_total")
-
+    return events.groupBy(*by, score).agg(*named(events=f"count({score})")).where("events > 0")
 
-def percentile_lookup(events: DataFrame, score: str) -> Lookup:
-    """The exact ``percentile`` of each value that ``score`` takes, however many there are."""
-    ranked = rank_counts(materialise(score_counts(events, score)), score)
-    return Lookup(materialise(ranked), [score], weight="events")
 
+def with_percentile(events: DataFrame, score: str, counts: DataFrame) -> DataFrame:
+    """Add each event's exact ``percentile``, given the stored ``score_counts`` of these events.
 
-def with_percentile(events: DataFrame, score: str) -> DataFrame:
-    """Add each event's exact ``percentile`` among these events; null without a score."""
-    return percentile_lookup(events, score).attach(events)
+    Only the distinct scores are put in order, however many or few there are.
+    """
+    ranked = _rank_counts(counts, score).drop("events")
+    loads = counts.withColumnRenamed("events", "load")
+    return Lookup(ranked, [score], fits_broadcast(counts), loads).attach(events)
 
 
-def with_frozen_percentile(events: DataFrame, score: str, counts: DataFrame) -> DataFrame:
-    """Add each new event's ``percentile`` among stored ``score_counts``, which it does not join.
+def with_frozen_percentile(
+    events: DataFrame, score: str, counts: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each new event's ``percentile`` among ``score_counts`` that do not include it.
 
-    Both tables are read several times, so both should be stored.
+    The events are ranked together with the counts, but weigh nothing. Both should be stored.
     """
     both = derive(events, events="0L").unionByName(counts, allowMissingColumns=True)
-    return rank_counts(both, score).where("events = 0").drop("events")
+    return _rank_counts(both, score, by).where("events = 0").drop("events")
 
 
 def with_approximate_percentile(events: DataFrame, score: str) -> DataFrame:
@@ -70,3 +59,16 @@ def with_approximate_percentile(events: DataFrame, score: str) -> DataFrame:
     midpoint = f"({count_below(score, grid)} + {count_up_to(score, grid)}) / {2 * _GRID_POINTS}"
     percentile = f"least({midpoint} + 0.5D / {total}, 1D)"
     return derive(events, percentile=f"if({score} IS NULL, NULL, {percentile})")
+
+
+def _rank_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    ranked = with_running(
+        counts,
+        score,
+        by,
+        _below=sum_before("events"),
+        _up_to=sum_through("events"),
+        _total=sum_overall("events"),
+    )
+    percentile = "least(try_divide(_below + (_up_to - _below + 1) / 2, _total), 1D)"
+    return derive(ranked, percentile=percentile).drop("_below", "_up_to", "_total")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from logwarden.functions.numeric import flag, round_half_even
-from logwarden.functions.sql import derive, first_match, literal
+from logwarden.functions.sql import derive, first_match, literal, stage_break
 from logwarden.operators.features import DEVIATIONS, SENSITIVE
 
 
@@ -80,11 +80,8 @@ def with_risk(events: DataFrame) -> DataFrame:
         ml_score=round_half_even(base, 2),
         risk_score=round_half_even(f"least({base} + boost, {ceiling})", 1),
     )
-    return derive(
-        scored,
-        severity=severity_of("risk_score"),
-        is_anomaly=flag(f"risk_score >= {ALERT_THRESHOLD}"),
-    )
+    is_anomaly = flag(f"risk_score >= {ALERT_THRESHOLD}")
+    return stage_break(derive(scored, severity=severity_of("risk_score"), is_anomaly=is_anomaly))
 
 
 def severity_of(score: str) -> str:

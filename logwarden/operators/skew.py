@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +19,15 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(identifier, keys))})"
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> list[int]:
-    """The ``key_hash`` of each key with too many rows for one task.
-
-    With ``weight``, ``rows`` has one row per key and that column says how many it stands for.
-    """
-    loads = rows.selectExpr(f"{key_hash(keys)} AS key", f"{weight or 1} AS load")
-    if not weight:
-        loads = loads.groupBy("key").agg(*named(load="sum(load)"))
+def hot_key_hashes(
+    rows: DataFrame, keys: Sequence[str], loads: DataFrame | None = None
+) -> list[int]:
+    """The ``key_hash`` of each key with too many rows for one task, counted or from ``loads``."""
+    key = named(key=key_hash(keys))
+    if loads is None:
+        loads = rows.groupBy(*key).agg(*named(load="count(*)"))
+    else:
+        loads = loads.select(*key, "load")
     hot = loads.where(f"load > {hot_group_rows(rows.sparkSession)}")
     return [row.key for row in hot.orderBy(F.expr("-load")).take(MAX_HOT_KEYS)]
 
@@ -38,37 +38,53 @@ def salt(rows: DataFrame) -> str:
     return f"pmod({key_hash(identity)}, {split_count(rows.sparkSession)})"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table's size as in-memory rows; compressed file sizes say little about that."""
+    limit = broadcast_bytes(table.sparkSession)
+    sizes = [str(8 * (len(table.columns) + 1))]
+    for name, sql_type in table.dtypes:
+        if sql_type.startswith(("string", "binary", "array", "map", "struct")):
+            sizes.append(f"coalesce(octet_length(string({identifier(name)})), 0)")
+    total = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+    return limit > 0 and total.collect()[0][0] <= limit
+
+
 class Lookup:
     """A table with at most one row per key, to be left-joined to much larger ones.
 
     The table is measured once. If it is small it is broadcast. Otherwise both sides are shuffled,
     with the rows of hot keys salted and their table rows repeated for every salt.
 
-    ``weight`` names a column that tells how many joined rows each key has, which saves counting
-    them. The table is read more than once, so it should be stored or cheap to compute.
+    Two arguments save work where the caller knows more: ``small`` is the outcome of
+    ``fits_broadcast`` on a table of the same size, and ``loads`` holds each key with the ``load``
+    of rows that will be joined to it.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        small: bool | None = None,
+        loads: DataFrame | None = None,
+    ):
+        self._table = table
         self._keys = list(keys)
-        self._weight = weight
-        self._weighted = table
-        self._table = table.drop(weight) if weight else table
-
-    @cached_property
-    def fits_broadcast(self) -> bool:
-        limit = broadcast_bytes(self._table.sparkSession)
-        return limit > 0 and _measured_bytes(self._table) <= limit
+        self._small = small
+        self._loads = loads
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to ``rows``, replacing any of the same name; null if no match."""
-        rows = rows.drop(*(name for name in self._table.columns if name not in self._keys))
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self._table), self._keys, "left")
+        replaced = set(rows.columns) & set(self._table.columns) - set(self._keys)
+        rows = rows.drop(*replaced) if replaced else rows
+        if self._small is None:
+            self._small = fits_broadcast(self._table)
+        if self._small:
+            return rows.join(self._table.hint("broadcast"), self._keys, "left")
         return self._salted_join(rows)
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         hashed = key_hash(self._keys)
-        hashes = hot_key_hashes(self._weighted if self._weight else rows, self._keys, self._weight)
+        hashes = hot_key_hashes(rows, self._keys, self._loads)
         is_hot = f"{hashed} IN ({literals(hashes)})" if hashes else "false"
         # Null keys match nothing, but would all be shuffled to the same task.
         is_null = " OR ".join(f"{identifier(key)} IS NULL" for key in self._keys)
@@ -78,12 +94,3 @@ class Lookup:
         copies = derive(copies, _slot=f"{hashed} ^ _slot")
         salted = derive(rows, _slot=f"{hashed} ^ if({is_hot} OR {is_null}, {salt(rows)}, 0)")
         return salted.join(copies, ["_slot", *self._keys], "left").drop("_slot")
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    """The table's size as in-memory rows, which compressed file sizes say little about."""
-    sizes = [str(8 * (len(table.columns) + 1))]
-    for name, sql_type in table.dtypes:
-        if sql_type.startswith(("string", "binary", "array", "map", "struct")):
-            sizes.append(f"coalesce(octet_length(string({identifier(name)})), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()[0][0]

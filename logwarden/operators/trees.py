@@ -3,22 +3,26 @@
 After Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008).
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 
 EULER_GAMMA = 0.5772156649
 
-# Rows descend in blocks small enough for their (row, tree) positions to stay in the CPU cache.
-_POSITIONS_PER_BLOCK = 16_384
+_ROWS_PER_BLOCK = 2_048
+_SIDES = ("left_id", "right_id")
 
 
-def expected_path_length(size: int) -> float:
+def as_matrix(columns: Sequence) -> np.ndarray:
+    """Arrow columns as rows of doubles; a null counts as 0."""
+    matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    return np.nan_to_num(matrix.astype(float))
+
+
+def expected_path_length(size: np.ndarray) -> np.ndarray:
     """The mean number of further splits needed to isolate one of ``size`` events."""
-    if size <= 2:
-        return size - 1.0
-    return 2 * (math.log(size - 1) + EULER_GAMMA) - 2 * (size - 1) / size
+    harmonic = np.log(np.maximum(size - 1, 1)) + EULER_GAMMA
+    return np.where(size <= 2, size - 1, 2 * harmonic - 2 * (size - 1) / size)
 
 
 def grow_tree(sample: np.ndarray, features: tuple[str, ...], seed: list[int]) -> list[dict]:
@@ -48,49 +52,71 @@ def grow_tree(sample: np.ndarray, features: tuple[str, ...], seed: list[int]) ->
     return nodes
 
 
-@dataclass(frozen=True)
-class PackedTrees:
-    """All nodes of a forest in flat arrays. A right child follows its sibling; a leaf loops."""
-
-    roots: np.ndarray
-    column: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    path_length: np.ndarray
-    depth: int
-    sample_size: int
-
-    @classmethod
-    def from_nodes(cls, nodes: list[dict], features: tuple[str, ...]) -> "PackedTrees":
-        """Pack the rows of a node table, sorted by tree and node."""
-        columns = {name: index for index, name in enumerate(features)}
-        splits = [
-            (columns[node["feature"]], node["threshold"], at - node["node_id"] + node["left_id"])
-            if node["feature"]
-            else (0, np.inf, at)
-            for at, node in enumerate(nodes)
-        ]
-        column, threshold, left = map(np.array, zip(*splits))
-        return cls(
-            roots=np.flatnonzero([node["node_id"] == 0 for node in nodes]),
-            column=column,
-            threshold=threshold,
-            left=left,
-            path_length=np.array([n["depth"] + expected_path_length(n["node_size"]) for n in nodes]),
-            depth=max(node["depth"] for node in nodes),
-            sample_size=nodes[0]["node_size"],
-        )
+def pack(nodes: dict[str, np.ndarray]) -> dict:
+    """Lay out a node table, sorted by tree and node and with features numbered, level by level.
+
+    The turns that a row takes down a tree spell a binary number. Its path length in that tree is
+    stored under that number.
+    """
+    roots = np.flatnonzero(nodes["node_id"] == 0)
+    tree_of = np.cumsum(nodes["node_id"] == 0) - 1
+    is_split = nodes["feature"] >= 0
+
+    thresholds, test_of = [], np.zeros(len(is_split), int)
+    for feature in range(nodes["feature"].max() + 1):
+        at = np.flatnonzero(nodes["feature"] == feature)
+        distinct, place = np.unique(nodes["threshold"][at], return_inverse=True)
+        test_of[at] = sum(map(len, thresholds)) + place
+        thresholds.append(distinct)
+
+    node_lengths = nodes["depth"] + expected_path_length(nodes["node_size"])
+    lengths, levels = np.zeros((len(roots), 2 ** nodes["depth"].max())), []
+    at, turns = roots, np.zeros(len(roots), int)
+    while len(at):
+        lengths[tree_of[at], turns] = node_lengths[at]
+        by_tree = np.argsort(tree_of[at], kind="stable")
+        splits = by_tree[is_split[at[by_tree]]]
+        at, turns = at[splits], np.concatenate([turns[splits], turns[splits] + 2 ** len(levels)])
+        levels.append((splits, test_of[at], *np.unique(tree_of[at], return_index=True)))
+        at = np.concatenate([roots[tree_of[at]] + nodes[side][at] for side in _SIDES])
+    return {
+        "thresholds": thresholds,
+        "levels": levels[:-1],
+        "lengths": lengths,
+        "typical_length": float(node_lengths[0]),
+    }
+
+
+def mean_path_lengths(forest: dict, rows: np.ndarray) -> np.ndarray:
+    """Each row's path length in a packed forest, averaged over the trees."""
+    as_bytes = np.ascontiguousarray(rows).view(f"V{rows[0].nbytes}").ravel()
+    _, firsts, copies = np.unique(as_bytes, return_index=True, return_inverse=True)
+    columns = np.pad(rows[firsts].T, ((0, 0), (0, -len(firsts) % 64)))
+    blocks = np.split(columns, range(_ROWS_PER_BLOCK, len(firsts), _ROWS_PER_BLOCK), axis=1)
+    return np.concatenate([_walk(forest, np.ascontiguousarray(block)) for block in blocks])[copies]
+
+
+def _walk(forest: dict, columns: np.ndarray) -> np.ndarray:
+    """The rows that reach a split are a bit set, so one AND sends 64 of them left or right."""
+    (tree_count, slots), row_count = forest["lengths"].shape, columns.shape[1]
+    above, set_of_test = _rows_above(forest["thresholds"], columns)
+    reaching = np.full((tree_count, row_count // 64), ~np.uint64(0))
+    turns = np.zeros((tree_count, row_count), np.min_scalar_type(slots - 1))
+    for depth, (splits, tests, trees, starts) in enumerate(forest["levels"]):
+        reaching = reaching.take(splits, axis=0)
+        right = reaching & above.take(set_of_test[tests], axis=0)
+        turned = np.zeros((tree_count, row_count // 64), np.uint64)
+        turned[trees] = np.bitwise_or.reduceat(right, starts)
+        turns += np.unpackbits(turned.view(np.uint8), axis=1) * turns.dtype.type(2**depth)
+        reaching = np.concatenate([reaching ^ right, right])
+    return sum(map(np.take, forest["lengths"], turns)) / tree_count
+
 
-    def mean_path_lengths(self, rows: np.ndarray) -> np.ndarray:
-        """Walk each row down all trees, one level at a time, and average where it ends."""
-        means = np.empty(len(rows))
-        step = max(1, _POSITIONS_PER_BLOCK // len(self.roots))
-        for start in range(0, len(rows), step):
-            block = rows[start : start + step]
-            row_starts = np.arange(0, block.size, block.shape[1])[:, np.newaxis]
-            at = np.tile(self.roots, (len(block), 1))
-            for _ in range(self.depth):
-                values = block.take(self.column.take(at) + row_starts)
-                at = self.left.take(at) + (values > self.threshold.take(at))
-            means[start : start + step] = self.path_length.take(at).mean(axis=1)
-        return means
+def _rows_above(thresholds: list[np.ndarray], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bit sets of the rows above a threshold, and which of them belongs to each threshold."""
+    sets, set_of_test = [np.zeros((0, columns.shape[1] // 8), np.uint8)], [np.zeros(0, int)]
+    for values, limits in zip(columns, thresholds):
+        distinct = np.append(np.unique(values), np.inf)
+        set_of_test.append(sum(map(len, sets)) + distinct.searchsorted(limits, "right"))
+        sets.append(np.packbits(values >= distinct[:, np.newaxis], axis=1))
+    return np.concatenate(sets).view(np.uint64), np.concatenate(set_of_test)

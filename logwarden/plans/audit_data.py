@@ -2,20 +2,28 @@
 
 from datetime import date
 from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators.baselines import account_habits, build_role_baselines, with_profiles
-from logwarden.operators.detector import DETECTOR_INPUTS, Detector
-from logwarden.operators.features import FEATURES, ExpectedSystems, Habits, log_features
-from logwarden.operators.percentiles import percentile_lookup
+from logwarden.operators.detector import risk_within
+from logwarden.operators.features import (
+    ExpectedSystems,
+    Habits,
+    first_access_ids,
+    mark_first_accesses,
+    with_features,
+)
+from logwarden.operators.forest import ForestSettings, IsolationForest
+from logwarden.operators.percentiles import score_counts, with_percentile
 from logwarden.operators.profiles import DEFAULT_AS_OF, standardise_profiles
 from logwarden.operators.risk import with_boost, with_deviation_score, with_risk
 from logwarden.operators.standardise import standardise_log
 from logwarden.sources.feed import distinct_messages, parse_messages
 from logwarden.sources.inputs import Source, read_dept_resources, read_input
 from logwarden.sources.records import loaded
-from logwarden.sources.store import Store, materialise
+from logwarden.sources.store import Store, concurrently, materialise
 
 
 class AuditData:
@@ -68,25 +76,44 @@ class AuditData:
     def systems(self) -> ExpectedSystems:
         return ExpectedSystems(self.dept_resources)
 
+    @cached_property
+    def first_ids(self) -> DataFrame:
+        """The ids of the log's first accesses, stored."""
+        return materialise(first_access_ids(self.log))
+
     @cached_property
     def features(self) -> DataFrame:
-        return log_features(self.log, self.habits, self.systems)
+        return self.add_features(self.log)
 
-    def stored_features(self, *columns: str) -> DataFrame:
-        """The features and the named columns, stored for the several passes of the forest."""
-        return materialise(self.features.select(*dict.fromkeys(("event_id", *FEATURES, *columns))))
+    def add_features(self, events: DataFrame) -> DataFrame:
+        """Derive the features of some or all events of the log."""
+        self.validate()
+        # These are independent passes over the log, so they are made side by side.
+        parts = (lambda: self.habits, lambda: self.first_ids, lambda: self.systems)
+        habits, first_ids, systems = concurrently(self.spark, call, parts)
+        return with_features(mark_first_accesses(events, first_ids), habits, systems)
+
+    def train_forest(
+        self, store: Store, settings: ForestSettings = ForestSettings()
+    ) -> IsolationForest:
+        return IsolationForest.train(self.log, store, settings, self.add_features)
 
     def scored_by_forest(self, *columns: str) -> DataFrame:
-        """Events scored by the full detector. They carry the features and the named columns."""
-        features = self.stored_features(*DETECTOR_INPUTS, *columns)
-        return Detector.train(features, Store(self.spark)).score_history(features)
+        """Events rated by the full detector. Only the named columns are carried along."""
+        store = Store(self.spark)
+        scores = with_boost(self.train_forest(store).score(self.features))
+        kept = dict.fromkeys(("event_id", *columns, "anomaly_score", "boost", "is_routine"))
+        return risk_within(scores.select(*kept), "anomaly_score", store)
 
     def scored_by_deviation(self) -> DataFrame:
-        """Events scored by their summed deviations instead of the forest, with all columns.
+        """Events rated by their summed deviations instead of the forest, with all columns.
 
-        Nothing is learned, so every figure can be checked by hand. The percentiles need only the
-        deviations, which spares their pass the search for first accesses.
+        Nothing is learned, so every figure can be checked by hand.
         """
-        scores = with_deviation_score(self.habits.compare(self.log))
-        percentiles = percentile_lookup(scores, "raw_score")
-        return with_risk(with_boost(percentiles.attach(with_deviation_score(self.features))))
+        scores = with_boost(with_deviation_score(self.features))
+        counts = materialise(self.deviation_counts())
+        return with_risk(with_percentile(scores, "raw_score", counts))
+
+    def deviation_counts(self) -> DataFrame:
+        """The distribution of the summed deviations, which needs no other feature."""
+        return score_counts(with_deviation_score(self.habits.compare(self.log)), "raw_score")

@@ -70,7 +70,7 @@ def standardised_features(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Scale the features to mean 0 and spread 1, keeping ``feature_scaling`` for later data."""
-    features = AuditData(spark, source).stored_features()
+    features = materialise(AuditData(spark, source).features.select("event_id", *FEATURES))
     scaling = Store(spark, output).write("feature_scaling", fit_scaling(features))
     return apply_scaling(features, scaling)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.numeric import flag
 from logwarden.functions.sql import derive, literal
-from logwarden.operators.detector import DETECTOR_INPUTS, Detector
+from logwarden.operators.detector import risk_within
+from logwarden.operators.features import FEATURES
 from logwarden.operators.forest import ForestSettings, IsolationForest, sample_events
 from logwarden.operators.percentiles import with_approximate_percentile
 from logwarden.operators.risk import BOOST_RULES, with_boost, with_risk, with_rule_points
@@ -27,15 +28,20 @@ def score_events(
 
     Stores ``scored_events`` with all feature columns, and the detector for later scoring.
     """
-    store = Store(spark, output)
-    features = materialise(AuditData(spark, source).features)
-    detector = Detector.train(features, store, settings)
-    detector.freeze()
-    scored = store.write("scored_events", detector.score_history(features))
+    data, store = AuditData(spark, source), Store(spark, output)
+    forest = data.train_forest(store, settings)
+    forest.save_settings(store)
+    scored = store_scores(data.features, forest, store)
     event = ("event_id", "timestamp", "user_id", "department")
     return scored.select(*event, "anomaly_score", "boost", "is_routine", *RISK_COLUMNS)
 
 
+def store_scores(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
+    """Write and return ``scored_events``, and keep the distribution of their anomaly scores."""
+    scores = with_boost(forest.score(features)).drop("mean_path_length")
+    return store.write("scored_events", risk_within(scores, "anomaly_score", store))
+
+
 def train_isolation_forest(
     spark: SparkSession,
     source: Source,
@@ -44,25 +50,22 @@ def train_isolation_forest(
 ) -> DataFrame:
     """Train the anomaly model, save it for scoring jobs, and return its table of tree nodes."""
     store = Store(spark, output)
-    forest = IsolationForest.train(AuditData(spark, source).stored_features(), store, settings)
+    forest = AuditData(spark, source).train_forest(store, settings)
     forest.save_settings(store)
-    return forest.nodes
+    return forest.nodes.drop("forest")
 
 
 def forest_anomaly_scores(
     spark: SparkSession, source: Source, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Apply the forest to every event and mark the strangest share, by default a tenth."""
-    features = AuditData(spark, source).stored_features("user_id")
-    detector = Detector.train(features, Store(spark), settings)
-    forest = detector.forest.calibrated(detector.vectors, settings.contamination)
-    scored = forest.attach_scores(features, detector.vectors)
-    decision = f"{literal(forest.score_offset)} - anomaly_score"
-    return derive(
-        scored.select("event_id", "user_id", "mean_path_length", "anomaly_score"),
-        decision_value=decision,
-        is_outlier=flag(f"{decision} < 0"),
-    )
+    data = AuditData(spark, source)
+    forest = data.train_forest(Store(spark), settings)
+    scored = forest.score(data.features)
+    scored = materialise(scored.select("event_id", "user_id", "mean_path_length", "anomaly_score"))
+    offset = forest.calibrated(scored, settings.contamination).score_offset
+    decision = f"{literal(offset)} - anomaly_score"
+    return derive(scored, decision_value=decision, is_outlier=flag(f"{decision} < 0"))
 
 
 def score_with_saved_model(
@@ -78,11 +81,11 @@ def score_with_saved_model(
     """
     store, data, watch = Store(spark, output), AuditData(spark, source), Stopwatch()
     with watch.stage("features"):
-        features = data.stored_features("user_id")
+        features = materialise(data.features.select("event_id", "user_id", *FEATURES))
     with watch.stage("training"):
         sample = materialise(sample_events(features, training_events, settings.seed))
-        trained = Detector.train(sample, store, settings)
-        trained.forest.calibrated(trained.vectors, settings.contamination).save_settings(store)
+        trained = IsolationForest.train(sample, store, settings)
+        trained.calibrated(trained.score(sample), settings.contamination).save_settings(store)
     with watch.stage("scoring"):
         forest = IsolationForest.load(store)
         sampled = Lookup(sample.selectExpr("event_id", "1 AS in_sample"), ["event_id"])
@@ -114,9 +117,8 @@ def approx_risk_scores(
     spark: SparkSession, source: Source, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Score events with percentiles from a sketch, for logs too large to rank exactly."""
-    features = AuditData(spark, source).stored_features(*DETECTOR_INPUTS)
-    detector = Detector.train(features, Store(spark), settings)
-    scores = with_boost(detector.forest.attach_scores(features, detector.vectors))
+    data = AuditData(spark, source)
+    scores = with_boost(data.train_forest(Store(spark), settings).score(data.features))
     scores = materialise(scores.select("event_id", "anomaly_score", "boost", "is_routine"))
     return with_risk(with_approximate_percentile(scores, "anomaly_score")).select(
         "event_id", "anomaly_score", "percentile", "boost", "is_routine", "risk_score", "severity"

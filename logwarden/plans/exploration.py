@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.functions.sql import named
 from logwarden.operators import evaluation, feature_reports, log_reports, risk_reports
 from logwarden.operators.baselines import account_habits, with_profiles
+from logwarden.operators.features import FEATURES
 from logwarden.plans.audit_data import AuditData
 from logwarden.sources.inputs import Source
 from logwarden.sources.store import Store, materialise
@@ -109,7 +110,7 @@ def feature_correlation(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the features by how strongly they go with the full detector's risk score."""
-    return feature_reports.rank_features(AuditData(spark, source).scored_by_forest())
+    return feature_reports.rank_features(AuditData(spark, source).scored_by_forest(*FEATURES))
 
 
 def _closing_summary(accounts: DataFrame, studies: dict[str, DataFrame]) -> DataFrame:

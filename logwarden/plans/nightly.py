@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.sql import inline, literal, struct
 from logwarden.operators.baselines import build_role_baselines, build_user_baselines
-from logwarden.operators.detector import Detector
 from logwarden.operators.features import Habits, log_features
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.profiles import DEFAULT_AS_OF
 from logwarden.plans.alerting import store_incidents
 from logwarden.plans.audit_data import AuditData
+from logwarden.plans.detection import store_scores
 from logwarden.plans.enforcement import store_audit_log
 from logwarden.plans.quality import store_evaluation
 from logwarden.sources.filesystem import Location
@@ -64,10 +64,7 @@ def _train_forest(_: AuditData, store: Store) -> None:
 
 
 def _score_events(_: AuditData, store: Store) -> None:
-    features, forest = store.read("features"), IsolationForest.load(store)
-    detector = Detector(forest, forest.score_vectors(features), store)
-    detector.freeze()
-    store.write("scored_events", detector.score_history(features))
+    store_scores(store.read("features"), IsolationForest.load(store), store)
 
 
 def _evaluate(_: AuditData, store: Store) -> None:

@@ -11,7 +11,7 @@ BROADCAST_BYTES = "spark.logwarden.broadcastBytes"
 HOT_GROUP_ROWS = "spark.logwarden.hotGroupRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_DEFAULT_HOT_GROUP_ROWS = 25_000
+_DEFAULT_HOT_GROUP_ROWS = 100_000
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

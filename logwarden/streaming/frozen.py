@@ -5,17 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from logwarden.operators.baselines import build_role_baselines
-from logwarden.operators.detector import Detector, FrozenDetector, risk_among_history
+from logwarden.operators.detector import risk_against
 from logwarden.operators.features import (
     ExpectedSystems,
     Habits,
+    KnownAccesses,
     accessed_resources,
     all_accounts,
-    known_access_lookup,
-    live_features,
+    with_features,
 )
+from logwarden.operators.forest import IsolationForest
 from logwarden.operators.percentiles import score_counts
-from logwarden.operators.risk import with_deviation_score
+from logwarden.operators.risk import with_boost, with_deviation_score
 from logwarden.plans.audit_data import AuditData
 from logwarden.sources.store import Store
 
@@ -34,36 +35,38 @@ class FrozenHistory:
         tables = self._baseline_tables()
         self._habits = Habits(tables["accounts"], tables["role_baselines"])
         self._systems = ExpectedSystems(tables["dept_resources"])
-        self._known_accesses = known_access_lookup(tables["known_accesses"])
+        self._known = KnownAccesses(tables["known_accesses"])
 
     def features(self, events: DataFrame) -> DataFrame:
         """The features of standardised live events."""
-        return live_features(events, self._habits, self._systems, self._known_accesses)
+        return with_features(self._known.mark_new(events), self._habits, self._systems)
 
     def forest_scorer(self) -> Scorer:
-        """Scores live events with the full detector."""
-        if not self._store.has("anomaly_score_counts"):
-            Detector.train(self._data.stored_features(), self._store).freeze()
-        detector = FrozenDetector.load(self._store)
-        return self._scorer(detector.score, detector.counts)
+        """Rates live events with the full detector."""
+        if self._store.has("anomaly_score_counts"):
+            return self._scorer(IsolationForest.load(self._store).score, "anomaly_score")
+        forest = self._data.train_forest(self._store)
+        forest.save_settings(self._store)
+        counts = score_counts(forest.score(self._data.features), "anomaly_score")
+        self._store.write("anomaly_score_counts", counts)
+        return self._scorer(forest.score, "anomaly_score")
 
     def deviation_scorer(self) -> Scorer:
-        """Scores live events by their summed deviations."""
+        """Rates live events by their summed deviations."""
         if not self._store.has("raw_score_counts"):
-            history = with_deviation_score(self._data.habits.compare(self._data.log))
-            self._store.write("raw_score_counts", score_counts(history, "raw_score"))
-        counts = self._store.read("raw_score_counts")
+            self._store.write("raw_score_counts", self._data.deviation_counts())
+        return self._scorer(with_deviation_score, "raw_score")
 
-        def score(features: DataFrame) -> DataFrame:
-            return risk_among_history(with_deviation_score(features), "raw_score", counts)
+    def _scorer(self, add_score: Scorer, score: str) -> Scorer:
+        counts = self._store.read(f"{score}_counts")
+        # Without any history there is nothing to rank against, and no event is rated.
+        can_rank = "false" if counts.isEmpty() else "true"
 
-        return self._scorer(score, counts)
+        def rate(events: DataFrame) -> DataFrame:
+            scored = with_boost(add_score(self.features(events.where(can_rank))))
+            return risk_against(scored, score, counts)
 
-    def _scorer(self, score: Scorer, counts: DataFrame) -> Scorer:
-        """Without any history there is nothing to rank against, and no event gets a score."""
-        if counts.isEmpty():
-            return lambda events: score(self.features(events.limit(0)))
-        return lambda events: score(self.features(events))
+        return rate
 
     def _baseline_tables(self) -> dict[str, DataFrame]:
         data, store = self._data, self._store
