@@ -13,6 +13,11 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _SHARED_STEP = re.compile(r"^\{(\w+)\}$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
+
+
 def definition(name: str) -> str:
     """One self-contained query over the input tables for the statement of this name."""
     tables = ",\n".join(f"{used} AS (\n{_statement(used)})" for used in _needed_by(name))

@@ -4,6 +4,8 @@
 which moves it when it falls into a daylight-saving gap. These expressions never do.
 """
 
+from datetime import timedelta
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -12,15 +14,28 @@ DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 CSV_TIMESTAMP_PATTERN = DATE_PATTERN + r" \d\d:\d\d:\d\d"
 ISO_TIMESTAMP_PATTERN = DATE_PATTERN + r"T\d\d:\d\d:\d\d(\.\d{1,6})?Z?"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
+
+def interval(duration: timedelta) -> str:
+    """A duration of whole seconds as a SQL interval."""
+    return f"INTERVAL {duration // timedelta(seconds=1)} SECONDS"
+
 
 def micros_between(start: str, end: str) -> str:
     """Elapsed microseconds from ``start`` to ``end``."""
-    return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"
+    return f"(({end} - {start}) DIV {_MICROSECOND})"
 
 
 def epoch_micros(timestamp: str) -> str:
     """Microseconds since 1970."""
-    return micros_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", timestamp)
+    return micros_between(_EPOCH, timestamp)
+
+
+def in_utc(instant: str) -> str:
+    """An instant as the zone-less timestamp that a UTC clock shows."""
+    return f"({_EPOCH} + unix_micros({instant}) * {_MICROSECOND})"
 
 
 def year_month(timestamp: str) -> str:

@@ -68,6 +68,9 @@ class KeyedTable:
         """The number of the last batch applied, or None before the first."""
         return max(self._snapshots.batches() + self._changes.batches(), default=None)
 
+    def has(self, batch: int) -> bool:
+        return self._snapshots.has(batch) or self._changes.has(batch)
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may select by key before versions are resolved."""
         snapshot, changes = self._current_batches()

@@ -19,9 +19,11 @@ _CSV_OPTIONS = {
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files. Quotes, padding and line breaks in values are kept."""
-    rows.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files. Quotes, padding and line breaks are kept; lists become JSON."""
+    lists = [name for name, sql_type in rows.dtypes if sql_type.startswith("array")]
+    flat = rows.withColumns({name: F.to_json(name) for name in lists})
+    flat.write.options(**_CSV_OPTIONS).csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -6,13 +6,19 @@ from the stretch of time that it touches. ``logwarden.streaming.watermarked`` ha
 for feeds whose lateness is bounded.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.dates import MICROS_PER_SECOND, epoch_micros
+from logwarden.functions.dates import interval
 from logwarden.functions.sql import derive, literal, named
+from logwarden.operators.activity import (
+    SESSION_GAP,
+    SESSION_KEYS,
+    WINDOW_KEYS,
+    extend_sessions,
+    extend_windows,
+)
 from logwarden.operators.baselines import account_habits
 from logwarden.operators.history import ATTRIBUTABLE
 from logwarden.operators.skew import Lookup
@@ -22,20 +28,6 @@ from logwarden.sources.batch_tables import KeyedTable
 from logwarden.sources.inputs import Source, read_input
 from logwarden.streaming.runner import Pace, StreamJob
 
-SESSION_GAP = timedelta(minutes=30)
-
-# Each count that windows and sessions report, with what one event adds to it.
-ACTIVITY_COUNTS = {
-    "events": "1",
-    "exports": "is_export",
-    "failures": "is_failure",
-    "offhours_events": "is_offhours",
-}
-
-_COUNT_EVENTS = {name: f"sum({value})" for name, value in ACTIVITY_COUNTS.items()}
-_ADD_COUNTS = {name: f"sum({name})" for name in ACTIVITY_COUNTS}
-_WINDOW_KEYS = ("user_id", "window_start", "window_end")
-
 
 def stream_dedup_events(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
@@ -74,15 +66,7 @@ def stream_first_access(
         .agg(*named(first=earliest, accesses="count(*)"))
         .select("first.event_id", "user_id", "resource", "first.timestamp", "accesses")
     )
-
-    def store_changed(changed: DataFrame, number: int) -> None:
-        if table.last_batch() == number:
-            # The batch is stored already, but must still be computed to bring the state up to it.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.apply(number, changed)
-
-    job.run(firsts, store_changed, mode="update")
+    job.run_stateful(firsts, table.has, table.apply, mode="update")
     return table.read()
 
 
@@ -91,12 +75,10 @@ def stream_hourly_windows(
 ) -> DataFrame:
     """Count each account's exports, failures and off-hours accesses per clock hour."""
     job = StreamJob(spark, "hourly_windows", output, pace)
-    table = job.keyed_table("windows", _WINDOW_KEYS)
+    table = job.keyed_table("windows", WINDOW_KEYS)
 
     def merge(batch: DataFrame, number: int) -> None:
-        events = derive(batch, max_sensitivity="sensitivity_score")
-        windows = _merged_windows(table, events, 1, 1, max_sensitivity="max(max_sensitivity)")
-        table.apply(number, windows)
+        table.apply(number, extend_windows(batch, _held_near(table, batch), hours=1, every_hours=1))
 
     job.run(_attributable_events(job, source), merge)
     return table.read()
@@ -107,19 +89,19 @@ def stream_sliding_windows(
 ) -> DataFrame:
     """Compare each account's 24-hour activity, every six hours, with its stored export habit."""
     job = StreamJob(spark, "sliding_windows", output, pace)
-    table = job.keyed_table("windows", _WINDOW_KEYS)
+    table = job.keyed_table("windows", WINDOW_KEYS)
     if not job.store.has("export_habits"):
         habits = account_habits(standardise_log(read_input(spark, source, "access_log")))
         job.store.write("export_habits", habits.select("user_id", "pct_export"))
     habits = Lookup(job.store.read("export_habits"), ["user_id"])
 
     def merge(batch: DataFrame, number: int) -> None:
-        windows = habits.attach(_merged_windows(table, batch, 24, 6))
-        compared = derive(windows, expected_exports="events * pct_export")
+        windows = extend_windows(batch, _held_near(table, batch), hours=24, every_hours=6)
+        compared = derive(habits.attach(windows), expected_exports="events * pct_export")
         table.apply(number, compared.drop("pct_export"))
 
     job.run(_attributable_events(job, source), merge)
-    return table.read()
+    return table.read().drop("max_sensitivity")
 
 
 def stream_user_sessions(
@@ -130,15 +112,11 @@ def stream_user_sessions(
     A late event can extend a stored session or join two; the old rows are then removed.
     """
     job = StreamJob(spark, "user_sessions", output, pace)
-    table = job.keyed_table("sessions", ["user_id", "session_start", "session_end"])
+    table = job.keyed_table("sessions", SESSION_KEYS)
 
     def merge(batch: DataFrame, number: int) -> None:
-        pieces = _session_pieces(batch)
-        if table.last_batch() is None:
-            table.apply(number, _join_pieces(pieces))
-            return
-        held = table.read(_near(batch, "session_start", "session_end", SESSION_GAP))
-        table.apply(number, _join_pieces(pieces.unionByName(held)), removals=held)
+        held = _held_near(table, batch, SESSION_GAP)
+        table.apply(number, extend_sessions(batch, held), removals=held)
 
     job.run(_attributable_events(job, source), merge)
     return table.read()
@@ -152,72 +130,21 @@ def _time_span(batch: DataFrame, margin: timedelta = timedelta()) -> tuple[str,
     """SQL constants for the batch's earliest and latest time, widened by a margin."""
     span = batch.selectExpr("min(timestamp)", "max(timestamp)").collect()[0]
     earliest, latest = (f"cast({literal(moment)} AS timestamp_ntz)" for moment in span)
-    return f"{earliest} - {_interval(margin)}", f"{latest} + {_interval(margin)}"
+    return f"{earliest} - {interval(margin)}", f"{latest} + {interval(margin)}"
 
 
-def _interval(duration: timedelta) -> str:
-    return f"INTERVAL {int(duration.total_seconds())} SECONDS"
-
-
-def _near(
-    batch: DataFrame, start: str, end: str, margin: timedelta = timedelta()
-) -> Callable[[DataFrame], DataFrame]:
-    """Selects the stored intervals of the batch's accounts that reach into its time span."""
+def _held_near(
+    table: KeyedTable, batch: DataFrame, margin: timedelta = timedelta()
+) -> DataFrame | None:
+    """The stored intervals of the batch's accounts that reach into its time span."""
+    if table.last_batch() is None:
+        return None
+    account, start, end = table.keys
     earliest, latest = _time_span(batch, margin)
-    accounts = batch.select("user_id").distinct()
+    accounts = batch.select(account).distinct()
 
-    def select(stored: DataFrame) -> DataFrame:
+    def near(stored: DataFrame) -> DataFrame:
         overlapping = stored.where(f"{end} >= {earliest} AND {start} <= {latest}")
-        return overlapping.join(accounts, "user_id", "left_semi")
-
-    return select
+        return overlapping.join(accounts, account, "left_semi")
 
-
-def _merged_windows(
-    table: KeyedTable, batch: DataFrame, hours: int, every_hours: int, **extras: str
-) -> DataFrame:
-    """The new totals of every window that the batch adds to."""
-    windowed = derive(batch, window=f"window(timestamp, '{hours} hours', '{every_hours} hours')")
-    parts = windowed.select(
-        "user_id",
-        *extras,
-        *named(window_start="window.start", window_end="window.end", is_new="true"),
-        *named(**ACTIVITY_COUNTS),
-    )
-    if table.last_batch() is not None:
-        held = table.read(_near(batch, "window_start", "window_end"))
-        parts = parts.unionByName(derive(held, is_new="false").select(*parts.columns))
-    totals = parts.groupBy(*_WINDOW_KEYS).agg(
-        *named(**_ADD_COUNTS, **extras, is_new="bool_or(is_new)")
-    )
-    return totals.where("is_new").drop("is_new")
-
-
-def _session_pieces(events: DataFrame) -> DataFrame:
-    """Events in one gap-long slot of the clock share a session, so they can be summed first.
-
-    That leaves even the busiest account with at most 48 pieces a day to put in order.
-    """
-    slot_micros = int(SESSION_GAP.total_seconds()) * MICROS_PER_SECOND
-    return (
-        derive(events, slot=f"floor({epoch_micros('timestamp')} / {slot_micros}BD)")
-        .groupBy("user_id", "slot")
-        .agg(*named(session_start="min(timestamp)", session_end="max(timestamp)", **_COUNT_EVENTS))
-        .drop("slot")
-    )
-
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge each account's intervals that overlap or lie within the gap of each other."""
-    timeline = "PARTITION BY user_id ORDER BY session_start"
-    reached = f"max(session_end) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = derive(pieces, opens=f"session_start > {reached} + {_interval(SESSION_GAP)}")
-    return (
-        derive(marked, session=f"count_if(opens) OVER ({timeline})")
-        .groupBy("user_id", "session")
-        .agg(
-            *named(session_start="min(session_start)", session_end="max(session_end)"),
-            *named(**_ADD_COUNTS),
-        )
-        .drop("session")
-    )
+    return table.read(near)

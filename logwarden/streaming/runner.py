@@ -1,7 +1,9 @@
 """Reading an input as a stream and running a job over it."""
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,17 @@ from logwarden.sources.store import Store
 
 MAX_FILES_PER_BATCH = 2_000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk rather than on the heap, and a busy account's sessions are merged before
+# they are shuffled.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+_settings_lock = threading.Lock()
+
 _ROWS_PER_STAGED_FILE = 40_000
 
 
@@ -72,20 +83,31 @@ class StreamJob:
             .option("checkpointLocation", self.store.path("checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        # Unless the session has chosen, keep state in RocksDB rather than on the executors' heap.
-        # A query copies the settings when it starts, so the session is left as it was.
-        chosen = self.spark.conf.get(_STATE_STORE_SETTING, None)
-        self.spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-        try:
+        with _state_defaults(self.spark):
             query = writer.start()
-        finally:
-            if not chosen:
-                self.spark.conf.unset(_STATE_STORE_SETTING)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def run_stateful(
+        self,
+        stream: DataFrame,
+        is_stored: Callable[[int], bool],
+        store: Callable[[int, DataFrame], object],
+        mode: str = "append",
+    ) -> None:
+        """Store each micro-batch of a query that keeps state in Spark."""
+
+        def handle(batch: DataFrame, number: int) -> None:
+            if is_stored(number):
+                # A repeated batch must still be computed, to bring the state up to it.
+                batch.write.format("noop").mode("append").save()
+            else:
+                store(number, batch)
+
+        self.run(stream, handle, mode)
+
     def _can_follow(self, path: str, rows: DataFrame) -> bool:
         if path.rstrip("/").endswith((".csv", ".json", ".jsonl")):
             return False
@@ -100,3 +122,17 @@ class StreamJob:
         wanted = math.ceil(rows.count() / batches / _ROWS_PER_STAGED_FILE)
         per_batch = max(1, min(wanted, self.spark.sparkContext.defaultParallelism))
         return self.store.write("replay", rows.repartitionByRange(batches * per_batch, arrival_id))
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the settings that the session leaves open, just while a query starts and copies them."""
+    with _settings_lock:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
