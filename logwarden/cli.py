@@ -9,6 +9,8 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+
 from logwarden.plans import (
     alerting,
     baselining,
@@ -66,8 +68,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     job = jobs()[options.job]
     keywords = {p.name: _value_of(p.name, p.annotation, options) for p in _keywords(job)}
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = job(build_session(), _value_of("source", Inputs, options), **keywords)
+        result = job(spark, _value_of("source", Inputs, options), **keywords)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{options.job}: {error}\n")
 

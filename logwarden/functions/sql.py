@@ -1,5 +1,6 @@
 """Glue between SQL text and the DataFrame API."""
 
+import math
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
@@ -7,6 +8,9 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark would substitute ${...} even inside a string literal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as SQL over the existing ones."""
@@ -38,13 +42,13 @@ def literal(value: str | int | float | date | datetime | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, float):
-        return f"double('{value!r}')"
+        return f"{value!r}D" if math.isfinite(value) else f"double('{value!r}')"
     return str(value)
 
 

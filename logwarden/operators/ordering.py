@@ -70,8 +70,7 @@ def with_running(
         return derive(rows, **local).drop("_order")
 
     cuts = cut_points(rows.where(is_hot), "_order", split_count(rows.sparkSession))
-    slice_number = f"{count_below('_order', cuts)} + {count_up_to('_order', cuts)}"
-    sliced = derive(rows, _slice=f"if({is_hot}, {slice_number}, 0)")
+    sliced = derive(with_slice(rows, "_slice", "_order", cuts), _slice=f"if({is_hot}, _slice, 0)")
     sliced = derive(sliced, _salt=f"if({_ON_CUT}, {salt(rows)}, 0)")
 
     carries = _carries(sliced.where(is_hot), by, measures)
@@ -126,23 +125,21 @@ def arrival_batches(rows: DataFrame, arrival_id: str, count: int) -> list[DataFr
     return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
-def count_below(value: str, ascending: Sequence) -> str:
-    """SQL for how many of the ascending constants are less than ``value``."""
-    return _binary_search(ascending, f"< {value}")
+def with_slice(rows: DataFrame, name: str, value: str, cuts: Sequence) -> DataFrame:
+    """Add the number of ascending ``cuts`` below ``value`` plus the number not above it.
 
+    Among distinct cuts that is odd for a value on a cut and even for one in between.
+    """
+    if not cuts:
+        return derive(rows, **{name: "0"})
+    steps = literals(2**power for power in reversed(range(len(cuts).bit_length())))
 
-def count_up_to(value: str, ascending: Sequence) -> str:
-    """SQL for how many of the ascending constants are at most ``value``."""
-    return _binary_search(ascending, f"<= {value}")
-
+    def binary_search(comparison: str) -> str:
+        advance = f"if(get(_cuts, found + step - 1) {comparison} {value}, found + step, found)"
+        return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
 
-def _binary_search(ascending: Sequence, comparison: str) -> str:
-    if not ascending:
-        return "0"
-    steps = literals(2**power for power in reversed(range(len(ascending).bit_length())))
-    probe = f"get(array({literals(ascending)}), found + step - 1)"
-    advance = f"if({probe} {comparison}, found + step, found)"
-    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
+    rows = derive(rows, _cuts=f"array({literals(cuts)})")
+    return derive(rows, **{name: f"{binary_search('<')} + {binary_search('<=')}"}).drop("_cuts")
 
 
 def _hot_rows(rows: DataFrame, by: Sequence[str]) -> str | None:

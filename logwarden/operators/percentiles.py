@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from logwarden.functions.sql import derive, literals, named
 from logwarden.operators.ordering import (
-    count_below,
-    count_up_to,
     sum_before,
     sum_overall,
     sum_through,
     with_running,
+    with_slice,
 )
 from logwarden.operators.skew import Lookup, fits_broadcast
 
@@ -56,9 +55,9 @@ def with_approximate_percentile(events: DataFrame, score: str) -> DataFrame:
     grid, total = events.selectExpr(f"{sketch} AS grid", f"count({score})").collect()[0]
     if not total:
         return derive(events, percentile="double(NULL)")
-    midpoint = f"({count_below(score, grid)} + {count_up_to(score, grid)}) / {2 * _GRID_POINTS}"
-    percentile = f"least({midpoint} + 0.5D / {total}, 1D)"
-    return derive(events, percentile=f"if({score} IS NULL, NULL, {percentile})")
+    percentile = f"least(_half_steps / {2 * _GRID_POINTS} + 0.5D / {total}, 1D)"
+    placed = with_slice(events, "_half_steps", score, grid)
+    return derive(placed, percentile=f"if({score} IS NULL, NULL, {percentile})").drop("_half_steps")
 
 
 def _rank_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

@@ -27,8 +27,13 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files whose values may span lines. Without a schema every column is text."""
-    return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, multiLine=True)
+    """Read CSV files whose values may span lines.
+
+    With the schema of a ``write_csv`` export the rows come back exactly. Without one, as for files
+    from other systems, every column is text and an empty field is null even when it is quoted.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True)
+    return reader.csv(path, schema, nullValue="\0") if schema else reader.csv(path)
 
 
 def write_json(rows: DataFrame, path: str) -> None:

@@ -1,23 +1,29 @@
-"""Comparing results, and reading the same tables with DuckDB."""
+"""Building frames, comparing results, and reading the same tables with DuckDB."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.definitions import definition
-from logwarden.schemas import INPUT_TABLES
+from logwarden.schemas import INPUT_TABLES, struct_type
+from tests.tables import as_arrow
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+class Stopped(Exception):
+    """Stands in for a job being killed."""
 
 
-def keyed(frame: DataFrame, key: str, value: str | None = None) -> dict:
+def rows_of(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
+def keyed(result: DataFrame, key: str, value: str | None = None) -> dict:
     """The rows, or one of their columns, by a key that must be unique."""
-    rows = rows_of(frame)
+    rows = rows_of(result)
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row[value] if value else row for row in rows}
 
@@ -50,6 +56,24 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert not differing, f"{differing} differ:\n{got}\nexpected\n{wanted}"
 
 
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(as_arrow(table, rows), struct_type(INPUT_TABLES[table]))
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, when: Callable) -> None:
+    """Make a function raise ``Stopped`` the first time that its arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def failing(*arguments):
+        if when(*arguments):
+            monkeypatch.setattr(owner, name, original)
+            raise Stopped
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, failing)
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
