@@ -23,7 +23,7 @@ from logwarden.operators.features import (
     ExpectedSystems,
     Habits,
     first_access_ids,
-    mark_first_accesses,
+    log_features,
     with_features,
 )
 from logwarden.operators.forest import ForestSettings, IsolationForest
@@ -60,7 +60,7 @@ def backtest_by_month(
     habits = _habits_per_model(totals, for_later_models(totals), profiles)
 
     def as_history(events: DataFrame) -> DataFrame:
-        return with_features(mark_first_accesses(events, first_ids), habits, systems)
+        return log_features(events, first_ids, habits, systems)
 
     history = for_later_models(dated)
     forests = IsolationForest.train(history, Store(spark), replace(settings, by="model"), as_history)

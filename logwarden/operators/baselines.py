@@ -51,6 +51,20 @@ ROLE_HABITS = {
     "pct_failure": "role_pct_failure",
 }
 
+# The part of a baseline that scored events carry.
+SCORING_BASELINE = (
+    "user_id",
+    "log_rows",
+    "total_events",
+    *ROLE_HABITS,
+    "max_sensitivity",
+    "department",
+    "job_title",
+    "privilege_level",
+    "days_inactive",
+    "stale_account",
+)
+
 # Each total: the function that combines it, and what one event contributes.
 _TOTALS = {
     "log_rows": ("sum", "1"),

@@ -1,23 +1,25 @@
-"""From any detector's score to risk and severity, for a whole log and for later events."""
+"""The full detector: isolation forest, percentile rank and risk rules."""
 
 from pyspark.sql import DataFrame
 
-from logwarden.operators.percentiles import score_counts, with_frozen_percentile, with_percentile
-from logwarden.operators.risk import with_risk
-from logwarden.sources.store import Store, materialise
+from logwarden.operators.forest import IsolationForest
+from logwarden.operators.percentiles import score_counts, with_percentile
+from logwarden.operators.risk import with_boost, with_risk
+from logwarden.sources.store import Store
 
 
-def risk_within(events: DataFrame, score: str, store: Store) -> DataFrame:
-    """Rate boosted events by how their score ranks among their own.
+def save_distribution(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
+    """Store and return the distribution of the scores, among which later events are ranked too."""
+    counts = score_counts(forest.score(features), "anomaly_score")
+    return store.write("anomaly_score_counts", counts)
 
-    The events are stored first, so the detector runs once. The distribution of the score is kept
-    in ``store`` as ``<score>_counts``, for ``risk_against``.
-    """
-    events = materialise(events)
-    counts = store.write(f"{score}_counts", score_counts(events, score))
-    return with_risk(with_percentile(events, score, counts))
 
+def detect(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
+    """Rate every event, keeping all its columns, and save the distribution of the scores.
 
-def risk_against(events: DataFrame, score: str, counts: DataFrame) -> DataFrame:
-    """Rate new boosted events by how their score ranks in a stored distribution."""
-    return with_risk(with_frozen_percentile(materialise(events), score, counts))
+    The forest runs once for the distribution and once more for the result. That costs less than
+    storing a wide copy of the log in between.
+    """
+    counts = save_distribution(features, forest, store)
+    scores = with_boost(forest.score(features)).drop("mean_path_length")
+    return with_risk(with_percentile(scores, "anomaly_score", counts))

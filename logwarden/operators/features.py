@@ -130,15 +130,13 @@ def with_features(events: DataFrame, habits: Habits, systems: ExpectedSystems) -
     return stage_break(features)
 
 
-def log_features(log: DataFrame, habits: Habits, systems: ExpectedSystems) -> DataFrame:
-    """The features of a whole standardised log."""
-    return with_features(mark_first_accesses(log, first_access_ids(log)), habits, systems)
-
-
-def mark_first_accesses(events: DataFrame, first_ids: DataFrame) -> DataFrame:
-    """Set ``is_first_time_resource`` for events of a log, from its ``first_access_ids``."""
+def log_features(
+    events: DataFrame, first_ids: DataFrame, habits: Habits, systems: ExpectedSystems
+) -> DataFrame:
+    """The features of some or all events of a log, given the log's ``first_access_ids``."""
     joined = events.join(derive(first_ids, _first="true"), "event_id", "left")
-    return derive(joined, is_first_time_resource=flag("_first")).drop("_first")
+    marked = derive(joined, is_first_time_resource=flag("_first")).drop("_first")
+    return with_features(marked, habits, systems)
 
 
 class KnownAccesses:
@@ -171,9 +169,9 @@ def first_access_ids(log: DataFrame) -> DataFrame:
     map side, where a window or the minimum of a struct would sort the whole log.
     """
     micros = f"cast(coalesce({epoch_micros('timestamp')}, {_AFTER_ALL_TIMES}) AS decimal(19, 0))"
-    packed = f"{micros} * {2**64} + event_id + {2**63}"
+    packed = f"{micros} * {2**64} + event_id"
     earliest = log.groupBy("user_id", "resource").agg(*named(packed=f"min({packed})"))
-    return earliest.select(*named(event_id=f"bigint(pmod(packed, {2**64}) - {2**63})"))
+    return earliest.selectExpr(f"bigint(pmod(packed + {2**63}, {2**64}) - {2**63}) AS event_id")
 
 
 def with_deviations(events: DataFrame) -> DataFrame:
@@ -196,12 +194,3 @@ def privilege_mismatch(level: str) -> str:
 def admin_operation_by_nonadmin(level: str) -> str:
     """Condition: an administrative operation by any level not entitled to it, or by none."""
     return f"(action = 'admin_operation' AND ({level} IN ('admin', 'power-user')) IS NOT TRUE)"
-
-
-def _with_account_flags(events: DataFrame) -> DataFrame:
-    return derive(
-        events,
-        priv_mismatch=flag(privilege_mismatch("privilege_level")),
-        admin_op_by_nonadmin=flag(admin_operation_by_nonadmin("privilege_level")),
-        stale_account_active=flag("stale_account = 1"),
-    )

@@ -149,9 +149,12 @@ def _deal(events: DataFrame, samples: int, size: int, seed: str) -> DataFrame:
     small one is dealt again until every sample has a hand.
     """
     hand_size = math.ceil(size + 10 * math.sqrt(size) + 30)
-    totals = dict(events.groupBy("_forest").count().collect())
-    hands = translate("_forest", {key: max(1, n // hand_size) for key, n in totals.items()}, 1)
-    dealt = derive(events, _deal=f"explode(sequence(0, {samples - 1} DIV {hands}))")
+    totals = events.groupBy("_forest").count().collect()
+    hand_counts = {forest: max(1, total // hand_size) for forest, total in totals}
+    hands = translate("_forest", hand_counts, 1)
+    is_enough = all(count >= samples for count in hand_counts.values())
+    deals = "0L" if is_enough else f"explode(sequence(0L, {samples - 1} DIV {hands}))"
+    dealt = derive(events, _deal=deals)
     dealt = derive(dealt, _draw=f"xxhash64({seed}, _deal, event_id)")
     dealt = derive(dealt, _sample=f"_deal * {hands} + pmod(_draw, {hands})")
     return dealt.where(f"_sample < {samples}").drop("_deal")

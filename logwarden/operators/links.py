@@ -1,9 +1,10 @@
 """Grouping accounts that were probed from the same addresses."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logwarden.functions.sql import inline, named, struct
-from logwarden.operators.skew import Lookup
+from logwarden.operators.skew import Lookup, fits_broadcast
 from logwarden.sources.store import materialise
 
 
@@ -57,32 +58,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until every component is a star. A chain shrinks by half or more
     in each pass, and no step gathers a node's neighbours in one place.
     """
-    edges = _stored_edges(links)
+    edges = materialise(_as_edges(links))
+    # Neither step adds edges, so what is small at the start stays small.
+    small = fits_broadcast(edges)
     while not _all_stars(edges):
-        edges = _stored_edges(_small_star(_stored_edges(_large_star(edges))))
+        edges = materialise(_small_star(_large_star(edges, small), small))
     ends = (struct(node=end, component="low") for end in ("high", "low"))
     return edges.selectExpr(inline(ends)).distinct()
 
 
-def _stored_edges(links: DataFrame) -> DataFrame:
-    edges = links.where("a != b").select(*named(high="greatest(a, b)", low="least(a, b)"))
-    return materialise(edges.distinct())
+def _as_edges(links: DataFrame) -> DataFrame:
+    return links.where("a != b").select(*named(high="greatest(a, b)", low="least(a, b)")).distinct()
 
 
-def _smallest_neighbours(edges: DataFrame, key: str) -> Lookup:
-    return Lookup(edges.groupBy("high").agg(*named(smallest="min(low)")).toDF(key, "smallest"), [key])
+def _with_smallest_neighbour(edges: DataFrame, end: str, small: bool) -> DataFrame:
+    neighbours = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
+    return Lookup(neighbours, [end], small).attach(edges)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, small: bool) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    joined = _smallest_neighbours(edges, "low").attach(edges)
-    return joined.select(*named(a="high", b="coalesce(smallest, low)"))
+    joined = _with_smallest_neighbour(edges, "low", small)
+    return joined.selectExpr("high", "coalesce(smallest, low) AS low").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = _smallest_neighbours(edges, "high").attach(edges)
-    return joined.select(*named(a="if(low = smallest, high, low)", b="smallest"))
+    joined = _with_smallest_neighbour(edges, "high", small)
+    return _as_edges(joined.select(*named(a="if(low = smallest, high, low)", b="smallest")))
 
 
 def _all_stars(edges: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced, above all in joins where one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -38,6 +38,13 @@ def salt(rows: DataFrame) -> str:
     return f"pmod({key_hash(identity)}, {split_count(rows.sparkSession)})"
 
 
+def on_all_cores(log: DataFrame) -> DataFrame:
+    """Spread a stored log that has fewer splits than the cluster has cores; leave others alone."""
+    splits = log.select("event_id").rdd.getNumPartitions()
+    has_enough = splits >= log.sparkSession.sparkContext.defaultParallelism
+    return log if has_enough else log.repartition("event_id")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table's size as in-memory rows; compressed file sizes say little about that."""
     limit = broadcast_bytes(table.sparkSession)

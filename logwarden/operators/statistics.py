@@ -1,6 +1,6 @@
 """Exact descriptive statistics, computed from value counts instead of from collected values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,32 +88,43 @@ def with_all_keys(counted: DataFrame, key: str, values: Sequence, *counts: str)
 def correlations(rows: DataFrame, left: Sequence[str], right: Sequence[str]) -> DataFrame:
     """Pearson correlation of each ``left`` column with each ``right`` one, in a single pass.
 
-    It is null where a column is constant. That is judged by its extremes, because rounding can
-    leave a constant column with a variance just above zero.
+    The columns must hold no nulls. The result is null where one is constant, which is judged by its
+    extremes because rounding can leave it with a variance just above zero.
     """
+    names = list(dict.fromkeys([*left, *right]))
+    # Both orders of a pair share one sum, which also makes the matrix exactly symmetric.
+    cells = [tuple(sorted((a, b))) for a in left for b in right]
+    pairs = list(dict.fromkeys([*zip(names, names), *cells]))
 
-    def column(name: str) -> str:
-        deviation = f"if(min({name}) < max({name}), stddev_pop({name}), NULL)"
-        return struct(name=literal(name), deviation=deviation)
+    def each(template: str, items: Iterable[tuple]) -> str:
+        return f"array({', '.join(template.format(*item) for item in items)})"
 
-    # Both orders of a pair share one aggregate, which also makes the matrix exactly symmetric.
-    covariances = (f"covar_pop({min(a, b)}, {max(a, b)})" for a in left for b in right)
-    moments = rows.select(
+    moments = rows.select(*named(**{name: f"double({name})" for name in names})).select(
         *named(
             observations="count(*)",
-            lefts=f"array({', '.join(map(column, left))})",
-            rights=f"array({', '.join(map(column, right))})",
-            covariances=f"array({', '.join(covariances)})",
+            varies=each("min({0}) < max({0})", zip(names)),
+            sums=each("sum({})", zip(names)),
+            products=each("sum({} * {})", pairs),
         )
     )
-    cells = moments.select("*", F.expr("posexplode(covariances) AS (cell, covariance)"))
-    cells = derive(cells, a=f"lefts[cell DIV {len(right)}]", b=f"rights[cell % {len(right)}]")
-    cells = derive(cells, r="covariance / (a.deviation * b.deviation)")
-    return cells.select(
+
+    def comoment(pair: str, a: str, b: str) -> str:
+        return f"(observations * products[{pair}] - sums[{a}] * sums[{b}])"
+
+    positions = F.expr(f"posexplode(array({literals(map(pairs.index, cells))})) AS (cell, pair)")
+    matrix = derive(
+        moments.select("*", positions),
+        a=f"cell DIV {len(right)}",
+        b=f"array({literals(map(names.index, right))})[cell % {len(right)}]",
+    )
+    spreads = f"sqrt({comoment('a', 'a', 'a')} * {comoment('b', 'b', 'b')})"
+    pearson = ratio(comoment("pair", "a", "b"), f"nanvl({spreads}, 0)")
+    matrix = derive(matrix, r=f"if(varies[a] AND varies[b], {pearson}, NULL)")
+    return matrix.select(
         "observations",
         *named(
-            column_a="a.name",
-            column_b="b.name",
-            correlation="if(a.name = b.name OR abs(r) > 1, sign(r), r)",
+            column_a=f"array({literals(names)})[a]",
+            column_b=f"array({literals(names)})[b]",
+            correlation="if(abs(r) > 1, sign(r), r)",
         ),
     )

@@ -6,19 +6,19 @@ from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.operators.baselines import account_habits, build_role_baselines, with_profiles
-from logwarden.operators.detector import risk_within
-from logwarden.operators.features import (
-    ExpectedSystems,
-    Habits,
-    first_access_ids,
-    mark_first_accesses,
-    with_features,
+from logwarden.operators.baselines import (
+    SCORING_BASELINE,
+    account_habits,
+    build_role_baselines,
+    with_profiles,
 )
+from logwarden.operators.detector import detect
+from logwarden.operators.features import ExpectedSystems, Habits, first_access_ids, log_features
 from logwarden.operators.forest import ForestSettings, IsolationForest
 from logwarden.operators.percentiles import score_counts, with_percentile
 from logwarden.operators.profiles import DEFAULT_AS_OF, standardise_profiles
 from logwarden.operators.risk import with_boost, with_deviation_score, with_risk
+from logwarden.operators.skew import on_all_cores
 from logwarden.operators.standardise import standardise_log
 from logwarden.sources.feed import distinct_messages, parse_messages
 from logwarden.sources.inputs import Source, read_dept_resources, read_input
@@ -44,7 +44,12 @@ class AuditData:
 
     @cached_property
     def log(self) -> DataFrame:
-        return standardise_log(self.read("access_log"))
+        return standardise_log(self._raw_log)
+
+    @cached_property
+    def spread_log(self) -> DataFrame:
+        """The log, for work that is heavy per event."""
+        return standardise_log(on_all_cores(self._raw_log))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -70,7 +75,8 @@ class AuditData:
 
     @cached_property
     def habits(self) -> Habits:
-        return Habits(self.accounts, build_role_baselines(self.accounts))
+        accounts = self.accounts.select(*SCORING_BASELINE)
+        return Habits(accounts, build_role_baselines(accounts))
 
     @cached_property
     def systems(self) -> ExpectedSystems:
@@ -83,7 +89,7 @@ class AuditData:
 
     @cached_property
     def features(self) -> DataFrame:
-        return self.add_features(self.log)
+        return self.add_features(self.spread_log)
 
     def add_features(self, events: DataFrame) -> DataFrame:
         """Derive the features of some or all events of the log."""
@@ -91,19 +97,32 @@ class AuditData:
         # These are independent passes over the log, so they are made side by side.
         parts = (lambda: self.habits, lambda: self.first_ids, lambda: self.systems)
         habits, first_ids, systems = concurrently(self.spark, call, parts)
-        return with_features(mark_first_accesses(events, first_ids), habits, systems)
+        return log_features(events, first_ids, habits, systems)
 
     def train_forest(
         self, store: Store, settings: ForestSettings = ForestSettings()
     ) -> IsolationForest:
         return IsolationForest.train(self.log, store, settings, self.add_features)
 
+    def scored_in_full(
+        self, store: Store, settings: ForestSettings = ForestSettings()
+    ) -> DataFrame:
+        """Events rated by the full detector, with all columns. The detector is saved."""
+        forest = self.train_forest(store, settings)
+        forest.save_settings(store)
+        return detect(self.features, forest, store)
+
     def scored_by_forest(self, *columns: str) -> DataFrame:
-        """Events rated by the full detector. Only the named columns are carried along."""
-        store = Store(self.spark)
-        scores = with_boost(self.train_forest(store).score(self.features))
+        """As ``scored_in_full``, but faster for carrying only a few named columns."""
+        scores = self.stored_scores(*columns)
+        counts = materialise(score_counts(scores, "anomaly_score"))
+        return with_risk(with_percentile(scores, "anomaly_score", counts))
+
+    def stored_scores(self, *columns: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+        """Each event's anomaly score and boost with the named columns, not yet ranked."""
+        scores = with_boost(self.train_forest(Store(self.spark), settings).score(self.features))
         kept = dict.fromkeys(("event_id", *columns, "anomaly_score", "boost", "is_routine"))
-        return risk_within(scores.select(*kept), "anomaly_score", store)
+        return materialise(scores.select(*kept))
 
     def scored_by_deviation(self) -> DataFrame:
         """Events rated by their summed deviations instead of the forest, with all columns.
@@ -117,3 +136,7 @@ class AuditData:
     def deviation_counts(self) -> DataFrame:
         """The distribution of the summed deviations, which needs no other feature."""
         return score_counts(with_deviation_score(self.habits.compare(self.log)), "raw_score")
+
+    @cached_property
+    def _raw_log(self) -> DataFrame:
+        return self.read("access_log")

@@ -16,13 +16,19 @@ from logwarden.operators.baselines import (
     resource_totals,
     with_profiles,
 )
-from logwarden.operators.features import FEATURE_CONTEXT, FEATURES, Habits, log_features
+from logwarden.operators.features import (
+    FEATURE_CONTEXT,
+    FEATURES,
+    Habits,
+    first_access_ids,
+    log_features,
+)
 from logwarden.operators.ordering import arrival_batches
 from logwarden.operators.profiles import DEFAULT_AS_OF
 from logwarden.operators.scaling import apply_scaling, fit_scaling
 from logwarden.plans.audit_data import AuditData
 from logwarden.sources.inputs import Source
-from logwarden.sources.store import Store, materialise
+from logwarden.sources.store import Store, concurrently, materialise
 
 
 def user_baselines(
@@ -60,9 +66,11 @@ def event_features(
 ) -> DataFrame:
     """Derive the fifteen features; ``features`` also holds the log, baseline and profile columns."""
     data = AuditData(spark, source, as_of)
-    accounts = materialise(build_user_baselines(data.log, data.profiles).drop("resource_set"))
+    baselines = build_user_baselines(data.log, data.profiles).drop("resource_set")
+    accounts, first_ids = concurrently(spark, materialise, (baselines, first_access_ids(data.log)))
     habits = Habits(accounts, build_role_baselines(accounts))
-    stored = Store(spark, output).write("features", log_features(data.log, habits, data.systems))
+    features = log_features(data.spread_log, first_ids, habits, data.systems)
+    stored = Store(spark, output).write("features", features)
     return stored.select("event_id", *FEATURE_CONTEXT, *FEATURES)
 
 

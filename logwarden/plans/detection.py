@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.numeric import flag
 from logwarden.functions.sql import derive, literal
-from logwarden.operators.detector import risk_within
 from logwarden.operators.features import FEATURES
 from logwarden.operators.forest import ForestSettings, IsolationForest, sample_events
 from logwarden.operators.percentiles import with_approximate_percentile
@@ -28,20 +27,12 @@ def score_events(
 
     Stores ``scored_events`` with all feature columns, and the detector for later scoring.
     """
-    data, store = AuditData(spark, source), Store(spark, output)
-    forest = data.train_forest(store, settings)
-    forest.save_settings(store)
-    scored = store_scores(data.features, forest, store)
+    store = Store(spark, output)
+    scored = store.write("scored_events", AuditData(spark, source).scored_in_full(store, settings))
     event = ("event_id", "timestamp", "user_id", "department")
     return scored.select(*event, "anomaly_score", "boost", "is_routine", *RISK_COLUMNS)
 
 
-def store_scores(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
-    """Write and return ``scored_events``, and keep the distribution of their anomaly scores."""
-    scores = with_boost(forest.score(features)).drop("mean_path_length")
-    return store.write("scored_events", risk_within(scores, "anomaly_score", store))
-
-
 def train_isolation_forest(
     spark: SparkSession,
     source: Source,
@@ -117,9 +108,7 @@ def approx_risk_scores(
     spark: SparkSession, source: Source, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Score events with percentiles from a sketch, for logs too large to rank exactly."""
-    data = AuditData(spark, source)
-    scores = with_boost(data.train_forest(Store(spark), settings).score(data.features))
-    scores = materialise(scores.select("event_id", "anomaly_score", "boost", "is_routine"))
+    scores = AuditData(spark, source).stored_scores(settings=settings)
     return with_risk(with_approximate_percentile(scores, "anomaly_score")).select(
         "event_id", "anomaly_score", "percentile", "boost", "is_routine", "risk_score", "severity"
     )

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.sql import inline, literal, struct
 from logwarden.operators.baselines import build_role_baselines, build_user_baselines
-from logwarden.operators.features import Habits, log_features
+from logwarden.operators.detector import detect
+from logwarden.operators.features import Habits, first_access_ids, log_features
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.profiles import DEFAULT_AS_OF
 from logwarden.plans.alerting import store_incidents
 from logwarden.plans.audit_data import AuditData
-from logwarden.plans.detection import store_scores
 from logwarden.plans.enforcement import store_audit_log
 from logwarden.plans.quality import store_evaluation
 from logwarden.sources.filesystem import Location
@@ -56,7 +56,8 @@ def _build_role_baselines(_: AuditData, store: Store) -> None:
 
 def _derive_features(data: AuditData, store: Store) -> None:
     habits = Habits(store.read("user_baselines"), store.read("role_baselines"))
-    store.write("features", log_features(store.read("standard_log"), habits, data.systems))
+    log = store.read("standard_log")
+    store.write("features", log_features(log, first_access_ids(log), habits, data.systems))
 
 
 def _train_forest(_: AuditData, store: Store) -> None:
@@ -64,7 +65,7 @@ def _train_forest(_: AuditData, store: Store) -> None:
 
 
 def _score_events(_: AuditData, store: Store) -> None:
-    store_scores(store.read("features"), IsolationForest.load(store), store)
+    store.write("scored_events", detect(store.read("features"), IsolationForest.load(store), store))
 
 
 def _evaluate(_: AuditData, store: Store) -> None:
@@ -97,7 +98,7 @@ STAGES = (
     ),
     Stage(
         "train_isolation_forest",
-        ("forest_nodes",),
+        ("forest_nodes", "forest_settings"),
         ("features",),
         _train_forest,
         size="count_if(node_id = 0)",

@@ -22,6 +22,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._schema = None
 
     def batches(self) -> list[int]:
         """The committed batch numbers, ascending."""
@@ -38,6 +39,7 @@ class AppendTable:
         stored = write_table(rows, self._folder(batch))
         if not self.has(batch):
             raise RuntimeError(f"{self.path} needs an output committer that writes _SUCCESS files")
+        self._schema = stored.schema
         return stored
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -45,7 +47,8 @@ class AppendTable:
         batches = self.batches() if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"No batch has been committed to {self.path}")
-        return self.spark.read.parquet(*map(self._folder, batches))
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

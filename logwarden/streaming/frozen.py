@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from logwarden.operators.baselines import build_role_baselines
-from logwarden.operators.detector import risk_against
+from logwarden.operators.detector import save_distribution
 from logwarden.operators.features import (
     ExpectedSystems,
     Habits,
@@ -15,23 +15,23 @@ from logwarden.operators.features import (
     with_features,
 )
 from logwarden.operators.forest import IsolationForest
-from logwarden.operators.percentiles import score_counts
-from logwarden.operators.risk import with_boost, with_deviation_score
+from logwarden.operators.percentiles import with_frozen_percentile
+from logwarden.operators.risk import with_boost, with_deviation_score, with_risk
 from logwarden.plans.audit_data import AuditData
-from logwarden.sources.store import Store
+from logwarden.sources.store import Store, materialise
 
 Scorer = Callable[[DataFrame], DataFrame]
 
 
 class FrozenHistory:
-    """Baselines, model and score distribution, saved below ``history`` when first needed.
+    """Baselines, model and score distribution, saved in a store when first needed.
 
     A restarted job loads what is saved, so its results do not change with the access log.
     """
 
     def __init__(self, data: AuditData, store: Store):
         self._data = data
-        self._store = Store(store.spark, store.path("history"))
+        self._store = store
         tables = self._baseline_tables()
         self._habits = Habits(tables["accounts"], tables["role_baselines"])
         self._systems = ExpectedSystems(tables["dept_resources"])
@@ -47,8 +47,7 @@ class FrozenHistory:
             return self._scorer(IsolationForest.load(self._store).score, "anomaly_score")
         forest = self._data.train_forest(self._store)
         forest.save_settings(self._store)
-        counts = score_counts(forest.score(self._data.features), "anomaly_score")
-        self._store.write("anomaly_score_counts", counts)
+        save_distribution(self._data.features, forest, self._store)
         return self._scorer(forest.score, "anomaly_score")
 
     def deviation_scorer(self) -> Scorer:
@@ -64,7 +63,7 @@ class FrozenHistory:
 
         def rate(events: DataFrame) -> DataFrame:
             scored = with_boost(add_score(self.features(events.where(can_rank))))
-            return risk_against(scored, score, counts)
+            return with_risk(with_frozen_percentile(materialise(scored), score, counts))
 
         return rate
 

@@ -1,22 +1,27 @@
 """Streaming jobs on the JSON feed: ingest, features, scores, alerts and the export policy.
 
 Live events are measured against a history that is frozen before the stream starts. They never
-affect each other, so neither their order nor their division into batches matters.
+affect each other, so neither their order nor their division into batches matters. The history is
+kept in the folder ``history``, by default the job's own; restart with a new one to refresh it.
 """
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden.functions.sql import literal
 from logwarden.operators import policy
 from logwarden.operators.features import FEATURE_CONTEXT, FEATURES
 from logwarden.operators.narratives import with_recommendation
 from logwarden.operators.standardise import standardise_log
 from logwarden.plans.audit_data import AuditData
+from logwarden.sources.batch_tables import AppendTable
 from logwarden.sources.feed import distinct_messages, parse_messages
 from logwarden.sources.inputs import Source
 from logwarden.sources.records import loaded, rejected
+from logwarden.sources.store import Store, concurrently
 from logwarden.streaming.frozen import FrozenHistory
 from logwarden.streaming.runner import Pace, StreamJob
 
@@ -36,24 +41,32 @@ def stream_ingest_feed(
 
 
 def stream_feed_features(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    history: str | None = None,
 ) -> DataFrame:
     """Compute the features of live events against the stored baselines, into ``features``."""
     job = StreamJob(spark, "feed_features", output, pace)
-    history = FrozenHistory(AuditData(spark, source), job.store)
+    frozen = _frozen(job, source, history)
     features = job.append_table("features")
     _run_on_new_events(
-        job, source, lambda batch, number: features.append(number, history.features(batch))
+        job, source, lambda batch, number: features.append(number, frozen.features(batch))
     )
     return features.read().select(*_RECORD, *FEATURE_CONTEXT, *FEATURES)
 
 
 def stream_score_feed(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    history: str | None = None,
 ) -> DataFrame:
     """Score live events with the saved forest into ``scores``; serious ones go to ``alerts``."""
     job = StreamJob(spark, "score_feed", output, pace)
-    score = FrozenHistory(AuditData(spark, source), job.store).forest_scorer()
+    score = _frozen(job, source, history).forest_scorer()
     scores, alerts = job.append_table("scores"), job.append_table("alerts")
 
     def score_and_alert(batch: DataFrame, number: int) -> None:
@@ -66,11 +79,15 @@ def stream_score_feed(
 
 
 def stream_alerts(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    history: str | None = None,
 ) -> DataFrame:
     """Append to ``alerts`` the live events whose deviation score is CRITICAL or HIGH."""
     job = StreamJob(spark, "deviation_alerts", output, pace)
-    score = FrozenHistory(AuditData(spark, source), job.store).deviation_scorer()
+    score = _frozen(job, source, history).deviation_scorer()
     alerts = job.append_table("alerts")
     event = (*_RECORD, "timestamp", "user_id", "resource")
 
@@ -84,11 +101,15 @@ def stream_alerts(
 
 
 def stream_dlp_audit(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    history: str | None = None,
 ) -> DataFrame:
     """Apply the export policy to live events, keeping ``audit_log`` and ``review_queue``."""
     job = StreamJob(spark, "dlp_audit", output, pace)
-    score = FrozenHistory(AuditData(spark, source), job.store).forest_scorer()
+    score = _frozen(job, source, history).forest_scorer()
     audit_log, queue = job.append_table("audit_log"), job.append_table("review_queue")
 
     def decide(batch: DataFrame, number: int) -> None:
@@ -100,6 +121,11 @@ def stream_dlp_audit(
     return audit_log.read().select(*_RECORD, *policy.AUDIT_COLUMNS)
 
 
+def _frozen(job: StreamJob, source: Source, folder: str | None) -> FrozenHistory:
+    store = Store(job.spark, folder or job.store.path("history"))
+    return FrozenHistory(AuditData(job.spark, source), store)
+
+
 def _run_on_new_events(
     job: StreamJob, source: Source, handle: Callable[[DataFrame, int], object]
 ) -> None:
@@ -112,14 +138,20 @@ def _run_on_new_events(
     records, quarantine = job.append_table("records"), job.append_table("quarantine")
 
     def receive(batch: DataFrame, number: int) -> None:
-        messages = distinct_messages(batch)
-        if records.batches():
-            ids = batch.selectExpr("coalesce(min(message_id), 0)", "coalesce(max(message_id), 0)")
-            lowest, highest = ids.collect()[0]
-            seen = records.read().where(f"message_id BETWEEN {lowest} AND {highest}")
-            messages = messages.join(seen.select("message_id").distinct(), "message_id", "left_anti")
-        stored = records.append(number, parse_messages(messages))
-        quarantine.append(number, rejected(stored, "api", "message_id"))
-        handle(standardise_log(loaded(stored)), number)
+        stored = records.append(number, parse_messages(_unseen_messages(batch, records)))
+        steps = (
+            lambda: quarantine.append(number, rejected(stored, "api", "message_id")),
+            lambda: handle(standardise_log(loaded(stored)), number),
+        )
+        concurrently(job.spark, call, steps)
 
     job.run(job.read(source, "api_messages"), receive)
+
+
+def _unseen_messages(batch: DataFrame, records: AppendTable) -> DataFrame:
+    messages = distinct_messages(batch)
+    if not records.batches():
+        return messages
+    lowest, highest = batch.selectExpr("min(message_id)", "max(message_id)").collect()[0]
+    seen = records.read().where(f"message_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+    return messages.join(seen.where("record_no <= 1"), "message_id", "left_anti")
