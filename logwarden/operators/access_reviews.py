@@ -43,7 +43,7 @@ def review_unexpected_systems(
 
 
 def review_stale_accounts(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every dormant account, with what was done under its name and how much after its last login."""
+    """Every dormant account, with what was done in its name, overall and since its last login."""
     days = (
         derive(log, day="date(timestamp)")
         .groupBy("user_id", "day")
@@ -90,6 +90,6 @@ def review_regulated_systems(
         "last_access": "max(timestamp)",
     }
     usage = log.where(f"resource IN ({literals(regulated)})").groupBy(*keys).agg(*named(**figures))
-    usage = Lookup(profiles.select("user_id", "department"), ["user_id"]).attach(usage)
+    usage = usage.join(profiles.select("user_id", "department"), "user_id", "left")
     flagged = systems.flag_cross_department(usage)
     return flagged.select(*keys, "department", "cross_dept_access", *figures)

@@ -1,4 +1,4 @@
-"""Counting each account's activity in windows and sessions, in a form that new events can extend."""
+"""Each account's activity in windows and sessions, in a form that new events can extend."""
 
 from datetime import timedelta
 

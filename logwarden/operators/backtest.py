@@ -62,8 +62,8 @@ def backtest_by_month(
     def as_history(events: DataFrame) -> DataFrame:
         return log_features(events, first_ids, habits, systems)
 
-    history = for_later_models(dated)
-    forests = IsolationForest.train(history, Store(spark), replace(settings, by="model"), as_history)
+    history, per_model = for_later_models(dated), replace(settings, by="model")
+    forests = IsolationForest.train(history, Store(spark), per_model, as_history)
 
     unseen = Lookup(first_months, ["user_id", "resource"]).attach(dated.where("month_no > 0"))
     is_new = flag("(first_month < month_no) IS NOT TRUE")

@@ -103,7 +103,8 @@ def with_row_number(
     parts = stored.groupBy("_group", "_part").agg(*named(size="count(*)", start="min(_position)"))
     earlier_rows = "sum(size) OVER (PARTITION BY _group ORDER BY _part) - size"
     offsets = parts.select("_group", "_part", *named(_offset=f"{earlier_rows} - start + 1"))
-    numbered = Lookup(offsets, ["_group", "_part"]).attach(stored)
+    # Without groups there is one offset per task, which needs no measuring.
+    numbered = Lookup(offsets, ["_group", "_part"], small=None if by else True).attach(stored)
     numbered = derive(numbered, **{name: "_position + _offset"})
     return numbered.drop("_group", "_part", "_position", "_offset")
 

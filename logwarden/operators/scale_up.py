@@ -12,7 +12,7 @@ DAYS_BETWEEN_COPIES = 30
 
 
 def tile_log(log: DataFrame, events: int) -> DataFrame:
-    """Exactly ``events`` rows: copies of the log, each later in time and in the next account pool."""
+    """Exactly ``events`` rows: copies of the log, each later and in the next account pool."""
     size = log.count()
     if not size:
         raise ValueError("An empty log cannot be scaled up")

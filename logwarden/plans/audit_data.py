@@ -118,7 +118,9 @@ class AuditData:
         counts = materialise(score_counts(scores, "anomaly_score"))
         return with_risk(with_percentile(scores, "anomaly_score", counts))
 
-    def stored_scores(self, *columns: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    def stored_scores(
+        self, *columns: str, settings: ForestSettings = ForestSettings()
+    ) -> DataFrame:
         """Each event's anomaly score and boost with the named columns, not yet ranked."""
         scores = with_boost(self.train_forest(Store(self.spark), settings).score(self.features))
         kept = dict.fromkeys(("event_id", *columns, "anomaly_score", "boost", "is_routine"))

@@ -64,7 +64,7 @@ def incremental_baselines(
 def event_features(
     spark: SparkSession, source: Source, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Derive the fifteen features; ``features`` also holds the log, baseline and profile columns."""
+    """Derive the fifteen features; ``features`` also holds log, baseline and profile columns."""
     data = AuditData(spark, source, as_of)
     baselines = build_user_baselines(data.log, data.profiles).drop("resource_set")
     accounts, first_ids = concurrently(spark, materialise, (baselines, first_access_ids(data.log)))

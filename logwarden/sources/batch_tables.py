@@ -109,8 +109,9 @@ class KeyedTable:
         return rows.unionByName(changes, allowMissingColumns=True)
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
+        keys = ", ".join(self.keys)
         age = (
-            f"row_number() OVER (PARTITION BY {', '.join(self.keys)}"
+            f"row_number() OVER (PARTITION BY xxhash64({keys}), {keys}"
             " ORDER BY _batch DESC NULLS LAST, _removed)"
         )
         newest = derive(versions, _age=age).where("_age = 1 AND _removed IS NOT TRUE")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.dates import ISO_TIMESTAMP_PATTERN
-from logwarden.functions.sql import derive, first_match, named
+from logwarden.functions.sql import derive, first_match, named, stage_break
 from logwarden.functions.text import parse_strictly
 from logwarden.schemas import INPUT_TABLES, LOG_FIELDS, struct_type
 
@@ -20,7 +20,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every element of every payload, with the nine log fields typed.
 
-    See ``logwarden.sources.records`` for how rejections are marked.
+    See ``logwarden.sources.records`` for how rejections are marked. A payload that repeats a key
+    within one object is ambiguous, and is refused whole.
     """
     # The JSON reader stops after the first value and would accept an array followed by garbage.
     # Finding the end mark right behind the payload proves that there is none.
@@ -47,7 +48,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         ("event IS NULL", "'not_object'"),
         (f"event.timestamp IS NOT NULL AND {values['timestamp']} IS NULL", "'bad_timestamp'"),
     ]
-    return derive(elements, reason=first_match(faults)).select(
+    records = derive(elements, reason=first_match(faults)).select(
         *named(
             message_id="message_id",
             record_no="coalesce(position + 1, 0)",
@@ -58,3 +59,4 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             refused_text="if(reason IS NULL, NULL, coalesce(payload, to_json(element)))",
         )
     )
+    return stage_break(records)

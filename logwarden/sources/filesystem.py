@@ -3,6 +3,7 @@
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
@@ -12,10 +13,9 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._text = path
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._path = _resolve(spark, path)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -30,7 +30,8 @@ class Location:
     def subfolders_holding(self, file_name: str) -> list[str]:
         """The names of the direct subfolders that contain a file of this name."""
         escaped = _GLOB_CHARACTERS.sub(r"\\\g<0>", self._text)
-        matches = self._fs.globStatus(self._new_path(f"{escaped}/*/{file_name}")) or []
+        _, pattern = _resolve(self._spark, f"{escaped}/*/{file_name}")
+        matches = self._fs.globStatus(pattern) or []
         return [match.getPath().getParent().getName() for match in matches]
 
     def signature(self) -> tuple[int, int, int]:
@@ -39,10 +40,29 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return summary.getFileCount(), summary.getLength(), modified
 
-    def temporary_subfolder(self) -> str:
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        folder = f"{self._text.rstrip('/')}/logwarden-{uuid.uuid4().hex}"
-        path = self._new_path(folder)
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-        return folder
+    def date_files_by_name(self) -> None:
+        """Give the folder's files modification times that rise with their names."""
+        files = sorted(self._fs.listStatus(self._path), key=lambda file: file.getPath().getName())
+        first = min(file.getModificationTime() for file in files)
+        for place, file in enumerate(files):
+            self._fs.setTimes(file.getPath(), first + place, -1)
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/logwarden-{uuid.uuid4().hex}"
+        self._fs, self._made = _resolve(spark, self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -1,20 +1,21 @@
 """Output tables, and the scratch tables that cut lineage."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.sources.filesystem import Location
+from logwarden.sources.filesystem import Location, TemporaryFolder
 
 CONCURRENT_JOBS = 6
 
-_scratch_roots: dict[str, str] = {}
-_scratch_lock = threading.Lock()
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 class Store:
@@ -64,17 +65,40 @@ def materialise(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run one Spark action per item, a few at a time, so that small jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path below ``spark.checkpoint.dir``, valid until the application ends."""
-    with _scratch_lock:
-        shared = _checkpoint_folder(spark)
-        if shared not in _scratch_roots:
-            _scratch_roots[shared] = Location(spark, shared).temporary_subfolder()
-        return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    """An unused path below ``spark.checkpoint.dir``.
+
+    It is valid until the enclosing ``scratch_scope`` ends, or without one, the application.
+    """
+    return f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, for long-lived applications."""
+    folder = TemporaryFolder(spark, _checkpoint_folder(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark, _checkpoint_folder(spark))
+
+
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

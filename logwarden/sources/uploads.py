@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.dates import CSV_TIMESTAMP_PATTERN, DATE_PATTERN
-from logwarden.functions.sql import derive, first_match, literal, literals, named
+from logwarden.functions.sql import derive, first_match, literal, literals, named, stage_break
 from logwarden.functions.text import parse_strictly
 from logwarden.schemas import LOG_FIELDS, PROFILE_FIELDS, required_columns
 
@@ -24,6 +24,8 @@ _TEXT_PATTERNS = {
     "boolean": r"(?i)true|false",
 }
 
+_RECORDS_PER_RUN = 5_000
+
 _BYTE_ORDER_MARK = literal("\ufeff")
 _TEXT = f"if(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), content)"
 # Possessive quantifiers keep both patterns linear and free of recursion on long values.
@@ -91,11 +93,13 @@ def parse_uploads(files: DataFrame, kind: str) -> DataFrame:
         .drop("lines")
         .where("record_no > 0 OR NOT accepted")
     )
+    # Only the cut into lines needs the whole file. The lines of a huge one go to many tasks.
+    lines = lines.repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_RUN}"))
     lines = derive(lines, fields=_fields("line"))
     texts = derive(
         lines, **{name: f"nullif(get(fields, positions[{i}]), '')" for i, name in enumerate(schema)}
     )
-    return _typed(texts, schema)
+    return stage_break(_typed(texts, schema))
 
 
 def _typed(texts: DataFrame, schema: Mapping[str, str]) -> DataFrame:

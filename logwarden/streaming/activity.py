@@ -21,7 +21,6 @@ from logwarden.operators.activity import (
 )
 from logwarden.operators.baselines import account_habits
 from logwarden.operators.history import ATTRIBUTABLE
-from logwarden.operators.skew import Lookup
 from logwarden.operators.standardise import standardise_log
 from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.batch_tables import KeyedTable
@@ -93,11 +92,12 @@ def stream_sliding_windows(
     if not job.store.has("export_habits"):
         habits = account_habits(standardise_log(read_input(spark, source, "access_log")))
         job.store.write("export_habits", habits.select("user_id", "pct_export"))
-    habits = Lookup(job.store.read("export_habits"), ["user_id"])
+    habits = job.store.read("export_habits")
 
     def merge(batch: DataFrame, number: int) -> None:
         windows = extend_windows(batch, _held_near(table, batch), hours=24, every_hours=6)
-        compared = derive(habits.attach(windows), expected_exports="events * pct_export")
+        joined = windows.join(habits, "user_id", "left")
+        compared = derive(joined, expected_exports="events * pct_export")
         table.apply(number, compared.drop("pct_export"))
 
     job.run(_attributable_events(job, source), merge)

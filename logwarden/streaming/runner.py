@@ -12,7 +12,7 @@ from logwarden.schemas import INPUT_TABLES
 from logwarden.sources.batch_tables import AppendTable, KeyedTable
 from logwarden.sources.filesystem import Location
 from logwarden.sources.inputs import Source, locate, read_input
-from logwarden.sources.store import Store
+from logwarden.sources.store import Store, scratch_scope
 
 MAX_FILES_PER_BATCH = 2_000
 
@@ -76,9 +76,14 @@ class StreamJob:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Pass each micro-batch and its number to ``handle``, which must tolerate a repeat."""
+
+        def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, number)
+
         interval = self._pace.interval
         writer = (
-            stream.writeStream.foreachBatch(handle)
+            stream.writeStream.foreachBatch(handle_and_tidy_up)
             .outputMode(mode)
             .option("checkpointLocation", self.store.path("checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
@@ -121,12 +126,16 @@ class StreamJob:
         batches = self._pace.batches
         wanted = math.ceil(rows.count() / batches / _ROWS_PER_STAGED_FILE)
         per_batch = max(1, min(wanted, self.spark.sparkContext.defaultParallelism))
-        return self.store.write("replay", rows.repartitionByRange(batches * per_batch, arrival_id))
+        ranges = rows.repartitionByRange(batches * per_batch, arrival_id)
+        staged = self.store.write("replay", ranges)
+        # A file stream takes the oldest files first, and these were written side by side.
+        Location(self.spark, self.store.path("replay")).date_files_by_name()
+        return staged
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open, just while a query starts and copies them."""
+    """Supply the settings that the session leaves open, while a query starts and copies them."""
     with _settings_lock:
         unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:

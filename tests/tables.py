@@ -112,9 +112,9 @@ def random_events(count: int, seed: int, days: int = 3, first_id: int = 1) -> li
     choices = {
         "user_id": ["hot"] * 4 + ["u1", "u2", "u3", "U1", "u1 ", "ghost", "", None],
         "username": ['o"neil, pat', "Żoë", "a\\b", "{severity} %s", "two\r\nlines", None],
-        "action": ["login", "export_data", " EXPORT_DATA ", "admin_operation\t", "", None],
+        "action": ["login", "export_data", " EXPORT_DATA\u00a0", "admin_operation\t", "", None],
         "resource": ["HRIS", "GL_System", "hris", "File_Share", "\U0001f512", "～", "", None],
-        "resource_sensitivity": ["low", "medium", "High\n", "　restricted", "ÜBER", None],
+        "resource_sensitivity": ["low", "medium", "High\n", "\u3000restricted", "ÜBER", None],
         "status": ["success", "success", " Success", "FAILURE", None],
         "source_ip": ["192.0.2.1", "192.0.2.2", "-", "", None],
         "time_classification": ["business_hours", "Night", "unusual_hours", "weekend", "?", None],
@@ -130,6 +130,7 @@ def random_events(count: int, seed: int, days: int = 3, first_id: int = 1) -> li
 def awkward_rows() -> dict[str, list[dict]]:
     """Rows for every table that sit on the edges of what the jobs must handle."""
     noon = datetime(2026, 5, 3, 12, 0)
+    around_noon = ("2026-05-03T11:59:59.999999", "2026-05-03T12:00:00Z")
     record = "2026-05-03 08:15:00,u1,ada,Export_Data,HRIS,high,success,192.0.2.1,night"
     return {
         "access_log": [
@@ -141,9 +142,9 @@ def awkward_rows() -> dict[str, list[dict]]:
             event(-8, user_id="old", timestamp=datetime(1970, 1, 1, 0, 20)),
             event(600, user_id="untimed", timestamp=None, resource=None),
             *(
-                event(700 + 2 * n + side, user_id=f"p{n + side}", source_ip=f"x{n}", status="failure")
+                event(700 + 2 * n + end, user_id=f"p{n + end}", source_ip=f"x{n}", status="failure")
                 for n in range(5)
-                for side in (0, 1)
+                for end in (0, 1)
             ),
         ],
         "user_profiles": [
@@ -168,14 +169,14 @@ def awkward_rows() -> dict[str, list[dict]]:
         ],
         "api_messages": [
             *[message(1, [element(), None, element(user_id=7, status=True), "{}", [], 3])] * 2,
-            message(2, [element(timestamp=f"2026-05-03T{t}") for t in ("11:59:59.999999", "12:00:00Z")]),
-            message(3, [element(user_id=name, action="admin_operation") for name in ("hired", None)]),
+            message(2, [element(timestamp=time) for time in around_noon]),
+            message(3, [element(user_id=u, action="admin_operation") for u in ("hired", None)]),
             message(4, [element(user_id="newcomer", action="export_data", resource=None), {}]),
             message(5, [element(timestamp=t) for t in ("2026-02-30T00:00:00", "", 17, None)]),
             *(message(n, p) for n, p in enumerate([None, "", "[]", "{}", "[{", "[{}] x"], start=6)),
         ],
         "landing_files": [
-            upload(1, f"﻿\r\n{LOG_HEADER}\r\n\r\n{record}\r\n \r\n{record},\r\n,,,,,,,,"),
+            upload(1, f"\ufeff\r\n{LOG_HEADER}\r\n\r\n{record}\r\n \r\n{record},\r\n,,,,,,,,"),
             upload(2, f'{LOG_HEADER},\n"","u,1","say ""hi""\r\n\nthere",a\\,,,,,"",x\n'),
             upload(3, f"{LOG_HEADER}\n{record.replace(':00,', ':60,')}\n {record}\n"),
             *(upload(n, text) for n, text in enumerate([None, "", "\n", LOG_HEADER], start=4)),

@@ -1,12 +1,11 @@
 from datetime import datetime
 
 from logwarden.operators.evaluation import with_label
-from logwarden.operators.standardise import standardise_log
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.quality import monthly_retrain_backtest
 from logwarden.sources.store import Store
 from logwarden.streaming.frozen import FrozenHistory
-from tests.support import frame, keyed, rows_of
+from tests.support import keyed, rows_of
 from tests.tables import awkward_rows, event, random_events, write_inputs
 
 OTHER_TABLES = {
@@ -29,7 +28,8 @@ def test_each_month_equals_live_scoring_against_the_months_before(spark, tmp_pat
         new = [row for own_month, row in dated if own_month == month]
         history = AuditData(spark, write_inputs(tmp_path / month, access_log=past, **OTHER_TABLES))
         rate = FrozenHistory(history, Store(spark)).forest_scorer()
-        rated = rows_of(with_label(rate(standardise_log(frame(spark, "access_log", new)))))
+        unseen = AuditData(spark, source).log.where(f"year_month = '{month}'")
+        rated = rows_of(with_label(rate(unseen)))
         labelled = {row["event_id"] for row in rated if row["y_true_pseudo"]}
         flagged = {row["event_id"] for row in rated if row["risk_score"] >= 40}
         assert figures == {

@@ -34,8 +34,8 @@ def test_a_missing_input_ends_with_a_plain_message(tmp_path, capsys):
     assert "access_log not found" in capsys.readouterr().err
 
 
-def test_the_load_test_scores_exactly_the_requested_number_of_events(spark, sample_inputs, tmp_path):
-    main(["measure_capacity", "--folder", sample_inputs, "--events", "9001", "--output", str(tmp_path)])
+def test_the_load_test_scores_the_requested_number_of_events(spark, sample_inputs, tmp_path):
+    main(["measure_capacity", f"--folder={sample_inputs}", "--events=9001", f"--output={tmp_path}"])
     timings = keyed(spark.read.parquet(f"{tmp_path}/stage_timings"), "stage", "events")
     stages = ("generation", "baselines", "features", "training", "scoring", "total")
     assert timings == dict.fromkeys(stages, 9_001)

@@ -53,7 +53,8 @@ def test_a_thin_history_falls_back_to_the_role_and_then_to_defaults(spark, tmp_p
         event(event_id, user_id=user, action="login" if number else "export_data")
         for event_id, (user, number) in enumerate(accesses)
     ]
-    source = write_inputs(tmp_path, access_log=events, user_profiles=[profile("five"), profile("four")])
+    profiles = [profile("five"), profile("four")]
+    source = write_inputs(tmp_path, access_log=events, user_profiles=profiles)
 
     exports = event_features(spark, source).where("is_export = 1")
 

@@ -99,7 +99,7 @@ def test_a_model_saved_from_a_sample_scores_like_the_full_one(
     assert timings.keys() == {"features", "training", "scoring", "total"}
 
 
-def test_approximate_risk_uses_the_same_scores_and_nearly_their_ranks(spark, awkward_inputs, scores):
+def test_approximate_risk_has_the_same_scores_and_close_ranks(spark, awkward_inputs, scores):
     rated = detection.approx_risk_scores(spark, awkward_inputs)
     rated = rated.toArrow().to_pandas().set_index("event_id").sort_index()
 
@@ -125,7 +125,8 @@ def test_a_reloaded_forest_tells_held_out_outliers_from_ordinary_points(spark, t
     cloud = points(spark, 4_000).withColumns({"x": F.randn(1), "y": F.randn(2)})
     ring = spark.range(40).selectExpr("5 * cos(id) AS x", "5 * sin(id) AS y", "1 AS constant")
     store, held_out = Store(spark, str(tmp_path)), cloud.where("event_id >= 2000")
-    trained = IsolationForest.train(cloud.where("event_id < 2000"), store, replace(SMALL, trees=200))
+    settings = replace(SMALL, trees=200)
+    trained = IsolationForest.train(cloud.where("event_id < 2000"), store, settings)
     trained.save_settings(store)
 
     forest = IsolationForest.load(store)
@@ -154,7 +155,8 @@ def test_identical_events_are_all_as_usual_as_can_be(spark, count):
     events = points(spark, count)
     forest = IsolationForest.train(events, Store(spark), replace(SMALL, features=("constant",)))
     assert forest.nodes.count() == SMALL.trees
-    assert [row.anomaly_score for row in forest.score(events).collect()] == pytest.approx([0.5] * count)
+    scores = [row.anomaly_score for row in forest.score(events).collect()]
+    assert scores == pytest.approx([0.5] * count)
 
 
 def test_samples_cover_the_whole_table_evenly(spark):

@@ -31,19 +31,21 @@ def test_labels_lose_all_outer_unicode_white_space_and_nothing_else(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators]
     labels = [f"{space}NÏGHT{space}Shift{space * 2}" for space in spaces]
-    labels += ["", " ", "night", "​night", "İ"]
+    labels += ["", " ", "night", "\u200bnight", "İ"]
     expected = [label.lower().strip() for label in labels]
     assert evaluate(spark, clean_label("x", ["night"]), [*labels, None]) == [*expected, None]
 
 
 def test_dates_parse_only_in_their_exact_form(spark):
-    texts = ["2024-02-29", "2023-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024", "", None]
+    faulty = ["2023-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024", "", None]
+    texts = ["2024-02-29", *faulty]
     parsed = evaluate(spark, parse_strictly("x", dates.DATE_PATTERN, "date"), texts)
     assert [str(day) for day in parsed] == ["2024-02-29"] + ["None"] * 7
 
 
 def test_literals_survive_quotes_backslashes_and_variable_syntax(spark):
-    values = ["it's", "a\\'b", "\\n\n", "${spark.app.name}", "—", 0.1, -3, datetime(2026, 3, 8, 2, 30)]
+    values = ["it's", "a\\'b", "\\n\n", "${spark.app.name}", "—"]
+    values += [0.1, -3, datetime(2026, 3, 8, 2, 30)]
     row = spark.range(1).selectExpr(*map(literal, values)).first()
     assert list(row) == values
 

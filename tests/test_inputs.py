@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 
 from logwarden.plans import baselining, ingestion
 from logwarden.sources.exports import read_csv, write_csv
+from logwarden.sources.filesystem import Location
 from logwarden.sources.inputs import Inputs, read_input
-from logwarden.sources.store import Store, materialise
+from logwarden.sources.store import Store, concurrently, materialise, scratch_scope
 from tests.support import assert_same_rows, frame, keyed
 from tests.tables import LOG_HEADER, event, profile, random_events, write_inputs
 
@@ -75,7 +76,8 @@ def test_json_records_read_back_unchanged(spark, awkward_inputs, tmp_path):
     published = ingestion.publish_json_records(spark, awkward_inputs, str(tmp_path))
 
     assert_same_rows(published.drop("json_record"), original)
-    assert_same_rows(read_input(spark, str(tmp_path), "access_log"), original)
+    as_input = Inputs(access_log=f"{tmp_path}/published_log.json")
+    assert_same_rows(read_input(spark, as_input, "access_log"), original)
 
 
 def test_csv_exports_read_back_unchanged(spark, tmp_path):
@@ -92,3 +94,11 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     (stored,) = materialise(spark.range(1).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in stored
+
+
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    one_file = spark.range(1).coalesce(1)
+    (outside,) = materialise(one_file).inputFiles()
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, materialise, [one_file])[0].inputFiles()
+    assert Location(spark, outside).exists() and not Location(spark, inside).exists()

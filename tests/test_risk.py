@@ -91,7 +91,7 @@ def test_a_team_can_supply_its_own_boost_rules(spark, tmp_path):
 
 @pytest.mark.parametrize(("label", "best"), [(1, 35), (0, 40)])
 def test_the_best_threshold_is_the_lowest_with_the_top_f1(spark, label, best):
-    events = spark.createDataFrame([(30.0, 0), (50.0, label)], "risk_score double, y_true_pseudo int")
+    events = spark.createDataFrame([(30.0, 0), (50.0, label)], ["risk_score", "y_true_pseudo"])
     assert list(keyed(evaluation.sweep_thresholds(events).where("is_best"), "threshold")) == [best]
 
 

@@ -75,7 +75,8 @@ def test_running_values_match_brute_force(either_spark, by, monkeypatch):
 
 @pytest.mark.parametrize("at", ["id", "if(id % 10 < 9, 500, id)"], ids=["busy key", "busy instant"])
 def test_running_values_spread_a_hot_key(strained_spark, at):
-    events = strained_spark.range(ROWS).selectExpr("id AS event_id", "id DIV 1000000 AS key", f"{at} at")
+    columns = ("id AS event_id", f"id DIV {ROWS} AS key", f"{at} AS at")
+    events = strained_spark.range(ROWS).selectExpr(*columns)
     result = with_running(events, "at", ["key"], before=sum_before("1"))
     assert largest_task_share(result.where("before >= 0")) < 0.6
 

@@ -55,10 +55,11 @@ def test_monthly_reach_is_within_its_error(spark, awkward_inputs):
     reach = keyed(exploration.approx_monthly_reach(spark, awkward_inputs), "year_month")
 
     assert reach.keys() == {event["year_month"] or "all" for event in events}
+    counted = {"users": "user_id", "resources": "resource", "addresses": "source_ip"}
     for period, row in reach.items():
         own = [event for event in events if period in ("all", event["year_month"])]
         assert row["events"] == len(own)
-        for name, column in dict(users="user_id", resources="resource", addresses="source_ip").items():
+        for name, column in counted.items():
             exact = len({event[column] for event in own} - {None})
             assert row[name] == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -88,7 +89,7 @@ def test_fixed_size_reports_keep_their_rows_without_events(spark, empty_inputs):
 
 
 def test_a_constant_column_has_no_correlation(spark):
-    rows = spark.range(0, 999, numPartitions=7).selectExpr("id AS up", "-id AS down", "0.1D AS flat")
+    rows = spark.range(999).repartition(7).selectExpr("id AS up", "-id AS down", "0.1D AS flat")
     matrix = correlations(rows, ["up", "down", "flat"], ["up"])
     expected = {"up": 1.0, "down": pytest.approx(-1.0), "flat": None}
     assert keyed(matrix, "column_a", "correlation") == expected
