@@ -5,7 +5,6 @@ through each step together, with ``model`` as one more key, so the number of Spa
 grow with the number of months.
 """
 
-from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -62,8 +61,8 @@ def backtest_by_month(
     def as_history(events: DataFrame) -> DataFrame:
         return log_features(events, first_ids, habits, systems)
 
-    history, per_model = for_later_models(dated), replace(settings, by="model")
-    forests = IsolationForest.train(history, Store(spark), per_model, as_history)
+    history = for_later_models(dated)
+    forests = IsolationForest.train(history, Store(spark), settings, as_history, by="model")
 
     unseen = Lookup(first_months, ["user_id", "resource"]).attach(dated.where("month_no > 0"))
     is_new = flag("(first_month < month_no) IS NOT TRUE")

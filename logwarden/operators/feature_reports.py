@@ -28,10 +28,10 @@ def describe_features(features: DataFrame) -> DataFrame:
 
 
 def estimate_feature_quartiles(features: DataFrame) -> DataFrame:
-    """Quartiles of each feature from mergeable sketches, within 0.01% of the rows in rank."""
+    """Quartiles of each feature from mergeable sketches, within 0.05% of the rows in rank."""
     shares = literals(percent / 100 for percent in _QUARTILE_PERCENTS)
     sketches = {
-        name: f"approx_percentile(double({name}), array({shares}), 10000)" for name in FEATURES
+        name: f"approx_percentile(double({name}), array({shares}), 2000)" for name in FEATURES
     }
     rows = (
         struct(
@@ -43,7 +43,9 @@ def estimate_feature_quartiles(features: DataFrame) -> DataFrame:
         for name in FEATURES
         for position, percent in enumerate(_QUARTILE_PERCENTS)
     )
-    return features.select(*named(events="count(*)", **sketches)).selectExpr(inline(rows))
+    # One sketch per core instead of one per file, since a single task has to merge them all.
+    per_core = features.coalesce(features.sparkSession.sparkContext.defaultParallelism)
+    return per_core.select(*named(events="count(*)", **sketches)).selectExpr(inline(rows))
 
 
 def correlate_features(features: DataFrame) -> DataFrame:

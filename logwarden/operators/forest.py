@@ -43,17 +43,13 @@ _NODE_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to train. ``contamination`` is the share of events that count as outliers.
-
-    ``by`` is an integer SQL expression with few values; each value gets a forest of its own.
-    """
+    """How to train. ``contamination`` is the share of events that count as outliers."""
 
     trees: int = 200
     seed: int = 42
     sample_size: int = 256
     contamination: float = 0.10
     features: tuple[str, ...] = FEATURES
-    by: str = "0"
 
 
 @dataclass(frozen=True)
@@ -72,15 +68,17 @@ class IsolationForest:
         store: Store,
         settings: ForestSettings = ForestSettings(),
         add_features: Callable[[DataFrame], DataFrame] = lambda events: events,
+        by: str = "0",
     ) -> "IsolationForest":
         """Grow a forest and write its nodes to ``store``.
 
         ``add_features`` is applied after sampling, so features are derived for the sample only.
+        ``by`` is an integer SQL expression with few values; each value gets a forest of its own.
         """
-        events = derive(events, _forest=settings.by)
+        events = derive(events, _forest=by)
         hands = _deal(events, settings.trees, settings.sample_size, str(settings.seed))
         nodes = store.write("forest_nodes", _grow_trees(add_features(hands), settings))
-        return cls(nodes, settings.features, settings.by)
+        return cls(nodes, settings.features, by)
 
     @classmethod
     def load(cls, store: Store) -> "IsolationForest":

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.sql import derive, literals, named
-from logwarden.operators.skew import Lookup, hot_key_hashes, key_hash, salt
-from logwarden.session import hot_group_rows, split_count
+from logwarden.operators.skew import Lookup, hot_keys, key_hash, salt
+from logwarden.session import split_count
 from logwarden.sources.store import materialise
 
+_SAMPLED_ROWS_PER_PART = 100
 _ON_CUT = "_slice % 2 = 1"
 
 
@@ -57,19 +58,21 @@ def with_running(
 ) -> DataFrame:
     """Add exact running aggregates along the numeric expression ``order``, per ``by`` group.
 
-    Groups are counted first. Small ones take a plain window and hot ones are cut at quantiles of
-    the order. Rows exactly on a cut form a slice of their own: they all tie, so they need no order
-    among themselves and are salted. Any heavily repeated value is such a cut.
+    Ordinary groups take one plain window. Hot groups, or all rows if there is no ``by``, are cut at
+    quantiles of the order. Rows exactly on a cut form a slice of their own: they all tie, so they
+    need no order among themselves and are salted. Any heavily repeated value is such a cut.
 
     ``order``, ``by`` and summed values must not be null. ``rows`` is read several times.
     """
     rows = derive(rows, _order=order)
-    is_hot = _hot_rows(rows, by)
-    if not is_hot:
+    hot = hot_keys(rows, by) if by else {}
+    if by and not hot:
         local = {name: _within(measure, by) for name, measure in measures.items()}
         return derive(rows, **local).drop("_order")
 
-    cuts = cut_points(rows.where(is_hot), "_order", split_count(rows.sparkSession))
+    is_hot = f"{key_hash(by)} IN ({literals(hot)})" if by else "true"
+    hot_rows = sum(hot.values()) if by else rows.count()
+    cuts = _cut_points(rows.where(is_hot), hot_rows, "_order", split_count(rows.sparkSession))
     sliced = derive(with_slice(rows, "_slice", "_order", cuts), _slice=f"if({is_hot}, _slice, 0)")
     sliced = derive(sliced, _salt=f"if({_ON_CUT}, {salt(rows)}, 0)")
 
@@ -109,18 +112,9 @@ def with_row_number(
     return numbered.drop("_group", "_part", "_position", "_offset")
 
 
-def cut_points(rows: DataFrame, value: str, parts: int) -> list:
-    """Distinct ascending values that cut the rows into about ``parts`` equal parts."""
-    if parts < 2:
-        return []
-    shares = literals(part / parts for part in range(1, parts))
-    sketch = f"approx_percentile({value}, array({shares}), {10 * parts})"
-    return rows.selectExpr(f"array_distinct({sketch})").collect()[0][0] or []
-
-
 def arrival_batches(rows: DataFrame, arrival_id: str, count: int) -> list[DataFrame]:
     """Cut a table into up to ``count`` consecutive ranges of an id, each a pushed-down filter."""
-    cuts = cut_points(rows, arrival_id, count)
+    cuts = _cut_points(rows, rows.count(), arrival_id, count)
     starts = ["true", *(f"{arrival_id} > {cut}" for cut in cuts)]
     ends = [*(f"{arrival_id} <= {cut}" for cut in cuts), "true"]
     return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
@@ -143,17 +137,22 @@ def with_slice(rows: DataFrame, name: str, value: str, cuts: Sequence) -> DataFr
     return derive(rows, **{name: f"{binary_search('<')} + {binary_search('<=')}"}).drop("_cuts")
 
 
-def _hot_rows(rows: DataFrame, by: Sequence[str]) -> str | None:
-    """A condition for the rows of groups too large for one task, or None if there are none."""
-    if not by:
-        return "true" if rows.count() > hot_group_rows(rows.sparkSession) else None
-    hashes = hot_key_hashes(rows, by)
-    return f"{key_hash(by)} IN ({literals(hashes)})" if hashes else None
+def _cut_points(rows: DataFrame, row_count: int, value: str, parts: int) -> list:
+    """Distinct ascending values that cut the rows into about ``parts`` equal parts.
+
+    They come from a sample, as in Spark's own range partitioning. Results never depend on them.
+    """
+    if parts < 2 or not row_count:
+        return []
+    sample = rows.sample(min(1.0, _SAMPLED_ROWS_PER_PART * parts / row_count), seed=0)
+    shares = literals(part / parts for part in range(1, parts))
+    quantiles = f"approx_percentile({value}, array({shares}), {10 * parts})"
+    return sample.selectExpr(f"array_distinct({quantiles})").collect()[0][0] or []
 
 
 def _within(measure: Running, partition: Sequence[str]) -> str:
     """The measure over one window partition. The leading hash makes its sort compare numbers."""
-    keys = f"PARTITION BY {key_hash(partition)}, {', '.join(partition)}" if partition else ""
+    keys = f"PARTITION BY {key_hash(partition)}, {', '.join(partition)}"
 
     def over(start: str, end: str) -> str:
         frame = f"RANGE BETWEEN {start} AND {end}"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from logwarden.functions.sql import derive, literals, named
+from logwarden.functions.sql import derive, named
 from logwarden.operators.ordering import (
     sum_before,
     sum_overall,
@@ -14,9 +14,9 @@ from logwarden.operators.ordering import (
 )
 from logwarden.operators.skew import Lookup, fits_broadcast
 
-# The grid adds at most 1/(2 x 1,000) of rank error and the sketch 1/10,000.
+# The rank error is at most half a grid step plus the sketch's own error.
 _GRID_POINTS = 1_000
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ERROR = 0.0001
 
 
 def score_counts(events: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -50,9 +50,9 @@ def with_approximate_percentile(events: DataFrame, score: str) -> DataFrame:
 
     The sketch yields an even grid of quantiles, and each score is ranked among those.
     """
-    shares = literals((point + 0.5) / _GRID_POINTS for point in range(_GRID_POINTS))
-    sketch = f"approx_percentile({score}, array({shares}), {_SKETCH_ACCURACY})"
-    grid, total = events.selectExpr(f"{sketch} AS grid", f"count({score})").collect()[0]
+    shares = [(point + 0.5) / _GRID_POINTS for point in range(_GRID_POINTS)]
+    grid = events.approxQuantile(score, shares, _SKETCH_ERROR)
+    total = events.where(f"{score} IS NOT NULL").count()
     if not total:
         return derive(events, percentile="double(NULL)")
     percentile = f"least(_half_steps / {2 * _GRID_POINTS} + 0.5D / {total}, 1D)"

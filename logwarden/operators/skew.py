@@ -9,27 +9,30 @@ from logwarden.functions.sql import derive, identifier, literals, named
 from logwarden.schemas import EVENT_ID_COLUMNS
 from logwarden.session import broadcast_bytes, hot_group_rows, split_count
 
-# Only the busiest keys are split. Any other key holds at most a thousandth of the rows and is
-# processed in full like an ordinary one.
-MAX_HOT_KEYS = 1_000
-
 
 def key_hash(keys: Sequence[str]) -> str:
     """SQL for a 64-bit hash of the columns."""
     return f"xxhash64({', '.join(map(identifier, keys))})"
 
 
-def hot_key_hashes(
+def hot_keys(
     rows: DataFrame, keys: Sequence[str], loads: DataFrame | None = None
-) -> list[int]:
-    """The ``key_hash`` of each key with too many rows for one task, counted or from ``loads``."""
-    key = named(key=key_hash(keys))
+) -> dict[int, int]:
+    """The ``key_hash`` and row count of each key that must be split, counted or from ``loads``.
+
+    A key is hot if it is large and holds more than 1/``split_count`` of all rows, so there are
+    fewer than ``split_count`` of them.
+    """
+    spark, key = rows.sparkSession, named(key=key_hash(keys))
     if loads is None:
-        loads = rows.groupBy(*key).agg(*named(load="count(*)"))
+        loads = rows.select(*key, *named(load="1"))
+        per_key = loads.groupBy("key").agg(*named(load="sum(load)"))
     else:
-        loads = loads.select(*key, "load")
-    hot = loads.where(f"load > {hot_group_rows(rows.sparkSession)}")
-    return [row.key for row in hot.orderBy(F.expr("-load")).take(MAX_HOT_KEYS)]
+        per_key = loads.select(*key, "load")
+    large = per_key.where(f"load > {hot_group_rows(spark)}")
+    largest = large.orderBy(F.expr("-load")).take(split_count(spark))
+    total = loads.selectExpr("sum(load)").collect()[0][0] if largest else 0
+    return {key: load for key, load in largest if load * split_count(spark) > total}
 
 
 def salt(rows: DataFrame) -> str:
@@ -91,7 +94,7 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         hashed = key_hash(self._keys)
-        hashes = hot_key_hashes(rows, self._keys, self._loads)
+        hashes = hot_keys(rows, self._keys, self._loads)
         is_hot = f"{hashed} IN ({literals(hashes)})" if hashes else "false"
         # Null keys match nothing, but would all be shuffled to the same task.
         is_null = " OR ".join(f"{identifier(key)} IS NULL" for key in self._keys)

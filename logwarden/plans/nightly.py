@@ -8,11 +8,12 @@ from other inputs is ever taken for finished.
 import hashlib
 from collections.abc import Callable
 from datetime import date, datetime, time
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.sql import inline, literal, struct
+from logwarden.functions.sql import literal, named
 from logwarden.operators.baselines import build_role_baselines, build_user_baselines
 from logwarden.operators.detector import detect
 from logwarden.operators.features import Habits, first_access_ids, log_features
@@ -157,13 +158,13 @@ def nightly_audit_run(
         stage.run(data, store)
         marks.put_on(stage.tables)
 
-    def report_row(stage: Stage) -> str:
-        size = store.read(stage.tables[0]).selectExpr(stage.size).collect()[0][0]
-        number = STAGES.index(stage) + 1
-        return struct(stage=literal(stage.name), stage_no=str(number), stored_rows=f"{size}L")
+    def report_row(stage: Stage) -> DataFrame:
+        number = str(STAGES.index(stage) + 1)
+        figures = named(stage=literal(stage.name), stage_no=number, stored_rows=stage.size)
+        return store.read(stage.tables[0]).select(*figures)
 
     finished = [stage for stage in STAGES if marks.on_all(stage.tables)]
-    return spark.sql(f"SELECT {inline(concurrently(spark, report_row, finished))}")
+    return reduce(DataFrame.unionByName, concurrently(spark, report_row, finished))
 
 
 class _Marks:

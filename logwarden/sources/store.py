@@ -11,6 +11,7 @@ from functools import cache
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden.functions.sql import derive
 from logwarden.sources.filesystem import Location, TemporaryFolder
 
 CONCURRENT_JOBS = 6
@@ -33,7 +34,11 @@ class Store:
         return Location(self.spark, f"{self.path(name)}/_SUCCESS").exists()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        rows = self.spark.read.parquet(self.path(name))
+        # Spark infers a partition column's type from the folder names, and finds none in nulls.
+        if ("year_month", "void") in rows.dtypes:
+            return derive(rows, year_month="string(year_month)")
+        return rows
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and return what is now stored."""

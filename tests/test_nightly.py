@@ -7,6 +7,7 @@ from logwarden.plans.nightly import STAGES, nightly_audit_run
 from logwarden.sources.inputs import Inputs
 from logwarden.sources.store import Store
 from tests.support import Stopped, assert_same_rows, defined_rows, duckdb_over, fail_once, keyed
+from tests.tables import event, write_inputs
 
 
 def written_files(folder):
@@ -78,3 +79,9 @@ def test_nothing_is_written_if_an_input_is_faulty(spark, sample_inputs, tmp_path
     with pytest.raises(FileNotFoundError, match="dept_resources"):
         nightly_audit_run(spark, source, str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("log", [[], [event(1, timestamp=None)]], ids=["empty", "untimed"])
+def test_a_log_without_any_month_runs_through(spark, tmp_path, log):
+    report = nightly_audit_run(spark, write_inputs(tmp_path, access_log=log))
+    assert keyed(report, "stage", "stored_rows")["dlp_audit_log"] == len(log)

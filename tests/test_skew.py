@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from logwarden.operators import skew
 from logwarden.operators.ordering import (
     max_through,
     sum_before,
@@ -46,13 +45,13 @@ def test_the_broadcast_check_counts_the_bytes_of_text(spark):
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
-def test_running_values_match_brute_force(either_spark, by, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+def test_running_values_match_brute_force(either_spark, by):
     chance = random.Random(5)
     rows = [
         (n, chance.choice("aaaabbcd"), chance.choice([0, chance.randint(-40, 40)]), n * 7 % 11 - 5)
         for n in range(400)
-    ] + [(400, "alone", 0, 1)]
+    ]
+    rows += [(400 + n, f"quiet{n % 3}", n % 4, n) for n in range(20)]
 
     result = with_running(
         either_spark.createDataFrame(rows, "event_id long, key string, at long, value long"),
