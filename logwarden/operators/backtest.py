@@ -26,7 +26,7 @@ from logwarden.operators.features import (
     with_features,
 )
 from logwarden.operators.forest import ForestSettings, IsolationForest
-from logwarden.operators.percentiles import score_counts, with_frozen_percentile
+from logwarden.operators.percentiles import place_among, score_counts
 from logwarden.operators.risk import with_boost, with_risk
 from logwarden.operators.skew import Lookup
 from logwarden.sources.store import Store, concurrently, materialise
@@ -74,7 +74,7 @@ def backtest_by_month(
     )
     counts, kinds = concurrently(spark, materialise, tables)
 
-    rated = with_risk(with_frozen_percentile(kinds, "anomaly_score", counts, by=["model"]))
+    rated = with_risk(place_among(kinds, "anomaly_score", counts, by=["model"]))
     training_sizes = literals(accumulate(sizes.values(), initial=0))
     figures = rated.groupBy("model").agg(
         *named(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from logwarden.operators.forest import IsolationForest
-from logwarden.operators.percentiles import score_counts, with_percentile
+from logwarden.operators.percentiles import ScoreDistribution, score_counts
 from logwarden.operators.risk import with_boost, with_risk
 from logwarden.sources.store import Store
 
@@ -22,4 +22,4 @@ def detect(features: DataFrame, forest: IsolationForest, store: Store) -> DataFr
     """
     counts = save_distribution(features, forest, store)
     scores = with_boost(forest.score(features)).drop("mean_path_length")
-    return with_risk(with_percentile(scores, "anomaly_score", counts))
+    return with_risk(ScoreDistribution(counts, "anomaly_score").rank(scores))

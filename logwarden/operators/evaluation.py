@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from logwarden.functions.numeric import flag, ratio, ratio_or_zero
 from logwarden.functions.sql import derive, inline, literal, named, struct
-from logwarden.operators.features import FEATURES, SENSITIVE, THIN_HISTORY
+from logwarden.operators.features import SENSITIVE, THIN_HISTORY
 from logwarden.operators.risk import ALERT_THRESHOLD, BOOST_RULES, BoostRule
 
 # The analyst rules; an event that meets any of them is labelled anomalous.
@@ -24,8 +24,6 @@ LABEL_RULES = {
     " AND (is_offhours = 1 OR is_first_time_resource = 1)",
     "rule_g": "admin_op_by_nonadmin = 1",
 }
-# The columns that label rules may read.
-LABEL_INPUTS = (*FEATURES, "action", "privilege_level")
 
 # Kinds of legitimate work that the detector should tolerate.
 COHORTS = {
@@ -36,7 +34,14 @@ COHORTS = {
     "routine_export": "is_export = 1 AND is_routine = 1",
     "all_events": "true",
 }
-COHORT_INPUTS = ("timestamp", "pct_offhours", "total_events", *LABEL_INPUTS)
+COHORT_INPUTS = (
+    "timestamp",
+    "is_export",
+    "is_offhours",
+    "pct_offhours",
+    "total_events",
+    "privilege_level",
+)
 
 SWEEP_THRESHOLDS = tuple(range(20, 81, 5))
 

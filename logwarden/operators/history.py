@@ -15,6 +15,7 @@ from logwarden.functions.sql import derive, literal, named
 from logwarden.operators.features import (
     DEFAULT_HABITS,
     DEVIATIONS,
+    HABIT_SOURCES,
     MIN_HISTORY_EVENTS,
     admin_operation_by_nonadmin,
     privilege_mismatch,
@@ -26,14 +27,6 @@ from logwarden.sources.store import materialise
 
 ATTRIBUTABLE = "user_id IS NOT NULL AND timestamp IS NOT NULL"
 
-# The event column that each habit is the mean of.
-_HABIT_SOURCES = {
-    "pct_offhours": "is_offhours",
-    "pct_export": "is_export",
-    "pct_failure": "is_failure",
-    "mean_sensitivity": "sensitivity_score",
-}
-
 
 def deviations_from_past(log: DataFrame) -> DataFrame:
     """Each event's deviations from the habits that its account had shown strictly before it."""
@@ -42,7 +35,7 @@ def deviations_from_past(log: DataFrame) -> DataFrame:
         epoch_micros("timestamp"),
         ["user_id"],
         prior_events=sum_before("1"),
-        **{habit: sum_before(source) for habit, source in _HABIT_SOURCES.items()},
+        **{habit: sum_before(source) for habit, source in HABIT_SOURCES.items()},
     )
     thin = f"prior_events < {MIN_HISTORY_EVENTS}"
     habits = {
@@ -75,7 +68,7 @@ def trailing_day_activity(log: DataFrame) -> DataFrame:
 def month_end_baselines(log: DataFrame) -> DataFrame:
     """Each account's habits as they stood at the end of every month in which it was active."""
     dated = log.where(ATTRIBUTABLE)
-    sums = {habit: f"sum({source})" for habit, source in _HABIT_SOURCES.items()}
+    sums = {habit: f"sum({source})" for habit, source in HABIT_SOURCES.items()}
     months = dated.groupBy("user_id", "year_month").agg(*named(month_events="count(*)", **sums))
     discoveries = (
         dated.where("resource IS NOT NULL")
@@ -140,9 +133,10 @@ def with_roles_then_and_now(
         .agg(*named(_now="max(_change)"))
         .join(profiles.select("user_id", *named(_listed="privilege_level")), "user_id", "full")
     )
-    joined = Lookup(materialise(accounts), ["user_id"]).attach(timeline.where("_change IS NULL"))
+    loads = events.groupBy("user_id").agg(*named(load="count(*)"))
+    directory = Lookup(materialise(accounts), ["user_id"], loads=loads)
     levels = derive(
-        joined,
+        directory.attach(timeline.where("_change IS NULL")),
         privilege_then="if(_then IS NULL, _listed, _then.privilege_level)",
         privilege_now="if(_now IS NULL, _listed, _now.privilege_level)",
     )

@@ -1,8 +1,12 @@
 """Placing scores among all scores. Ties share their mean rank, and the top rank is 1."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from logwarden.functions.sql import derive, named
 from logwarden.operators.ordering import (
@@ -12,37 +16,82 @@ from logwarden.operators.ordering import (
     with_running,
     with_slice,
 )
-from logwarden.operators.skew import Lookup, fits_broadcast
+from logwarden.operators.skew import Lookup
+from logwarden.session import broadcast_bytes, hot_group_rows
+from logwarden.sources.store import materialise
 
 # The rank error is at most half a grid step plus the sketch's own error.
 _GRID_POINTS = 1_000
 _SKETCH_ERROR = 0.0001
 
+_BYTES_PER_SCORE = 24
+
 
 def score_counts(events: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The distribution of a score: how many ``events`` have each non-null value."""
+    """How many ``events`` have each non-null value of a score."""
     return events.groupBy(*by, score).agg(*named(events=f"count({score})")).where("events > 0")
 
 
-def with_percentile(events: DataFrame, score: str, counts: DataFrame) -> DataFrame:
-    """Add each event's exact ``percentile``, given the stored ``score_counts`` of these events.
+class ScoreDistribution:
+    """Exact percentiles from stored ``score_counts``.
 
-    Only the distinct scores are put in order, however many or few there are.
+    Only distinct scores are ever put in order. They are counted first: a short list is ranked in
+    one window and broadcast, and a long one is ranked in slices and joined.
     """
-    ranked = _rank_counts(counts, score).drop("events")
-    loads = counts.withColumnRenamed("events", "load")
-    return Lookup(ranked, [score], fits_broadcast(counts), loads).attach(events)
-
 
-def with_frozen_percentile(
+    def __init__(self, counts: DataFrame, score: str):
+        self._counts = counts
+        self._score = score
+        self.distinct_scores = counts.count()
+        spark = counts.sparkSession
+        self._fits_one_task = self.distinct_scores <= hot_group_rows(spark)
+        self._fits_broadcast = self.distinct_scores * _BYTES_PER_SCORE < broadcast_bytes(spark)
+
+    def rank(self, events: DataFrame) -> DataFrame:
+        """Add ``percentile`` to the events that were counted; null without a score."""
+        if self._fits_one_task:
+            up_to = f"sum(events) OVER (ORDER BY {self._score})"
+            percentile = _percentile(f"{up_to} - events", "events", "sum(events) OVER ()")
+            ranked = derive(self._counts, percentile=percentile)
+        else:
+            ranked = _rank_in_slices(self._counts, self._score)
+        loads = self._counts.withColumnRenamed("events", "load")
+        lookup = Lookup(ranked.drop("events"), [self._score], self._fits_broadcast, loads)
+        return lookup.attach(events)
+
+    def place(self, events: DataFrame) -> DataFrame:
+        """Add ``percentile`` to new events, which do not join the distribution."""
+        if self._fits_broadcast:
+            return events.withColumn("percentile", self._search(self._score))
+        return place_among(materialise(events), self._score, self._counts)
+
+    @cached_property
+    def _search(self) -> Callable[[str], Column]:
+        table = self._counts.toArrow().sort_by(self._score)
+        arrays = table[self._score].to_numpy(), np.append(0, table["events"].to_numpy().cumsum())
+        shared = self._counts.sparkSession.sparkContext.broadcast(arrays)
+
+        @F.arrow_udf("double")
+        def percentile(scores: pa.Array) -> pa.Array:
+            (known, before), values = shared.value, scores.to_numpy(zero_copy_only=False)
+            below, up_to = (before[known.searchsorted(values, side)] for side in ("left", "right"))
+            shares = np.minimum((below + (up_to - below + 1) / 2) / before[-1], 1)
+            return pa.array(shares, mask=scores.is_null().to_numpy(zero_copy_only=False))
+
+        return percentile
+
+
+def place_among(
     events: DataFrame, score: str, counts: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each new event's ``percentile`` among ``score_counts`` that do not include it.
+    """Add each new event's ``percentile`` among any number of ``score_counts``, per group.
 
     The events are ranked together with the counts, but weigh nothing. Both should be stored.
     """
-    both = derive(events, events="0L").unionByName(counts, allowMissingColumns=True)
-    return _rank_counts(both, score, by).where("events = 0").drop("events")
+    weightless = derive(events.where(f"{score} IS NOT NULL"), events="0L")
+    ranked = _rank_in_slices(weightless.unionByName(counts, allowMissingColumns=True), score, by)
+    unscored = derive(events.where(f"{score} IS NULL"), percentile="double(NULL)")
+    return ranked.where("events = 0").drop("events").unionByName(unscored)
 
 
 def with_approximate_percentile(events: DataFrame, score: str) -> DataFrame:
@@ -60,7 +109,7 @@ def with_approximate_percentile(events: DataFrame, score: str) -> DataFrame:
     return derive(placed, percentile=f"if({score} IS NULL, NULL, {percentile})").drop("_half_steps")
 
 
-def _rank_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+def _rank_in_slices(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     ranked = with_running(
         counts,
         score,
@@ -69,5 +118,9 @@ def _rank_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataF
         _up_to=sum_through("events"),
         _total=sum_overall("events"),
     )
-    percentile = "least(try_divide(_below + (_up_to - _below + 1) / 2, _total), 1D)"
+    percentile = _percentile("_below", "_up_to - _below", "_total")
     return derive(ranked, percentile=percentile).drop("_below", "_up_to", "_total")
+
+
+def _percentile(below: str, tied: str, total: str) -> str:
+    return f"least(try_divide({below} + ({tied} + 1) / 2, {total}), 1D)"

@@ -6,6 +6,7 @@ from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden.functions.sql import named
 from logwarden.operators.baselines import (
     SCORING_BASELINE,
     account_habits,
@@ -13,9 +14,16 @@ from logwarden.operators.baselines import (
     with_profiles,
 )
 from logwarden.operators.detector import detect
-from logwarden.operators.features import ExpectedSystems, Habits, first_access_ids, log_features
+from logwarden.operators.evaluation import with_label
+from logwarden.operators.features import (
+    HABIT_SOURCES,
+    ExpectedSystems,
+    Habits,
+    first_access_ids,
+    log_features,
+)
 from logwarden.operators.forest import ForestSettings, IsolationForest
-from logwarden.operators.percentiles import score_counts, with_percentile
+from logwarden.operators.percentiles import ScoreDistribution, score_counts
 from logwarden.operators.profiles import DEFAULT_AS_OF, standardise_profiles
 from logwarden.operators.risk import with_boost, with_deviation_score, with_risk
 from logwarden.operators.skew import on_all_cores
@@ -113,16 +121,20 @@ class AuditData:
         return detect(self.features, forest, store)
 
     def scored_by_forest(self, *columns: str) -> DataFrame:
-        """As ``scored_in_full``, but faster for carrying only a few named columns."""
+        """As ``scored_in_full``, but faster for carrying only a few columns.
+
+        They may be any of ``features``, and the analyst label ``y_true_pseudo``.
+        """
         scores = self.stored_scores(*columns)
         counts = materialise(score_counts(scores, "anomaly_score"))
-        return with_risk(with_percentile(scores, "anomaly_score", counts))
+        return with_risk(ScoreDistribution(counts, "anomaly_score").rank(scores))
 
     def stored_scores(
         self, *columns: str, settings: ForestSettings = ForestSettings()
     ) -> DataFrame:
         """Each event's anomaly score and boost with the named columns, not yet ranked."""
-        scores = with_boost(self.train_forest(Store(self.spark), settings).score(self.features))
+        forest = self.train_forest(Store(self.spark), settings)
+        scores = with_label(with_boost(forest.score(self.features)))
         kept = dict.fromkeys(("event_id", *columns, "anomaly_score", "boost", "is_routine"))
         return materialise(scores.select(*kept))
 
@@ -133,11 +145,16 @@ class AuditData:
         """
         scores = with_boost(with_deviation_score(self.features))
         counts = materialise(self.deviation_counts())
-        return with_risk(with_percentile(scores, "raw_score", counts))
+        return with_risk(ScoreDistribution(counts, "raw_score").rank(scores))
 
     def deviation_counts(self) -> DataFrame:
-        """The distribution of the summed deviations, which needs no other feature."""
-        return score_counts(with_deviation_score(self.habits.compare(self.log)), "raw_score")
+        """The distribution of the summed deviations.
+
+        They depend on little besides the account, so like events are counted before the join.
+        """
+        kinds = self.log.groupBy("user_id", *HABIT_SOURCES.values()).count()
+        scores = with_deviation_score(self.habits.compare(kinds))
+        return scores.groupBy("raw_score").agg(*named(events="sum(count)"))
 
     @cached_property
     def _raw_log(self) -> DataFrame:

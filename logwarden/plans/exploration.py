@@ -20,7 +20,7 @@ def exploratory_report(spark: SparkSession, source: Source, output: str | None =
     """Study log, baselines, features and model, store the tables and return a closing summary."""
     data = AuditData(spark, source)
     log, accounts = data.log, data.accounts
-    scored = materialise(evaluation.with_label(data.scored_by_forest(*evaluation.LABEL_INPUTS)))
+    scored = materialise(data.scored_by_forest(*FEATURES, "y_true_pseudo"))
     studies = {
         "feature_correlation": lambda: feature_reports.correlate_features(scored),
         "label_shares": lambda: log_reports.count_labels(log),

@@ -9,6 +9,7 @@ import hashlib
 from collections.abc import Callable
 from datetime import date, datetime, time
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.functions.sql import literal, named
 from logwarden.operators.baselines import build_role_baselines, build_user_baselines
 from logwarden.operators.detector import detect
+from logwarden.operators.evaluation import with_label
 from logwarden.operators.features import Habits, first_access_ids, log_features
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.profiles import DEFAULT_AS_OF
@@ -70,7 +72,7 @@ def _score_events(_: AuditData, store: Store) -> None:
 
 
 def _evaluate(_: AuditData, store: Store) -> None:
-    store_evaluation(store.read("scored_events"), store)
+    store_evaluation(with_label(store.read("scored_events")), store)
 
 
 def _report_incidents(_: AuditData, store: Store) -> None:
@@ -149,15 +151,19 @@ def nightly_audit_run(
     data.validate()
     marks = _Marks(store, _fingerprint(data))
 
-    for stage in STAGES:
+    def run_if_due(stage: Stage) -> None:
         is_due = stage.name in stages if stages else not marks.on_all(stage.tables)
         if not is_due:
-            continue
+            return
         if not marks.on_all(stage.needs):
             raise RuntimeError(f"Stage {stage.name} needs finished {', '.join(stage.needs)}")
         stage.run(data, store)
         marks.put_on(stage.tables)
 
+    # Neighbouring stages with the same needs do not depend on each other.
+    for _, independent in groupby(STAGES, key=lambda stage: stage.needs):
+        concurrently(spark, run_if_due, independent)
+
     def report_row(stage: Stage) -> DataFrame:
         number = str(STAGES.index(stage) + 1)
         figures = named(stage=literal(stage.name), stage_no=number, stored_rows=stage.size)

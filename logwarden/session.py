@@ -1,6 +1,6 @@
 """Session defaults and the settings that tune the jobs.
 
-The jobs give the same results in any session; nothing here is required.
+The jobs also run in a session made elsewhere, whatever its time zone; no default here is required.
 """
 
 from collections.abc import Mapping

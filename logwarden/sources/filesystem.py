@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,10 +30,11 @@ class Location:
 
     def subfolders_holding(self, file_name: str) -> list[str]:
         """The names of the direct subfolders that contain a file of this name."""
-        escaped = _GLOB_CHARACTERS.sub(r"\\\g<0>", self._text)
-        _, pattern = _resolve(self._spark, f"{escaped}/*/{file_name}")
-        matches = self._fs.globStatus(pattern) or []
-        return [match.getPath().getParent().getName() for match in matches]
+        return [match.getPath().getParent().getName() for match in self._glob(f"*/{file_name}")]
+
+    def parquet_file_count(self) -> int:
+        """The number of Parquet files in this folder, or of all files if they lie deeper."""
+        return len(self._glob("*.parquet")) or self.signature()[0]
 
     def signature(self) -> tuple[int, int, int]:
         """File count, total bytes and modification time: it changes when the data is replaced."""
@@ -47,6 +49,10 @@ class Location:
         for place, file in enumerate(files):
             self._fs.setTimes(file.getPath(), first + place, -1)
 
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        escaped = _GLOB_CHARACTERS.sub(r"\\\g<0>", self._text)
+        return self._fs.globStatus(_resolve(self._spark, f"{escaped}/{pattern}")[1]) or []
+
 
 class TemporaryFolder:
     """A new, uniquely named folder. It is removed on request, or else when the application ends."""

@@ -48,7 +48,7 @@ class Store:
         """Like ``write``, with one folder per ``year_month`` so that readers can skip months."""
         stored = write_table(events, self.path(name), "year_month")
         # A partitioned write of no rows leaves no file to read the columns from.
-        return stored if stored.inputFiles() else self.write(name, stored.limit(0))
+        return self.write(name, stored.limit(0)) if stored.isEmpty() else stored
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side."""
@@ -58,7 +58,8 @@ class Store:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a DataFrame that reads it."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,10 +15,10 @@ from logwarden.operators.features import (
     with_features,
 )
 from logwarden.operators.forest import IsolationForest
-from logwarden.operators.percentiles import with_frozen_percentile
+from logwarden.operators.percentiles import ScoreDistribution
 from logwarden.operators.risk import with_boost, with_deviation_score, with_risk
 from logwarden.plans.audit_data import AuditData
-from logwarden.sources.store import Store, materialise
+from logwarden.sources.store import Store
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -57,13 +57,12 @@ class FrozenHistory:
         return self._scorer(with_deviation_score, "raw_score")
 
     def _scorer(self, add_score: Scorer, score: str) -> Scorer:
-        counts = self._store.read(f"{score}_counts")
-        # Without any history there is nothing to rank against, and no event is rated.
-        can_rank = "false" if counts.isEmpty() else "true"
+        distribution = ScoreDistribution(self._store.read(f"{score}_counts"), score)
 
         def rate(events: DataFrame) -> DataFrame:
-            scored = with_boost(add_score(self.features(events.where(can_rank))))
-            return with_risk(with_frozen_percentile(materialise(scored), score, counts))
+            # Without any history there is nothing to rank against, and no event is rated.
+            rankable = events if distribution.distinct_scores else events.limit(0)
+            return with_risk(with_boost(distribution.place(add_score(self.features(rankable)))))
 
         return rate
 

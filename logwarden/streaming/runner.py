@@ -67,7 +67,7 @@ class StreamJob:
         folder = locate(self.spark, source, table)
         if not self._can_follow(folder, rows):
             rows, folder = self._staged(rows, arrival_id=columns[0]), self.store.path("replay")
-        files = math.ceil(len(rows.inputFiles()) / self._pace.batches)
+        files = math.ceil(Location(self.spark, folder).parquet_file_count() / self._pace.batches)
         limit = MAX_FILES_PER_BATCH if self._pace.interval else min(files, MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", limit)
         return reader.parquet(folder).select(*columns)

@@ -8,10 +8,9 @@ import pytest
 from logwarden.operators import evaluation
 from logwarden.operators.alerts import AlertFilter
 from logwarden.operators.percentiles import (
+    ScoreDistribution,
     score_counts,
     with_approximate_percentile,
-    with_frozen_percentile,
-    with_percentile,
 )
 from logwarden.operators.risk import BoostRule, with_boost, with_risk
 from logwarden.plans import alerting
@@ -32,6 +31,10 @@ def score_table(spark, scores):
     return spark.createDataFrame(pa.table({"event_id": range(len(scores)), "score": scores}))
 
 
+def distribution_of(events):
+    return ScoreDistribution(score_counts(events, "score"), "score")
+
+
 def percentiles_of(ranked):
     return ranked.toArrow().sort_by("event_id")["percentile"].to_numpy()
 
@@ -39,7 +42,7 @@ def percentiles_of(ranked):
 @pytest.mark.parametrize("scores", SCORES.values(), ids=SCORES)
 def test_exact_percentiles_are_mean_ranks(either_spark, scores):
     events = score_table(either_spark, scores)
-    ranked = with_percentile(events, "score", score_counts(events, "score"))
+    ranked = distribution_of(events).rank(events)
     assert np.array_equal(percentiles_of(ranked), pd.Series(scores).rank(pct=True))
 
 
@@ -53,14 +56,15 @@ def test_approximate_percentiles_are_close_and_in_order(spark, scores):
 
 def test_unscored_events_get_no_percentile_and_move_no_other(spark):
     events = score_table(spark, [None, 1.0, float("inf"), None])
-    ranked = with_percentile(events, "score", score_counts(events, "score"))
+    ranked = distribution_of(events).rank(events)
     assert keyed(ranked, "event_id", "percentile") == {0: None, 1: 0.5, 2: 1.0, 3: None}
 
 
-def test_new_scores_are_placed_among_frozen_ones_without_joining_them(spark):
-    frozen = score_counts(score_table(spark, [1.0, 2.0, 2.0, 3.0]), "score")
-    placed = with_frozen_percentile(score_table(spark, [0.0, 2.0, 2.0, 2.5, 9.0]), "score", frozen)
-    assert list(percentiles_of(placed)) == [0.125, 0.625, 0.625, 0.875, 1.0]
+def test_new_scores_are_placed_among_frozen_ones_without_joining_them(either_spark):
+    frozen = distribution_of(score_table(either_spark, [1.0, 2.0, 2.0, 3.0]))
+    placed = frozen.place(score_table(either_spark, [0.0, 2.0, 2.0, 2.5, 9.0, None]))
+    expected = [0.125, 0.625, 0.625, 0.875, 1.0, None]
+    assert keyed(placed, "event_id", "percentile") == dict(enumerate(expected))
 
 
 def test_severity_follows_the_rounded_score_and_caps_come_after_boosts(spark):

@@ -13,7 +13,7 @@ from logwarden.operators.ordering import (
     with_row_number,
     with_running,
 )
-from logwarden.operators.skew import Lookup, fits_broadcast
+from logwarden.operators.skew import Lookup, fits_broadcast, hot_keys
 from logwarden.session import BROADCAST_BYTES
 from tests.support import assert_same_rows
 
@@ -37,6 +37,11 @@ def test_a_shuffled_lookup_is_exact_and_spreads_a_hot_key(strained_spark, hot_ke
     assert largest_task_share(joined) < 0.6
 
 
+def test_a_key_is_hot_by_its_share_not_by_its_size_alone(strained_spark):
+    events = strained_spark.range(ROWS).selectExpr("if(id % 3 = 0, -1, id % 100) AS key")
+    assert list(hot_keys(events, ["key"]).values()) == [ROWS // 3]
+
+
 def test_the_broadcast_check_counts_the_bytes_of_text(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "10000")
