@@ -17,7 +17,7 @@ from logwarden.operators.ordering import (
     with_slice,
 )
 from logwarden.operators.skew import Lookup
-from logwarden.session import broadcast_bytes, hot_group_rows
+from logwarden.session import broadcast_bytes
 from logwarden.sources.store import materialise
 
 # The rank error is at most half a grid step plus the sketch's own error.
@@ -25,6 +25,7 @@ _GRID_POINTS = 1_000
 _SKETCH_ERROR = 0.0001
 
 _BYTES_PER_SCORE = 24
+_MAX_SCORES_IN_ONE_WINDOW = 100_000
 
 
 def score_counts(events: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -43,13 +44,12 @@ class ScoreDistribution:
         self._counts = counts
         self._score = score
         self.distinct_scores = counts.count()
-        spark = counts.sparkSession
-        self._fits_one_task = self.distinct_scores <= hot_group_rows(spark)
-        self._fits_broadcast = self.distinct_scores * _BYTES_PER_SCORE < broadcast_bytes(spark)
+        size = self.distinct_scores * _BYTES_PER_SCORE
+        self._fits_broadcast = size < broadcast_bytes(counts.sparkSession)
 
     def rank(self, events: DataFrame) -> DataFrame:
         """Add ``percentile`` to the events that were counted; null without a score."""
-        if self._fits_one_task:
+        if self._fits_broadcast and self.distinct_scores <= _MAX_SCORES_IN_ONE_WINDOW:
             up_to = f"sum(events) OVER (ORDER BY {self._score})"
             percentile = _percentile(f"{up_to} - events", "events", "sum(events) OVER ()")
             ranked = derive(self._counts, percentile=percentile)

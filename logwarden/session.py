@@ -11,7 +11,7 @@ BROADCAST_BYTES = "spark.logwarden.broadcastBytes"
 HOT_GROUP_ROWS = "spark.logwarden.hotGroupRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_DEFAULT_HOT_GROUP_ROWS = 100_000
+_DEFAULT_HOT_GROUP_ROWS = 10_000
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,7 +43,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key is split over several tasks."""
+    """The number of rows up to which a key is never split, however large its share."""
     return int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
 
 

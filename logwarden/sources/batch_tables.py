@@ -101,8 +101,11 @@ class KeyedTable:
             self._snapshots.append(batch, self._resolve(self._with_changes(self.read(), changes)))
 
     def _current_batches(self) -> tuple[list[int], list[int]]:
+        """The newest snapshot, as a list of one or none, and the changes made after it."""
         snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._changes.batches() if [batch] > snapshot]
+        if not snapshot:
+            return [], []
+        return snapshot, [batch for batch in self._changes.batches() if batch > snapshot[0]]
 
     @staticmethod
     def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -34,6 +34,19 @@ def walk(nodes, event):
     return 2 ** (-total / len(roots) / usual_depth(roots[0]["node_size"]))
 
 
+def textbook_path_lengths(sample, rows, chance, depth=0):
+    """Grow one tree the recursive way, and send the rows down it as it grows."""
+    varying = np.flatnonzero(np.ptp(sample, axis=0))
+    lengths = np.full(len(rows), float(depth + usual_depth(len(sample))))
+    if depth < 8 and len(varying):
+        column = chance.choice(varying)
+        cut = chance.uniform(sample[:, column].min(), sample[:, column].max())
+        for side in (np.less_equal, np.greater):
+            part, taken = sample[side(sample[:, column], cut)], side(rows[:, column], cut)
+            lengths[taken] = textbook_path_lengths(part, rows[taken], chance, depth + 1)
+    return lengths
+
+
 def by_position(nodes):
     return {(node["tree_id"], node["node_id"]): node for node in rows_of(nodes)}
 
@@ -85,6 +98,19 @@ def test_another_seed_gives_nearly_the_same_scores(spark, awkward_inputs, scores
     assert other.rank().corr(scores.anomaly_score.rank()) >= 0.97
 
 
+def test_scores_agree_with_an_independent_textbook_forest(awkward_inputs, scores):
+    events = pd.DataFrame(defined_rows(duckdb_over(awkward_inputs), "event_features"))
+    rows = events.sort_values("event_id")[list(FEATURES)].to_numpy(float)
+    chance = np.random.default_rng(0)
+    samples = (chance.choice(rows, 256, replace=False) for _ in range(200))
+    lengths = np.mean([textbook_path_lengths(sample, rows, chance) for sample in samples], axis=0)
+
+    expected = pd.Series(2 ** (-lengths / usual_depth(256)), scores.index)
+
+    assert (expected - scores.anomaly_score).abs().mean() <= 0.02
+    assert expected.rank().corr(scores.anomaly_score.rank()) >= 0.97
+
+
 def test_a_model_saved_from_a_sample_scores_like_the_full_one(
     spark, awkward_inputs, scores, tmp_path
 ):
