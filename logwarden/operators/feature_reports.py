@@ -50,14 +50,15 @@ def estimate_feature_quartiles(features: DataFrame) -> DataFrame:
 
 def correlate_features(features: DataFrame) -> DataFrame:
     """The correlation matrix, one row per cell."""
-    return correlations(features, FEATURES, FEATURES).selectExpr(
+    return correlations(features, FEATURES).selectExpr(
         "column_a AS feature_a", "column_b AS feature_b", "correlation"
     )
 
 
 def rank_features(scored: DataFrame) -> DataFrame:
     """The features by their absolute correlation with risk. The window spans fifteen rows."""
-    importances = correlations(scored, FEATURES, ["risk_score"]).selectExpr(
+    matrix = correlations(scored, [*FEATURES, "risk_score"])
+    importances = matrix.where("column_b = 'risk_score' AND column_a != column_b").selectExpr(
         "column_a AS feature", "observations AS events", "abs(correlation) AS importance"
     )
     rank = "row_number() OVER (ORDER BY importance DESC NULLS LAST, feature)"

@@ -108,10 +108,16 @@ class Habits:
     """What each account's events are measured against, from stored account and role baselines.
 
     An account with a thin history gets the habits of its privilege level. ``by`` names further
-    keys, where there are several sets of baselines.
+    keys, where there are several sets of baselines; ``sparse`` is as in ``Lookup``.
     """
 
-    def __init__(self, accounts: DataFrame, role_baselines: DataFrame, by: Sequence[str] = ()):
+    def __init__(
+        self,
+        accounts: DataFrame,
+        role_baselines: DataFrame,
+        by: Sequence[str] = (),
+        sparse: bool = False,
+    ):
         keys, loads = [*by, "user_id"], None
         if "log_rows" in accounts.columns:
             loads = accounts.select(*keys, *named(load="log_rows"))
@@ -120,7 +126,8 @@ class Habits:
         # There are no more roles than accounts, so they need measuring only if those are many.
         roles = Lookup(role_baselines.drop("users"), [*by, "privilege_level"], small or None)
         habits = {own: f"if({THIN_HISTORY}, {role}, {own})" for own, role in ROLE_HABITS.items()}
-        self._accounts = Lookup(derive(roles.attach(accounts), **habits), keys, small, loads)
+        with_fallback = derive(roles.attach(accounts), **habits)
+        self._accounts = Lookup(with_fallback, keys, small, loads, sparse)
 
     def compare(self, events: DataFrame) -> DataFrame:
         """Add the account's columns and the four deviations."""
@@ -151,7 +158,8 @@ class KnownAccesses:
     """The stored ``accessed_resources`` of a history, against which new events are checked."""
 
     def __init__(self, accesses: DataFrame):
-        self._accesses = Lookup(derive(accesses, _known="true"), ["user_id", "resource"])
+        known = derive(accesses, _known="true")
+        self._accesses = Lookup(known, ["user_id", "resource"], sparse=True)
 
     def mark_new(self, events: DataFrame) -> DataFrame:
         """Set ``is_first_time_resource`` wherever the history lacks the account and resource."""

@@ -1,9 +1,11 @@
 """Exact descriptive statistics, computed from value counts instead of from collected values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logwarden.functions.numeric import ratio
 from logwarden.functions.sql import derive, inline, literal, literals, named, struct
@@ -27,7 +29,7 @@ def value_counts(rows: DataFrame, by: str) -> DataFrame:
 def rank_values(counts: DataFrame, *by: str) -> DataFrame:
     """Add to value counts the rows ``below`` each value, and the group's ``total`` and ``mean``.
 
-    For any number of distinct values. ``counts`` may list a value more than once.
+    For any number of distinct values.
     """
     ranked = with_running(
         materialise(counts),
@@ -85,46 +87,56 @@ def with_all_keys(counted: DataFrame, key: str, values: Sequence, *counts: str)
     return derive(filled, **{name: f"coalesce({name}, 0)" for name in counts})
 
 
-def correlations(rows: DataFrame, left: Sequence[str], right: Sequence[str]) -> DataFrame:
-    """Pearson correlation of each ``left`` column with each ``right`` one, in a single pass.
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The Pearson correlation of every two of the null-free columns, from a single pass.
 
-    The columns must hold no nulls. The result is null where one is constant, which is judged by its
-    extremes because rounding can leave it with a variance just above zero.
+    It is null where a column is constant. That is judged by its extremes, because rounding can
+    leave it with a variance just above zero.
     """
-    names = list(dict.fromkeys([*left, *right]))
-    # Both orders of a pair share one sum, which also makes the matrix exactly symmetric.
-    cells = [tuple(sorted((a, b))) for a in left for b in right]
-    pairs = list(dict.fromkeys([*zip(names, names), *cells]))
 
-    def each(template: str, items: Iterable[tuple]) -> str:
-        return f"array({', '.join(template.format(*item) for item in items)})"
+    def comoment(products: str, a: str, b: str) -> str:
+        return f"(sum(observations) * sum({products}) - sum({a}.total) * sum({b}.total))"
 
-    moments = rows.select(*named(**{name: f"double({name})" for name in names})).select(
-        *named(
-            observations="count(*)",
-            varies=each("min({0}) < max({0})", zip(names)),
-            sums=each("sum({})", zip(names)),
-            products=each("sum({} * {})", pairs),
-        )
-    )
-
-    def comoment(pair: str, a: str, b: str) -> str:
-        return f"(observations * products[{pair}] - sums[{a}] * sums[{b}])"
-
-    positions = F.expr(f"posexplode(array({literals(map(pairs.index, cells))})) AS (cell, pair)")
-    matrix = derive(
-        moments.select("*", positions),
-        a=f"cell DIV {len(right)}",
-        b=f"array({literals(map(names.index, right))})[cell % {len(right)}]",
+    spreads = f"sqrt({comoment('a.squares', 'a', 'a')} * {comoment('b.squares', 'b', 'b')})"
+    pearson = ratio(comoment("products", "a", "b"), f"nanvl({spreads}, 0)")
+    both_vary = "min(a.low) < max(a.high) AND min(b.low) < max(b.high)"
+    pairs = (
+        _pair_sums(rows, columns)
+        .groupBy("pair")
+        .agg(*named(observations="sum(observations)", r=f"if({both_vary}, {pearson}, NULL)"))
     )
-    spreads = f"sqrt({comoment('a', 'a', 'a')} * {comoment('b', 'b', 'b')})"
-    pearson = ratio(comoment("pair", "a", "b"), f"nanvl({spreads}, 0)")
-    matrix = derive(matrix, r=f"if(varies[a] AND varies[b], {pearson}, NULL)")
-    return matrix.select(
+    names = list(combinations_with_replacement(columns, 2))
+    first, second = (f"array({literals(side)})[pair]" for side in zip(*names))
+    cells = f"{struct(column_a=first, column_b=second)}, {struct(column_a=second, column_b=first)}"
+    return with_all_keys(pairs, "pair", range(len(names)), "observations").selectExpr(
+        f"inline(array_distinct(array({cells})))",
         "observations",
-        *named(
-            column_a=f"array({literals(names)})[a]",
-            column_b=f"array({literals(names)})[b]",
-            correlation="if(abs(r) > 1, sign(r), r)",
-        ),
+        "if(abs(r) > 1, sign(r), r) AS correlation",
     )
+
+
+def _pair_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Reduce each Arrow batch, by one matrix product, to one row per unordered pair of columns."""
+    firsts, seconds = np.triu_indices(len(columns))
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([column.to_numpy() for column in batch.columns], float)
+            products = values @ values.T
+            summaries = pa.StructArray.from_arrays(
+                [values.sum(axis=1), products.diagonal(), values.min(axis=1), values.max(axis=1)],
+                ["total", "squares", "low", "high"],
+            )
+            yield pa.record_batch(
+                {
+                    "pair": np.arange(len(firsts)),
+                    "observations": np.full(len(firsts), len(batch)),
+                    "products": products[firsts, seconds],
+                    "a": summaries.take(firsts),
+                    "b": summaries.take(seconds),
+                }
+            )
+
+    summary = "struct<total: double, squares: double, low: double, high: double>"
+    schema = f"pair long, observations long, products double, a {summary}, b {summary}"
+    return rows.select(*columns).mapInArrow(reduce_batches, schema)

@@ -56,7 +56,7 @@ def pack(nodes: dict[str, np.ndarray]) -> dict:
     """Lay out a node table, sorted by tree and node and with features numbered, level by level.
 
     The turns that a row takes down a tree spell a binary number. Its path length in that tree is
-    stored under that number.
+    stored under that number. The result is plain data, which any executor can unpickle.
     """
     roots = np.flatnonzero(nodes["node_id"] == 0)
     tree_of = np.cumsum(nodes["node_id"] == 0) - 1

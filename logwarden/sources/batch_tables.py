@@ -30,13 +30,13 @@ class AppendTable:
         return sorted(int(folder.removeprefix("batch=")) for folder in folders)
 
     def has(self, batch: int) -> bool:
-        return Location(self.spark, f"{self._folder(batch)}/_SUCCESS").exists()
+        return Location(self.spark, f"{self.folder(batch)}/_SUCCESS").exists()
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows unless the batch is already committed, and return its stored rows."""
         if self.has(batch):
             return self.read([batch])
-        stored = write_table(rows, self._folder(batch))
+        stored = write_table(rows, self.folder(batch))
         if not self.has(batch):
             raise RuntimeError(f"{self.path} needs an output committer that writes _SUCCESS files")
         self._schema = stored.schema
@@ -48,9 +48,9 @@ class AppendTable:
         if not batches:
             raise FileNotFoundError(f"No batch has been committed to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*map(self.folder, batches))
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 

@@ -33,7 +33,7 @@ class FrozenHistory:
         self._data = data
         self._store = store
         tables = self._baseline_tables()
-        self._habits = Habits(tables["accounts"], tables["role_baselines"])
+        self._habits = Habits(tables["accounts"], tables["role_baselines"], sparse=True)
         self._systems = ExpectedSystems(tables["dept_resources"])
         self._known = KnownAccesses(tables["known_accesses"])
 

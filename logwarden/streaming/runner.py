@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.schemas import INPUT_TABLES
 from logwarden.sources.batch_tables import AppendTable, KeyedTable
@@ -59,15 +60,16 @@ class StreamJob:
     def read(self, source: Source, table: str) -> DataFrame:
         """The input as a stream with its declared columns.
 
-        A folder of Parquet files is followed as files arrive. Anything else is a fixed table,
-        which is copied once into files in arrival order and replayed from there.
+        A folder of Parquet files is followed as files arrive. From any other input, the rows that
+        are new since the last start are copied into files in arrival order and replayed.
         """
         columns = list(INPUT_TABLES[table])
         rows = read_input(self.spark, source, table).select(*columns)
-        folder = locate(self.spark, source, table)
+        folder = newest = locate(self.spark, source, table)
         if not self._can_follow(folder, rows):
-            rows, folder = self._staged(rows, arrival_id=columns[0]), self.store.path("replay")
-        files = math.ceil(Location(self.spark, folder).parquet_file_count() / self._pace.batches)
+            newest = self._stage_new_rows(rows, arrival_id=columns[0])
+            folder = self.store.path("replay/*")
+        files = math.ceil(Location(self.spark, newest).parquet_file_count() / self._pace.batches)
         limit = MAX_FILES_PER_BATCH if self._pace.interval else min(files, MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", limit)
         return reader.parquet(folder).select(*columns)
@@ -120,17 +122,23 @@ class StreamJob:
             return False
         return set(rows.dtypes) <= set(self.spark.read.parquet(path).dtypes)
 
-    def _staged(self, rows: DataFrame, arrival_id: str) -> DataFrame:
-        if self.store.has("replay"):
-            return self.store.read("replay")
-        batches = self._pace.batches
-        wanted = math.ceil(rows.count() / batches / _ROWS_PER_STAGED_FILE)
+    def _stage_new_rows(self, rows: DataFrame, arrival_id: str) -> str:
+        """Append the rows above the highest staged id to ``replay``; return its newest folder."""
+        replay = self.append_table("replay")
+        loads = len(replay.batches())
+        staged_up_to = replay.read().agg(F.max(arrival_id)).collect()[0][0] if loads else None
+        if staged_up_to is not None:
+            rows = rows.where(f"{arrival_id} > {staged_up_to}")
+        count = rows.count()
+        if loads and not count:
+            return replay.folder(loads - 1)
+
+        wanted = math.ceil(count / self._pace.batches / _ROWS_PER_STAGED_FILE)
         per_batch = max(1, min(wanted, self.spark.sparkContext.defaultParallelism))
-        ranges = rows.repartitionByRange(batches * per_batch, arrival_id)
-        staged = self.store.write("replay", ranges)
+        replay.append(loads, rows.repartitionByRange(self._pace.batches * per_batch, arrival_id))
         # A file stream takes the oldest files first, and these were written side by side.
-        Location(self.spark, self.store.path("replay")).date_files_by_name()
-        return staged
+        Location(self.spark, replay.folder(loads)).date_files_by_name()
+        return replay.folder(loads)
 
 
 @contextmanager

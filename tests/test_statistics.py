@@ -90,7 +90,7 @@ def test_fixed_size_reports_keep_their_rows_without_events(spark, empty_inputs):
 
 def test_a_constant_column_has_no_correlation(spark):
     rows = spark.range(999).repartition(7).selectExpr("id AS up", "-id AS down", "0.1D AS flat")
-    matrix = correlations(rows, ["up", "down", "flat"], ["up"])
+    matrix = correlations(rows, ["up", "down", "flat"]).where("column_b = 'up'")
     expected = {"up": 1.0, "down": pytest.approx(-1.0), "flat": None}
     assert keyed(matrix, "column_a", "correlation") == expected
 
