@@ -92,8 +92,10 @@ def backtest_by_month(
 def _habits_per_model(totals: DataFrame, past_totals: DataFrame, profiles: DataFrame) -> Habits:
     """Each model's baselines. An account that is new in its month gets just its profile."""
     keys = ["model", "user_id"]
-    active = totals.selectExpr("month_no AS model", "user_id")
+    active = totals.selectExpr("month_no AS model", "user_id", "log_rows AS new_rows")
     habits = habits_from_totals(past_totals, *keys).join(active, keys, "full")
     accounts = materialise(with_profiles(habits, profiles))
     roles = build_role_baselines(accounts.where("log_rows IS NOT NULL"), by=["model"])
-    return Habits(accounts.drop("log_rows"), roles, by=["model"])
+    # Both an account's past events and its new ones will be joined to its row.
+    weighted = derive(accounts, log_rows="greatest(log_rows, new_rows)").drop("new_rows")
+    return Habits(weighted, roles, by=["model"])

@@ -6,12 +6,13 @@ from the stretch of time that it touches. ``logwarden.streaming.watermarked`` ha
 for feeds whose lateness is bounded.
 """
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.functions.dates import interval
-from logwarden.functions.sql import derive, literal, named
+from logwarden.functions.sql import derive, literal, literals, named
 from logwarden.operators.activity import (
     SESSION_GAP,
     SESSION_KEYS,
@@ -39,9 +40,7 @@ def stream_dedup_events(
         events = batch.groupBy(*LOG_FIELDS).agg(*named(event_id="min(event_id)"))
         if table.batches():
             same = f"struct({', '.join(LOG_FIELDS)})"
-            earliest, latest = _time_span(batch)
-            nearby = f"timestamp BETWEEN {earliest} AND {latest} OR timestamp IS NULL"
-            seen = table.read().where(nearby).select(*named(_event=same))
+            seen = table.read().where(_on_days_of(batch)).select(*named(_event=same))
             events = derive(events, _event=same).join(seen, "_event", "left_anti").drop("_event")
         table.append(number, events)
 
@@ -126,25 +125,35 @@ def _attributable_events(job: StreamJob, source: Source) -> DataFrame:
     return standardise_log(job.read(source, "access_log")).where(ATTRIBUTABLE)
 
 
-def _time_span(batch: DataFrame, margin: timedelta = timedelta()) -> tuple[str, str]:
-    """SQL constants for the batch's earliest and latest time, widened by a margin."""
-    span = batch.selectExpr("min(timestamp)", "max(timestamp)").collect()[0]
-    earliest, latest = (f"cast({literal(moment)} AS timestamp_ntz)" for moment in span)
-    return f"{earliest} - {interval(margin)}", f"{latest} + {interval(margin)}"
+def _on_days_of(batch: DataFrame) -> str:
+    """A condition for events on the batch's days. Its range part lets Parquet skip files."""
+    found = {day for (day,) in batch.selectExpr("date(timestamp)").distinct().collect()}
+    conditions = ["timestamp IS NULL"] if None in found else []
+    if days := sorted(found - {None}):
+        first, last = datetime.combine(days[0], time.min), datetime.combine(days[-1], time.max)
+        in_range = f"timestamp BETWEEN {literal(first)} AND {literal(last)}"
+        conditions.append(f"{in_range} AND date(timestamp) IN ({literals(days)})")
+    return " OR ".join(conditions) or "false"
 
 
 def _held_near(
     table: KeyedTable, batch: DataFrame, margin: timedelta = timedelta()
 ) -> DataFrame | None:
-    """The stored intervals of the batch's accounts that reach into its time span."""
+    """The stored intervals within ``margin`` of the time that their account spans in the batch."""
     if table.last_batch() is None:
         return None
-    account, start, end = table.keys
-    earliest, latest = _time_span(batch, margin)
-    accounts = batch.select(account).distinct()
+    _, start, end = table.keys
+
+    def overlap(earliest: str, latest: str) -> str:
+        reach = interval(margin)
+        return f"{end} >= {earliest} - {reach} AND {start} <= {latest} + {reach}"
+
+    span = named(earliest="min(timestamp)", latest="max(timestamp)")
+    overall = [f"cast({literal(edge)} AS timestamp_ntz)" for edge in batch.agg(*span).collect()[0]]
+    accounts = batch.groupBy(*named(account="user_id")).agg(*span)
 
     def near(stored: DataFrame) -> DataFrame:
-        overlapping = stored.where(f"{end} >= {earliest} AND {start} <= {latest}")
-        return overlapping.join(accounts, account, "left_semi")
+        own_span = F.expr(f"user_id = account AND {overlap('earliest', 'latest')}")
+        return stored.where(overlap(*overall)).join(accounts, own_span, "left_semi")
 
     return table.read(near)
