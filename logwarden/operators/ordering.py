@@ -38,18 +38,22 @@ class Running:
 
 
 def sum_before(value: str) -> Running:
+    """The sum over strictly earlier rows; 0 if there are none."""
     return Running("sum", value, Reach.BEFORE)
 
 
 def sum_through(value: str) -> Running:
+    """The sum over earlier and tied rows."""
     return Running("sum", value, Reach.THROUGH)
 
 
 def sum_overall(value: str) -> Running:
+    """The sum over the whole group."""
     return Running("sum", value, Reach.OVERALL)
 
 
 def max_through(value: str) -> Running:
+    """The greatest non-null value among earlier and tied rows."""
     return Running("max", value, Reach.THROUGH)
 
 

@@ -52,6 +52,7 @@ class AuditData:
 
     @cached_property
     def log(self) -> DataFrame:
+        """The standardised access log."""
         return standardise_log(self._raw_log)
 
     @cached_property
@@ -61,6 +62,7 @@ class AuditData:
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """The directory, one row per account."""
         return standardise_profiles(self.read("user_profiles"), self.as_of)
 
     @cached_property
@@ -74,6 +76,7 @@ class AuditData:
 
     @cached_property
     def feed(self) -> DataFrame:
+        """The feed's accepted events, standardised."""
         return standardise_log(loaded(self.feed_records))
 
     @cached_property
@@ -97,6 +100,7 @@ class AuditData:
 
     @cached_property
     def features(self) -> DataFrame:
+        """The log with its features and what they were measured against. Not stored."""
         return self.add_features(self.spread_log)
 
     def add_features(self, events: DataFrame) -> DataFrame:
@@ -110,6 +114,7 @@ class AuditData:
     def train_forest(
         self, store: Store, settings: ForestSettings = ForestSettings()
     ) -> IsolationForest:
+        """Train on the log's features, writing the nodes to ``store``."""
         return IsolationForest.train(self.log, store, settings, self.add_features)
 
     def scored_in_full(

@@ -31,8 +31,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     With the schema of a ``write_csv`` export the rows come back exactly. Without one, as for files
     from other systems, every column is text and an empty field is null even when it is quoted.
+    Files with differing headers are an error, not silently misaligned.
     """
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True)
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False)
     return reader.csv(path, schema, nullValue="\0") if schema else reader.csv(path)
 
 

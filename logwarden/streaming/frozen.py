@@ -34,7 +34,7 @@ class FrozenHistory:
         self._store = store
         tables = self._baseline_tables()
         self._habits = Habits(tables["accounts"], tables["role_baselines"], sparse=True)
-        self._systems = ExpectedSystems(tables["dept_resources"])
+        self._systems = ExpectedSystems(tables["expected_systems"])
         self._known = KnownAccesses(tables["known_accesses"])
 
     def features(self, events: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ class FrozenHistory:
 
     def _baseline_tables(self) -> dict[str, DataFrame]:
         data, store = self._data, self._store
-        names = ("accounts", "role_baselines", "known_accesses", "dept_resources")
+        names = ("accounts", "role_baselines", "known_accesses", "expected_systems")
         if all(map(store.has, names)):
             return {name: store.read(name) for name in names}
         log, profiles, dept_resources = data.validate()
@@ -78,6 +78,6 @@ class FrozenHistory:
                 "accounts": lambda: all_accounts(baselines, profiles),
                 "role_baselines": lambda: build_role_baselines(baselines),
                 "known_accesses": lambda: accessed_resources(log),
-                "dept_resources": lambda: dept_resources,
+                "expected_systems": lambda: dept_resources,
             }
         )

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from logwarden.plans import baselining, ingestion
@@ -9,7 +10,7 @@ from logwarden.sources.filesystem import Location
 from logwarden.sources.inputs import Inputs, read_input
 from logwarden.sources.store import Store, concurrently, materialise, scratch_scope
 from tests.support import assert_same_rows, frame, keyed
-from tests.tables import LOG_HEADER, event, profile, random_events, write_inputs
+from tests.tables import LOG_HEADER, MONDAY, event, profile, random_events, write_inputs
 
 RECORD = "2026-03-02 10:00:00,u1,ada,login,{},low,success,192.0.2.1,night"
 
@@ -70,6 +71,22 @@ def test_an_unreadable_time_in_a_log_file_stops_the_job(spark, tmp_path):
         ingestion.ingest_access_log(spark, str(tmp_path))
 
 
+def test_log_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
+    folder = tmp_path / "access_log.csv"
+    folder.mkdir()
+    swapped = LOG_HEADER.replace("user_id,username", "username,user_id")
+    for name, header in {"a.csv": LOG_HEADER, "b.csv": swapped}.items():
+        (folder / name).write_text(f"{header}\n{RECORD}")
+    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+        ingestion.ingest_access_log(spark, str(tmp_path))
+
+
+def test_a_log_file_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
+    (tmp_path / "access_log.csv").write_bytes(f"\ufeff{LOG_HEADER}\r\n{RECORD}\r\n".encode())
+    row = read_input(spark, str(tmp_path), "access_log").first()
+    assert (row.timestamp, row.time_classification) == (MONDAY, "night")
+
+
 def test_json_records_read_back_unchanged(spark, awkward_inputs, tmp_path):
     original = read_input(spark, awkward_inputs, "access_log")
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from logwarden.functions.sql import stage_break
 from logwarden.operators.narratives import with_narrative
 from logwarden.operators.policy import with_decision
 from logwarden.plans import baselining, exploration, investigation
@@ -55,3 +56,8 @@ def test_generated_methods_stay_small_enough_to_be_optimised(spark, sample_input
     code = plan_of(blocked.select("narrative", "dlp_justification"), "codegen")
 
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT
+
+
+def test_a_result_with_stage_breaks_can_be_joined_to_itself(spark):
+    rows = stage_break(spark.range(5))
+    assert rows.join(rows.where("id > 1"), "id").union(rows).count() == 8
