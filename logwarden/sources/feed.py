@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.dates import ISO_TIMESTAMP_PATTERN
-from logwarden.functions.sql import derive, first_match, named, stage_break
+from logwarden.functions.sql import derive, first_match, literal, named, stage_break
 from logwarden.functions.text import parse_strictly
 from logwarden.schemas import INPUT_TABLES, LOG_FIELDS, struct_type
 
 _ELEMENT_SCHEMA = struct_type(dict.fromkeys(LOG_FIELDS, "string"))
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "end of payload"
+# The opening quote of an array element, or key, whose text starts with a brace.
+_QUOTE_BEFORE_BRACE = r'([\[,]\s*+")(?=\{|\\u007[bB])'
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -20,26 +23,20 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every element of every payload, with the nine log fields typed.
 
-    See ``logwarden.sources.records`` for how rejections are marked. A payload that repeats a key
-    within one object is ambiguous, and is refused whole.
+    See ``logwarden.sources.records`` for how rejections are marked.
     """
-    # The JSON reader stops after the first value and would accept an array followed by garbage.
-    # Finding the end mark right behind the payload proves that there is none.
-    wrapped = derive(messages, json=f"""try_parse_json('[' || payload || ',"{_END_MARK}"]')""")
-    arrays = derive(
-        wrapped,
-        elements=f"if(try_variant_get(json, '$[1]', 'string') = '{_END_MARK}',"
-        " try_variant_get(json, '$[0]', 'array<variant>'), NULL)",
-    )
     arrays = derive(
-        arrays, is_array="elements IS NOT NULL", payload="if(elements IS NULL, payload, NULL)"
+        _with_element_texts(messages),
+        is_array="elements IS NOT NULL",
+        payload="if(elements IS NULL, payload, NULL)",
     )
     elements = (
         arrays.select("*", F.expr("posexplode_outer(elements) AS (position, element)"))
-        .drop("json", "elements")
+        .drop("elements")
         .where("position IS NOT NULL OR NOT is_array")
     )
-    elements = derive(elements, event=f"try_variant_get(element, '$', '{_ELEMENT_SCHEMA}')")
+    event = f"if(startswith(element, '{{'), from_json(element, '{_ELEMENT_SCHEMA}'), NULL)"
+    elements = derive(elements, event=event)
 
     values = {name: f"event.{name}" for name in LOG_FIELDS}
     values["timestamp"] = parse_strictly("event.timestamp", ISO_TIMESTAMP_PATTERN, "timestamp_ntz")
@@ -56,7 +53,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             received_at="received_at",
             **values,
             reason="reason",
-            refused_text="if(reason IS NULL, NULL, coalesce(payload, to_json(element)))",
+            refused_text="if(reason IS NULL, NULL, if(is_array, nvl(element, 'null'), payload))",
         )
     )
     return stage_break(records)
+
+
+def _with_element_texts(messages: DataFrame) -> DataFrame:
+    """Add ``elements``, the text of each array element; null unless the payload is one array."""
+    # A string element loses its quotes, so a space keeps one like "{}" from passing for an object.
+    payload = f"regexp_replace(payload, {literal(_QUOTE_BEFORE_BRACE)}, '$1 ')"
+    # The JSON reader stops after the first value and would accept an array followed by garbage.
+    # Finding the end mark right behind the payload proves that there is none.
+    wrapped = f"""'[' || {payload} || ',["{_END_MARK}"]]'"""
+    parsed = derive(messages, parts=f"from_json({wrapped}, 'array<array<string>>', {_STRICT_JSON})")
+    elements = f"if(get(parts, 1) = array('{_END_MARK}'), parts[0], NULL)"
+    return derive(parsed, elements=elements).drop("parts")

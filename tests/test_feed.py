@@ -1,6 +1,7 @@
 """The payloads here are made up, and many are deliberately corrupted."""
 
 import json
+import random
 from datetime import datetime
 
 from logwarden.sources.feed import parse_messages
@@ -55,3 +56,40 @@ def test_spacing_and_escaping_do_not_matter(spark):
     elements = [element(username='Żoë 🔒 "a},{b" \\')]
     payloads = json.dumps(elements, ensure_ascii=False), f"\n {json.dumps(elements, indent=2)}\t"
     assert {row.username for row in parse(spark, *payloads).collect()} == {elements[0]["username"]}
+
+
+def test_a_repeated_key_costs_no_event(spark):
+    payload = r'[{"user_id": "a", "user_id": "b"}, "\u007b}", {"user_id": "{c", "x": ["{"]}]'
+    records = parse(spark, payload)
+    assert keyed(loaded(records), "record_no", "user_id") == {1: "b", 3: "{c"}
+
+
+def test_a_very_long_message_is_read_whole(spark):
+    elements = [element(resource=f"é🔒{number}" * 300) for number in range(400)]
+    resources = keyed(parse(spark, elements), "record_no", "resource")
+    assert resources == {number: sent["resource"] for number, sent in enumerate(elements, 1)}
+
+
+def test_randomly_damaged_payloads_are_judged_as_by_pythons_parser(spark):
+    chance = random.Random(13)
+    intact = json.dumps([{"user_id": 'a,"{', "n": [10, {}]}, "{}", None, {"user_id": "[x]"}, 25])
+    payloads, expected = [], []
+    for message_id in range(3_000):
+        at = chance.randrange(len(intact) + 1)
+        inserted = "".join(chance.choices('[]{}",:\\ 1', k=chance.randrange(3)))
+        payloads.append(intact[:at] + inserted + intact[at + chance.randrange(3) :])
+        try:
+            elements = json.loads(payloads[-1])
+        except ValueError:
+            expected.append((message_id, 0, "bad_payload", None))
+            continue
+        expected += [
+            (message_id, number, None, sent.get("user_id"))
+            if isinstance(sent, dict)
+            else (message_id, number, "not_object", None)
+            for number, sent in enumerate(elements, 1)
+        ]
+
+    records = parse(spark, *payloads).select("message_id", "record_no", "reason", "user_id")
+
+    assert sorted(map(tuple, records.collect())) == expected
