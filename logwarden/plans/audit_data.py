@@ -2,7 +2,6 @@
 
 from datetime import date
 from functools import cached_property
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,9 +45,9 @@ class AuditData:
         """A validated raw input."""
         return read_input(self.spark, self.source, table)
 
-    def validate(self) -> tuple[DataFrame, ...]:
+    def validate(self) -> list[DataFrame]:
         """Open the three inputs of detection, so that a faulty one fails before any work."""
-        return self.log, self.profiles, self.dept_resources
+        return self._side_by_side("log", "profiles", "dept_resources")
 
     @cached_property
     def log(self) -> DataFrame:
@@ -106,10 +105,7 @@ class AuditData:
     def add_features(self, events: DataFrame) -> DataFrame:
         """Derive the features of some or all events of the log."""
         self.validate()
-        # These are independent passes over the log, so they are made side by side.
-        parts = (lambda: self.habits, lambda: self.first_ids, lambda: self.systems)
-        habits, first_ids, systems = concurrently(self.spark, call, parts)
-        return log_features(events, first_ids, habits, systems)
+        return log_features(events, *self._side_by_side("first_ids", "habits", "systems"))
 
     def train_forest(
         self, store: Store, settings: ForestSettings = ForestSettings()
@@ -161,6 +157,10 @@ class AuditData:
         scores = with_deviation_score(self.habits.compare(kinds))
         return scores.groupBy("raw_score").agg(*named(events="sum(count)"))
 
+    def _side_by_side(self, *properties: str) -> list:
+        """Build properties at the same time. They must not share one that is still unbuilt."""
+        return concurrently(self.spark, lambda name: getattr(self, name), properties)
+
     @cached_property
     def _raw_log(self) -> DataFrame:
         return self.read("access_log")
