@@ -1,11 +1,18 @@
 """The corpus operators as jobs over a folder of Parquet tables, with their standard settings."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.expressions import WORD, count_matches, words
 from logwarden.llm.licenses import detect_licenses, summarise_licenses
 from logwarden.llm.mixing import cyclic_weights, plan_copies
+from logwarden.llm.near_duplicates import near_duplicate_classes
+from logwarden.llm.packing import place_pieces, tokenize_into_pieces
+from logwarden.llm.quality_classifier import describe_documents, fit_quality_model, score_documents
 from logwarden.llm.quality_rules import BASE_RULES, judge_documents
+from logwarden.llm.repeated_passages import with_unrepeated_text
 from logwarden.llm.tables import read_table
 from logwarden.llm.url_filter import (
     ALLOW,
@@ -24,6 +31,39 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/fr/"),
 )
 SOURCE_WEIGHTS = (5, 2, 1)
+END_ID = 2
+QUALITY_THRESHOLD = 0.3
+
+# What ``repeat_removal`` returns, stated as plain single-machine SQL for DuckDB.
+REPEAT_REMOVAL_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 20 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), judged AS (
+    SELECT doc_id, place, word, passage IS NOT NULL
+        AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS starts_repeat
+    FROM windows
+), covered AS (
+    SELECT doc_id, place, word,
+        bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def standard_tokenizer(folder: str | None = None) -> str:
+    """The byte-level BPE definition in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +93,41 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", *measures, base_failed, "kept", failed_rules, "host_failure_rate", "host_rejected"
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good. A fifth of the labels are held out for evaluation."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    described = describe_documents(read_table(spark, folder, "documents"))
+    model = fit_quality_model(described, labels.selectExpr("doc_id", "quality AS label"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scored = score_documents(described, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the others."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    split = with_unrepeated_text(docs, "kept_text").select(
+        "doc_id", count_matches("text", WORD).alias("n_words"), words("kept_text").alias("kept")
+    )
+    return split.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_words - size(kept) AS n_removed",
+        "sha2(concat_ws(' ', kept), 256) AS kept_sha256",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    docs = read_table(spark, folder, "documents")
+    pieces = tokenize_into_pieces(docs, tokenizer_file or standard_tokenizer(), END_ID)
+    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
