@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden.functions.sql import identifier
 from logwarden.operators.skew import fits_broadcast
 from logwarden.sources.store import materialise
 
@@ -25,8 +26,12 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a stored table to wide rows, which stay in place if the table measures small enough."""
-    return texts.join(facts.hint("broadcast") if fits_broadcast(facts) else facts, list(keys), how)
+    """Join a stored table to wide rows, which stay in place if the table measures small enough.
+
+    The columns of ``texts`` keep their order.
+    """
+    joined = texts.join(facts.hint("broadcast") if fits_broadcast(facts) else facts, list(keys), how)
+    return joined.selectExpr(*map(identifier, dict.fromkeys(texts.columns + joined.columns)))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
