@@ -106,25 +106,51 @@ def _histograms(
 
 
 def _best_tree(
-    residual: np.ndarray, curvature: np.ndarray, min_gain: float, depth: int = 2
+    residual: np.ndarray, curvature: np.ndarray, min_gain: float
 ) -> tuple[float, np.ndarray]:
-    """The gain of a greedy tree over a table of one or two dimensions, and its step in each cell."""
-    best = 0.0, np.full(residual.shape, residual.sum() / (curvature.sum() + _L2))
-    for axis in range(residual.ndim if depth else 0):
-        gain, cut = _best_cut(residual, curvature, axis)
-        if gain > min_gain:
-            halves = zip(np.split(residual, [cut], axis), np.split(curvature, [cut], axis))
-            gains, steps = zip(*(_best_tree(*half, min_gain, depth - 1) for half in halves))
-            if gain + sum(gains) > best[0]:
-                best = gain + sum(gains), np.concatenate(steps, axis)
-    return best
-
-
-def _best_cut(residual: np.ndarray, curvature: np.ndarray, axis: int) -> tuple[float, int]:
-    others = tuple(other for other in range(residual.ndim) if other != axis)
-    low, weight = np.cumsum(residual.sum(others)), np.cumsum(curvature.sum(others))
-    scores = low**2 / (weight + _L2) + (low[-1] - low) ** 2 / (weight[-1] - weight + _L2)
-    return scores.max() - scores[-1], scores.argmax() + 1
+    """The gain of a tree of depth two over a term's table, and its Newton step in each cell."""
+    if residual.ndim == 1:
+        return _greedy_tree(residual, curvature, min_gain, depth=2)
+    gain, steps = _pair_tree(residual, curvature, min_gain)
+    turned_gain, turned_steps = _pair_tree(residual.T, curvature.T, min_gain)
+    return (gain, steps) if gain >= turned_gain else (turned_gain, turned_steps.T)
+
+
+def _greedy_tree(
+    residual: np.ndarray, curvature: np.ndarray, min_gain: float, depth: int
+) -> tuple[float, np.ndarray]:
+    scores = _cut_scores(residual, curvature)
+    gain, cut = scores.max() - scores[-1], scores.argmax() + 1
+    if not depth or gain <= min_gain:
+        return 0.0, np.full(len(residual), residual.sum() / (curvature.sum() + _L2))
+    halves = zip(np.split(residual, [cut]), np.split(curvature, [cut]))
+    gains, steps = zip(*(_greedy_tree(*half, min_gain, depth - 1) for half in halves))
+    return gain + sum(gains), np.concatenate(steps)
+
+
+def _pair_tree(
+    residual: np.ndarray, curvature: np.ndarray, min_gain: float
+) -> tuple[float, np.ndarray]:
+    """Cut the rows once, and the columns once on either side.
+
+    All three cuts are chosen together, because in a pure interaction the first gains nothing alone.
+    """
+    above, weight = np.cumsum(residual, axis=0), np.cumsum(curvature, axis=0)
+    upper, lower = _cut_scores(above, weight), _cut_scores(above[-1] - above, weight[-1] - weight)
+    gains = upper.max(axis=1) + lower.max(axis=1) - upper[-1, -1]
+    steps, cut = np.zeros(residual.shape), gains.argmax() + 1
+    if gains.max() <= 3 * min_gain:
+        return 0.0, steps
+    for side in (slice(None, cut), slice(cut, None)):
+        steps[side] = _greedy_tree(residual[side].sum(0), curvature[side].sum(0), 0.0, depth=1)[1]
+    return gains.max(), steps
+
+
+def _cut_scores(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """How much loss two leaves remove if cut after each bin of the last axis; the last is no cut."""
+    low, weight = np.cumsum(residual, axis=-1), np.cumsum(curvature, axis=-1)
+    high, other_weight = low[..., -1:] - low, weight[..., -1:] - weight
+    return low**2 / (weight + _L2) + high**2 / (other_weight + _L2)
 
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
