@@ -31,6 +31,7 @@ class Signature:
 
 _LICENSE = "licen[cs]e"
 _VERSION = "(?:version |ver |v ?)?"
+_JOINED_VERSION = f"(?:v| {_VERSION})?"
 _SPDX = "spdx license identifier"
 _CC = "creative commons attribution"
 _CC_SITE = "creativecommons org"
@@ -147,19 +148,19 @@ _TAGS = (
 
 _COPYLEFT_NAMES = (
     ("agpl-3.0", "affero", f"(?:gnu )?affero general public {_LICENSE} {_VERSION}3(?: 0)?"),
-    ("agpl-3.0", "agpl agplv3 agpl3", f"agpl ?{_VERSION}3(?: 0)?"),
+    ("agpl-3.0", "agpl agplv3 agpl3", f"agpl{_JOINED_VERSION}3(?: 0)?"),
     ("agpl", "affero", f"(?:gnu )?affero (?:general public {_LICENSE}|gpl)"),
     ("lgpl-3.0", "lesser", f"(?:gnu )?lesser general public {_LICENSE} {_VERSION}3(?: 0)?"),
     ("lgpl-2.1", "lesser", f"(?:gnu )?lesser general public {_LICENSE} {_VERSION}2 1"),
     ("lgpl-2.0", "library", f"(?:gnu )?library general public {_LICENSE}(?: {_VERSION}2(?: 0)?)?"),
-    ("lgpl-3.0", "lgpl lgplv3 lgpl3", f"lgpl ?{_VERSION}3(?: 0)?"),
-    ("lgpl-2.1", "lgpl lgplv2 lgpl2", f"lgpl ?{_VERSION}2 1"),
+    ("lgpl-3.0", "lgpl lgplv3 lgpl3", f"lgpl{_JOINED_VERSION}3(?: 0)?"),
+    ("lgpl-2.1", "lgpl lgplv2 lgpl2", f"lgpl{_JOINED_VERSION}2 1"),
     ("lgpl", "lesser", f"(?:gnu )?lesser (?:general public {_LICENSE}|gpl)"),
     ("gpl-3.0", "general", f"(?:gnu )?general public {_LICENSE} (?:gpl )?{_VERSION}3(?: 0)?"),
     ("gpl-2.0", "general", f"(?:gnu )?general public {_LICENSE} (?:gpl )?{_VERSION}2(?: 0)?"),
     ("gpl-1.0", "general", f"(?:gnu )?general public {_LICENSE} (?:version |v ?)1(?: 0)?"),
-    ("gpl-3.0", "gpl gplv3 gpl3", f"(?:gnu )?gpl ?{_VERSION}3(?: 0)?"),
-    ("gpl-2.0", "gpl gplv2 gpl2", f"(?:gnu )?gpl ?{_VERSION}2(?: 0)?"),
+    ("gpl-3.0", "gpl gplv3 gpl3", f"(?:gnu )?gpl{_JOINED_VERSION}3(?: 0)?"),
+    ("gpl-2.0", "gpl gplv2 gpl2", f"(?:gnu )?gpl{_JOINED_VERSION}2(?: 0)?"),
     ("gpl", "gnu", f"gnu (?:(?:general )?public {_LICENSE}|gpl)"),
     ("gpl", "publique", "licence publique générale(?: gnu)?"),
     ("gpl", "licencia", "licencia pública general(?: de)? gnu"),
