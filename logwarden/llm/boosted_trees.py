@@ -138,13 +138,13 @@ def _histograms(predicted: DataFrame, features: Sequence[str], tree: Tree, level
 def _best_split(bins: list, l2: float) -> tuple[float, float, float, float]:
     """The gain and threshold of the best cut, and the Newton step on either side of it."""
     residual, curvature = (sum(totals[place] for totals in bins) for place in (1, 2))
-    best = (0.0, math.inf, 0.0, 0.0)
+    unsplit, best = residual**2 / (curvature + l2), (0.0, math.inf, 0.0, 0.0)
     low_residual = low_curvature = 0.0
     for edge, bin_residual, bin_curvature in bins[:-1]:
         low_residual += bin_residual
         low_curvature += bin_curvature
         low = low_residual / (low_curvature + l2)
         high = (residual - low_residual) / (curvature - low_curvature + l2)
-        gain = low * low_residual + high * (residual - low_residual) - residual**2 / (curvature + l2)
+        gain = low * low_residual + high * (residual - low_residual) - unsplit
         best = max(best, (gain, edge, low, high))
     return best

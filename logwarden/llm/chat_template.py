@@ -43,8 +43,9 @@ _TURN = f"(?s)({_OPENING})(.*?){_any_of([*_CLOSERS, _OTHER_CLOSER])}"
 def format_conversations(turns: DataFrame, keys: Sequence[str] = ("conv_id",)) -> DataFrame:
     """One row per value of ``keys``, with the ``formatted`` text of its turns and ``loss_spans``.
 
-    A span is the (``start``, ``length``) of one assistant text in UTF-8 bytes of ``formatted``, from
-    0. Turns are ordered by ``turn`` (null last), then by their text. Other columns are ignored.
+    A span is the (``start``, ``length``) of one assistant text in UTF-8 bytes of ``formatted``,
+    from 0. Turns are ordered by ``turn`` (null last), then by their text. Other columns are
+    ignored.
     """
     role = or_empty("role")
     opener = F.concat(F.lit(_NAME_OPENER), escape(role), F.lit(_NAME_CLOSER))

@@ -42,7 +42,8 @@ WITH split AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 20 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+        CASE WHEN count(*) OVER ahead = 20 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
@@ -51,7 +52,8 @@ WITH split AS (
     FROM windows
 ), covered AS (
     SELECT doc_id, place, word,
-        bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+        bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+            AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
@@ -126,7 +128,7 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     docs = read_table(spark, folder, "documents")
     pieces = tokenize_into_pieces(docs, tokenizer_file or standard_tokenizer(), END_ID)
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -1,9 +1,9 @@
 """A generalised additive model with pairwise interactions, for a binary label.
 
-See Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise Interactions" (2013).
-Shallow trees are boosted on one feature at a time, in turn, and summed into one lookup table per
-feature. The pairs that best explain what is left get a two-way table in the same way. A score is
-then a sum of table entries, each of which can be read as that feature's contribution.
+See Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise Interactions"
+(2013). Shallow trees are boosted on one feature at a time, in turn, and summed into one lookup
+table per feature. The pairs that best explain what is left get a two-way table in the same way. A
+score is then a sum of table entries, each of which can be read as that feature's contribution.
 """
 
 from dataclasses import dataclass
@@ -147,14 +147,14 @@ def _pair_tree(
 
 
 def _cut_scores(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """How much loss two leaves remove if cut after each bin of the last axis; the last is no cut."""
+    """The loss that two leaves remove if cut after each bin of the last axis; the last is uncut."""
     low, weight = np.cumsum(residual, axis=-1), np.cumsum(curvature, axis=-1)
     high, other_weight = low[..., -1:] - low, weight[..., -1:] - weight
     return low**2 / (weight + _L2) + high**2 / (other_weight + _L2)
 
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """Quantiles, each moved halfway to the next value so that unseen ones fall on the nearer side."""
+    """Quantiles, moved halfway to the next value so that unseen ones fall on the nearer side."""
     distinct = np.unique(column)
     quantiles = np.quantile(column, np.arange(1, bins) / bins, method="lower")
     places = np.unique(np.searchsorted(distinct, quantiles[quantiles < distinct[-1]]))

@@ -10,7 +10,7 @@ from logwarden.llm.kernels.arrays import lists, offsets_of, run_starts, structs
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put each item in turn into the fullest bin that takes it; returns its bin and offset there."""
+    """Put each item in turn into the fullest bin that takes it; returns its bin and offset."""
     bins_with_room = defaultdict(list)
     # Bit r is set while some bin has exactly r free, so the best fit is one shift away.
     rooms = 0

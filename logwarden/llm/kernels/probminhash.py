@@ -1,7 +1,7 @@
 """Weighted shingles, their ProbMinHash signatures, and their exact probability Jaccard similarity.
 
-See Ertl, "ProbMinHash" (2020), and Moulton and Jiang, "Maximally Consistent Sampling and the Jaccard
-Index of Probability Distributions" (2018).
+See Ertl, "ProbMinHash" (2020), and Moulton and Jiang, "Maximally Consistent Sampling and the
+Jaccard Index of Probability Distributions" (2018).
 """
 
 from collections.abc import Iterable, Iterator
@@ -49,7 +49,7 @@ class Shingles(NamedTuple):
 
 
 def weighted_shingles(texts: pa.Array | pa.ChunkedArray, length: int) -> Shingles:
-    """Runs of ``length`` lower-cased words, weighing 1 + ln(count); a shorter text is one shingle."""
+    """Runs of ``length`` lower-cased words, weighing 1 + ln(count); a shorter text is one run."""
     lowered = [text.decode(errors="replace").lower().encode() for text in utf8(texts)]
     hashes, counts = word_hashes(lowered)
     missing = np.maximum(length - counts, 0)

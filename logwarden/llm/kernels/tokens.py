@@ -72,7 +72,7 @@ class WordTokenizer:
 def cut_into_pieces(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) as rows (doc_id, piece, start, length, ids); the odd piece comes first."""
+    """Rows (doc_id, text) as (doc_id, piece, start, length, ids); the odd piece comes first."""
     tokenizer = None
     for batch in bounded(batches, "text", _BATCH_BYTES):
         tokenizer = tokenizer or WordTokenizer(definition)

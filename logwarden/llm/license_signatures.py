@@ -1,8 +1,8 @@
 """The signatures by which public licences and reservations of rights are recognised.
 
 Each entry is (label, keywords, pattern). A pattern is a regular expression over whole lower-case
-words joined by single spaces, so "Apache-2.0" reads ``apache 2 0``. It is run only on texts that hold
-one of its space-separated keywords, so every match must contain one. Earlier entries win ties.
+words joined by single spaces, so "Apache-2.0" reads ``apache 2 0``. It is run only on texts that
+hold one of its space-separated keywords, so every match must contain one. Earlier entries win ties.
 """
 
 from dataclasses import dataclass

@@ -5,8 +5,8 @@ separator. Punctuation, line breaks and comment marks therefore never hide a sta
 finds the keywords that the text holds, and only the signatures of those keywords are run.
 
 Overlaps are resolved in two steps. A detection that lies inside another is suppressed, so "GNU
-Lesser General Public License" is not also a GPL. Of the remaining ones that still overlap, those
-of a lower priority are suppressed. Equal intervals go to the higher priority, then the earlier rule.
+Lesser General Public License" is not also a GPL. Of the remaining ones that still overlap, those of
+a lower priority are suppressed. Equal intervals go to the higher priority, then the earlier rule.
 
 A null text is an empty one. Rows that repeat both id and text are one document. Other input columns
 are ignored. Only detections are shuffled, never texts.
@@ -49,7 +49,8 @@ def summarise_licenses(detections: DataFrame) -> DataFrame:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe all places of the base
     signatures, suppressed or not. ``labels`` adds those of the detections that stand, which alone
-    make up ``resolved_labels``. ``score`` grows from 0 to 1 with the strongest evidence that stands.
+    make up ``resolved_labels``. ``score`` grows from 0 to 1 with the strongest evidence that
+    stands.
     """
     is_base, stands = F.col("base"), ~F.col("suppressed")
 

@@ -29,7 +29,7 @@ _SKETCHES = "doc_id long, content binary, bytes long, buckets array<long>"
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """Texts are linked if the probability Jaccard similarity of their shingles reaches ``threshold``.
+    """Texts are linked if their shingles' probability Jaccard similarity reaches ``threshold``.
 
     Where no shingle repeats within a text, that is the ordinary Jaccard similarity. A pair of
     similarity s shares no bucket with chance ``(1 - s ** rows) ** bands``, by default three in a
@@ -47,7 +47,7 @@ class NearDuplicates:
 def near_duplicate_classes(
     docs: DataFrame, settings: NearDuplicates = NearDuplicates()
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``class_id``, the smallest id in its class, and whether it is ``kept``."""
+    """Each ``doc_id`` with its ``class_id``: the smallest id of the class, which is ``kept``."""
     ids = _texts(docs).select("doc_id").distinct()
     classed = ids.join(_duplicates(docs, settings), "doc_id", "left")
     return classed.selectExpr(
@@ -80,7 +80,8 @@ def _duplicates(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     wanted = settle(members.select("doc_id").distinct())
     candidates = settle(join_facts(texts, wanted, ["doc_id"], "left_semi").distinct())
 
-    cut = settle(members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks")).where("blocks > 1"))
+    sizes = members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks"))
+    cut = settle(sizes.where("blocks > 1"))
     links = _verify(_cells_with_pivot(members, cut), candidates, settings)
     if not cut.isEmpty():
         classes = settle(connected_components(links))
@@ -136,7 +137,7 @@ def _cells_across_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     The blocks of the other members are numbered from 0 up, those of the largest class from -1 down.
     """
     classed = members.join(classes.toDF("doc_id", "component"), "doc_id", "left")
-    classed = settle(classed.selectExpr("pivot", "doc_id", "load", "nvl(component, doc_id) AS node"))
+    classed = settle(classed.selectExpr(*members.columns, "coalesce(component, doc_id) AS node"))
     layouts = (
         classed.groupBy("pivot", "node")
         .agg(F.sum("load").alias("load"))

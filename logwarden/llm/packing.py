@@ -64,7 +64,7 @@ def place_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
 
 def pack_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``length``, ``ids``, ``doc_ids`` and their ``offsets``.
+    """One row per sequence: ``sequence_id``, ``length``, ``ids``, ``doc_ids`` and ``offsets``.
 
     Pieces that fill a sequence by themselves, most of a typical corpus, are never shuffled.
     """
@@ -82,7 +82,7 @@ def pack_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame
 
 
 def _placed(pieces: DataFrame, packing: Packing) -> tuple[DataFrame, DataFrame]:
-    """The pieces that fill a sequence, and the others. A sequence takes its first piece's number."""
+    """The pieces that fill a sequence, and the others. A sequence has its first piece's number."""
     pieces = pieces.drop("sequence_id", "offset")
     item = unused_name(pieces, "item")
     # Stored, so that the numbers stay the same when a task runs again.
@@ -92,8 +92,10 @@ def _placed(pieces: DataFrame, packing: Packing) -> tuple[DataFrame, DataFrame]:
 
     short = stored.where(~is_whole)
     members = F.array(F.struct(F.col(item).alias("item"), F.lit(0).cast("long").alias("offset")))
-    bins = _pack_in_rounds(short.select(F.col("length").cast("long"), members.alias("members")), packing)
-    places = bins.selectExpr("members[0].item AS sequence_id", f"inline(members) AS ({item}, offset)")
+    items = short.select(F.col("length").cast("long"), members.alias("members"))
+    places = _pack_in_rounds(items, packing).selectExpr(
+        "members[0].item AS sequence_id", f"inline(members) AS ({item}, offset)"
+    )
     return whole.drop(item), short.join(places, item).drop(item)
 
 

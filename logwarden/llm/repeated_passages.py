@@ -1,18 +1,18 @@
 """Removing passages that occurred earlier in the corpus, with prefix-partitioned suffix trees.
 
 The suffix tree of all documents, over words, is never built whole. As in Mansour et al., "ERA"
-(2011), prefixes are lengthened until the suffixes below each fit in memory, and each task builds the
-subtrees of some prefixes. An internal node at depth ``min_words`` is a passage that occurs more than
-once; the trees stop there, and the leaves of consecutive nodes chain into maximal repeats.
+(2011), prefixes are lengthened until the suffixes below each fit in memory, and each task builds
+the subtrees of some prefixes. An internal node at depth ``min_words`` is a passage that occurs more
+than once; the trees stop there, and the leaves of consecutive nodes chain into maximal repeats.
 
 Two kinds of suffix stay out of the trees, which spares shuffling twenty copies of the corpus: those
 of exact copies of a document, and those that a unique anchor already proves to be leaves. Neither
 can be the first occurrence of a repeat. The trees compare real words, so the result is exact.
 
 Words are runs between ASCII whitespace, compared as they are; a null text has none. "Earlier" means
-a smaller ``doc_id``, or an earlier start in the same document. Rows that repeat both id and text are
-one document. Rows without an id, or whose id several texts share, have no place in that order: they
-stay whole and make nothing else a repeat.
+a smaller ``doc_id``, or an earlier start in the same document. Rows that repeat both id and text
+are one document. Rows without an id, or whose id several texts share, have no place in that order:
+they stay whole and make nothing else a repeat.
 """
 
 import math
@@ -40,7 +40,7 @@ _LEAF_BYTES = 32
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """``group_bytes`` of suffixes are in one task's memory at a time; it never changes the result."""
+    """A task holds about ``group_bytes`` of suffixes at a time; that never changes the result."""
 
     min_words: int = 20
     group_bytes: int = 8 << 20
@@ -50,8 +50,8 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     """Passages that occurred earlier: ``doc_id``, ``start``, ``length`` and where they came from.
 
     Positions count words from 0. Each passage extends as far as all its windows of ``min_words``
-    have their first occurrence in one stretch, from ``source_start`` of ``source_id``. Passages with
-    different sources may overlap.
+    have their first occurrence in one stretch, from ``source_start`` of ``source_id``. Passages
+    with different sources may overlap.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     anchored = settle(_each_batch(texts, suffix_trees.mark_anchors, _ANCHORED, search))
@@ -143,10 +143,9 @@ def _later_leaves(excerpts: DataFrame, corpus_bytes: int, search: RepeatSearch)
     grouped = _with_prefixes(suffixes, search).selectExpr(
         f"pmod(prefix, {groups}) AS group", "path", "leaves"
     )
-    in_waves = (grouped.where(f"group % {waves} = {wave}").groupBy("group") for wave in range(waves))
-    return reduce(
-        DataFrame.union, (settle(wave.applyInArrow(build, _LATER_LEAVES)) for wave in in_waves)
-    )
+    in_waves = (grouped.where(f"group % {waves} = {wave}") for wave in range(waves))
+    built = (settle(wave.groupBy("group").applyInArrow(build, _LATER_LEAVES)) for wave in in_waves)
+    return reduce(DataFrame.union, built)
 
 
 def _with_prefixes(suffixes: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -192,4 +191,5 @@ def _chain(leaves: DataFrame, depth: int) -> DataFrame:
         .groupBy("doc_id", "source_id", "shift", "run")
         .agg(F.min("start").alias("start"), (F.count("*") + depth - 1).alias("length"))
     )
-    return runs.selectExpr("doc_id", "start", "length", "source_id", "start + shift AS source_start")
+    source_start = (F.col("start") + F.col("shift")).alias("source_start")
+    return runs.select("doc_id", "start", "length", "source_id", source_start)

@@ -44,8 +44,11 @@ def best_branches(messages: DataFrame, per_conversation: int | None = 1) -> Data
     )
     steps = settle(enumerate_paths(nodes))
 
-    scored = steps.join(nodes, _NODE).groupBy(_BRANCH)
-    branches = scored.agg(F.avg("score").alias("branch_score"), F.max("height").alias("root_height"))
+    branches = (
+        steps.join(nodes, _NODE)
+        .groupBy(_BRANCH)
+        .agg(F.avg("score").alias("branch_score"), F.max("height").alias("root_height"))
+    )
     order = (F.desc_nulls_last("branch_score"), F.desc("root_height"), "branch_id")
     ranked = branches.withColumn(
         "branch_rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))

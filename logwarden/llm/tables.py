@@ -30,7 +30,8 @@ def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
 
     The columns of ``texts`` keep their order.
     """
-    joined = texts.join(facts.hint("broadcast") if fits_broadcast(facts) else facts, list(keys), how)
+    hinted = facts.hint("broadcast") if fits_broadcast(facts) else facts
+    joined = texts.join(hinted, list(keys), how)
     return joined.selectExpr(*map(identifier, dict.fromkeys(texts.columns + joined.columns)))
 
 

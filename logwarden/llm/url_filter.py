@@ -61,7 +61,8 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
     urls, block_rate = examples.select(F.count("*"), F.avg("label")).first()
     tables = tuple(_suffix_table(examples, suffix, urls, block_rate or 0.0) for suffix in _SUFFIXES)
     features = [*lexical, *_SUFFIX_FEATURES]
-    return UrlModel(fit_boosted_trees(_with_statistics(examples, tables), features, boosting), tables)
+    trees = fit_boosted_trees(_with_statistics(examples, tables), features, boosting)
+    return UrlModel(trees, tables)
 
 
 def judge_urls(

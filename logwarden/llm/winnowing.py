@@ -86,7 +86,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def matches(first: Column, second: Column) -> Column:
-    """Where two texts agree: each ``position`` in the first with the earliest ``other_position``."""
+    """Where two texts agree: a ``position`` in the first and the earliest ``other_position``."""
 
     def locate(hashes: Column) -> Column:
         def pair(mark: Column) -> Column:

@@ -53,7 +53,8 @@ def documents(spark: SparkSession, texts: list, source: str = "web") -> DataFram
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"'extra' AS {n}" for n in CLASHING_NAMES if n not in rows.columns))
+    extra = (f"'extra' AS {name}" for name in CLASHING_NAMES if name not in rows.columns)
+    return rows.selectExpr("*", *extra)
 
 
 def physical_plan(rows: DataFrame) -> str:

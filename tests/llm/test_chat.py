@@ -70,7 +70,7 @@ def test_cycles_orphans_and_repeated_messages(spark):
 
 
 def test_chained_turns_keep_tied_repeated_and_unnumbered_rows(spark):
-    said = [(None, "user", "z"), (7, "user", "b"), (7, "user", "a"), (7, "user", "a"), (2, None, None)]
+    said = [(None, "user", "z"), (7, "user", "b"), *[(7, "user", "a")] * 2, (2, None, None)]
     turns = spark.createDataFrame([(1, *row) for row in said], TURNS)
 
     assert paths_of(best_branches(chain_turns(turns))) == {(1, 1): [None, "a", "a", "b", "z"]}
@@ -78,9 +78,11 @@ def test_chained_turns_keep_tied_repeated_and_unnumbered_rows(spark):
 
 def test_any_turns_are_read_back_exactly(spark):
     chance = random.Random(6)
-    parts = "</s> <s> [INST] [/INST] [ANS] [SYS] [ROLE] [TEXT] [/ROLE] < [ \\ / s> INST] $1 é".split()
+    parts = "</s> <s> [INST] [/INST] [ANS] [SYS] [ROLE] [TEXT] [/ROLE]".split()
+    parts += ["<", "[", "\\", "/", "s>", "INST]", "$1", "é"]
     roles = ["user", "assistant", "assistant", "system", "tool", "[TEXT]\n", "", None]
-    texts = odd_texts() + ["".join(chance.choices(parts, k=chance.randint(1, 7))) for _ in range(900)]
+    texts = odd_texts()
+    texts += ["".join(chance.choices(parts, k=chance.randint(1, 7))) for _ in range(900)]
     rows = [(i % 150, i, chance.choice(roles), text) for i, text in enumerate(texts)]
     formatted = format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS)))
 

@@ -5,7 +5,13 @@ import re
 
 from logwarden.llm.license_signatures import SIGNATURES, Evidence, Signature
 from logwarden.llm.licenses import detect_licenses, summarise_licenses
-from tests.llm.corpora import DOCUMENTS, assert_built_in, documents, odd_texts, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    assert_built_in,
+    documents,
+    odd_texts,
+    with_clashing_columns,
+)
 from tests.support import keyed, rows_of
 
 NOTICES = {

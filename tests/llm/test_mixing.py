@@ -4,7 +4,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from logwarden.llm.mixing import Mix, cyclic_weights, fill_to_caps, mix_documents, plan_copies
-from tests.llm.corpora import DOCUMENTS, assert_built_in, documents, odd_texts, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    assert_built_in,
+    documents,
+    odd_texts,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, keyed, rows_of
 
 

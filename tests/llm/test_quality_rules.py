@@ -97,7 +97,7 @@ def test_rows_with_repeated_or_null_ids_are_judged_by_their_own_text(spark):
     kept = keep_good_documents(docs)
 
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.text) for row in kept.collect()) == {(1, good): 2, (None, good): 1}
+    assert Counter(row[:2] for row in kept.collect()) == {(1, good): 2, (None, good): 1}
 
 
 def test_an_empty_table_stays_empty(spark):

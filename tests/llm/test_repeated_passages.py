@@ -46,7 +46,7 @@ def test_removal_equals_a_scan_of_all_windows(spark):
 @pytest.mark.parametrize("length", [1, 6])
 def test_crowded_prefixes_and_nodes_are_split_without_changing_the_result(strained_spark, length):
     chance = random.Random(13)
-    texts = [" ".join(chance.choices("abc", [6, 2, 1], k=chance.randint(0, 40))) for _ in range(150)]
+    texts = [" ".join(chance.choices("abc", [6, 2, 1], k=n % 41)) for n in range(150)]
 
     kept = kept_words(documents(strained_spark, texts), RepeatSearch(length, group_bytes=4000))
 
@@ -76,14 +76,14 @@ def test_cutting_keeps_layout_and_columns_and_drops_emptied_documents(spark):
     first = f" {passage}\n"
     rows = [(1, first), (1, first), (2, f"a\n\nb {passage} c\td"), (3, passage), (4, None), (5, "")]
     rows += [(None, passage), (6, f"{passage} x"), (6, f"{passage} y")]
-    docs = spark.createDataFrame([(-1, *row) for row in rows], "n_chars long, doc_id long, text string")
-    docs = with_clashing_columns(docs)
+    schema = "n_chars long, doc_id long, text string"
+    docs = with_clashing_columns(spark.createDataFrame([(-1, *row) for row in rows], schema))
 
     result = remove_repeated_passages(docs)
 
     assert result.dtypes == docs.dtypes
-    unchanged = [(-1, *row) for row in rows if row[0] not in (2, 3)]
-    assert Counter(row[:3] for row in result.collect()) == Counter([*unchanged, (8, 2, "a\n\nb c\td")])
+    expected = [(-1, *row) for row in rows if row[0] not in (2, 3)] + [(8, 2, "a\n\nb c\td")]
+    assert Counter(row[:3] for row in result.collect()) == Counter(expected)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -48,7 +48,9 @@ def test_the_longest_fitting_rule_decides(spark, untrained):
 def test_repeated_rows_stay_and_empty_tables_stay_empty(spark, untrained):
     pages = spark.createDataFrame([(None, "http://a.net/es/")] * 2, PAGES)
 
-    assert [row.verdict for row in judge_urls(pages, URL_RULES, untrained).collect()] == ["block"] * 2
+    judged = judge_urls(pages, URL_RULES, untrained).collect()
+
+    assert [row.verdict for row in judged] == ["block"] * 2
     assert judge_urls(pages.limit(0), (), untrained).collect() == []
 
 
@@ -87,7 +89,7 @@ def test_the_trees_tell_held_out_spam_from_ordinary_urls(spark):
             "tracking": f"https://{name}.example/{page}?" + "a=1&" * chance.randint(4, 7),
         }[kind]
 
-    kinds = chance.choices(["ordinary", "generated", "bad suffix", "tracking"], [3, 1, 1, 1], k=1500)
+    kinds = chance.choices(["ordinary"] * 3 + ["generated", "bad suffix", "tracking"], k=1500)
     rows = [(i, url(i, kind), int(kind != "ordinary")) for i, kind in enumerate(kinds)]
     pages = spark.createDataFrame(rows, f"{PAGES}, label int")
 
@@ -107,6 +109,7 @@ def test_later_trees_correct_earlier_ones_whatever_the_partitioning(spark):
         return grid.where((model.probability() > 0.5) != (F.col("label") == 1)).count()
 
     model = fit_boosted_trees(grid, ["x", "y"], stumps)
+    one_stump = fit_boosted_trees(grid, ["x", "y"], Boosting(trees=1, depth=1))
 
-    assert errors(model) < errors(fit_boosted_trees(grid, ["x", "y"], Boosting(trees=1, depth=1))) / 2
+    assert errors(model) < errors(one_stump) / 2
     assert fit_boosted_trees(grid.repartition(5), ["x", "y"], stumps) == model

@@ -70,7 +70,7 @@ def test_likeness_runs_from_unrelated_to_equal(spark):
         "one empty": (text, None),
         "both empty": ("", None),
     }
-    rows = spark.createDataFrame([(k, *v) for k, v in pairs.items()], "name string, a string, b string")
+    rows = spark.createDataFrame([(k, *v) for k, v in pairs.items()], ["name", "a", "b"])
     score = likeness(Winnowing().fingerprint("a"), Winnowing().fingerprint("b"))
 
     assert keyed(rows.withColumn("score", score), "name", "score") == {
