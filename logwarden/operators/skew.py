@@ -1,11 +1,12 @@
 """Keeping tasks balanced, above all in joins where one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.sql import derive, identifier, literals, named
+from logwarden.functions.sql import derive, first_match, identifier, literals, named
 from logwarden.schemas import EVENT_ID_COLUMNS
 from logwarden.session import broadcast_bytes, hot_group_rows, split_count
 
@@ -23,6 +24,24 @@ def hot_keys(
     A key is hot if it is large and holds more than 1/``split_count`` of all rows, so there are
     fewer than ``split_count`` of them.
     """
+    return _hot_keys_and_total(rows, keys, loads)[0]
+
+
+def salt_counts(
+    rows: DataFrame, keys: Sequence[str], loads: DataFrame | None = None
+) -> dict[int, int]:
+    """Into how many parts each hot key is split: a power of two that follows its share of the rows.
+
+    All keys together get fewer than twice ``split_count`` parts.
+    """
+    hot, total = _hot_keys_and_total(rows, keys, loads)
+    parts = split_count(rows.sparkSession)
+    return {key: 1 << ((load * parts - 1) // total).bit_length() for key, load in hot.items()}
+
+
+def _hot_keys_and_total(
+    rows: DataFrame, keys: Sequence[str], loads: DataFrame | None
+) -> tuple[dict[int, int], int]:
     spark, key = rows.sparkSession, named(key=key_hash(keys))
     if loads is None:
         loads = rows.select(*key, *named(load="1"))
@@ -32,20 +51,20 @@ def hot_keys(
     large = per_key.where(f"load > {hot_group_rows(spark)}")
     largest = large.orderBy(F.expr("-load")).take(split_count(spark))
     total = loads.selectExpr("sum(load)").collect()[0][0] if largest else 0
-    return {key: load for key, load in largest if load * split_count(spark) > total}
+    return {key: load for key, load in largest if load * split_count(spark) > total}, total
 
 
-def salt(rows: DataFrame) -> str:
-    """SQL that deals rows evenly into ``split_count`` parts, the same way in a retried task."""
+def salt(rows: DataFrame, parts: str | None = None) -> str:
+    """SQL that deals rows evenly into ``parts`` or ``split_count``, alike in a retried task."""
     identity = [name for name in EVENT_ID_COLUMNS if name in rows.columns] or rows.columns
-    return f"pmod({key_hash(identity)}, {split_count(rows.sparkSession)})"
+    return f"pmod({key_hash(identity)}, {parts or split_count(rows.sparkSession)})"
 
 
-def on_all_cores(log: DataFrame) -> DataFrame:
-    """Spread a stored log that has fewer splits than the cluster has cores; leave others alone."""
-    splits = log.select("event_id").rdd.getNumPartitions()
-    has_enough = splits >= log.sparkSession.sparkContext.defaultParallelism
-    return log if has_enough else log.repartition("event_id")
+def on_all_cores(table: DataFrame, key: str = "event_id") -> DataFrame:
+    """Spread a stored table that has fewer splits than the cluster has cores; leave others be."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    has_enough = table.select(key).rdd.getNumPartitions() >= cores
+    return table if has_enough else table.repartition(cores, key)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -63,7 +82,7 @@ class Lookup:
     """A table with at most one row per key, to be left-joined to much larger ones.
 
     The table is measured once. If it is small it is broadcast. Otherwise both sides are shuffled,
-    with the rows of hot keys salted and their table rows repeated for every salt.
+    with the rows of hot keys salted and their table rows repeated for each of their salts.
 
     Three arguments save work where the caller knows more. ``small`` is the outcome of
     ``fits_broadcast`` on a table of the same size. ``loads`` holds each key with the ``load`` of
@@ -103,13 +122,16 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         hashed = key_hash(self._keys)
-        hashes = hot_keys(rows, self._keys, self._loads)
-        is_hot = f"{hashed} IN ({literals(hashes)})" if hashes else "false"
-        # Null keys match nothing, but would all be shuffled to the same task.
-        is_null = " OR ".join(f"{identifier(key)} IS NULL" for key in self._keys)
-        last_salt = split_count(rows.sparkSession) - 1
-        copies = derive(table, _slot=f"explode(sequence(0, if({is_hot}, {last_salt}, 0)))")
+        hashes_by_parts = defaultdict(list)
+        for key, parts in salt_counts(rows, self._keys, self._loads).items():
+            hashes_by_parts[parts].append(key)
+        cases = ((f"{hashed} IN ({literals(hot)})", str(n)) for n, hot in hashes_by_parts.items())
+        parts = first_match(cases, "1")
+        copies = derive(table, _slot=f"explode(sequence(0, {parts} - 1))")
         # Leading with a hash also lets a sort-merge join compare numbers instead of text.
         copies = derive(copies, _slot=f"{hashed} ^ _slot")
-        salted = derive(rows, _slot=f"{hashed} ^ if({is_hot} OR {is_null}, {salt(rows)}, 0)")
+        # Null keys match nothing, but would all be shuffled to the same task.
+        is_null = " OR ".join(f"{identifier(key)} IS NULL" for key in self._keys)
+        parts = f"if({is_null}, {split_count(rows.sparkSession)}, {parts})"
+        salted = derive(rows, _slot=f"{hashed} ^ {salt(rows, parts)}")
         return salted.join(copies, ["_slot", *self._keys], "left").drop("_slot")

@@ -13,7 +13,7 @@ from logwarden.operators.ordering import (
     with_row_number,
     with_running,
 )
-from logwarden.operators.skew import Lookup, fits_broadcast, hot_keys
+from logwarden.operators.skew import Lookup, fits_broadcast, hot_keys, salt_counts
 from logwarden.session import BROADCAST_BYTES
 from tests.support import assert_same_rows
 
@@ -42,6 +42,14 @@ def test_a_key_is_hot_by_its_share_not_by_its_size_alone(strained_spark):
     assert list(hot_keys(events, ["key"]).values()) == [ROWS // 3]
 
 
+def test_a_hot_key_gets_salts_in_proportion_to_its_load(strained_spark):
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END AS key"
+
+    salts = salt_counts(strained_spark.range(ROWS).selectExpr(key), ["key"])
+
+    assert sorted(salts.values()) == [2, 8]
+
+
 def test_the_broadcast_check_counts_the_bytes_of_text(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "10000")
