@@ -10,7 +10,8 @@ from logwarden.schemas import INPUT_TABLES, LOG_FIELDS, struct_type
 
 _ELEMENT_SCHEMA = struct_type(dict.fromkeys(LOG_FIELDS, "string"))
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END_MARK = "end of payload"
+# No payload can hold its own digest, so none can forge this mark.
+_END_MARK = "sha2(payload, 256)"
 # The opening quote of an array element, or key, whose text starts with a brace.
 _QUOTE_BEFORE_BRACE = r'([\[,]\s*+")(?=\{|\\u007[bB])'
 
@@ -65,7 +66,7 @@ def _with_element_texts(messages: DataFrame) -> DataFrame:
     payload = f"regexp_replace(payload, {literal(_QUOTE_BEFORE_BRACE)}, '$1 ')"
     # The JSON reader stops after the first value and would accept an array followed by garbage.
     # Finding the end mark right behind the payload proves that there is none.
-    wrapped = f"""'[' || {payload} || ',["{_END_MARK}"]]'"""
+    wrapped = f"""'[' || {payload} || ',["' || {_END_MARK} || '"]]'"""
     parsed = derive(messages, parts=f"from_json({wrapped}, 'array<array<string>>', {_STRICT_JSON})")
-    elements = f"if(get(parts, 1) = array('{_END_MARK}'), parts[0], NULL)"
+    elements = f"if(get(parts, 1) = array({_END_MARK}), parts[0], NULL)"
     return derive(parsed, elements=elements).drop("parts")

@@ -106,6 +106,14 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_plain_log(path: Path, events: list[dict]) -> str:
+    """Write events as a CSV log without ids."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    records = (",".join(str(row[name]) for name in LOG_FIELDS) for row in events)
+    path.write_text("\n".join([LOG_HEADER, *records]))
+    return str(path)
+
+
 def random_events(count: int, seed: int, days: int = 3, first_id: int = 1) -> list[dict]:
     """Dirty events with many ties and nulls; a third belong to one account."""
     pick = random.Random(seed).choice
@@ -174,6 +182,7 @@ def awkward_rows() -> dict[str, list[dict]]:
             message(4, [element(user_id="newcomer", action="export_data", resource=None), {}]),
             message(5, [element(timestamp=t) for t in ("2026-02-30T00:00:00", "", 17, None)]),
             *(message(n, p) for n, p in enumerate([None, "", "[]", "{}", "[{", "[{}] x"], start=6)),
+            message(12, json.dumps([element()]) + ',["end of payload"]] junk'),
         ],
         "landing_files": [
             upload(1, f"\ufeff\r\n{LOG_HEADER}\r\n\r\n{record}\r\n \r\n{record},\r\n,,,,,,,,"),
