@@ -106,7 +106,8 @@ def _add_option(command, name: str, kind: type, default: object) -> None:
     """Add one option, or one for each field of a dataclass."""
     if dataclasses.is_dataclass(kind):
         for field in dataclasses.fields(kind):
-            _add_option(command, field.name, field.type, field.default)
+            preset = getattr(default, field.name, field.default)
+            _add_option(command, field.name, field.type, preset)
         return
     command.add_argument(
         "--" + name.replace("_", "-"),

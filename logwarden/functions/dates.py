@@ -43,6 +43,11 @@ def year_month(timestamp: str) -> str:
     return f"date_format(date({timestamp}), 'yyyy-MM')"
 
 
+def week_number(timestamp: str) -> str:
+    """Whole weeks since 1970."""
+    return f"floor(unix_date(date({timestamp})) / 7)"
+
+
 def timestamp_text(timestamp: str) -> str:
     """The timestamp as yyyy-MM-dd HH:mm:ss, without its fraction."""
     return f"substring_index(string({timestamp}), '.', 1)"

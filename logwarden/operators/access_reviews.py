@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from logwarden.functions.sql import derive, literals, named
+from logwarden.functions.sql import derive, first_match, literals, named
 from logwarden.operators.features import SENSITIVE, ExpectedSystems
 from logwarden.operators.skew import Lookup
 from logwarden.sources.store import materialise
@@ -93,3 +93,35 @@ def review_regulated_systems(
     usage = usage.join(profiles.select("user_id", "department"), "user_id", "left")
     flagged = systems.flag_cross_department(usage)
     return flagged.select(*keys, "department", "cross_dept_access", *figures)
+
+
+def review_entitlements(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each account and system that is granted, used or both, with a finding on how the two fit."""
+    pair = ["user_id", "resource"]
+    usage = (
+        log.dropna(subset=pair)
+        .groupBy(pair)
+        .agg(
+            *named(
+                events="count(*)",
+                successes="count_if(status = 'success')",
+                last_success="max(if(status = 'success', timestamp, NULL))",
+            )
+        )
+    )
+    grants = profiles.selectExpr(
+        "user_id", "explode(array_distinct(systems_access)) AS resource", "true AS granted"
+    )
+    pairs = materialise(usage.join(grants, pair, "full").fillna(0, ["events", "successes"]))
+    accounts = profiles.selectExpr(
+        "user_id", "department", "privilege_level", "systems_access IS NOT NULL AS grants_known"
+    )
+    findings = [
+        ("grants_known IS NOT TRUE", "'grants_unknown'"),
+        ("granted AND successes > 0", "'used'"),
+        ("granted", "'unused'"),
+        ("successes > 0", "'ungranted_access'"),
+    ]
+    finding = named(finding=first_match(findings, "'ungranted_attempt'"))
+    shown = ("department", "privilege_level", "events", "successes", "last_success")
+    return Lookup(accounts, ["user_id"]).attach(pairs).select(*pair, *shown, *finding)

@@ -25,9 +25,12 @@ _ADD_COUNTS = {name: f"sum({name})" for name in _CONTRIBUTIONS}
 
 
 def extend_windows(
-    events: DataFrame, held: DataFrame | None, hours: int, every_hours: int
+    events: DataFrame, held: DataFrame | None, hours: int, every_hours: int, all_held: bool = False
 ) -> DataFrame:
-    """The totals of every window that the events fall into, including what ``held`` has for it."""
+    """The totals of every window that the events fall into, including what ``held`` has for it.
+
+    With ``all_held``, the held windows that no event changes are returned too.
+    """
     windowed = derive(events, window=f"window(timestamp, '{hours} hours', '{every_hours} hours')")
     parts = windowed.select(
         "user_id",
@@ -39,7 +42,7 @@ def extend_windows(
     totals = parts.groupBy(*WINDOW_KEYS).agg(
         *named(**_ADD_COUNTS, max_sensitivity="max(max_sensitivity)", is_new="bool_or(is_new)")
     )
-    return totals.where("is_new").drop("is_new")
+    return (totals if all_held else totals.where("is_new")).drop("is_new")
 
 
 def extend_sessions(events: DataFrame, held: DataFrame | None) -> DataFrame:

@@ -1,11 +1,15 @@
 """Replaying monthly retraining, to see how the detector does on events that it has never seen.
 
-Months are numbered from 0, and model ``m`` learns from all months before ``m``. All models go
-through each step together, with ``model`` as one more key, so the number of Spark jobs does not
-grow with the number of months.
+Months are numbered from 0, and model ``m`` learns from all months before ``m``. Only the deviations
+depend on the model, so the log is reduced once to counts of like events per account and month, and
+to the few events that any model can sample. Each model then scores distinct feature vectors. The
+models go through these steps a bounded group at a time, with ``model`` as one more key.
 """
 
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,84 +22,129 @@ from logwarden.operators.baselines import (
     with_profiles,
 )
 from logwarden.operators.evaluation import quality_scores, with_label
-from logwarden.operators.features import (
-    ExpectedSystems,
-    Habits,
-    first_access_ids,
-    log_features,
-    with_features,
-)
-from logwarden.operators.forest import ForestSettings, IsolationForest
-from logwarden.operators.percentiles import place_among, score_counts
+from logwarden.operators.features import DEVIATIONS, FEATURES, Habits
+from logwarden.operators.forest import ForestSettings, IsolationForest, sample_candidates
+from logwarden.operators.percentiles import place_among
 from logwarden.operators.risk import with_boost, with_risk
 from logwarden.operators.skew import Lookup
 from logwarden.sources.store import Store, concurrently, materialise
 
+# The number of forests in one broadcast, of about 2 MB each.
+MODELS_AT_ONCE = 16
+
+_FIXED_FEATURES = tuple(name for name in FEATURES if name not in DEVIATIONS)
+_KIND = ("user_id", "month_no", "action", "time_classification", *_FIXED_FEATURES)
+_VERDICT_INPUTS = ("boost", "is_routine", "y_true_pseudo")
+
+
+class _ReducedLog(NamedTuple):
+    """``past`` counts events as part of a history, ``unseen`` as new against the months before."""
+
+    totals: DataFrame
+    candidates: DataFrame
+    past: DataFrame
+    unseen: DataFrame
+
 
 def backtest_by_month(
     log: DataFrame,
     profiles: DataFrame,
-    systems: ExpectedSystems,
+    add_features: Callable[[DataFrame], DataFrame],
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """For each month but the first, the quality of a detector built from the months before it."""
-    spark = log.sparkSession
+    """For each month but the first, the quality of a detector built from the months before it.
+
+    ``add_features`` derives the features of events of the whole log.
+    """
     dated = log.where("timestamp IS NOT NULL")
     sizes = dict(sorted(dated.groupBy("year_month").count().collect()))
     months = f"cast(array({literals(sizes)}) AS array<string>)"
     dated = derive(dated, month_no=f"int(array_position({months}, year_month)) - 1")
+    history_sizes = list(accumulate(sizes.values(), initial=0))
+    reduced = _reduce_log(dated, add_features, history_sizes, settings)
+
+    models = range(1, max(len(sizes), 2))
+    groups = (models[at : at + MODELS_AT_ONCE] for at in range(0, len(models), MODELS_AT_ONCE))
+    rated = (_rate_months(reduced, group, history_sizes, profiles, settings) for group in groups)
+    figures = reduce(DataFrame.unionByName, rated).groupBy("model")
+    figures = figures.agg(
+        *named(
+            year_month=f"{months}[model]",
+            training_events=f"bigint(array({literals(history_sizes)})[model])",
+            events="sum(count)",
+            labelled="sum(count * y_true_pseudo)",
+            flagged="sum(count * is_anomaly)",
+            tp="sum(count * is_anomaly * y_true_pseudo)",
+        )
+    )
+    return derive(figures, **quality_scores("tp", "flagged", "labelled")).drop("model", "f1_score")
 
-    def for_later_models(rows: DataFrame) -> DataFrame:
-        last = len(sizes) - 1
-        earlier = rows.where(f"month_no < {last}")
-        return derive(earlier, model=f"explode(sequence(month_no + 1, {last}))")
 
+def _reduce_log(
+    dated: DataFrame,
+    add_features: Callable[[DataFrame], DataFrame],
+    history_sizes: Sequence[int],
+    settings: ForestSettings,
+) -> _ReducedLog:
+    smallest_history = f"array({literals(history_sizes)})[month_no + 1]"
+    candidates = add_features(sample_candidates(dated, smallest_history, settings))
     tables = (
         event_totals(dated, "user_id", "month_no"),
-        first_access_ids(dated),
-        dated.groupBy("user_id", "resource").agg(*named(first_month="min(month_no)")),
+        candidates.select("event_id", "user_id", "month_no", *_FIXED_FEATURES),
+        add_features(dated).groupBy("resource", *_KIND).count(),
     )
-    totals, first_ids, first_months = concurrently(spark, materialise, tables)
-    habits = _habits_per_model(totals, for_later_models(totals), profiles)
+    totals, candidates, cells = concurrently(dated.sparkSession, materialise, tables)
 
-    def as_history(events: DataFrame) -> DataFrame:
-        return log_features(events, first_ids, habits, systems)
+    first_months = cells.groupBy("user_id", "resource").agg(*named(first_month="min(month_no)"))
+    unseen = Lookup(first_months, ["user_id", "resource"]).attach(cells)
+    unseen = derive(unseen, is_first_time_resource=flag("(first_month < month_no) IS NOT TRUE"))
+    tables = (_added_up(cells, "user_id", "month_no", *_FIXED_FEATURES), _added_up(unseen, *_KIND))
+    return _ReducedLog(totals, candidates, *concurrently(dated.sparkSession, materialise, tables))
 
-    history = for_later_models(dated)
-    forests = IsolationForest.train(history, Store(spark), settings, as_history, by="model")
 
-    unseen = Lookup(first_months, ["user_id", "resource"]).attach(dated.where("month_no > 0"))
-    is_new = flag("(first_month < month_no) IS NOT TRUE")
-    unseen = derive(unseen, model="month_no", is_first_time_resource=is_new)
-    unseen = with_label(with_boost(forests.score(with_features(unseen, habits, systems))))
+def _rate_months(
+    log: _ReducedLog,
+    models: range,
+    history_sizes: Sequence[int],
+    profiles: DataFrame,
+    settings: ForestSettings,
+) -> DataFrame:
+    """The ``count`` of each model's unseen events by risk and label."""
+    spark, first, last = profiles.sparkSession, models[0], models[-1]
+
+    def as_history(rows: DataFrame) -> DataFrame:
+        later_models = f"explode(sequence(greatest(month_no + 1, {first}), {last}))"
+        return derive(rows.where(f"month_no < {last}"), model=later_models)
+
+    def as_unseen(rows: DataFrame) -> DataFrame:
+        return derive(rows.where(f"month_no BETWEEN {first} AND {last}"), model="month_no")
+
+    habits = _habits_per_model(as_unseen(log.totals), as_history(log.totals), profiles)
+    totals = dict(zip(models, history_sizes[first:]))
+    forests = IsolationForest.train(
+        as_history(log.candidates), Store(spark), settings, habits.compare, "model", totals
+    )
+
+    def scored(kinds: DataFrame, *kept: str) -> DataFrame:
+        vectors = _added_up(kinds, "model", *FEATURES, *kept)
+        return _added_up(forests.score(vectors), "model", "anomaly_score", *kept)
+
     tables = (
-        score_counts(forests.score(as_history(history)), "anomaly_score", by=["model"]),
-        unseen.groupBy("model", "anomaly_score", "boost", "is_routine", "y_true_pseudo").count(),
+        scored(habits.compare(as_history(log.past))).withColumnRenamed("count", "events"),
+        scored(with_label(with_boost(habits.compare(as_unseen(log.unseen)))), *_VERDICT_INPUTS),
     )
     counts, kinds = concurrently(spark, materialise, tables)
+    return with_risk(place_among(kinds, "anomaly_score", counts, by=["model"]))
 
-    rated = with_risk(place_among(kinds, "anomaly_score", counts, by=["model"]))
-    training_sizes = literals(accumulate(sizes.values(), initial=0))
-    figures = rated.groupBy("model").agg(
-        *named(
-            year_month=f"{months}[model]",
-            training_events=f"bigint(array({training_sizes})[model])",
-            events="sum(count)",
-            labelled="sum(count * y_true_pseudo)",
-            flagged="sum(count * is_anomaly)",
-            tp="sum(count * is_anomaly * y_true_pseudo)",
-        )
-    )
-    return derive(figures, **quality_scores("tp", "flagged", "labelled")).drop("model", "f1_score")
+
+def _added_up(counted: DataFrame, *keys: str) -> DataFrame:
+    return counted.groupBy(*keys).agg(*named(count="sum(count)"))
 
 
-def _habits_per_model(totals: DataFrame, past_totals: DataFrame, profiles: DataFrame) -> Habits:
+def _habits_per_model(new_totals: DataFrame, past_totals: DataFrame, profiles: DataFrame) -> Habits:
     """Each model's baselines. An account that is new in its month gets just its profile."""
     keys = ["model", "user_id"]
-    active = totals.selectExpr("month_no AS model", "user_id", "log_rows AS new_rows")
-    habits = habits_from_totals(past_totals, *keys).join(active, keys, "full")
+    habits = habits_from_totals(past_totals, *keys).join(new_totals.select(keys), keys, "full")
     accounts = materialise(with_profiles(habits, profiles))
     roles = build_role_baselines(accounts.where("log_rows IS NOT NULL"), by=["model"])
-    # Both an account's past events and its new ones will be joined to its row.
-    weighted = derive(accounts, log_rows="greatest(log_rows, new_rows)").drop("new_rows")
-    return Habits(weighted, roles, by=["model"])
+    return Habits(accounts.drop("log_rows"), roles, by=["model"])

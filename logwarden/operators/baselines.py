@@ -154,6 +154,10 @@ class IncrementalBaselines:
     def is_empty(self) -> bool:
         return self._habits.last_batch() is None
 
+    def highest_id(self) -> int | None:
+        """The highest ``event_id`` that has been counted."""
+        return self._totals.last_batch()
+
     def unmerged(self, events: DataFrame) -> DataFrame:
         """Those of the events that ``read`` does not reflect yet."""
         return _after(events, self._habits.last_batch())

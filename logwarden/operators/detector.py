@@ -5,21 +5,19 @@ from pyspark.sql import DataFrame
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.percentiles import ScoreDistribution, score_counts
 from logwarden.operators.risk import with_boost, with_risk
-from logwarden.sources.store import Store
+from logwarden.sources.store import Store, materialise
 
 
-def save_distribution(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
+def save_distribution(scores: DataFrame, store: Store) -> DataFrame:
     """Store and return the distribution of the scores, among which later events are ranked too."""
-    counts = score_counts(forest.score(features), "anomaly_score")
-    return store.write("anomaly_score_counts", counts)
+    return store.write("anomaly_score_counts", score_counts(scores, "anomaly_score"))
 
 
 def detect(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
     """Rate every event, keeping all its columns, and save the distribution of the scores.
 
-    The forest runs once for the distribution and once more for the result. That costs less than
-    storing a wide copy of the log in between.
+    Features and forest run once. Their result is stored, since ranking needs all scores first.
     """
-    counts = save_distribution(features, forest, store)
-    scores = with_boost(forest.score(features)).drop("mean_path_length")
+    scores = materialise(with_boost(forest.score(features)).drop("mean_path_length"))
+    counts = save_distribution(scores, store)
     return with_risk(ScoreDistribution(counts, "anomaly_score").rank(scores))

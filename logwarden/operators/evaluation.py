@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from logwarden.functions.numeric import flag, ratio, ratio_or_zero
 from logwarden.functions.sql import derive, inline, literal, named, struct
-from logwarden.operators.features import SENSITIVE, THIN_HISTORY
+from logwarden.operators.features import FEATURES, SENSITIVE, THIN_HISTORY
+from logwarden.operators.narratives import signal_codes
 from logwarden.operators.risk import ALERT_THRESHOLD, BOOST_RULES, BoostRule
 
 # The analyst rules; an event that meets any of them is labelled anomalous.
@@ -24,6 +25,7 @@ LABEL_RULES = {
     " AND (is_offhours = 1 OR is_first_time_resource = 1)",
     "rule_g": "admin_op_by_nonadmin = 1",
 }
+LABEL_INPUTS = ("action", "privilege_level", *FEATURES)
 
 # Kinds of legitimate work that the detector should tolerate.
 COHORTS = {
@@ -63,6 +65,21 @@ def with_outcome(labelled: DataFrame, threshold: float = ALERT_THRESHOLD) -> Dat
     return derive(predicted, outcome=outcome)
 
 
+def explain_errors(evaluated: DataFrame) -> DataFrame:
+    """The false alarms and misses, each with its risk rules, analyst rules and signals."""
+
+    def fired(conditions: Mapping[str, str]) -> str:
+        names = (f"if({test}, {literal(name)}, NULL)" for name, test in conditions.items())
+        return f"array_compact(array({', '.join(names)}))"
+
+    return derive(
+        evaluated.where("outcome IN ('FP', 'FN')"),
+        fired_boosts=fired({rule.name: rule.condition for rule in BOOST_RULES}),
+        fired_labels=fired(LABEL_RULES),
+        signal_codes=signal_codes(),
+    )
+
+
 def quality_at(labelled: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One row: confusion matrix, precision, recall, F1, and the precision of CRITICAL alerts."""
     critical = "severity = 'CRITICAL'"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from logwarden.functions.numeric import ratio
 from logwarden.functions.sql import derive, inline, literal, literals, named, struct
 from logwarden.operators.features import FEATURES
 from logwarden.operators.statistics import (
@@ -43,9 +44,7 @@ def estimate_feature_quartiles(features: DataFrame) -> DataFrame:
         for name in FEATURES
         for position, percent in enumerate(_QUARTILE_PERCENTS)
     )
-    # One sketch per core instead of one per file, since a single task has to merge them all.
-    per_core = features.coalesce(features.sparkSession.sparkContext.defaultParallelism)
-    return per_core.select(*named(events="count(*)", **sketches)).selectExpr(inline(rows))
+    return features.select(*named(events="count(*)", **sketches)).selectExpr(inline(rows))
 
 
 def correlate_features(features: DataFrame) -> DataFrame:
@@ -57,9 +56,45 @@ def correlate_features(features: DataFrame) -> DataFrame:
 
 def rank_features(scored: DataFrame) -> DataFrame:
     """The features by their absolute correlation with risk. The window spans fifteen rows."""
-    matrix = correlations(scored, [*FEATURES, "risk_score"])
-    importances = matrix.where("column_b = 'risk_score' AND column_a != column_b").selectExpr(
-        "column_a AS feature", "observations AS events", "abs(correlation) AS importance"
-    )
+
+    def importance(name: str) -> str:
+        # Judged by the extremes, because rounding can give a constant a variance just above zero.
+        both_vary = f"min({name}) < max({name}) AND min(risk_score) < max(risk_score)"
+        spreads = f"stddev_pop({name}) * stddev_pop(risk_score)"
+        strength = f"least(abs({ratio(f'covar_pop({name}, risk_score)', spreads)}), 1D)"
+        return f"if({both_vary}, {strength}, NULL)"
+
+    rows = {
+        f"_{name}": struct(feature=literal(name), events="count(*)", importance=importance(name))
+        for name in FEATURES
+    }
+    importances = scored.select(*named(**rows)).selectExpr(inline(rows))
     rank = "row_number() OVER (ORDER BY importance DESC NULLS LAST, feature)"
     return derive(derive(importances, importance_rank=rank), in_top_five="importance_rank <= 5")
+
+
+def compare_distributions(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Each feature's mean on both sides, and the exact Kolmogorov-Smirnov distance between them.
+
+    Both sides are reduced to counts of their few distinct values, so the windows stay small.
+    """
+    sides = {"history": history, "live": live}
+    values = (
+        derive(as_long_rows(rows, FEATURES, "feature"), side=literal(side))
+        for side, rows in sides.items()
+    )
+    counts = DataFrame.unionByName(*values).groupBy("feature", "value")
+    counts = counts.agg(*named(**{side: f"count_if(side = {literal(side)})" for side in sides}))
+
+    def share_so_far(side: str) -> str:
+        total = f"sum({side}) OVER (PARTITION BY feature"
+        return ratio(f"{total} ORDER BY value)", f"{total})")
+
+    def mean(side: str) -> str:
+        return ratio(f"double(sum(cast(value AS decimal(5, 4)) * {side}))", f"sum({side})")
+
+    gaps = derive(counts, gap=f"abs({share_so_far('history')} - {share_so_far('live')})")
+    sizes = {f"{side}_events": f"sum({side})" for side in sides}
+    means = {f"{side}_mean": mean(side) for side in sides}
+    compared = gaps.groupBy("feature").agg(*named(**sizes, **means, distance="max(gap)"))
+    return with_all_keys(compared, "feature", FEATURES, *sizes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from logwarden.functions.dates import epoch_micros
 from logwarden.functions.numeric import flag, round_half_even
 from logwarden.functions.sql import derive, literal, named, stage_break
-from logwarden.operators.baselines import PROFILE_CONTEXT, ROLE_HABITS
+from logwarden.operators.baselines import PROFILE_CONTEXT, ROLE_HABITS, SCORING_BASELINE
 from logwarden.operators.skew import Lookup, fits_broadcast
 
 DEVIATIONS = (
@@ -71,6 +71,9 @@ DEFAULT_HABITS = {
 SENSITIVE = "sensitivity_score >= 3"
 THIN_HISTORY = f"coalesce(total_events, 0) < {MIN_HISTORY_EVENTS}"
 
+# As a struct, a null account or resource is a value that joins to itself.
+ACCESS_PAIR = "struct(user_id, resource)"
+
 _AFTER_ALL_TIMES = 5 * 10**18
 
 
@@ -122,7 +125,7 @@ class Habits:
         if "log_rows" in accounts.columns:
             loads = accounts.select(*keys, *named(load="log_rows"))
         accounts = accounts.drop("resource_set", "log_rows")
-        small = fits_broadcast(accounts)
+        small = self._small = fits_broadcast(accounts)
         # There are no more roles than accounts, so they need measuring only if those are many.
         roles = Lookup(role_baselines.drop("users"), [*by, "privilege_level"], small or None)
         habits = {own: f"if({THIN_HISTORY}, {role}, {own})" for own, role in ROLE_HABITS.items()}
@@ -133,11 +136,40 @@ class Habits:
         """Add the account's columns and the four deviations."""
         return with_deviations(self._accounts.attach(stage_break(events)))
 
+    def compare_logged(self, events: DataFrame, firsts: DataFrame) -> DataFrame:
+        """As ``compare``, and set ``is_first_time_resource`` from the stored ``first_accesses``.
+
+        The events are shuffled once at most. Accounts that are too many to broadcast are joined to
+        the first accesses beforehand, so that one lookup by account and resource brings both.
+        """
+        if self._small:
+            ids = firsts.selectExpr("event_id", "event_id AS _first_id")
+            compared = self.compare(events.join(ids, "event_id", "left"))
+        else:
+            pairs = derive(firsts, _pair=ACCESS_PAIR, _first_id="event_id")
+            table = self._accounts.attach(pairs).drop(*firsts.columns)
+            lookup = Lookup(table, ["_pair"], small=False, loads=pairs)
+            joined = lookup.attach(derive(stage_break(events), _pair=ACCESS_PAIR))
+            compared = with_deviations(joined.drop("_pair"))
+        marked = derive(compared, is_first_time_resource=flag("event_id = _first_id"))
+        return marked.drop("_first_id")
+
 
 def with_features(events: DataFrame, habits: Habits, systems: ExpectedSystems) -> DataFrame:
     """Complete the features of standardised events that carry ``is_first_time_resource``."""
+    return _with_flags(habits.compare(events), systems)
+
+
+def log_features(
+    events: DataFrame, firsts: DataFrame, habits: Habits, systems: ExpectedSystems
+) -> DataFrame:
+    """The features of some or all events of a log, given the log's stored ``first_accesses``."""
+    return _with_flags(habits.compare_logged(events, firsts), systems)
+
+
+def _with_flags(compared: DataFrame, systems: ExpectedSystems) -> DataFrame:
     features = derive(
-        systems.flag_cross_department(habits.compare(events)),
+        systems.flag_cross_department(compared),
         priv_mismatch=flag(privilege_mismatch("privilege_level")),
         admin_op_by_nonadmin=flag(admin_operation_by_nonadmin("privilege_level")),
         stale_account_active=flag("stale_account = 1"),
@@ -145,15 +177,6 @@ def with_features(events: DataFrame, habits: Habits, systems: ExpectedSystems) -
     return stage_break(features)
 
 
-def log_features(
-    events: DataFrame, first_ids: DataFrame, habits: Habits, systems: ExpectedSystems
-) -> DataFrame:
-    """The features of some or all events of a log, given the log's ``first_access_ids``."""
-    joined = events.join(derive(first_ids, _first="true"), "event_id", "left")
-    marked = derive(joined, is_first_time_resource=flag("_first")).drop("_first")
-    return with_features(marked, habits, systems)
-
-
 class KnownAccesses:
     """The stored ``accessed_resources`` of a history, against which new events are checked."""
 
@@ -161,10 +184,10 @@ class KnownAccesses:
         known = derive(accesses, _known="true")
         self._accesses = Lookup(known, ["user_id", "resource"], sparse=True)
 
-    def mark_new(self, events: DataFrame) -> DataFrame:
-        """Set ``is_first_time_resource`` wherever the history lacks the account and resource."""
-        joined = self._accesses.attach(events)
-        return derive(joined, is_first_time_resource=flag("_known IS NULL")).drop("_known")
+    def mark_new(self, events: DataFrame, eligible: str = "true") -> DataFrame:
+        """Set ``is_first_time_resource`` on ``eligible`` events whose pair the history lacks."""
+        is_new = flag(f"_known IS NULL AND {eligible}")
+        return derive(self._accesses.attach(events), is_first_time_resource=is_new).drop("_known")
 
 
 def accessed_resources(log: DataFrame) -> DataFrame:
@@ -174,20 +197,33 @@ def accessed_resources(log: DataFrame) -> DataFrame:
 
 def all_accounts(user_baselines: DataFrame, profiles: DataFrame) -> DataFrame:
     """Accounts with a history or a profile, so that a newcomer gets the habits of their role."""
-    habits = user_baselines.drop("log_rows", *PROFILE_CONTEXT)
+    habits = user_baselines.select(*SCORING_BASELINE).drop("log_rows", *PROFILE_CONTEXT)
     return habits.join(profiles.select("user_id", *PROFILE_CONTEXT), "user_id", "full")
 
 
-def first_access_ids(log: DataFrame) -> DataFrame:
-    """The earliest event of each account and resource: by time, untimed last, then by id.
+def first_accesses(log: DataFrame) -> DataFrame:
+    """Each account and resource with its ``load`` of events and the ``event_id`` of the earliest.
 
-    Time and id are packed into one decimal. Its minimum is a hash aggregation that combines on the
-    map side, where a window or the minimum of a struct would sort the whole log.
+    The order is by time, untimed last, then by id. Both are packed into one decimal, whose minimum
+    is a hash aggregation that combines on the map side, where a window or the minimum of a struct
+    would sort the whole log.
     """
     micros = f"cast(coalesce({epoch_micros('timestamp')}, {_AFTER_ALL_TIMES}) AS decimal(19, 0))"
     packed = f"{micros} * {2**64} + event_id"
-    earliest = log.groupBy("user_id", "resource").agg(*named(packed=f"min({packed})"))
-    return earliest.selectExpr(f"bigint(pmod(packed + {2**63}, {2**64}) - {2**63}) AS event_id")
+    earliest = log.groupBy("user_id", "resource").agg(
+        *named(packed=f"min({packed})", load="count(*)")
+    )
+    event_id = f"bigint(pmod(packed + {2**63}, {2**64}) - {2**63})"
+    return derive(earliest, event_id=event_id).drop("packed")
+
+
+def with_earliest_flag(events: DataFrame, tie_breaks: Sequence[str]) -> DataFrame:
+    """Add ``is_earliest``, true for the first of the stored events of each account and resource."""
+    order = f"struct(timestamp IS NULL, timestamp, {', '.join(tie_breaks)})"
+    paired = derive(events, _pair=ACCESS_PAIR)
+    earliest = paired.groupBy("_pair").agg(*named(_earliest=f"min({order})"))
+    joined = Lookup(earliest, ["_pair"]).attach(paired)
+    return derive(joined, is_earliest=f"{order} = _earliest").drop("_pair", "_earliest")
 
 
 def with_deviations(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Samples depend only on the seed and on ``event_id``, never on the order or parti
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -69,14 +69,16 @@ class IsolationForest:
         settings: ForestSettings = ForestSettings(),
         add_features: Callable[[DataFrame], DataFrame] = lambda events: events,
         by: str = "0",
+        totals: Mapping[int, int] | None = None,
     ) -> "IsolationForest":
         """Grow a forest and write its nodes to ``store``.
 
         ``add_features`` is applied after sampling, so features are derived for the sample only.
-        ``by`` is an integer SQL expression with few values; each value gets a forest of its own.
+        ``by`` is an integer SQL expression with few values; each value gets a forest of its own. If
+        ``events`` holds only the ``sample_candidates``, ``totals`` gives each forest's full size.
         """
         events = derive(events, _forest=by)
-        hands = _deal(events, settings.trees, settings.sample_size, str(settings.seed))
+        hands = _deal(events, settings.trees, settings.sample_size, str(settings.seed), totals)
         nodes = store.write("forest_nodes", _grow_trees(add_features(hands), settings))
         return cls(nodes, settings.features, by)
 
@@ -139,25 +141,43 @@ def sample_events(events: DataFrame, size: int, seed: int) -> DataFrame:
     return candidates.orderBy("_draw", "event_id").limit(size).select(*events.columns)
 
 
-def _deal(events: DataFrame, samples: int, size: int, seed: str) -> DataFrame:
+def sample_candidates(events: DataFrame, least_total: str, settings: ForestSettings) -> DataFrame:
+    """The events that a forest can draw from any table of at least ``least_total`` (SQL) events."""
+    hands = f"greatest(1, {least_total} DIV {_hand_size(settings.sample_size)})"
+    draw = f"xxhash64({settings.seed}, 0L, event_id)"
+    return events.where(f"{_hand(draw, hands)} < {settings.trees}")
+
+
+def _deal(
+    events: DataFrame, samples: int, size: int, seed: str, totals: Mapping[int, int] | None = None
+) -> DataFrame:
     """Candidates for several samples: the ``size`` lowest ``_draw`` of a ``_sample`` are uniform.
 
     Events are dealt by hash into hands ten standard deviations larger than ``size``, and each
     sample takes one hand. A large table has hands to spare, so this is a plain filter on it; a
     small one is dealt again until every sample has a hand.
     """
-    hand_size = math.ceil(size + 10 * math.sqrt(size) + 30)
-    totals = events.groupBy("_forest").count().collect()
-    hand_counts = {forest: max(1, total // hand_size) for forest, total in totals}
+    if totals is None:
+        totals = dict(events.groupBy("_forest").count().collect())
+    hand_counts = {forest: max(1, total // _hand_size(size)) for forest, total in totals.items()}
     hands = translate("_forest", hand_counts, 1)
     is_enough = all(count >= samples for count in hand_counts.values())
     deals = "0L" if is_enough else f"explode(sequence(0L, {samples - 1} DIV {hands}))"
     dealt = derive(events, _deal=deals)
     dealt = derive(dealt, _draw=f"xxhash64({seed}, _deal, event_id)")
-    dealt = derive(dealt, _sample=f"_deal * {hands} + pmod(_draw, {hands})")
+    dealt = derive(dealt, _sample=f"_deal * {hands} + {_hand('_draw', hands)}")
     return dealt.where(f"_sample < {samples}").drop("_deal")
 
 
+def _hand_size(sample_size: int) -> int:
+    return math.ceil(sample_size + 10 * math.sqrt(sample_size) + 30)
+
+
+def _hand(draw: str, hands: str) -> str:
+    """Hands are ranges of the hash, so an event's hand never gets lower as the table grows."""
+    return f"floor(shiftrightunsigned({draw}, 12) / {2**52}D * {hands})"
+
+
 def _grow_trees(hands: DataFrame, settings: ForestSettings) -> DataFrame:
     features, seed, size = settings.features, settings.seed % 2**64, settings.sample_size
 

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.sql import named
+from logwarden.functions.sql import derive, named
 from logwarden.operators.baselines import (
     SCORING_BASELINE,
     account_habits,
@@ -13,33 +13,38 @@ from logwarden.operators.baselines import (
     with_profiles,
 )
 from logwarden.operators.detector import detect
-from logwarden.operators.evaluation import with_label
+from logwarden.operators.evaluation import LABEL_INPUTS, with_label
 from logwarden.operators.features import (
+    FEATURES,
     HABIT_SOURCES,
     ExpectedSystems,
     Habits,
-    first_access_ids,
+    first_accesses,
     log_features,
 )
 from logwarden.operators.forest import ForestSettings, IsolationForest
 from logwarden.operators.percentiles import ScoreDistribution, score_counts
 from logwarden.operators.profiles import DEFAULT_AS_OF, standardise_profiles
-from logwarden.operators.risk import with_boost, with_deviation_score, with_risk
+from logwarden.operators.risk import RISK_COLUMNS, with_boost, with_deviation_score, with_risk
 from logwarden.operators.skew import on_all_cores
 from logwarden.operators.standardise import standardise_log
 from logwarden.sources.feed import distinct_messages, parse_messages
-from logwarden.sources.inputs import Source, read_dept_resources, read_input
+from logwarden.sources.inputs import Source, as_inputs, open_input, read_input, require_columns
 from logwarden.sources.records import loaded
 from logwarden.sources.store import Store, concurrently, materialise
 
 
 class AuditData:
-    """What the jobs start from. A job reads only the inputs behind the tables that it uses."""
+    """What the jobs start from. A job reads only the inputs behind the tables that it uses.
+
+    If the source names stored ``scored_events``, all three ``scored_`` methods return those.
+    """
 
     def __init__(self, spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF):
         self.spark = spark
         self.source = source
         self.as_of = as_of
+        self._has_stored_run = bool(as_inputs(source).scored_events)
 
     def read(self, table: str) -> DataFrame:
         """A validated raw input."""
@@ -66,7 +71,7 @@ class AuditData:
 
     @cached_property
     def dept_resources(self) -> DataFrame:
-        return read_dept_resources(self.spark, self.source)
+        return self.read("dept_resources")
 
     @cached_property
     def feed_records(self) -> DataFrame:
@@ -93,9 +98,9 @@ class AuditData:
         return ExpectedSystems(self.dept_resources)
 
     @cached_property
-    def first_ids(self) -> DataFrame:
-        """The ids of the log's first accesses, stored."""
-        return materialise(first_access_ids(self.log))
+    def firsts(self) -> DataFrame:
+        """The log's first accesses, stored."""
+        return materialise(first_accesses(self.log))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -105,7 +110,7 @@ class AuditData:
     def add_features(self, events: DataFrame) -> DataFrame:
         """Derive the features of some or all events of the log."""
         self.validate()
-        return log_features(events, *self._side_by_side("first_ids", "habits", "systems"))
+        return log_features(events, *self._side_by_side("firsts", "habits", "systems"))
 
     def train_forest(
         self, store: Store, settings: ForestSettings = ForestSettings()
@@ -117,6 +122,8 @@ class AuditData:
         self, store: Store, settings: ForestSettings = ForestSettings()
     ) -> DataFrame:
         """Events rated by the full detector, with all columns. The detector is saved."""
+        if self._has_stored_run:
+            return self.stored_run()
         forest = self.train_forest(store, settings)
         forest.save_settings(store)
         return detect(self.features, forest, store)
@@ -126,10 +133,22 @@ class AuditData:
 
         They may be any of ``features``, and the analyst label ``y_true_pseudo``.
         """
+        if self._has_stored_run:
+            return self.stored_run(*columns)
         scores = self.stored_scores(*columns)
         counts = materialise(score_counts(scores, "anomaly_score"))
         return with_risk(ScoreDistribution(counts, "anomaly_score").rank(scores))
 
+    def stored_run(self, *columns: str) -> DataFrame:
+        """The source's ``scored_events``, which must have the scores and the named columns."""
+        scored = open_input(self.spark, self.source, "scored_events")
+        needed = {"event_id", "anomaly_score", "boost", "is_routine", *RISK_COLUMNS, *columns}
+        needs_label = "y_true_pseudo" in needed
+        if needs_label:
+            needed = needed - {"y_true_pseudo"} | set(LABEL_INPUTS)
+        require_columns(scored, "scored_events", sorted(needed))
+        return with_label(scored) if needs_label else scored
+
     def stored_scores(
         self, *columns: str, settings: ForestSettings = ForestSettings()
     ) -> DataFrame:
@@ -139,12 +158,15 @@ class AuditData:
         kept = dict.fromkeys(("event_id", *columns, "anomaly_score", "boost", "is_routine"))
         return materialise(scores.select(*kept))
 
-    def scored_by_deviation(self) -> DataFrame:
+    def scored_by_deviation(self, only: str = "true") -> DataFrame:
         """Events rated by their summed deviations instead of the forest, with all columns.
 
-        Nothing is learned, so every figure can be checked by hand.
+        Nothing is learned, so every figure can be checked by hand. Baselines and ranks come from
+        the whole log, but just the events that meet the condition ``only`` are joined to them.
         """
-        scores = with_boost(with_deviation_score(self.features))
+        if self._has_stored_run:
+            return derive(self.stored_run(*FEATURES).where(only), raw_score="anomaly_score")
+        scores = with_boost(with_deviation_score(self.add_features(self.spread_log.where(only))))
         counts = materialise(self.deviation_counts())
         return with_risk(ScoreDistribution(counts, "raw_score").rank(scores))
 

@@ -20,14 +20,17 @@ from logwarden.operators.features import (
     FEATURE_CONTEXT,
     FEATURES,
     Habits,
-    first_access_ids,
+    first_accesses,
     log_features,
 )
 from logwarden.operators.ordering import arrival_batches
 from logwarden.operators.profiles import DEFAULT_AS_OF
 from logwarden.operators.scaling import apply_scaling, fit_scaling
+from logwarden.operators.standardise import standardise_log
 from logwarden.plans.audit_data import AuditData
-from logwarden.sources.inputs import Source
+from logwarden.sources.batch_tables import AppendTable
+from logwarden.sources.deliveries import lastingly_numbered
+from logwarden.sources.inputs import Source, open_input
 from logwarden.sources.store import Store, concurrently, materialise
 
 
@@ -51,9 +54,14 @@ def role_baselines(spark: SparkSession, source: Source, output: str | None = Non
 def incremental_baselines(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the events that arrived since the last run, in batches, into the stored baselines."""
-    log = AuditData(spark, source).log
-    baselines = IncrementalBaselines(Store(spark, output))
+    """Merge the events that arrived since the last run, in batches, into the stored baselines.
+
+    The new events of a log without ids are numbered once and kept in ``numbered_log``.
+    """
+    store = Store(spark, output)
+    baselines, loads = IncrementalBaselines(store), AppendTable(spark, store.path("numbered_log"))
+    raw_log = open_input(spark, source, "access_log")
+    log = standardise_log(lastingly_numbered(raw_log, loads, above=baselines.highest_id() or 0))
     for batch in arrival_batches(baselines.unmerged(log), "event_id", batches):
         baselines.merge(batch)
     if baselines.is_empty():
@@ -67,9 +75,9 @@ def event_features(
     """Derive the fifteen features; ``features`` also holds log, baseline and profile columns."""
     data = AuditData(spark, source, as_of)
     baselines = build_user_baselines(data.log, data.profiles).drop("resource_set")
-    accounts, first_ids = concurrently(spark, materialise, (baselines, first_access_ids(data.log)))
+    accounts, firsts = concurrently(spark, materialise, (baselines, first_accesses(data.log)))
     habits = Habits(accounts, build_role_baselines(accounts))
-    features = log_features(data.spread_log, first_ids, habits, data.systems)
+    features = log_features(data.spread_log, firsts, habits, data.systems)
     stored = Store(spark, output).write("features", features)
     return stored.select("event_id", *FEATURE_CONTEXT, *FEATURES)
 

@@ -1,14 +1,21 @@
 """A load test: how fast this cluster takes a log of a given size through detection."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.operators.features import FEATURES
+from logwarden.operators.baselines import (
+    SCORING_BASELINE,
+    build_role_baselines,
+    build_user_baselines,
+)
+from logwarden.operators.features import FEATURES, Habits, log_features
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.scale_up import tile_directory, tile_log
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.timing import Stopwatch
 from logwarden.sources.inputs import Source
-from logwarden.sources.store import Store
+from logwarden.sources.store import Store, concurrently
 
 
 def measure_capacity(
@@ -26,9 +33,12 @@ def measure_capacity(
         )
     data = AuditData(spark, scratch.folder)
     with watch.stage("baselines"):
-        data.accounts.count()
+        accounts = scratch.write("user_baselines", build_user_baselines(data.log, data.profiles))
+        roles = scratch.write("role_baselines", build_role_baselines(accounts))
     with watch.stage("features"):
-        features = scratch.write("features", data.features.select("event_id", *FEATURES))
+        steps = (lambda: data.firsts, lambda: Habits(accounts.select(*SCORING_BASELINE), roles))
+        derived = log_features(data.spread_log, *concurrently(spark, call, steps), data.systems)
+        features = scratch.write("features", derived.select("event_id", *FEATURES))
     with watch.stage("training"):
         forest = IsolationForest.train(features, scratch)
     with watch.stage("scoring"):

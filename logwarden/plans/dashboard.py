@@ -1,17 +1,21 @@
 """The tables behind the analysts' dashboard, all from the full detector.
 
-``dashboard_refresh`` builds them all from one scoring run; the other jobs each build one.
+``dashboard_refresh`` builds them all from one scoring run; the other jobs each build one. With
+``Inputs(scored_events=...)`` any of them reads a stored run instead of scoring again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import alerts, evaluation, policy, risk_reports
-from logwarden.operators.alerts import AlertFilter
+from logwarden.operators.alerts import ALERT_DETAILS, AlertFilter
 from logwarden.operators.features import FEATURE_CONTEXT
 from logwarden.operators.narratives import NARRATIVE_INPUTS
 from logwarden.operators.policy import POLICY_INPUTS
 from logwarden.plans.audit_data import AuditData
-from logwarden.sources.inputs import Source
+from logwarden.plans.detection import score_events
+from logwarden.sources.inputs import Inputs, Source, as_inputs
 from logwarden.sources.store import Store, materialise
 
 
@@ -25,22 +29,34 @@ def dashboard_refresh(
     shown = ("source_ip", "year_month", *FEATURE_CONTEXT, *NARRATIVE_INPUTS, *POLICY_INPUTS)
     scored = AuditData(spark, source).scored_by_forest(*shown)
     events = materialise(evaluation.with_label(policy.with_decision(scored)))
-    panels = {
+    lists = {
         "filtered_alerts": lambda: alerts.rank_alerts(events, filters),
         "review_queues": lambda: policy.review_queues(events),
-        "department_risk": lambda: risk_reports.rank_departments(events),
         "incidents": lambda: alerts.incidents(events),
         "investigation_records": lambda: alerts.case_files(events, filters),
-        "flagged_timeline": lambda: alerts.flagged_events(events),
-        "headline_figures": lambda: risk_reports.headline_figures(events),
-        "severity_distribution": lambda: risk_reports.count_by_severity(events),
-        "monthly_risk": lambda: risk_reports.risk_by_month(events),
-        "policy_summary": lambda: policy.summarise_decisions(events),
-        "policy_rule_ranking": lambda: policy.rank_export_rules(events),
-        "detection_metrics": lambda: evaluation.quality_at(events),
-        "threshold_sweep": lambda: evaluation.sweep_thresholds(events),
     }
-    return Store(spark, output).write_all(panels)["headline_figures"]
+    return Store(spark, output).write_all(lists | _panels(events))["headline_figures"]
+
+
+def reports_from_stored_run(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    filters: AlertFilter = AlertFilter(),
+) -> DataFrame:
+    """Write the analysts' ``work_lists`` and the panels from the source's ``scored_events`` alone.
+
+    Changing a filter therefore never trains or scores. If the source names no such table, one
+    scoring run is stored first.
+    """
+    if not as_inputs(source).scored_events:
+        run = Store(spark)
+        score_events(spark, source, run.folder)
+        source = Inputs(scored_events=run.path("scored_events"))
+    needed = ("user_id", "year_month", "y_true_pseudo", *ALERT_DETAILS, *POLICY_INPUTS)
+    events = policy.with_decision(AuditData(spark, source).stored_run(*needed))
+    tables = {"work_lists": lambda: policy.work_lists(events, filters)} | _panels(events)
+    return Store(spark, output).write_all(tables)["work_lists"].drop("dlp_justification")
 
 
 def risk_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,3 +94,18 @@ def user_risk_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Roll scores and decisions up to accounts, to show whom each department should look at."""
     scored = AuditData(spark, source).scored_by_forest("user_id", "department", *POLICY_INPUTS)
     return risk_reports.rank_accounts(policy.with_decision(scored))
+
+
+def _panels(events: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The tables that no filter changes, from scored, decided and labelled events."""
+    return {
+        "department_risk": lambda: risk_reports.rank_departments(events),
+        "flagged_timeline": lambda: alerts.flagged_events(events),
+        "headline_figures": lambda: risk_reports.headline_figures(events),
+        "severity_distribution": lambda: risk_reports.count_by_severity(events),
+        "monthly_risk": lambda: risk_reports.risk_by_month(events),
+        "policy_summary": lambda: policy.summarise_decisions(events),
+        "policy_rule_ranking": lambda: policy.rank_export_rules(events),
+        "detection_metrics": lambda: evaluation.quality_at(events),
+        "threshold_sweep": lambda: evaluation.sweep_thresholds(events),
+    }

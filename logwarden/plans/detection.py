@@ -4,17 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.numeric import flag
 from logwarden.functions.sql import derive, literal
-from logwarden.operators.features import FEATURES
+from logwarden.operators.features import DEVIATIONS, FEATURES, with_earliest_flag
 from logwarden.operators.forest import ForestSettings, IsolationForest, sample_events
 from logwarden.operators.percentiles import with_approximate_percentile
-from logwarden.operators.risk import BOOST_RULES, with_boost, with_risk, with_rule_points
+from logwarden.operators.risk import (
+    BOOST_RULES,
+    RISK_COLUMNS,
+    with_boost,
+    with_risk,
+    with_rule_points,
+)
 from logwarden.operators.skew import Lookup
+from logwarden.operators.standardise import standardise_log
 from logwarden.plans.audit_data import AuditData
+from logwarden.plans.frozen import FrozenHistory
 from logwarden.plans.timing import Stopwatch
 from logwarden.sources.inputs import Source
+from logwarden.sources.records import loaded
 from logwarden.sources.store import Store, materialise
-
-RISK_COLUMNS = ("ml_score", "risk_score", "severity", "is_anomaly")
+from logwarden.sources.uploads import parse_uploads
+
+# What is reported of an event that was scored against a stored history.
+NEW_EVENT_FIGURES = (
+    "total_events",
+    *DEVIATIONS,
+    "is_first_time_resource",
+    "boost",
+    "is_routine",
+    "anomaly_score",
+    "percentile",
+    "risk_score",
+    "severity",
+)
 
 
 def score_events(
@@ -92,6 +113,24 @@ def score_with_saved_model(
     return stored
 
 
+def score_new_batch(
+    spark: SparkSession, source: Source, output: str | None = None, history: str | None = None
+) -> DataFrame:
+    """Score the source's uploaded logs against a stored history, into ``scored_batch``.
+
+    ``history`` is a folder such as the output of a nightly run. It must be complete and is left
+    unchanged; no access log is read and nothing is trained. Without it, one is first built from the
+    source's access log. Within the batch, only an account's earliest use of a system can be new.
+    """
+    data = AuditData(spark, source)
+    score = FrozenHistory(None if history else data, Store(spark, history)).forest_scorer()
+    events = materialise(standardise_log(loaded(parse_uploads(data.read("landing_files"), "log"))))
+    record = ("file_id", "record_no")
+    scored = score(with_earliest_flag(events, record), may_be_first="is_earliest")
+    stored = Store(spark, output).write("scored_batch", scored.drop("is_earliest"))
+    return stored.select(*record, "timestamp", "user_id", "resource", *NEW_EVENT_FIGURES)
+
+
 def rule_boosts(spark: SparkSession, source: Source) -> DataFrame:
     """Show the risk points that each rule gives each event, and which events are routine work."""
     boosted = with_boost(with_rule_points(AuditData(spark, source).features))

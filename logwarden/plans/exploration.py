@@ -12,6 +12,7 @@ from logwarden.operators import evaluation, feature_reports, log_reports, risk_r
 from logwarden.operators.baselines import account_habits, with_profiles
 from logwarden.operators.features import FEATURES
 from logwarden.plans.audit_data import AuditData
+from logwarden.plans.frozen import FrozenHistory
 from logwarden.sources.inputs import Source
 from logwarden.sources.store import Store, materialise
 
@@ -108,6 +109,13 @@ def feature_correlation(spark: SparkSession, source: Source) -> DataFrame:
     return feature_reports.correlate_features(AuditData(spark, source).features)
 
 
+def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how far each feature of the feed has moved from the log, as a cue to retrain."""
+    data = AuditData(spark, source)
+    live = FrozenHistory(data, Store(spark)).features(data.feed)
+    return feature_reports.compare_distributions(data.features, live)
+
+
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the features by how strongly they go with the full detector's risk score."""
     return feature_reports.rank_features(AuditData(spark, source).scored_by_forest(*FEATURES))

@@ -30,6 +30,12 @@ def regulated_system_audit(
     return access_reviews.review_regulated_systems(data.log, data.profiles, data.systems, regulated)
 
 
+def entitlement_review(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare granted systems with used ones, to find unused grants and access without a grant."""
+    data = AuditData(spark, source)
+    return access_reviews.review_entitlements(data.log, data.profiles)
+
+
 def role_change_review(spark: SparkSession, source: Source) -> DataFrame:
     """Check feed events against the role that their account had at the time, and has now."""
     data = AuditData(spark, source)

@@ -3,6 +3,8 @@
 When a stage has written all its tables, it marks each of them with a fingerprint of the inputs and
 the as-of date. Rewriting a table removes its mark, so neither a half-written table nor one made
 from other inputs is ever taken for finished.
+
+The output folder is also a complete history for the streams and for ``score_new_batch``.
 """
 
 import hashlib
@@ -17,17 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.functions.sql import literal, named
 from logwarden.operators.baselines import build_role_baselines, build_user_baselines
 from logwarden.operators.detector import detect
-from logwarden.operators.evaluation import with_label
-from logwarden.operators.features import Habits, first_access_ids, log_features
+from logwarden.operators.features import (
+    Habits,
+    accessed_resources,
+    all_accounts,
+    first_accesses,
+    log_features,
+)
 from logwarden.operators.forest import IsolationForest
+from logwarden.operators.percentiles import score_counts
 from logwarden.operators.profiles import DEFAULT_AS_OF
+from logwarden.operators.risk import with_deviation_score
 from logwarden.plans.alerting import store_incidents
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.enforcement import store_audit_log
 from logwarden.plans.quality import store_evaluation
 from logwarden.sources.filesystem import Location
 from logwarden.sources.inputs import Source, locate
-from logwarden.sources.store import Store, concurrently
+from logwarden.sources.store import Store, concurrently, materialise
+
+_MARK = "_FINISHED_"
 
 
 class Stage(NamedTuple):
@@ -50,7 +61,8 @@ def _ingest_profiles(data: AuditData, store: Store) -> None:
 
 def _build_user_baselines(_: AuditData, store: Store) -> None:
     log, profiles = store.read("standard_log"), store.read("standard_profiles")
-    store.write("user_baselines", build_user_baselines(log, profiles))
+    baselines = store.write("user_baselines", build_user_baselines(log, profiles))
+    store.write("accounts", all_accounts(baselines, profiles))
 
 
 def _build_role_baselines(_: AuditData, store: Store) -> None:
@@ -60,7 +72,15 @@ def _build_role_baselines(_: AuditData, store: Store) -> None:
 def _derive_features(data: AuditData, store: Store) -> None:
     habits = Habits(store.read("user_baselines"), store.read("role_baselines"))
     log = store.read("standard_log")
-    store.write("features", log_features(log, first_access_ids(log), habits, data.systems))
+    firsts = materialise(first_accesses(log))
+    features = store.write("features", log_features(log, firsts, habits, data.systems))
+    store.write_all(
+        {
+            "known_accesses": lambda: accessed_resources(firsts),
+            "expected_systems": lambda: data.dept_resources,
+            "raw_score_counts": lambda: score_counts(with_deviation_score(features), "raw_score"),
+        }
+    )
 
 
 def _train_forest(_: AuditData, store: Store) -> None:
@@ -72,7 +92,7 @@ def _score_events(_: AuditData, store: Store) -> None:
 
 
 def _evaluate(_: AuditData, store: Store) -> None:
-    store_evaluation(with_label(store.read("scored_events")), store)
+    store_evaluation(store.read("scored_events"), store)
 
 
 def _report_incidents(_: AuditData, store: Store) -> None:
@@ -88,14 +108,14 @@ STAGES = (
     Stage("ingest_user_profiles", ("standard_profiles",), (), _ingest_profiles),
     Stage(
         "user_baselines",
-        ("user_baselines",),
+        ("user_baselines", "accounts"),
         ("standard_log", "standard_profiles"),
         _build_user_baselines,
     ),
     Stage("role_baselines", ("role_baselines",), ("user_baselines",), _build_role_baselines),
     Stage(
         "event_features",
-        ("features",),
+        ("features", "known_accesses", "expected_systems", "raw_score_counts"),
         ("standard_log", "user_baselines", "role_baselines"),
         _derive_features,
     ),
@@ -173,12 +193,23 @@ def nightly_audit_run(
     return reduce(DataFrame.unionByName, concurrently(spark, report_row, finished))
 
 
+def finished_run(spark: SparkSession, folder: str) -> Store:
+    """The output of a nightly run, provided that a single run has finished all its tables."""
+    marks = Location(spark, folder).matches(f"*/{_MARK}*")
+    tables = [table for stage in STAGES for table in stage.tables]
+    runs = {mark for table, mark in marks if table == tables[0]}
+    finished = {table for table, mark in marks if mark in runs}
+    if unfinished := [table for table in tables if table not in finished]:
+        raise FileNotFoundError(f"Nightly run {folder} has not finished {', '.join(unfinished)}")
+    return Store(spark, folder)
+
+
 class _Marks:
     """Empty files inside table folders that say which run finished them."""
 
     def __init__(self, store: Store, fingerprint: str):
         self._store = store
-        self._name = f"_FINISHED_{fingerprint}"
+        self._name = f"{_MARK}{fingerprint}"
 
     def on_all(self, tables: tuple[str, ...]) -> bool:
         return all(self._mark(table).exists() for table in tables)

@@ -1,17 +1,20 @@
 """Tables that grow batch by batch, on plain Parquet.
 
-Each batch is a folder of its own and counts only once Spark has put its ``_SUCCESS`` file there.
+A batch is written to folders of its own and counts only once a marker file says that it is whole.
 Nothing committed is ever rewritten, so a job that stops halfway leaves the table as it was, and a
 batch that is delivered again is recognised by its number.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.sql import derive
+from logwarden.functions.sql import derive, literals
 from logwarden.sources.filesystem import Location
-from logwarden.sources.store import write_table
+from logwarden.sources.store import Store, write_table
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -54,68 +57,144 @@ class AppendTable:
         return f"{self.path}/batch={batch}"
 
 
-class KeyedTable:
-    """A table with one row per key, to which batches of upserts and removals are applied.
+class PartitionedTable:
+    """An append table that a job also reads back, at the cost of the partitions it asks for.
 
-    A batch writes only the rows that it changes. After ``CHANGES_PER_SNAPSHOT`` such batches the
-    next one writes the whole table, so a reader never has to resolve more than that many.
-    Batch numbers must rise.
+    ``partition`` is SQL for a row's partition number. Folders are ordered by partition first, so
+    other partitions are not even listed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots")
-        self._changes = AppendTable(spark, f"{path}/changes")
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+        self.partition = partition or "0"
+        self._is_partitioned = partition is not None
+        self._store = Store(spark, path)
+        self._commits = Location(spark, f"{path}/commits")
+        self._known_commits = set()
+        self._empty = None
+
+    def has(self, batch: int) -> bool:
+        return bool(self._commits.matches(f"{batch}/*"))
+
+    def exists(self) -> bool:
+        """Whether a batch has been begun, so that the table has columns and can be read."""
+        return self._empty is not None or self._store.has("columns")
 
     def last_batch(self) -> int | None:
-        """The number of the last batch applied, or None before the first."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=None)
+        """The number of the last committed batch, or None before the first."""
+        return max((int(batch) for batch, _ in self._commits.matches("*/*")), default=None)
 
-    def has(self, batch: int) -> bool:
-        return self._snapshots.has(batch) or self._changes.has(batch)
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in rows.selectExpr(self.partition).distinct().collect()]
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may select by key before versions are resolved."""
-        snapshot, changes = self._current_batches()
-        rows = self._snapshots.read(snapshot)
-        if not changes:
-            return narrow(rows)
-        return self._resolve(narrow(self._with_changes(rows, self._changes.read(changes))))
-
-    def apply(self, batch: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
-        """Remove the keys of ``removals``, then insert or replace the rows of ``upserts``."""
-        snapshot, earlier = self._current_batches()
-        if not snapshot:
-            self._snapshots.append(batch, upserts)
-            return
-        if batch <= max(snapshot + earlier):
+    def append(self, batch: int, rows: DataFrame, replaced: Collection[int] = ()) -> None:
+        """Store the rows unless already committed; they supersede ``replaced`` partitions."""
+        if self.has(batch):
             return
+        if not self.exists():
+            self._empty = self._store.write("columns", rows.limit(0))
+        attempt = uuid.uuid4().hex[:12]
+        kind = f"if(_part IN ({literals(replaced)}), 'whole', 'more')" if replaced else "'more'"
+        placed = derive(derive(rows, _part=self.partition), _load=f"'{batch}_{attempt}_' || {kind}")
+        if self._is_partitioned:
+            placed = placed.hint("rebalance", "_part")
+        placed.write.parquet(self._store.path("data"), "append", ["_part", "_load"])
+        self._commit(batch, attempt).touch()
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, by default of all."""
+        return self.read_folders(chain.from_iterable(self.folders(partitions).values()))
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        if self._empty is None:
+            self._empty = self._store.read("columns")
+        reader, folders = self._store.spark.read.schema(self._empty.schema), list(folders)
+        return reader.parquet(*folders) if folders else self._empty
+
+    def folders(self, partitions: Collection[int] | None) -> dict[int, list[str]]:
+        """The committed folders that make up each of the partitions now."""
+        data = Location(self._store.spark, self._store.path("data"))
+        patterns = ["*/*"] if partitions is None else [f"_part={part}/*" for part in partitions]
+        loads = []
+        for part, load in chain.from_iterable(map(data.matches, patterns)):
+            if load.startswith("_load="):
+                batch, attempt, kind = load.removeprefix("_load=").split("_")
+                loads.append((int(batch), attempt, kind, part, load))
+
+        current, complete = defaultdict(list), set()
+        for batch, attempt, kind, part, load in sorted(loads, reverse=True):
+            if part not in complete and self._is_committed(batch, attempt):
+                number = int(part.removeprefix("_part="))
+                current[number].append(self._store.path(f"data/{part}/{load}"))
+                if kind == "whole":
+                    complete.add(part)
+        return current
+
+    def _is_committed(self, batch: int, attempt: str) -> bool:
+        if attempt not in self._known_commits and self._commit(batch, attempt).exists():
+            self._known_commits.add(attempt)
+        return attempt in self._known_commits
+
+    def _commit(self, batch: int, attempt: str) -> Location:
+        return Location(self._store.spark, self._store.path(f"commits/{batch}/{attempt}"))
+
+
+class KeyedTable:
+    """A table with one row per key, to which batches of upserts and removals are applied.
+
+    A batch writes only the rows that it changes. A partition that has gathered
+    ``CHANGES_PER_SNAPSHOT`` such batches is written whole when it is next touched, so a reader
+    never has to resolve more than that many. ``partition`` must follow from the keys alone, and
+    batch numbers must rise.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], partition: str | None = None
+    ):
+        self.keys = list(keys)
+        self._versions = PartitionedTable(spark, path, partition)
+        self.has = self._versions.has
+        self.exists = self._versions.exists
+        self.last_batch = self._versions.last_batch
+
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The current rows. ``narrow`` may select by key before versions are resolved."""
+        folders = self._versions.folders(partitions).values()
+        rows = narrow(self._versions.read_folders(chain.from_iterable(folders)))
+        if any(len(own) > 1 for own in folders):
+            rows = self._newest(rows)
+        return rows.where("NOT _removed").drop("_batch", "_removed")
+
+    def apply(
+        self,
+        batch: int,
+        upserts: DataFrame,
+        removals: DataFrame | None = None,
+        partitions: Collection[int] | None = None,
+    ) -> None:
+        """Remove the keys of ``removals``, then insert or replace the rows of ``upserts``.
+
+        ``partitions`` names those that the batch may touch; only they are considered for rewriting.
+        """
         changes = derive(upserts, _removed="false")
         if removals is not None:
             removed = derive(removals.select(*self.keys), _removed="true")
-            changes = self._with_changes(changes, removed)
+            changes = changes.unionByName(removed, allowMissingColumns=True)
         changes = derive(changes, _batch=f"bigint({batch})")
-        if len(earlier) < CHANGES_PER_SNAPSHOT:
-            self._changes.append(batch, changes)
-        else:
-            self._snapshots.append(batch, self._resolve(self._with_changes(self.read(), changes)))
-
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, as a list of one or none, and the changes made after it."""
-        snapshot = self._snapshots.batches()[-1:]
-        if not snapshot:
-            return [], []
-        return snapshot, [batch for batch in self._changes.batches() if batch > snapshot[0]]
-
-    @staticmethod
-    def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.unionByName(changes, allowMissingColumns=True)
-
-    def _resolve(self, versions: DataFrame) -> DataFrame:
+
+        folders = self._versions.folders(partitions)
+        due = [part for part, own in folders.items() if len(own) > CHANGES_PER_SNAPSHOT]
+        if due:
+            versions = self._newest(self._versions.read(due).unionByName(changes))
+            # This batch's removals stay, so that a partition that it empties is still replaced.
+            changes = versions.where(f"NOT _removed OR _batch = {batch}")
+        self._versions.append(batch, changes, replaced=due)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         keys = ", ".join(self.keys)
-        age = (
-            f"row_number() OVER (PARTITION BY xxhash64({keys}), {keys}"
-            " ORDER BY _batch DESC NULLS LAST, _removed)"
-        )
-        newest = derive(versions, _age=age).where("_age = 1 AND _removed IS NOT TRUE")
-        return newest.drop("_age", "_batch", "_removed")
+        order = "ORDER BY _batch DESC, _removed"
+        age = f"row_number() OVER (PARTITION BY xxhash64({keys}), {keys} {order})"
+        return derive(versions, _age=age).where("_age = 1").drop("_age")

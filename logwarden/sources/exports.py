@@ -16,6 +16,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false"}
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -33,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     from other systems, every column is text and an empty field is null even when it is quoted.
     Files with differing headers are an error, not silently misaligned.
     """
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     return reader.csv(path, schema, nullValue="\0") if schema else reader.csv(path)
 
 

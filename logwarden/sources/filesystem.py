@@ -32,9 +32,15 @@ class Location:
         """The names of the direct subfolders that contain a file of this name."""
         return [match.getPath().getParent().getName() for match in self._glob(f"*/{file_name}")]
 
-    def parquet_file_count(self) -> int:
-        """The number of Parquet files in this folder, or of all files if they lie deeper."""
-        return len(self._glob("*.parquet")) or self.signature()[0]
+    def matches(self, pattern: str) -> list[tuple[str, ...]]:
+        """What lies below this folder and fits the glob pattern, as the names along each path."""
+        depth = pattern.count("/") + 1
+        paths = (match.getPath().toString() for match in self._glob(pattern))
+        return [tuple(path.split("/")[-depth:]) for path in paths]
+
+    def file_count(self, pattern: str) -> int:
+        """The number of files that fit the glob pattern, or of all files below if none does."""
+        return len(self._glob(pattern)) or self.signature()[0]
 
     def signature(self) -> tuple[int, int, int]:
         """File count, total bytes and modification time: it changes when the data is replaced."""
@@ -42,16 +48,9 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return summary.getFileCount(), summary.getLength(), modified
 
-    def date_files_by_name(self) -> None:
-        """Give the folder's files modification times that rise with their names."""
-        files = sorted(self._fs.listStatus(self._path), key=lambda file: file.getPath().getName())
-        first = min(file.getModificationTime() for file in files)
-        for place, file in enumerate(files):
-            self._fs.setTimes(file.getPath(), first + place, -1)
-
     def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        escaped = _GLOB_CHARACTERS.sub(r"\\\g<0>", self._text)
-        return self._fs.globStatus(_resolve(self._spark, f"{escaped}/{pattern}")[1]) or []
+        _, wanted = _resolve(self._spark, f"{escape_glob(self._text)}/{pattern}")
+        return self._fs.globStatus(wanted) or []
 
 
 class TemporaryFolder:
@@ -68,6 +67,11 @@ class TemporaryFolder:
         self._fs.cancelDeleteOnExit(self._made)
 
 
+def escape_glob(path: str) -> str:
+    """A path in the form in which Spark's readers take it literally."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

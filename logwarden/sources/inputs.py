@@ -1,34 +1,20 @@
 """Locating, reading and validating the input tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.sql import derive, inline, literal, struct
+from logwarden.functions.sql import derive, identifier
 from logwarden.schemas import INPUT_TABLES, required_columns
 from logwarden.sources.exports import read_csv
 from logwarden.sources.filesystem import Location
 from logwarden.sources.store import materialise
-from logwarden.sources.uploads import read_upload_folder
+from logwarden.sources.uploads import list_upload_folder
 
 _EXTENSIONS = (".parquet", ".csv", ".json", "")
-
-# The systems that each department is expected to use, where no dept_resources table is supplied.
-DEFAULT_DEPT_RESOURCES = {
-    "HR": ("HRIS", "File_Share", "Email_Archive"),
-    "Finance": ("GL_System", "BI_Tool", "File_Share", "Email_Archive"),
-    "Engineering": ("PROD_DB", "Admin_Console", "Data_Lake", "File_Share"),
-    "IT": ("Admin_Console", "SIEM", "PROD_DB", "File_Share"),
-    "Sales": ("Customer_Vault", "BI_Tool", "Email_Archive", "File_Share"),
-    "Marketing": ("BI_Tool", "Customer_Vault", "Email_Archive", "File_Share"),
-    "Security": ("SIEM", "Admin_Console", "Data_Lake", "File_Share"),
-    "Compliance": ("Data_Lake", "BI_Tool", "HRIS", "GL_System", "File_Share"),
-    "Legal": ("File_Share", "Email_Archive", "Data_Lake"),
-    "Operations": ("PROD_DB", "Data_Lake", "BI_Tool", "File_Share"),
-    "Support": ("Customer_Vault", "File_Share", "Email_Archive"),
-    "Executive": ("BI_Tool", "GL_System", "HRIS", "File_Share", "Email_Archive"),
-}
+_JSON_LINES_FOR_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +24,9 @@ class Inputs:
     A table without a location of its own is looked for in ``folder`` under its name, as Parquet,
     CSV or JSON lines. Each location may be a file or a folder of files. ``upload_folder`` names a
     folder of uploaded CSV files to read in place of the ``landing_files`` table.
+
+    ``scored_events`` names the table of that name from an earlier scoring run. Reports then read
+    it alone, and neither train nor score.
     """
 
     folder: str | None = None
@@ -48,14 +37,19 @@ class Inputs:
     api_messages: str | None = None
     landing_files: str | None = None
     upload_folder: str | None = None
+    scored_events: str | None = None
 
 
 Source = str | Inputs
 
 
+def as_inputs(source: Source) -> Inputs:
+    return source if isinstance(source, Inputs) else Inputs(folder=str(source))
+
+
 def locate(spark: SparkSession, source: Source, table: str) -> str | None:
     """The location of an input table, or None if the source has none."""
-    inputs = source if isinstance(source, Inputs) else Inputs(folder=str(source))
+    inputs = as_inputs(source)
     if getattr(inputs, table):
         return str(getattr(inputs, table))
     if not inputs.folder:
@@ -70,29 +64,32 @@ def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
     Raises FileNotFoundError for a missing table and ValueError for missing required columns.
     """
     if table == "landing_files" and isinstance(source, Inputs) and source.upload_folder:
-        return read_upload_folder(spark, source.upload_folder)
+        return list_upload_folder(spark, source.upload_folder)
+    return conform(open_input(spark, source, table), table)
+
+
+def open_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """An input as its files hold it, unchecked."""
     path = locate(spark, source, table)
     if path is None:
         raise FileNotFoundError(f"Input {table} not found in {source}")
     try:
-        rows = _read_by_extension(spark, path)
+        return _read_by_extension(spark, path, INPUT_TABLES.get(table, ()))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"Input {table} not found at {path}") from error
-    return conform(rows, table)
 
 
-def read_dept_resources(spark: SparkSession, source: Source) -> DataFrame:
-    """The expected (department, resource) pairs: the source's own, or else the default ones."""
-    if locate(spark, source, "dept_resources"):
-        return read_input(spark, source, "dept_resources")
-    pairs = (
-        struct(department=literal(department), resource=literal(resource))
-        for department, resources in DEFAULT_DEPT_RESOURCES.items()
-        for resource in resources
-    )
-    return spark.sql(f"SELECT {inline(pairs)}")
+def require_columns(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
+    if missing := [name for name in dict.fromkeys(columns) if name not in rows.columns]:
+        raise ValueError(f"Input {table} lacks required columns: {', '.join(missing)}")
+
+
+def file_format(path: str) -> str:
+    """csv, json or parquet, by the name of the file or folder."""
+    extension = path.rstrip("/").removesuffix(".gz").rpartition(".")[2]
+    return {"csv": "csv", "json": "json", "jsonl": "json"}.get(extension, "parquet")
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -100,13 +97,12 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
     An unreadable value becomes null, except for a timestamp, which stops the job: a whole log in
     another time format must not pass as a log without times. A log without ``event_id`` is
-    numbered in file order and stored, so that the numbers cannot change between passes.
+    numbered in file order and stored, so that the numbers cannot change between passes. They start
+    afresh in each run; jobs that remember earlier runs use ``deliveries`` instead.
     """
     fields = INPUT_TABLES[table]
     found = dict(rows.dtypes)
-    missing = [name for name in required_columns(fields) if name not in found]
-    if missing:
-        raise ValueError(f"Input {table} lacks required columns: {', '.join(missing)}")
+    require_columns(rows, table, required_columns(fields))
 
     casts = {}
     for name, sql_type in fields.items():
@@ -118,10 +114,18 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return derive(rows, **casts) if casts else rows
 
 
-def _read_by_extension(spark: SparkSession, path: str) -> DataFrame:
-    name = path.rstrip("/").removesuffix(".gz")
-    if name.endswith(".csv"):
+def _read_by_extension(spark: SparkSession, path: str, declared: Sequence[str]) -> DataFrame:
+    if file_format(path) == "csv":
         return read_csv(spark, path)
-    if name.endswith((".json", ".jsonl")):
-        return spark.read.json(path, primitivesAsString=True)
+    if file_format(path) == "json":
+        return _read_json(spark, path, declared)
     return spark.read.parquet(path)
+
+
+def _read_json(spark: SparkSession, path: str, declared: Sequence[str]) -> DataFrame:
+    """The first lines name the columns. Only if they lack a declared one are all lines searched."""
+    head = spark.read.text(path).selectExpr("json_object_keys(value)").take(_JSON_LINES_FOR_COLUMNS)
+    keys = {key for (own,) in head for key in own or ()}
+    if not keys or not keys.issuperset(declared):
+        return spark.read.json(path, primitivesAsString=True)
+    return spark.read.json(path, ", ".join(f"{identifier(key)} string" for key in sorted(keys)))

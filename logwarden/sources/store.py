@@ -45,8 +45,12 @@ class Store:
         return write_table(rows, self.path(name))
 
     def write_by_month(self, name: str, events: DataFrame) -> DataFrame:
-        """Like ``write``, with one folder per ``year_month`` so that readers can skip months."""
-        stored = write_table(events, self.path(name), "year_month")
+        """Like ``write``, with one folder per ``year_month`` so that readers can skip months.
+
+        Rows are gathered by month first, and a large month is split again, so the number of files
+        follows the size of the data instead of tasks times months.
+        """
+        stored = write_table(events.hint("rebalance", "year_month"), self.path(name), "year_month")
         # A partitioned write of no rows leaves no file to read the columns from.
         return self.write(name, stored.limit(0)) if stored.isEmpty() else stored
 
@@ -114,5 +118,4 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logwarden-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

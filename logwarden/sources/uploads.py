@@ -1,19 +1,24 @@
 """Uploaded CSV exports, each with a layout of its own.
 
-Spark's CSV reader applies one column order to all files and cannot say which record of which file
-it dropped. Uploads are therefore read one whole file per row and split with built-in string
-functions, which keeps every record attributable.
+Spark's CSV reader applies one schema to all the files of a read. Files are therefore grouped by the
+width of their header and read by position, and each file's own header then says which position
+holds which column. Uploads that arrive as rows of a table are first written out as files by the
+executors. A file in an upload folder is only ever streamed, so it may be of any size; there, a
+carriage return that ends a record's last value always counts as part of the line end.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logwarden.functions.dates import CSV_TIMESTAMP_PATTERN, DATE_PATTERN
 from logwarden.functions.sql import derive, first_match, literal, literals, named, stage_break
 from logwarden.functions.text import parse_strictly
+from logwarden.operators.skew import Lookup, on_all_cores
 from logwarden.schemas import LOG_FIELDS, PROFILE_FIELDS, required_columns
+from logwarden.sources.filesystem import escape_glob
+from logwarden.sources.store import materialise, scratch_path
 
 UPLOAD_SCHEMAS = {"log": LOG_FIELDS, "profiles": {**PROFILE_FIELDS, "hire_date": "date"}}
 
@@ -24,35 +29,47 @@ _TEXT_PATTERNS = {
     "boolean": r"(?i)true|false",
 }
 
-_RECORDS_PER_RUN = 5_000
+# Only with a declared line end does the parser leave line breaks inside quotes alone.
+_CSV_OPTIONS = {
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    "columnNameOfCorruptRecord": "misfit",
+}
+_RECORDS = "file_id bigint, record_no bigint, fields array<string>, misfit string"
 
 _BYTE_ORDER_MARK = literal("\ufeff")
 _TEXT = f"if(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), content)"
-# Possessive quantifiers keep both patterns linear and free of recursion on long values.
-_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++')
+# For headers only. Possessive quantifiers keep both patterns linear and free of recursion.
+_FIRST_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++')
 _FIELD = literal(r',("(?:[^"]++|"")*+"|[^,]*+)')
+_QUOTED_OR_CLOSING_CR = literal(r'("[^"]*+")|\r(?=\n)')
+_FINAL_CR = literal(r"\r\z")
+
+_BELOW_FOLDER = literal(rf".*/((?:{'|'.join(UPLOAD_SCHEMAS)})/.*)")
+_FILE_NAME = f"regexp_extract(_metadata.file_path, {_BELOW_FOLDER})"
+_FILE_ID = f"xxhash64({_FILE_NAME}, _metadata.file_size, _metadata.file_modification_time)"
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``folder/log/**.csv`` and ``folder/profiles/**.csv`` as ``landing_files`` rows.
+def list_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``folder/log/**.csv`` and ``folder/profiles/**.csv`` as ``landing_files`` rows.
 
-    A file's id is the hash of its path below the folder, so it stays the same from run to run.
+    They have a ``path`` in place of the content. A file's id is the hash of its name, size and
+    modification time, so it stays the same from run to run until the file is uploaded anew.
     """
-    files = spark.read.text(
-        f"{folder}/{{{','.join(UPLOAD_SCHEMAS)}}}",
-        wholetext=True,
+    files = spark.read.load(
+        f"{escape_glob(folder)}/{{{','.join(UPLOAD_SCHEMAS)}}}",
+        "binaryFile",
         recursiveFileLookup=True,
         pathGlobFilter="*.csv",
     )
-    below_folder = literal(rf".*/((?:{'|'.join(UPLOAD_SCHEMAS)})/.*)")
-    file_name = f"regexp_extract(_metadata.file_path, {below_folder})"
     return files.select(
         *named(
-            file_id=f"xxhash64({file_name})",
-            file_name=file_name,
-            kind=f"substring_index({file_name}, '/', 1)",
-            arrived_at="convert_timezone('UTC', _metadata.file_modification_time)",
-            content="value",
+            file_id=_FILE_ID,
+            file_name=_FILE_NAME,
+            kind=f"substring_index({_FILE_NAME}, '/', 1)",
+            arrived_at="convert_timezone('UTC', modificationTime)",
+            path="path",
         )
     )
 
@@ -63,8 +80,10 @@ def check_columns(files: DataFrame) -> DataFrame:
         f"if(kind = 'profiles', array({literals(required_columns(PROFILE_FIELDS))}),"
         f" array({literals(required_columns(LOG_FIELDS))}))"
     )
-    files = derive(files, header=f"coalesce(regexp_extract({_TEXT}, {_RECORD}, 0), '')")
-    files = derive(files, header=_fields("header"))
+    if "content" not in files.columns:
+        files = files.join(_first_records(files), "file_id", "left")
+    files = derive(files, header=f"coalesce(regexp_extract({_TEXT}, {_FIRST_RECORD}, 0), '')")
+    files = derive(files, header=_names("header"))
     files = derive(
         files,
         missing_columns=f"sort_array(array_except({required}, header))",
@@ -76,30 +95,80 @@ def check_columns(files: DataFrame) -> DataFrame:
 def parse_uploads(files: DataFrame, kind: str) -> DataFrame:
     """Every record of the files of one kind, typed by that kind's schema.
 
-    See ``logwarden.sources.records`` for how rejections are marked.
+    See ``logwarden.sources.records`` for how rejections are marked. The refused text of a whole
+    file is its content, or just its header if the file itself lies in a folder.
     """
-    schema = UPLOAD_SCHEMAS[kind]
+    spark, schema = files.sparkSession, UPLOAD_SCHEMAS[kind]
+    checked = materialise(check_columns(files.where(f"kind = {literal(kind)}")))
+    accepted = derive(checked.where("accepted"), width="size(header)")
+    groups = _read_staged(accepted) if "content" in files.columns else _read_in_place(accepted)
+    records = materialise(reduce(DataFrame.union, groups or [spark.createDataFrame([], _RECORDS)]))
+
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in schema)
-    lines = (
-        check_columns(files.where(f"kind = {literal(kind)}"))
-        .selectExpr(
-            "file_id",
-            "accepted",
-            "size(header) AS width",
-            f"array({positions}) AS positions",
-            f"if(accepted, regexp_extract_all({_TEXT}, {_RECORD}, 0), array(content)) AS lines",
-        )
-        .select("*", F.expr("posexplode_outer(lines) AS (record_no, line)"))
-        .drop("lines")
-        .where("record_no > 0 OR NOT accepted")
+    layouts = accepted.selectExpr("file_id", f"array({positions}) AS positions").join(
+        records.groupBy("file_id").agg(*named(header_no="min(record_no)")), "file_id"
     )
-    # Only the cut into lines needs the whole file. The lines of a huge one go to many tasks.
-    lines = lines.repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_RUN}"))
-    lines = derive(lines, fields=_fields("line"))
+    placed = Lookup(materialise(layouts), ["file_id"]).attach(records)
     texts = derive(
-        lines, **{name: f"nullif(get(fields, positions[{i}]), '')" for i, name in enumerate(schema)}
+        placed.where("record_no > header_no"),
+        record_no="int(record_no - header_no)",
+        **{name: f"nullif(get(fields, positions[{i}]), '')" for i, name in enumerate(schema)},
+    )
+    refused = checked.where("NOT accepted").select(
+        "file_id", *named(record_no="0", reason="'missing_columns'", refused_text="content")
+    )
+    return stage_break(_typed(texts, schema).unionByName(refused, allowMissingColumns=True))
+
+
+def _read_staged(accepted: DataFrame) -> list[DataFrame]:
+    spark, folder = accepted.sparkSession, scratch_path(accepted.sparkSession)
+    with_lf = f"regexp_replace({_TEXT}, {_QUOTED_OR_CLOSING_CR}, '$1')"
+    contents = on_all_cores(accepted, "file_id").selectExpr("width", "file_id", with_lf)
+    contents.write.partitionBy("width", "file_id").text(folder)
+    return [
+        _read_records(spark, [f"{folder}/width={width}"], width, "bigint(file_id)")
+        for (width,) in accepted.select("width").distinct().collect()
+    ]
+
+
+def _read_in_place(accepted: DataFrame) -> list[DataFrame]:
+    by_width = accepted.groupBy("width").agg(*named(paths="collect_list(path)")).collect()
+    return [_read_originals(accepted.sparkSession, paths, width) for width, paths in by_width]
+
+
+def _first_records(files: DataFrame) -> DataFrame:
+    """The text of each listed file's header, as its ``content``."""
+    paths = [path for (path,) in files.select("path").collect()]
+    if not paths:
+        return files.select("file_id", *named(content="string(NULL)"))
+    first = named(content="min_by(coalesce(misfit, fields[0]), record_no)")
+    return _read_originals(files.sparkSession, paths, width=1).groupBy("file_id").agg(*first)
+
+
+def _read_originals(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+    last = f"regexp_replace(fields[{width - 1}], {_FINAL_CR}, '')"
+    records = _read_records(spark, paths, width, _FILE_ID)
+    return derive(records, fields=f"array_append(slice(fields, 1, {width - 1}), {last})")
+
+
+def _read_records(spark: SparkSession, paths: Sequence[str], width: int, file_id: str) -> DataFrame:
+    """All records, headers included; one with another number of fields gives its ``misfit`` text.
+
+    One task reads each file from start to end, so its records get consecutive numbers.
+    """
+    columns = [f"field_{place}" for place in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*columns, "misfit"))
+    lines = spark.read.options(**_CSV_OPTIONS).csv(list(map(escape_glob, paths)), schema)
+    lines = derive(lines, misfit=r"btrim(misfit, '\r\n')")
+    is_blank = "misfit <=> ''" if width > 1 else r"field_0 <=> '\r' AND misfit IS NULL"
+    return lines.where(f"NOT ({is_blank})").select(
+        *named(
+            file_id=file_id,
+            record_no="monotonically_increasing_id()",
+            fields=f"array({', '.join(columns)})",
+            misfit="misfit",
+        )
     )
-    return stage_break(_typed(texts, schema))
 
 
 def _typed(texts: DataFrame, schema: Mapping[str, str]) -> DataFrame:
@@ -107,22 +176,23 @@ def _typed(texts: DataFrame, schema: Mapping[str, str]) -> DataFrame:
         name: name if kind == "string" else parse_strictly(name, _TEXT_PATTERNS[kind], kind)
         for name, kind in schema.items()
     }
-    faults = [("NOT accepted", "'missing_columns'"), ("size(fields) != width", "'field_count'")]
+    faults = [("misfit IS NOT NULL", "'field_count'")]
     if "timestamp" in schema:
         unreadable = f"timestamp IS NOT NULL AND {values['timestamp']} IS NULL"
         faults.append((unreadable, "'bad_timestamp'"))
+    quoted = r"""if(f RLIKE '[",\r\n]', '"' || replace(f, '"', '""') || '"', f)"""
+    line = f"coalesce(misfit, array_join(transform(fields, f -> {quoted}), ',', ''))"
     return derive(texts, reason=first_match(faults)).select(
         "file_id",
         "record_no",
-        *named(**values, reason="reason", refused_text="if(reason IS NULL, NULL, line)"),
+        *named(**values, reason="reason", refused_text=f"if(reason IS NULL, NULL, {line})"),
     )
 
 
-def _fields(line: str) -> str:
-    """The fields of one record, unquoted. Most records hold no quote and are simply split."""
+def _names(header: str) -> str:
+    """The fields of a header, unquoted."""
     unquoted = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
-    quoted = (
-        f"transform(regexp_extract_all(',' || {line}, {_FIELD}),"
+    return (
+        f"transform(regexp_extract_all(',' || {header}, {_FIELD}),"
         f""" f -> if(startswith(f, '"'), {unquoted}, f))"""
     )
-    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""

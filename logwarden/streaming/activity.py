@@ -2,17 +2,17 @@
 
 A watermark would drop late events, and without one Spark would hold every window in its state for
 ever. So the time-based jobs keep no Spark state: each micro-batch is merged with the stored rows
-from the stretch of time that it touches. ``logwarden.streaming.watermarked`` has the cheaper forms
-for feeds whose lateness is bounded.
+of the weeks that it touches, and no other week is opened. ``logwarden.streaming.watermarked`` has
+the forms that publish each window once and for good.
 """
 
-from datetime import datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.functions.dates import interval
-from logwarden.functions.sql import derive, literal, literals, named
+from logwarden.functions.dates import interval, week_number
+from logwarden.functions.sql import derive, literal, named
 from logwarden.operators.activity import (
     SESSION_GAP,
     SESSION_KEYS,
@@ -28,19 +28,25 @@ from logwarden.sources.batch_tables import KeyedTable
 from logwarden.sources.inputs import Source, read_input
 from logwarden.streaming.runner import Pace, StreamJob
 
+# Rows that belong to no single week share one partition, whose number no week has.
+_NO_WEEK = -(2**31)
+_EVENT_WEEK = f"coalesce({week_number('timestamp')}, {_NO_WEEK})"
+# An interval is filed under the week of its start, unless it is longer than this.
+_USUAL_LENGTH = timedelta(days=1)
+
 
 def stream_dedup_events(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Pass on each event of the log once, under the lowest id of its first delivery."""
     job = StreamJob(spark, "dedup_events", output, pace)
-    table = job.append_table("events")
+    table = job.partitioned_table("events", _EVENT_WEEK)
 
     def append_new(batch: DataFrame, number: int) -> None:
         events = batch.groupBy(*LOG_FIELDS).agg(*named(event_id="min(event_id)"))
-        if table.batches():
+        if table.exists():
             same = f"struct({', '.join(LOG_FIELDS)})"
-            seen = table.read().where(_on_days_of(batch)).select(*named(_event=same))
+            seen = table.read(table.partitions_of(batch)).select(*named(_event=same))
             events = derive(events, _event=same).join(seen, "_event", "left_anti").drop("_event")
         table.append(number, events)
 
@@ -73,10 +79,11 @@ def stream_hourly_windows(
 ) -> DataFrame:
     """Count each account's exports, failures and off-hours accesses per clock hour."""
     job = StreamJob(spark, "hourly_windows", output, pace)
-    table = job.keyed_table("windows", WINDOW_KEYS)
+    table = _interval_table(job, "windows", WINDOW_KEYS)
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.apply(number, extend_windows(batch, _held_near(table, batch), hours=1, every_hours=1))
+        held, weeks = _held_near(table, batch)
+        table.apply(number, extend_windows(batch, held, hours=1, every_hours=1), partitions=weeks)
 
     job.run(_attributable_events(job, source), merge)
     return table.read()
@@ -87,17 +94,18 @@ def stream_sliding_windows(
 ) -> DataFrame:
     """Compare each account's 24-hour activity, every six hours, with its stored export habit."""
     job = StreamJob(spark, "sliding_windows", output, pace)
-    table = job.keyed_table("windows", WINDOW_KEYS)
+    table = _interval_table(job, "windows", WINDOW_KEYS)
     if not job.store.has("export_habits"):
         habits = account_habits(standardise_log(read_input(spark, source, "access_log")))
         job.store.write("export_habits", habits.select("user_id", "pct_export"))
     habits = job.store.read("export_habits")
 
     def merge(batch: DataFrame, number: int) -> None:
-        windows = extend_windows(batch, _held_near(table, batch), hours=24, every_hours=6)
+        held, weeks = _held_near(table, batch)
+        windows = extend_windows(batch, held, hours=24, every_hours=6)
         joined = windows.join(habits, "user_id", "left")
         compared = derive(joined, expected_exports="events * pct_export")
-        table.apply(number, compared.drop("pct_export"))
+        table.apply(number, compared.drop("pct_export"), partitions=weeks)
 
     job.run(_attributable_events(job, source), merge)
     return table.read().drop("max_sensitivity")
@@ -111,11 +119,11 @@ def stream_user_sessions(
     A late event can extend a stored session or join two; the old rows are then removed.
     """
     job = StreamJob(spark, "user_sessions", output, pace)
-    table = job.keyed_table("sessions", SESSION_KEYS)
+    table = _interval_table(job, "sessions", SESSION_KEYS)
 
     def merge(batch: DataFrame, number: int) -> None:
-        held = _held_near(table, batch, SESSION_GAP)
-        table.apply(number, extend_sessions(batch, held), removals=held)
+        held, weeks = _held_near(table, batch, SESSION_GAP)
+        table.apply(number, extend_sessions(batch, held), removals=held, partitions=weeks)
 
     job.run(_attributable_events(job, source), merge)
     return table.read()
@@ -125,23 +133,18 @@ def _attributable_events(job: StreamJob, source: Source) -> DataFrame:
     return standardise_log(job.read(source, "access_log")).where(ATTRIBUTABLE)
 
 
-def _on_days_of(batch: DataFrame) -> str:
-    """A condition for events on the batch's days. Its range part lets Parquet skip files."""
-    found = {day for (day,) in batch.selectExpr("date(timestamp)").distinct().collect()}
-    conditions = ["timestamp IS NULL"] if None in found else []
-    if days := sorted(found - {None}):
-        first, last = datetime.combine(days[0], time.min), datetime.combine(days[-1], time.max)
-        in_range = f"timestamp BETWEEN {literal(first)} AND {literal(last)}"
-        conditions.append(f"{in_range} AND date(timestamp) IN ({literals(days)})")
-    return " OR ".join(conditions) or "false"
+def _interval_table(job: StreamJob, name: str, keys: tuple[str, str, str]) -> KeyedTable:
+    _, start, end = keys
+    is_long = f"{end} - {start} > {interval(_USUAL_LENGTH)}"
+    return job.keyed_table(name, keys, f"if({is_long}, {_NO_WEEK}, {week_number(start)})")
 
 
 def _held_near(
     table: KeyedTable, batch: DataFrame, margin: timedelta = timedelta()
-) -> DataFrame | None:
-    """The stored intervals within ``margin`` of the time that their account spans in the batch."""
-    if table.last_batch() is None:
-        return None
+) -> tuple[DataFrame | None, list[int]]:
+    """The stored intervals that may lie within ``margin`` of an event, and their partitions."""
+    if not table.exists():
+        return None, []
     _, start, end = table.keys
 
     def overlap(earliest: str, latest: str) -> str:
@@ -149,11 +152,15 @@ def _held_near(
         return f"{end} >= {earliest} - {reach} AND {start} <= {latest} + {reach}"
 
     span = named(earliest="min(timestamp)", latest="max(timestamp)")
-    overall = [f"cast({literal(edge)} AS timestamp_ntz)" for edge in batch.agg(*span).collect()[0]]
+    starts = (f"timestamp - {interval(_USUAL_LENGTH + margin)}", f"timestamp + {interval(margin)}")
+    touched = (F.expr(f"collect_set({week_number(moment)})") for moment in starts)
+    *edges, weeks_before, weeks_after = batch.agg(*span, *touched).collect()[0]
+    weeks = sorted({_NO_WEEK, *weeks_before, *weeks_after})
+    overall = [f"cast({literal(edge)} AS timestamp_ntz)" for edge in edges]
     accounts = batch.groupBy(*named(account="user_id")).agg(*span)
 
     def near(stored: DataFrame) -> DataFrame:
         own_span = F.expr(f"user_id = account AND {overlap('earliest', 'latest')}")
         return stored.where(overlap(*overall)).join(accounts, own_span, "left_semi")
 
-    return table.read(near)
+    return table.read(near, weeks), weeks

@@ -2,30 +2,38 @@
 
 Live events are measured against a history that is frozen before the stream starts. They never
 affect each other, so neither their order nor their division into batches matters. The history is
-kept in the folder ``history``, by default the job's own; restart with a new one to refresh it.
+kept in the folder ``history``: the output of a nightly run, or by default a folder of the job's
+own. ``stream_nightly_handover`` moves from one nightly run to the next at a set time.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import cache, reduce
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.sql import literal
+from logwarden.functions.dates import week_number
+from logwarden.functions.sql import derive, literal
 from logwarden.operators import policy
 from logwarden.operators.features import FEATURE_CONTEXT, FEATURES
 from logwarden.operators.narratives import with_recommendation
+from logwarden.operators.ordering import with_row_number
 from logwarden.operators.standardise import standardise_log
 from logwarden.plans.audit_data import AuditData
-from logwarden.sources.batch_tables import AppendTable
+from logwarden.plans.detection import NEW_EVENT_FIGURES
+from logwarden.plans.frozen import FrozenHistory, Scorer
+from logwarden.plans.nightly import finished_run, nightly_audit_run
+from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.feed import distinct_messages, parse_messages
-from logwarden.sources.inputs import Source
+from logwarden.sources.inputs import Source, as_inputs
 from logwarden.sources.records import loaded, rejected
 from logwarden.sources.store import Store, concurrently
-from logwarden.streaming.frozen import FrozenHistory
 from logwarden.streaming.runner import Pace, StreamJob
 
 SERIOUS = "severity IN ('CRITICAL', 'HIGH')"
+DEFAULT_CHANGEOVER = datetime(2026, 5, 16)
 
 _RECORD = ("message_id", "record_no")
 
@@ -66,16 +74,53 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score live events with the saved forest into ``scores``; serious ones go to ``alerts``."""
     job = StreamJob(spark, "score_feed", output, pace)
-    score = _frozen(job, source, history).forest_scorer()
-    scores, alerts = job.append_table("scores"), job.append_table("alerts")
+    scores = _score_and_alert(job, source, _frozen(job, source, history).forest_scorer())
+    figures = ("boost", "is_routine", "anomaly_score", "percentile", "risk_score", "severity")
+    return scores.select(*_RECORD, "timestamp", "user_id", *figures)
 
-    def score_and_alert(batch: DataFrame, number: int) -> None:
-        stored = scores.append(number, score(batch))
-        alerts.append(number, with_recommendation(stored.where(SERIOUS)))
 
-    _run_on_new_events(job, source, score_and_alert)
-    figures = ("boost", "is_routine", "anomaly_score", "percentile", "risk_score", "severity")
-    return scores.read().select(*_RECORD, "timestamp", "user_id", *figures)
+def stream_nightly_handover(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    first_run: str | None = None,
+    second_run: str | None = None,
+    changeover: datetime = DEFAULT_CHANGEOVER,
+) -> DataFrame:
+    """Score the feed from one nightly run until ``changeover``, and from the next one after it.
+
+    A message goes by the time at which it was received. The second run is opened only when a
+    message needs it; if it is unfinished then, the stream stops before storing that batch, and a
+    restart goes on from there. A run that is not named is made beforehand: the first from the
+    access log, the second from the log and the feed up to the changeover.
+    """
+    job = StreamJob(spark, "nightly_handover", output, pace)
+
+    def locate_run(run_no: int) -> str:
+        if given := (first_run, second_run)[run_no - 1]:
+            return given
+        folder = job.store.path(f"run_{run_no}")
+        history = source if run_no == 1 else _with_feed_in_log(job, source, changeover)
+        nightly_audit_run(spark, history, folder)
+        return folder
+
+    folders = dict(enumerate(concurrently(spark, locate_run, (1, 2)), start=1))
+    has_history = not finished_run(spark, folders[1]).read("anomaly_score_counts").isEmpty()
+
+    @cache
+    def scorer(run_no: int) -> Scorer:
+        return FrozenHistory(None, finished_run(spark, folders[run_no])).forest_scorer()
+
+    def score(batch: DataFrame) -> DataFrame:
+        run_no = f"if(received_at < {literal(changeover)}, 1, 2)"
+        events = derive(batch if has_history else batch.limit(0), run_no=run_no)
+        needed = [run for (run,) in events.select("run_no").distinct().collect()] or [1]
+        rated = (scorer(run)(events.where(f"run_no = {run}")) for run in needed)
+        return reduce(DataFrame.unionByName, rated)
+
+    scores = _score_and_alert(job, source, score)
+    return scores.select(*_RECORD, "run_no", "timestamp", "user_id", *NEW_EVENT_FIGURES)
 
 
 def stream_alerts(
@@ -126,32 +171,55 @@ def _frozen(job: StreamJob, source: Source, folder: str | None) -> FrozenHistory
     return FrozenHistory(AuditData(job.spark, source), store)
 
 
+def _score_and_alert(job: StreamJob, source: Source, score: Scorer) -> DataFrame:
+    scores, alerts = job.append_table("scores"), job.append_table("alerts")
+
+    def store(batch: DataFrame, number: int) -> None:
+        stored = scores.append(number, score(batch))
+        alerts.append(number, with_recommendation(stored.where(SERIOUS)))
+
+    _run_on_new_events(job, source, store)
+    return scores.read()
+
+
+def _with_feed_in_log(job: StreamJob, source: Source, until: datetime) -> Source:
+    """The source with its log followed by the feed's events so far, all numbered in that order."""
+    if not job.store.has("extended_log"):
+        data = AuditData(job.spark, source)
+        received = loaded(data.feed_records).where(f"received_at < {literal(until)}")
+        logged = data.read("access_log").selectExpr(
+            "0 AS part", "event_id AS id", "0 AS place", *LOG_FIELDS
+        )
+        events = logged.union(received.selectExpr("1", *_RECORD, *LOG_FIELDS))
+        numbered = with_row_number(events, "event_id", ["part", "id", "place"])
+        job.store.write("extended_log", numbered.select("event_id", *LOG_FIELDS))
+    return replace(as_inputs(source), access_log=job.store.path("extended_log"))
+
+
 def _run_on_new_events(
     job: StreamJob, source: Source, handle: Callable[[DataFrame, int], object]
 ) -> None:
     """Pass the standardised events of each message to ``handle`` once, whenever it comes again.
 
-    The table ``records`` keeps every element received, a rejected one with its reason and text,
-    and doubles as the memory of which messages have been seen. Ids rise over time, so a batch
-    reads only the ids in its own range, and no state grows on the executors.
+    The table ``records`` keeps every element received, a rejected one with its reason and text.
+    ``seen`` keeps the message ids by the week of receipt, which a redelivery repeats. A batch reads
+    only its own weeks, and no state grows on the executors.
     """
     records, quarantine = job.append_table("records"), job.append_table("quarantine")
+    seen = job.partitioned_table("seen", f"coalesce({week_number('received_at')}, 0)")
 
     def receive(batch: DataFrame, number: int) -> None:
-        stored = records.append(number, parse_messages(_unseen_messages(batch, records)))
+        messages = distinct_messages(batch)
+        if seen.exists():
+            known = seen.read(seen.partitions_of(batch))
+            messages = messages.join(known, "message_id", "left_anti")
+        stored = records.append(number, parse_messages(messages))
+        new_ids = stored.where("record_no <= 1").select("message_id", "received_at")
         steps = (
+            lambda: seen.append(number, new_ids),
             lambda: quarantine.append(number, rejected(stored, "api", "message_id")),
             lambda: handle(standardise_log(loaded(stored)), number),
         )
         concurrently(job.spark, call, steps)
 
     job.run(job.read(source, "api_messages"), receive)
-
-
-def _unseen_messages(batch: DataFrame, records: AppendTable) -> DataFrame:
-    messages = distinct_messages(batch)
-    if not records.batches():
-        return messages
-    lowest, highest = batch.selectExpr("min(message_id)", "max(message_id)").collect()[0]
-    seen = records.read().where(f"message_id BETWEEN {literal(lowest)} AND {literal(highest)}")
-    return messages.join(seen.where("record_no <= 1"), "message_id", "left_anti")

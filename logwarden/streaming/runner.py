@@ -7,13 +7,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from logwarden.schemas import INPUT_TABLES
-from logwarden.sources.batch_tables import AppendTable, KeyedTable
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from logwarden.operators.ordering import with_row_number
+from logwarden.schemas import INPUT_TABLES, struct_type
+from logwarden.sources.batch_tables import AppendTable, KeyedTable, PartitionedTable
+from logwarden.sources.deliveries import has_ids, new_rows
+from logwarden.sources.exports import CSV_READ_OPTIONS
 from logwarden.sources.filesystem import Location
-from logwarden.sources.inputs import Source, locate, read_input
-from logwarden.sources.store import Store, scratch_scope
+from logwarden.sources.inputs import Source, conform, file_format, locate, open_input
+from logwarden.sources.store import Store, materialise, scratch_scope, write_table
 
 MAX_FILES_PER_BATCH = 2_000
 
@@ -29,6 +33,7 @@ _STATE_DEFAULTS = {
 _settings_lock = threading.Lock()
 
 _ROWS_PER_STAGED_FILE = 40_000
+_CUTS = "cuts/cut-*"
 
 
 @dataclass(frozen=True)
@@ -54,25 +59,32 @@ class StreamJob:
     def append_table(self, name: str) -> AppendTable:
         return AppendTable(self.spark, self.store.path(name))
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.store.path(name), keys)
+    def partitioned_table(self, name: str, partition: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.store.path(name), partition)
+
+    def keyed_table(
+        self, name: str, keys: Sequence[str], partition: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.store.path(name), keys, partition)
 
-    def read(self, source: Source, table: str) -> DataFrame:
+    def read(self, source: Source, table: str, may_follow: bool = True) -> DataFrame:
         """The input as a stream with its declared columns.
 
-        A folder of Parquet files is followed as files arrive. From any other input, the rows that
-        are new since the last start are copied into files in arrival order and replayed.
+        A folder of Parquet, CSV or JSON files whose rows have ids is followed as files arrive. From
+        any other input, the rows that no earlier start has taken are replayed in the order of their
+        ids: of n rows, row r comes in batch ``floor(batches * r / n)``.
         """
-        columns = list(INPUT_TABLES[table])
-        rows = read_input(self.spark, source, table).select(*columns)
-        folder = newest = locate(self.spark, source, table)
-        if not self._can_follow(folder, rows):
-            newest = self._stage_new_rows(rows, arrival_id=columns[0])
-            folder = self.store.path("replay/*")
-        files = math.ceil(Location(self.spark, newest).parquet_file_count() / self._pace.batches)
-        limit = MAX_FILES_PER_BATCH if self._pace.interval else min(files, MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", limit)
-        return reader.parquet(folder).select(*columns)
+        fields = INPUT_TABLES[table]
+        raw, path = open_input(self.spark, source, table), locate(self.spark, source, table)
+        if may_follow and has_ids(raw, table) and Location(self.spark, path).is_folder():
+            kind = file_format(path)
+            reader = self._reader(raw.schema, Location(self.spark, path).file_count(f"*.{kind}"))
+            options = CSV_READ_OPTIONS if kind == "csv" else {}
+            return conform(reader.load(path, kind, **options), table).select(*fields)
+        newest = Location(self.spark, self._stage_new_rows(raw, table))
+        schema = StructType.fromDDL(struct_type(fields))
+        reader = self._reader(schema, newest.file_count(f"{_CUTS}/*.parquet"))
+        return reader.parquet(self.store.path(f"replay/*/{_CUTS}"))
 
     def run(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -115,30 +127,34 @@ class StreamJob:
 
         self.run(stream, handle, mode)
 
-    def _can_follow(self, path: str, rows: DataFrame) -> bool:
-        if path.rstrip("/").endswith((".csv", ".json", ".jsonl")):
-            return False
-        if not Location(self.spark, path).is_folder():
-            return False
-        return set(rows.dtypes) <= set(self.spark.read.parquet(path).dtypes)
-
-    def _stage_new_rows(self, rows: DataFrame, arrival_id: str) -> str:
-        """Append the rows above the highest staged id to ``replay``; return its newest folder."""
-        replay = self.append_table("replay")
-        loads = len(replay.batches())
-        staged_up_to = replay.read().agg(F.max(arrival_id)).collect()[0][0] if loads else None
-        if staged_up_to is not None:
-            rows = rows.where(f"{arrival_id} > {staged_up_to}")
+    def _reader(self, schema: StructType, files: int) -> DataStreamReader:
+        limit = math.inf if self._pace.interval else math.ceil(files / self._pace.batches)
+        reader = self.spark.readStream.schema(schema)
+        return reader.option("maxFilesPerTrigger", min(limit, MAX_FILES_PER_BATCH))
+
+    def _stage_new_rows(self, raw: DataFrame, table: str) -> str:
+        """Add the rows that ``replay`` lacks to it as one load; return its newest load's folder."""
+        replay, cuts = self.append_table("replay"), self._pace.batches
+        loads = [replay.folder(load) for load in replay.batches()]
+        taken = self.spark.read.parquet(*(f"{load}/{_CUTS}" for load in loads)) if loads else None
+        rows, folder = new_rows(raw, table, taken), replay.folder(len(loads))
         count = rows.count()
         if loads and not count:
-            return replay.folder(loads - 1)
-
-        wanted = math.ceil(count / self._pace.batches / _ROWS_PER_STAGED_FILE)
-        per_batch = max(1, min(wanted, self.spark.sparkContext.defaultParallelism))
-        replay.append(loads, rows.repartitionByRange(self._pace.batches * per_batch, arrival_id))
-        # A file stream takes the oldest files first, and these were written side by side.
-        Location(self.spark, replay.folder(loads)).date_files_by_name()
-        return replay.folder(loads)
+            return loads[-1]
+
+        cores = min(self.spark.sparkContext.defaultParallelism, MAX_FILES_PER_BATCH)
+        files = max(1, min(math.ceil(count / cuts / _ROWS_PER_STAGED_FILE), cores))
+        with scratch_scope(self.spark):
+            numbered = materialise(with_row_number(rows, "_place", list(INPUT_TABLES[table])[:1]))
+            # Replaces what an interrupted start may have left of this load.
+            write_table(rows.limit(0), f"{folder}/cuts")
+            # One after the other, because a file stream takes the oldest files first.
+            for cut in range(cuts):
+                first, last = (-(-edge * count // cuts) for edge in (cut, cut + 1))
+                batch = numbered.where(f"_place > {first} AND _place <= {last}").drop("_place")
+                write_table(batch.repartition(files), f"{folder}/cuts/cut-{cut}")
+        Location(self.spark, f"{folder}/_SUCCESS").touch()
+        return folder
 
 
 @contextmanager

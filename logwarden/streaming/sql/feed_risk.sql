@@ -3,14 +3,7 @@
 -- uses: feed_boosts
 WITH scores AS (
     SELECT * FROM feed_boosts JOIN feed_anomaly_scores USING (message_id, record_no)
-), frozen AS (
-    SELECT anomaly_score AS known, count(*) AS n, sum(n) OVER (ORDER BY anomaly_score) AS up_to
-    FROM anomaly_scores GROUP BY anomaly_score
 ), ranked_events AS (
-    SELECT *, if(known = anomaly_score, n, 0) AS equal,
-           least((coalesce(up_to, 0) - equal + (equal + 1) / 2)
-                 / (SELECT count(*) FROM access_log), 1) AS percentile
-    FROM scores ASOF LEFT JOIN frozen ON anomaly_score >= known
-    WHERE EXISTS (FROM access_log)
+{placed_events}
 )
 {rated_events}

@@ -1,68 +1,130 @@
-"""Rolling activity in Spark's own streaming state, for logs whose lateness is bounded.
+"""Windows and sessions that are published once and for good when a watermark closes them.
 
-State is evicted as the watermark passes, so it stays small and no stored table is read back. The
-price: a window is written only once it has closed, and events behind the watermark are dropped.
-``late_event_reconciliation`` tells how many that would be for a given allowance.
+The watermark is the greatest timestamp so far, less the allowed ``lateness``. Spark's own watermark
+would discard late rows unseen and hide what is still open, so these jobs keep their state in a
+table instead: each micro-batch merges with the intervals that the last one left open, which are few
+however long the stream runs. Every row ends up in exactly one closed, open or late interval.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import call
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logwarden.functions.dates import epoch_micros, in_utc, interval
-from logwarden.functions.sql import derive, named
-from logwarden.operators.activity import COUNT_EVENTS, SESSION_GAP
+from logwarden.functions.dates import interval
+from logwarden.functions.sql import derive, literal
+from logwarden.operators.activity import (
+    SESSION_GAP,
+    SESSION_KEYS,
+    WINDOW_KEYS,
+    extend_sessions,
+    extend_windows,
+)
 from logwarden.operators.history import ATTRIBUTABLE
 from logwarden.operators.standardise import standardise_log
-from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.inputs import Source
+from logwarden.sources.store import concurrently
 from logwarden.streaming.runner import Pace, StreamJob
 
+_EIGHT_BATCHES = Pace(batches=8)
+
+
+class _Intervals(NamedTuple):
+    """An interval closes, and a row is late, once the watermark reaches the time given as SQL."""
+
+    name: str
+    keys: tuple[str, ...]
+    extend: Callable[[DataFrame, DataFrame | None], DataFrame]
+    closes_at: str
+    late_at: str
+
+
+_HOURS = _Intervals(
+    "windows",
+    WINDOW_KEYS,
+    partial(extend_windows, hours=1, every_hours=1, all_held=True),
+    closes_at="window_end",
+    late_at="cast(date(timestamp) AS timestamp_ntz) + (hour(timestamp) + 1) * INTERVAL 1 HOUR",
+)
+_SESSIONS = _Intervals(
+    "sessions",
+    SESSION_KEYS,
+    extend_sessions,
+    closes_at=f"session_end + {interval(SESSION_GAP)}",
+    late_at="timestamp",
+)
+
 
 def stream_closed_windows(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = _EIGHT_BATCHES,
     lateness: str = "1 hour",
-    length: str = "1 hour",
-    slide: str | None = None,
 ) -> DataFrame:
-    """Append each account's activity per tumbling or sliding window, counting repeats once."""
-    job = StreamJob(spark, "closed_windows", output, pace)
-    windows = (
-        _distinct_events(job, source, lateness)
-        .groupBy("user_id", F.window("event_time", length, slide))
-        .agg(*named(**COUNT_EVENTS))
-    )
-    edges = named(window_start=in_utc("window.start"), window_end=in_utc("window.end"))
-    return _append_all(job, "windows", windows.select("user_id", *edges, *COUNT_EVENTS))
+    """Append each account's hourly counts to ``windows`` when the hour closes.
+
+    Rows for an hour that has already closed go to ``late_rows``. Returns the counts of all hours
+    with their ``state``: closed, open or late.
+    """
+    return _publish_when_closed(_HOURS, spark, source, output, pace, lateness)
 
 
 def stream_closed_sessions(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = _EIGHT_BATCHES,
     lateness: str = "1 hour",
 ) -> DataFrame:
-    """Append each session once no event can extend it any more, counting repeats once."""
-    job = StreamJob(spark, "closed_sessions", output, pace)
-    sessions = (
-        _distinct_events(job, source, lateness)
-        .groupBy("user_id", F.session_window("event_time", interval(SESSION_GAP)))
-        .agg(*named(session_start="min(timestamp)", session_end="max(timestamp)", **COUNT_EVENTS))
-    )
-    return _append_all(job, "sessions", sessions.drop("session_window"))
-
-
-def _distinct_events(job: StreamJob, source: Source, lateness: str) -> DataFrame:
-    """A watermark needs an instant, so the zone-less timestamp is read as UTC."""
-    events = standardise_log(job.read(source, "access_log")).where(ATTRIBUTABLE)
-    timed = derive(events, event_time=f"timestamp_micros({epoch_micros('timestamp')})")
-    return timed.withWatermark("event_time", lateness).dropDuplicates(["event_time", *LOG_FIELDS])
-
-
-def _append_all(job: StreamJob, name: str, closed: DataFrame) -> DataFrame:
-    table = job.append_table(name)
-    job.run_stateful(closed, table.has, table.append)
-    return table.read()
+    """Append each session to ``sessions`` once no timely event can extend it any more.
+
+    Rows at or behind the watermark go to ``late_rows`` and form sessions only among themselves.
+    Returns all sessions with their ``state``: closed, open or late.
+    """
+    return _publish_when_closed(_SESSIONS, spark, source, output, pace, lateness)
+
+
+def _publish_when_closed(
+    intervals: _Intervals,
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    pace: Pace,
+    lateness: str,
+) -> DataFrame:
+    job = StreamJob(spark, f"closed_{intervals.name}", output, pace)
+    closed, late_rows, progress = map(job.append_table, (intervals.name, "late_rows", "progress"))
+
+    def advance(batch: DataFrame, number: int) -> None:
+        # The interval of the greatest timestamp is always open, so these rows keep the watermark.
+        held = progress.read([number - 1]).where("state = 'open'") if number else None
+        before = _greatest(held, "watermark")
+        after = f"greatest({before}, {_greatest(batch, f'timestamp - INTERVAL {lateness}')})"
+        is_late = f"({intervals.late_at} <= {before}) IS TRUE"
+
+        def publish() -> None:
+            pending = held.drop("state", "watermark") if number else None
+            merged = intervals.extend(batch.where(f"NOT {is_late}"), pending)
+            state = f"if({intervals.closes_at} <= {after}, 'closed', 'open')"
+            stored = progress.append(number, derive(merged, state=state, watermark=after))
+            closed.append(number, stored.where("state = 'closed'").drop("watermark"))
+
+        concurrently(spark, call, (publish, lambda: late_rows.append(number, batch.where(is_late))))
+
+    # Which rows are late depends on the batches, so a run that ends cuts them by arrival order.
+    log = job.read(source, "access_log", may_follow=pace.interval is not None)
+    job.run(standardise_log(log).where(ATTRIBUTABLE), advance)
+
+    still_open = progress.read(progress.batches()[-1:]).where("state = 'open'").drop("watermark")
+    late = derive(intervals.extend(late_rows.read(), None), state="'late'")
+    result = reduce(DataFrame.unionByName, (closed.read(), still_open, late))
+    return result.select(*dict.fromkeys([*intervals.keys, "state", *result.columns]))
+
+
+def _greatest(rows: DataFrame | None, moment: str) -> str:
+    """The greatest value as a SQL constant, which is null without rows."""
+    text = None if rows is None else rows.selectExpr(f"string(max({moment}))").collect()[0][0]
+    return f"cast({literal(text)} AS timestamp_ntz)"

@@ -74,6 +74,11 @@ def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, when: C
     monkeypatch.setattr(owner, name, failing)
 
 
+def written_files(folder: Path) -> dict[str, list[Path]]:
+    """The data files of each table. Spark names them anew in every write."""
+    return {table.name: sorted(table.rglob("part-*")) for table in folder.iterdir()}
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)

@@ -2,9 +2,9 @@ from datetime import datetime
 
 from logwarden.operators.evaluation import with_label
 from logwarden.plans.audit_data import AuditData
+from logwarden.plans.frozen import FrozenHistory
 from logwarden.plans.quality import monthly_retrain_backtest
 from logwarden.sources.store import Store
-from logwarden.streaming.frozen import FrozenHistory
 from tests.support import keyed, rows_of
 from tests.tables import awkward_rows, event, random_events, write_inputs
 

@@ -42,4 +42,25 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, mo
         expected = {key: value for key, value in expected.items() if key not in removals}
         expected |= dict.fromkeys(upserts, batch)
         assert keyed(table.read(), "key", "value") == expected
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert len(list(tmp_path.glob("data/*/*_whole"))) == 1
+
+
+def test_an_uncommitted_attempt_stays_invisible_after_its_batch_succeeds(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], partition="id % 2")
+    table.apply(0, spark.range(50, 52))
+    for marker in tmp_path.glob("commits/0/*"):
+        marker.unlink()
+
+    table.apply(0, spark.range(1))
+
+    assert list(keyed(table.read(), "id")) == [0]
+
+
+def test_rewriting_a_partition_that_becomes_empty_brings_no_row_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "CHANGES_PER_SNAPSHOT", 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], partition="id % 2")
+    table.apply(0, spark.range(2))
+
+    table.apply(1, spark.range(0), removals=spark.range(1), partitions=[0])
+
+    assert list(keyed(table.read(), "id")) == [1]

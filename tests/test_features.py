@@ -6,7 +6,7 @@ import pytest
 
 from logwarden.operators import features
 from logwarden.operators.baselines import build_role_baselines, build_user_baselines
-from logwarden.operators.features import ExpectedSystems, first_access_ids
+from logwarden.operators.features import ExpectedSystems, first_accesses
 from logwarden.operators.profiles import standardise_profiles
 from logwarden.operators.scaling import apply_scaling, fit_scaling
 from logwarden.operators.standardise import standardise_log
@@ -77,7 +77,7 @@ def test_the_first_access_goes_by_time_then_by_id(spark):
         event(7, user_id=None, timestamp=None),
         event(8, user_id=None, timestamp=None),
     ]
-    firsts = first_access_ids(frame(spark, "access_log", events))
+    firsts = first_accesses(frame(spark, "access_log", events))
     assert sorted(keyed(firsts, "event_id")) == [-4, 2, 6, 7]
 
 

@@ -9,6 +9,7 @@ from logwarden.operators.standardise import standardise_log
 from logwarden.plans.baselining import incremental_baselines
 from logwarden.plans.ingestion import upsert_profiles
 from logwarden.sources.batch_tables import KeyedTable
+from logwarden.sources.inputs import Inputs
 from logwarden.sources.store import Store
 from tests.support import (
     Stopped,
@@ -19,7 +20,15 @@ from tests.support import (
     frame,
     keyed,
 )
-from tests.tables import MONDAY, profile, random_events, update, write_inputs
+from tests.tables import (
+    MONDAY,
+    event,
+    profile,
+    random_events,
+    update,
+    write_inputs,
+    write_plain_log,
+)
 
 
 def test_a_late_or_repeated_update_never_undoes_a_newer_one(spark, tmp_path):
@@ -64,3 +73,17 @@ def test_overlapping_replays_after_a_stop_count_every_event_once(spark, tmp_path
     for replay in ("event_id BETWEEN 50 AND 150", "event_id > 150", "true"):
         baselines.merge(log.where(replay))
     assert keyed(baselines.read(), "user_id", "log_rows") == counted(log)
+
+
+def test_nightly_logs_without_ids_are_each_merged_once(spark, tmp_path):
+    def merge(name, user_id, count):
+        log = write_plain_log(tmp_path / name, [event(0, user_id=user_id)] * count)
+        merged = incremental_baselines(spark, Inputs(access_log=log), f"{tmp_path}/out", batches=1)
+        return keyed(merged, "user_id", "total_events")
+
+    assert merge("night1.csv", "a", 10) == {"a": 10}
+    assert merge("night2.csv", "b", 8) == merge("night1.csv", "a", 10) == {"a": 10, "b": 8}
+    assert merge("night1.csv", "c", 2) == {"a": 10, "b": 8, "c": 2}
+    with pytest.raises(ValueError, match="event_id in every run or in none"):
+        numbered = write_inputs(tmp_path / "numbered", access_log=[event(1)])
+        incremental_baselines(spark, numbered, f"{tmp_path}/out")

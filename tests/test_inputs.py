@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -52,12 +53,15 @@ def test_tenure_follows_the_as_of_date(spark, tmp_path):
     assert keyed(profiles, "user_id", "tenure_months") == {"u1": 1.5}
 
 
-def test_two_plain_csv_files_are_enough(spark, tmp_path):
-    """No event ids and no department table: rows are numbered and default expectations apply."""
+def test_plain_csv_files_are_enough_but_none_may_be_missing(spark, tmp_path):
     records = [RECORD.format(resource) for resource in ("HRIS", "Data_Lake", "HRIS")]
     (tmp_path / "log.csv").write_text("\n".join([LOG_HEADER, *records]))
     write_csv(frame(spark, "user_profiles", [profile("u1")]), f"{tmp_path}/people.csv")
     source = Inputs(access_log=f"{tmp_path}/log.csv", user_profiles=f"{tmp_path}/people.csv")
+    with pytest.raises(FileNotFoundError, match="dept_resources"):
+        baselining.event_features(spark, source)
+    (tmp_path / "systems.csv").write_text("department,resource\nLegal,Data_Lake")
+    source = replace(source, dept_resources=f"{tmp_path}/systems.csv")
 
     features = baselining.event_features(spark, source).orderBy("event_id").collect()
 
@@ -109,8 +113,14 @@ def test_csv_exports_read_back_unchanged(spark, tmp_path):
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     (stored,) = materialise(spark.range(1).coalesce(1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in stored
+
+    assert spark.conf.get("spark.checkpoint.dir") in stored
+
+
+def test_a_month_is_one_file_however_many_tasks_hold_its_few_rows(spark, tmp_path):
+    events = spark.range(600).repartition(6).selectExpr("'2026-0' || id % 5 AS year_month", "id")
+
+    assert len(Store(spark, str(tmp_path)).write_by_month("log", events).inputFiles()) == 5
 
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):

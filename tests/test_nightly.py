@@ -1,18 +1,25 @@
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from logwarden.plans.detection import score_events
+from logwarden.plans.detection import score_events, score_new_batch
 from logwarden.plans.nightly import STAGES, nightly_audit_run
+from logwarden.sources.batch_tables import AppendTable
 from logwarden.sources.inputs import Inputs
 from logwarden.sources.store import Store
-from tests.support import Stopped, assert_same_rows, defined_rows, duckdb_over, fail_once, keyed
-from tests.tables import event, write_inputs
-
-
-def written_files(folder):
-    """The data files of each table. Spark names them anew in every write."""
-    return {table.name: sorted(table.rglob("part-*")) for table in folder.iterdir()}
+from logwarden.streaming import live_feed
+from logwarden.streaming.runner import Pace
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    defined_rows,
+    duckdb_over,
+    fail_once,
+    keyed,
+    written_files,
+)
+from tests.tables import deliver, element, event, message, write_inputs
 
 
 def rewritten(folder, before):
@@ -69,6 +76,64 @@ def test_output_of_another_date_does_not_count_as_finished(spark, awkward_inputs
         nightly_audit_run(spark, awkward_inputs, str(output), date(2027, 1, 1), ("role_baselines",))
 
 
+def test_streams_start_from_a_run_without_any_log(spark, sample_inputs, resumed_run, tmp_path):
+    history, before = resumed_run[0], written_files(resumed_run[0])
+    feed_only = Inputs(api_messages=f"{sample_inputs}/api_messages.parquet")
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
+
+    for job in (live_feed.stream_alerts, live_feed.stream_dlp_audit):
+        assert job(spark, feed_only, str(tmp_path), Pace(batches=1), str(history)).count()
+
+    audit_log, queue = (
+        AppendTable(spark, f"{tmp_path}/dlp_audit/{name}").read()
+        for name in ("audit_log", "review_queue")
+    )
+    assert written_files(history) == before
+    assert queue.count()
+    assert_same_rows(queue, audit_log.where("dlp_action = 'QUARANTINE'"))
+    assert timedelta() < audit_log.first().dlp_evaluated_at - started < timedelta(minutes=10)
+
+
+def test_a_new_batch_needs_only_a_complete_history(spark, awkward_inputs, resumed_run, tmp_path):
+    history, before = resumed_run[0], written_files(resumed_run[0])
+    uploads_only = Inputs(landing_files=f"{awkward_inputs}/landing_files.parquet")
+    uploaded = defined_rows(duckdb_over(awkward_inputs), "ingest_csv_logs")
+
+    assert score_new_batch(spark, uploads_only, history=str(history)).count() == len(uploaded)
+    assert written_files(history) == before
+
+    for table in before.keys() - {"forest_nodes"}:
+        (tmp_path / table).symlink_to(history / table)
+    with pytest.raises(FileNotFoundError, match="lacks forest_nodes"):
+        score_new_batch(spark, uploads_only, history=str(tmp_path))
+
+
+def test_the_handover_waits_for_a_finished_run_and_loses_nothing(spark, resumed_run, tmp_path):
+    changeover, second = datetime(2026, 5, 16), f"{tmp_path}/second"
+    second_inputs = write_inputs(tmp_path / "in", access_log=[event(1, user_id="hired")])
+    early, due = (
+        message(number, [element(user_id="hired")]) | {"received_at": changeover - lead}
+        for number, lead in ((1, timedelta(microseconds=1)), (2, timedelta()))
+    )
+
+    def run(*messages):
+        feed = Inputs(api_messages=deliver(tmp_path / "feed", "api_messages", list(messages)))
+        runs = str(resumed_run[0]), second
+        return live_feed.stream_nightly_handover(
+            spark, feed, f"{tmp_path}/out", Pace(batches=1), *runs, changeover
+        )
+
+    nightly_audit_run(spark, second_inputs, second, stages=("ingest_access_log",))
+    assert run(early).count() == 1
+    with pytest.raises(StreamingQueryException, match="has not finished standard_profiles"):
+        run(due)
+    nightly_audit_run(spark, second_inputs, second)
+
+    scores = run(early, due)
+    shown = scores.select("message_id", "run_no", "total_events", "is_first_time_resource")
+    assert sorted(map(tuple, shown.collect())) == [(1, 1, None, 1), (2, 2, 1, 0)]
+
+
 def test_a_first_stage_can_run_alone(spark, sample_inputs):
     report = nightly_audit_run(spark, sample_inputs, stages=("ingest_user_profiles",))
     assert keyed(report, "stage", "stage_no") == {"ingest_user_profiles": 2}

@@ -7,8 +7,9 @@ import pytest
 from logwarden.functions.sql import stage_break
 from logwarden.operators.narratives import with_narrative
 from logwarden.operators.policy import with_decision
-from logwarden.plans import baselining, exploration, investigation
+from logwarden.plans import baselining, enforcement, exploration, investigation
 from logwarden.plans.audit_data import AuditData
+from logwarden.sources.store import Store
 
 JIT_METHOD_LIMIT = 8_000
 
@@ -42,6 +43,37 @@ def test_features_need_no_window_no_python_and_no_unused_column(spark, sample_in
     assert not re.search(r"Window|Python|Cartesian|NestedLoop|username|source_ip", plan)
 
 
+def test_features_shuffle_the_log_once_even_without_broadcasts(strained_spark, sample_inputs):
+    data = AuditData(strained_spark, sample_inputs)
+    node = data.add_features(data.log)._jdf.queryExecution().executedPlan().initialPlan()
+    above_the_log = []
+    while node.children().size():
+        above_the_log.append(node.nodeName())
+        node = node.children().head()
+
+    assert "time_classification" in node.toString()
+    assert above_the_log.count("Exchange") == 1
+
+
+def test_ranking_reads_stored_scores_and_does_not_walk_the_forest_again(
+    spark, sample_inputs, plan_of
+):
+    plan = plan_of(AuditData(spark, sample_inputs).scored_in_full(Store(spark)))
+
+    assert not re.search("Python|access_log", plan)
+
+
+def test_the_rule_ranking_joins_only_exports(spark, sample_inputs, plan_of):
+    plan = plan_of(enforcement.dlp_rule_ranking(spark, sample_inputs), "simple")
+
+    assert re.search(r"Filter .*export_data.*\n.*FileScan parquet \[event_id", plan)
+
+
+def test_feature_reports_use_built_in_aggregates_on_all_tasks(spark, sample_inputs, plan_of):
+    for job in (exploration.approx_feature_quartiles, exploration.feature_importance):
+        assert not re.search("Coalesce|Arrow|Python", plan_of(job(spark, sample_inputs)))
+
+
 def test_trailing_activity_shuffles_the_log_once(spark, sample_inputs, plan_of):
     plan = plan_of(baselining.trailing_user_activity(spark, sample_inputs), "simple")
     assert plan.count("Exchange") == 1

@@ -86,3 +86,18 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch)
     assert load(1, 2, 3) == load(1, 2, 3) == [1, 2, 3]
     quarantine = AppendTable(spark, f"{tmp_path}/out/csv_log/quarantine").read()
     assert keyed(quarantine, "origin_id", "record_no") == {1: 2, 2: 2, 3: 2}
+
+
+def test_new_content_under_an_old_name_is_loaded_and_an_untouched_file_is_not(spark, tmp_path):
+    export = tmp_path / "uploads" / "log" / "export [1].csv"
+    export.parent.mkdir(parents=True)
+
+    def load():
+        source = Inputs(upload_folder=f"{tmp_path}/uploads")
+        events = ingestion.ingest_csv_logs(spark, source, f"{tmp_path}/out")
+        return sorted(row.user_id for row in events.collect())
+
+    export.write_text(ONE_GOOD_ONE_BAD)
+    assert load() == ["u1"]
+    export.write_text(ONE_GOOD_ONE_BAD.replace("u1", "u2"))
+    assert load() == load() == ["u1", "u2"]
