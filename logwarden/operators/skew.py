@@ -67,10 +67,10 @@ def on_all_cores(table: DataFrame, key: str = "event_id") -> DataFrame:
     return table if has_enough else table.repartition(cores, key)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, overhead_per_row: int = 0) -> bool:
     """Measure the table's size as in-memory rows; compressed file sizes say little about that."""
     limit = broadcast_bytes(table.sparkSession)
-    sizes = [str(8 * (len(table.columns) + 1))]
+    sizes = [str(8 * (len(table.columns) + 1) + overhead_per_row)]
     for name, sql_type in table.dtypes:
         if sql_type.startswith(("string", "binary", "array", "map", "struct")):
             sizes.append(f"coalesce(octet_length(string({identifier(name)})), 0)")
