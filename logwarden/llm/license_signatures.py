@@ -203,7 +203,7 @@ _PERMISSIVE_NAMES = (
     ("x11", "x11", f"x11 {_LICENSE}"),
     ("isc", "isc", f"isc {_LICENSE}d?"),
     ("apache-2.0", "apache", f"apache (?:software |public )?{_LICENSE} {_VERSION}2(?: 0)?"),
-    ("apache-2.0", "apache apache2", f"apache ?v?2(?: 0)? {_LICENSE}d?"),
+    ("apache-2.0", "apache apache2", f"apache(?: v?)?2(?: 0)? {_LICENSE}d?"),
     ("apache-1.1", "apache", f"apache (?:software )?{_LICENSE} {_VERSION}1 1"),
     ("apache", "apache", f"apache (?:software |public )?{_LICENSE}"),
     ("0bsd", "bsd 0bsd", "bsd zero clause|zero clause bsd|0bsd"),
