@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.sql import inline, named, struct
-from logwarden.operators.skew import Lookup, fits_broadcast
+from logwarden.operators.skew import Lookup, fits_broadcast, in_fewer_tasks
 from logwarden.sources.store import materialise
 
 
@@ -68,18 +68,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _as_edges(links: DataFrame) -> DataFrame:
-    return links.where("a != b").select(*named(high="greatest(a, b)", low="least(a, b)")).distinct()
+    edges = links.where("a != b").select(*named(high="greatest(a, b)", low="least(a, b)"))
+    return in_fewer_tasks(edges.distinct())
 
 
 def _with_smallest_neighbour(edges: DataFrame, end: str, small: bool) -> DataFrame:
     neighbours = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
-    return Lookup(neighbours, [end], small).attach(edges)
+    return Lookup(in_fewer_tasks(neighbours), [end], small).attach(edges)
 
 
 def _large_star(edges: DataFrame, small: bool) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     joined = _with_smallest_neighbour(edges, "low", small)
-    return joined.selectExpr("high", "coalesce(smallest, low) AS low").distinct()
+    return in_fewer_tasks(joined.selectExpr("high", "coalesce(smallest, low) AS low").distinct())
 
 
 def _small_star(edges: DataFrame, small: bool) -> DataFrame:
@@ -95,4 +96,4 @@ def _all_stars(edges: DataFrame) -> bool:
         .groupBy("node")
         .agg(*named(degree="count(*)", is_leaf="bool_or(is_leaf)"))
     )
-    return nodes.where("is_leaf AND degree > 1").isEmpty()
+    return in_fewer_tasks(nodes).where("is_leaf AND degree > 1").isEmpty()

@@ -10,6 +10,8 @@ from logwarden.functions.sql import derive, first_match, identifier, literals, n
 from logwarden.schemas import EVENT_ID_COLUMNS
 from logwarden.session import broadcast_bytes, hot_group_rows, split_count
 
+_NARROW_PARTITIONS_PER_TASK = 16
+
 
 def key_hash(keys: Sequence[str]) -> str:
     """SQL for a 64-bit hash of the columns."""
@@ -67,6 +69,17 @@ def on_all_cores(table: DataFrame, key: str = "event_id") -> DataFrame:
     return table if has_enough else table.repartition(cores, key)
 
 
+def in_fewer_tasks(ids: DataFrame) -> DataFrame:
+    """Give each task several shuffle partitions of a table of ids, but still use every core.
+
+    The number of shuffle partitions is chosen for wide rows, and would cut such a table into
+    crumbs.
+    """
+    spark = ids.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _NARROW_PARTITIONS_PER_TASK
+    return ids.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 def fits_broadcast(table: DataFrame, overhead_per_row: int = 0) -> bool:
     """Measure the table's size as in-memory rows; compressed file sizes say little about that."""
     limit = broadcast_bytes(table.sparkSession)
