@@ -116,10 +116,10 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of the others."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    split = with_unrepeated_text(docs, "kept_text").select(
-        "doc_id", count_matches("text", WORD).alias("n_words"), words("kept_text").alias("kept")
-    )
-    return split.selectExpr(
+    split = with_unrepeated_text(docs, "kept_text").withColumn("kept", words("kept_text"))
+    is_whole = F.col("kept_text") == F.col("text")
+    n_words = F.when(is_whole, F.size("kept")).otherwise(count_matches("text", WORD))
+    return split.withColumn("n_words", n_words).selectExpr(
         "doc_id",
         "n_words",
         "n_words - size(kept) AS n_removed",

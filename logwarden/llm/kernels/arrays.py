@@ -1,7 +1,7 @@
 """Moving between Arrow batches and flat NumPy arrays, and hashing words."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,25 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word between ASCII whitespace, text after text, and each text's count."""
-    split = [text.split() for text in texts]
-    counts = np.fromiter(map(len, split), np.int64, len(split))
-    hashes = map(xxh3_64_intdigest, chain.from_iterable(split))
-    return np.fromiter(hashes, np.uint64, counts.sum()), counts
+    """A hash of every word between ASCII whitespace, text after text, and each text's count.
+
+    A word of up to sixteen bytes is fixed by its length and its first and last eight bytes, which
+    are read as two numbers. Only the rare longer words are hashed one by one.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == ord(" ")) | (data - ord("\t") < 5)
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", joined, strides=(1,))
+    spare_bits = 8 * np.maximum(8 - lengths, 0).view(np.uint64)
+    head, tail = (eight_bytes_at[at] << spare_bits for at in (starts, np.maximum(ends - 8, starts)))
+    hashes = scramble(scramble(head + lengths.view(np.uint64) * GOLDEN) + tail)
+    long = np.flatnonzero(lengths > 16)
+    bounds = zip(starts[long].tolist(), ends[long].tolist())
+    hashes[long] = np.fromiter((xxh3_64_intdigest(joined[a:b]) for a, b in bounds), np.uint64)
+    return hashes, np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from xxhash import xxh3_128_digest
 
 from logwarden.llm.kernels.arrays import (
     bounded,
+    byte_strings,
     gram_hashes,
     lists,
     offsets_of,
@@ -26,6 +27,15 @@ _EXCERPT_SUFFIXES = 4096
 _SPACED_WORD = re.compile(rb"\S+\s*")
 
 
+def level_depths(depth: int) -> list[int]:
+    """The number of words from the root to each level of the tree.
+
+    Most suffixes part within a few words and the rest run on together, so edges lengthen with
+    depth.
+    """
+    return [words for words in (1, 2, 4, 8) if words < depth] + [depth]
+
+
 def mark_anchors(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """Rows (doc_id, text) as (doc_id, content, n_words, bytes, anchors).
 
@@ -34,7 +44,7 @@ def mark_anchors(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.R
     (anchor, start, count) stands for several. ``recurs`` says that the anchor occurs at two places
     among them, as in a text that repeats itself.
     """
-    choices = max(1, 2 * depth // 5)
+    choices = max(1, depth // 2)
     for batch in bounded(batches, "text", _BATCH_BYTES):
         texts = utf8(batch["text"])
         hashes, n_words = word_hashes(texts)
@@ -107,8 +117,7 @@ def repeats_in_subtrees(group: pa.Table, depth: int) -> pa.Table:
     """Every leaf below a deep internal node except the earliest, which is named as its source."""
     leaves = group["leaves"].combine_chunks()
     counts = pc.list_value_length(leaves).to_numpy()
-    words = pc.split_pattern(group["path"].combine_chunks(), " ").flatten().dictionary_encode()
-    nodes = np.repeat(deep_nodes(words.indices.to_numpy().reshape(-1, depth), counts), counts)
+    nodes = np.repeat(deep_nodes(_edge_labels(group["path"], depth), counts), counts)
 
     doc_id, start = (field.to_numpy()[nodes >= 0] for field in leaves.flatten().flatten())
     nodes = nodes[nodes >= 0]
@@ -125,15 +134,15 @@ def repeats_in_subtrees(group: pa.Table, depth: int) -> pa.Table:
 
 
 def deep_nodes(paths: np.ndarray, leaf_counts: np.ndarray) -> np.ndarray:
-    """The internal node that each path (a row of word numbers) ends in, or -1 if it ends in a leaf.
+    """The internal node that each path (a row of edge labels) ends in, or -1 if it ends in a leaf.
 
     The tree is built from the root down, a level at a time (Giegerich, Kurtz and Stoye, "Efficient
     Implementation of Lazy Suffix Trees", 2003). Each node's suffixes are divided among its children
-    by their next word, and a child with a single suffix is a leaf that needs no more work.
+    by their next label, and a child with a single suffix is a leaf that needs no more work.
     """
     active, nodes = np.arange(len(paths)), np.zeros(len(paths), np.int64)
-    for next_words in paths.T:
-        _, children = np.unique(nodes << 32 | next_words[active], return_inverse=True)
+    for labels in paths.T:
+        _, children = np.unique(nodes << 32 | labels[active], return_inverse=True)
         is_internal = (np.bincount(children, leaf_counts[active]) > 1)[children]
         active, nodes = active[is_internal], children[is_internal]
     reached = np.full(len(paths), -1)
@@ -153,6 +162,15 @@ def without_spans(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Ar
     return shortened.view(pa.string())
 
 
+def _edge_labels(paths: pa.ChunkedArray, depth: int) -> np.ndarray:
+    """For each path, a number for its words between every two levels; equal words, equal number."""
+    data = np.frombuffer(b" ".join([b"", *utf8(paths)]), np.uint8)
+    depths = level_depths(depth)
+    cuts = np.flatnonzero(data == ord(" ")).reshape(-1, depth)[:, [0, *depths[:-1]]]
+    labels = byte_strings(np.append(cuts, len(data)), data).dictionary_encode()
+    return labels.indices.to_numpy().reshape(-1, len(depths))
+
+
 def _covered(size: int, starts: list[int], lengths: list[int]) -> np.ndarray:
     opened = np.bincount(starts, minlength=size + 1)
     closed = np.bincount(np.add(starts, lengths), minlength=size + 1)

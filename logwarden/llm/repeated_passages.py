@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.kernels import suffix_trees
-from logwarden.llm.tables import join_facts, settle, unused_name
+from logwarden.llm.tables import join_facts, later_copies, settle, unused_name
 from logwarden.session import split_count
+from logwarden.sources.store import Store, scratch_scope
 
 _ANCHORED = (
     "doc_id long, content binary, n_words long, bytes long, "
@@ -36,6 +37,9 @@ _EXCERPTS = "doc_id long, start int, excerpt binary"
 _SUFFIXES = "path binary, leaves array<struct<doc_id: long, start: int>>"
 _LATER_LEAVES = "doc_id long, start int, source_id long, source_start int"
 _LEAF_BYTES = 32
+_SMALL_SUBTREE_BYTES = 256 << 10
+# One wave shuffles suffixes of at most this many times the bytes of all texts.
+_WAVE_TO_CORPUS = 2
 
 
 @dataclass(frozen=True)
@@ -54,15 +58,16 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     with different sources may overlap.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    anchored = settle(_each_batch(texts, suffix_trees.mark_anchors, _ANCHORED, search))
-    copies, set_aside = _exact_copies(anchored)
-    originals = join_facts(anchored, set_aside, ["doc_id"], "left_anti")
-    excerpts = settle(_possible_repeats(texts, originals, search))
-
-    corpus_bytes = anchored.selectExpr("sum(bytes)").first()[0] or 1
-    passages = _chain(_later_leaves(excerpts, corpus_bytes, search), search.min_words)
-    whole = copies.where(F.col("n_words") >= search.min_words)
-    return passages.union(whole.selectExpr("doc_id", "0", "n_words", "source_id", "0"))
+    found = Store(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        anchored = settle(_each_batch(texts, suffix_trees.mark_anchors, _ANCHORED, search))
+        corpus_bytes = anchored.selectExpr("sum(bytes)").first()[0] or 1
+        copies, set_aside = _exact_copies(anchored)
+        copies = found.write("copies", copies.where(F.col("n_words") >= search.min_words))
+        originals = join_facts(anchored, set_aside, ["doc_id"], "left_anti")
+        suffixes = settle(_possible_repeats(texts, originals, search), found.path("suffixes"))
+    passages = _chain(_later_leaves(suffixes, corpus_bytes, search), search.min_words)
+    return passages.union(copies.selectExpr("doc_id", "0", "n_words", "first_id", "0"))
 
 
 def with_unrepeated_text(
@@ -100,47 +105,51 @@ def _each_batch(rows: DataFrame, step: Callable, schema: str, search: RepeatSear
 
 
 def _exact_copies(anchored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Later copies of a whole text with their ``source_id``, and all ids that the trees skip."""
+    """Later copies of a whole text with their ``first_id``, and all ids that the trees skip."""
     catalogue = settle(
         anchored.groupBy("doc_id").agg(
             F.when(F.min("content") == F.max("content"), F.min("content")).alias("content"),
             F.min("n_words").alias("n_words"),
         )
     )
-    firsts = catalogue.groupBy("content").agg(
-        F.min("doc_id").alias("source_id"), F.count("*").alias("n")
-    )
-    copies = settle(catalogue.join(firsts.where("n > 1"), "content").where("doc_id != source_id"))
-    return copies, copies.select("doc_id").union(catalogue.where("content IS NULL").select("doc_id"))
+    copies, ambiguous = later_copies(catalogue), catalogue.where("content IS NULL")
+    return copies, copies.select("doc_id").union(ambiguous.select("doc_id"))
 
 
 def _possible_repeats(texts: DataFrame, anchored: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The excerpts that hold every suffix whose anchor is not its own alone."""
+    """Every suffix whose anchor is not its own alone: ``path``, ``leaves``, ``prefix``, ``load``.
+
+    Neighbouring paths overlap in all but one word, so they compress to a fraction when stored.
+    """
     anchors = anchored.select("doc_id", F.inline("anchors"))
     counted = anchors.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS n"))
     shared = settle(counted.where("n > 1").select("anchor"))
-    runs = join_facts(anchors, shared, ["anchor"], "left_semi").groupBy("doc_id")
+    runs = anchors.join(shared.hint("shuffle_hash"), "anchor", "left_semi").groupBy("doc_id")
     wanted = settle(
         runs.agg(F.collect_set(F.struct("start", "count")).alias("runs")).selectExpr(
             "doc_id", "runs.start AS starts", "runs.count AS counts"
         )
     )
     chosen = join_facts(texts, wanted, ["doc_id"], "inner")
-    return _each_batch(chosen, suffix_trees.cut_excerpts, _EXCERPTS, search).distinct()
+    excerpts = _each_batch(chosen, suffix_trees.cut_excerpts, _EXCERPTS, search).distinct()
+    return _each_batch(excerpts, suffix_trees.list_suffixes, _SUFFIXES, search).withColumns(
+        {"prefix": _prefix(1), "load": F.length("path") + _LEAF_BYTES * F.size("leaves")}
+    )
 
 
-def _later_leaves(excerpts: DataFrame, corpus_bytes: int, search: RepeatSearch) -> DataFrame:
-    """Build all subtrees, in waves that each shuffle about as many bytes as the corpus has."""
+def _later_leaves(suffixes: DataFrame, corpus_bytes: int, search: RepeatSearch) -> DataFrame:
+    """Build all subtrees, in waves that bound the shuffle however much of the corpus repeats."""
     depth, repeats_in_subtrees = search.min_words, suffix_trees.repeats_in_subtrees
 
     def build(group: pa.Table) -> pa.Table:
         return repeats_in_subtrees(group, depth)
 
-    suffix_bytes = depth * (excerpts.selectExpr("sum(length(excerpt))").first()[0] or 1)
-    waves = math.ceil(suffix_bytes / corpus_bytes)
-    groups = max(math.ceil(suffix_bytes / search.group_bytes), split_count(excerpts.sparkSession))
-    suffixes = _each_batch(excerpts, suffix_trees.list_suffixes, _SUFFIXES, search)
-    grouped = _with_prefixes(suffixes, search).selectExpr(
+    first_words = settle(suffixes.groupBy("prefix").agg(F.sum("load").alias("load")))
+    total = first_words.selectExpr("sum(load)").first()[0] or 1
+    waves = math.ceil(total / (_WAVE_TO_CORPUS * corpus_bytes))
+    groups = max(math.ceil(total / search.group_bytes), split_count(suffixes.sparkSession))
+    limit = min(search.group_bytes // 2, max(2 * total // groups, _SMALL_SUBTREE_BYTES))
+    grouped = _lengthen_prefixes(suffixes, first_words, depth, limit).selectExpr(
         f"pmod(prefix, {groups}) AS group", "path", "leaves"
     )
     in_waves = (grouped.where(f"group % {waves} = {wave}") for wave in range(waves))
@@ -148,29 +157,31 @@ def _later_leaves(excerpts: DataFrame, corpus_bytes: int, search: RepeatSearch)
     return reduce(DataFrame.union, built)
 
 
-def _with_prefixes(suffixes: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Add the hash of a ``prefix`` long enough that its suffixes fill under half a group.
+def _lengthen_prefixes(
+    rows: DataFrame, first_words: DataFrame, depth: int, limit: int
+) -> DataFrame:
+    """Lengthen each suffix's ``prefix`` until the suffixes that share it load at most ``limit``.
 
-    Crowded prefixes double in length. One that is still crowded at full depth is a single node, so
-    its leaves can be spread over all groups as long as the earliest one goes with each part.
+    A prefix that is still crowded at full depth is a single node, so its leaves can be spread over
+    all groups as long as the earliest one goes with each part.
     """
-
-    def prefix(words: int) -> Column:
-        return F.xxhash64(F.substring_index(F.col("path").cast("string"), " ", words))
-
-    load = F.sum(F.length("path") + _LEAF_BYTES * F.size("leaves"))
-    is_crowded = (2 * load > search.group_bytes).alias("is_crowded")
-    rows, words = suffixes.withColumn("prefix", prefix(1)), 1
-    while True:
-        crowded = settle(rows.groupBy("prefix").agg(is_crowded).where("is_crowded"))
-        if crowded.isEmpty():
-            return rows
-        rows = join_facts(rows, crowded, ["prefix"], "left")
-        if words >= search.min_words:
-            break
-        words *= 2
-        lengthened = F.when(F.col("is_crowded"), prefix(words)).otherwise(F.col("prefix"))
-        rows = rows.select("path", "leaves", lengthened.alias("prefix"))
+    lengths = suffix_trees.level_depths(depth)
+    is_crowded = F.col("load") > limit
+    crowded = settle(
+        join_facts(rows, first_words.where(is_crowded), ["prefix"], "left_semi")
+        .select("load", F.posexplode(F.array(*map(_prefix, lengths))).alias("level", "prefix"))
+        .groupBy("level", "prefix")
+        .agg(F.sum("load").alias("load"))
+        .where(is_crowded)
+    )
+    levels = crowded.selectExpr("coalesce(max(level) + 1, 0)").first()[0]
+    for level in range(levels):
+        marks = crowded.where(f"level = {level}").selectExpr("prefix", "true AS is_crowded")
+        rows = join_facts(rows.select("path", "leaves", "prefix"), marks, ["prefix"], "left")
+        longer = _prefix(lengths[min(level + 1, len(lengths) - 1)])
+        rows = rows.withColumn("prefix", F.coalesce(F.when(F.col("is_crowded"), longer), "prefix"))
+    if levels < len(lengths):
+        return rows
 
     nodes = rows.where("is_crowded").groupBy("path")
     earliest = settle(nodes.agg(F.min(F.array_min("leaves")).alias("earliest")))
@@ -181,6 +192,10 @@ def _with_prefixes(suffixes: DataFrame, search: RepeatSearch) -> DataFrame:
     )
 
 
+def _prefix(words: int) -> Column:
+    return F.xxhash64(F.substring_index(F.col("path").cast("string"), " ", words))
+
+
 def _chain(leaves: DataFrame, depth: int) -> DataFrame:
     """Join leaves that follow each other, in the document and in their source, into passages."""
     along = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start")

@@ -5,24 +5,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.sql import identifier
+from logwarden.functions.sql import identifier, named
 from logwarden.operators.skew import fits_broadcast
-from logwarden.sources.store import materialise
+from logwarden.sources.store import scratch_path, write_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of texts are copied several times outside the heap on their way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+# What a row costs in a broadcast hash table beyond its own bytes; most of it, for rows of ids.
+_HASH_ENTRY_BYTES = 48
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Store the rows in the shared scratch folder and let Spark free the shuffles that made them.
 
     A job of several steps then needs the disk of its largest step, not of all steps together.
     """
-    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialise(rows)
+    with _step_settings(rows.sparkSession):
+        return write_table(rows, path or scratch_path(rows.sparkSession))
 
 
 def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -30,11 +36,21 @@ def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
 
     The columns of ``texts`` keep their order.
     """
-    hinted = facts.hint("broadcast") if fits_broadcast(facts) else facts
+    hinted = facts.hint("broadcast") if fits_broadcast(facts, _HASH_ENTRY_BYTES) else facts
     joined = texts.join(hinted, list(keys), how)
     return joined.selectExpr(*map(identifier, dict.fromkeys(texts.columns + joined.columns)))
 
 
+def later_copies(catalogue: DataFrame) -> DataFrame:
+    """The stored rows whose ``content`` a smaller ``doc_id`` has too, with that id as ``first_id``.
+
+    The firsts are stored before the join, so that Spark is free to split a huge group of copies.
+    """
+    contents = catalogue.groupBy("content").agg(*named(first_id="min(doc_id)", last="max(doc_id)"))
+    firsts = settle(contents.where("first_id < last").drop("last"))
+    return settle(join_facts(catalogue, firsts, ["content"], "inner").where("doc_id != first_id"))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -43,15 +59,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Of several threads, only the one that changed a setting puts it back."""
+    current = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+    changed = {key: value for key, value in current.items() if value != _STEP_SETTINGS[key]}
+    for key in changed:
+        spark.conf.set(key, _STEP_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in changed.items():
+            spark.conf.set(key, value)
