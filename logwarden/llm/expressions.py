@@ -33,6 +33,18 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The ``words`` joined by one space, without making a string of each."""
+    unusual_gap = rf"[{WHITESPACE}]{{2,}}|[\x09-\x0D]"
+    return F.trim(F.regexp_replace(or_empty(text), unusual_gap, " "))
+
+
+def count_spaced_words(text: Column | str) -> Column:
+    """The number of words in a ``single_spaced`` text."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.when(F.octet_length(text) > 0, spaces + 1).otherwise(0).cast("long")
+
+
 def count_matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(pattern)).cast("long")
 

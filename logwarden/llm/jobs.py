@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm.expressions import WORD, count_matches, words
+from logwarden.llm.expressions import count_spaced_words, single_spaced
 from logwarden.llm.licenses import detect_licenses, summarise_licenses
 from logwarden.llm.mixing import cyclic_weights, plan_copies
 from logwarden.llm.near_duplicates import near_duplicate_classes
@@ -116,14 +116,14 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of the others."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    split = with_unrepeated_text(docs, "kept_text").withColumn("kept", words("kept_text"))
-    is_whole = F.col("kept_text") == F.col("text")
-    n_words = F.when(is_whole, F.size("kept")).otherwise(count_matches("text", WORD))
-    return split.withColumn("n_words", n_words).selectExpr(
+    rows = with_unrepeated_text(docs, "kept_text").withColumn("kept", single_spaced("kept_text"))
+    whole = F.when(F.col("kept_text") == F.col("text"), F.col("kept"))
+    rows = rows.withColumn("whole", F.coalesce(whole, single_spaced("text")))
+    return rows.select(
         "doc_id",
-        "n_words",
-        "n_words - size(kept) AS n_removed",
-        "sha2(concat_ws(' ', kept), 256) AS kept_sha256",
+        count_spaced_words("whole").alias("n_words"),
+        (count_spaced_words("whole") - count_spaced_words("kept")).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 

@@ -29,19 +29,24 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def word_bounds(text: bytes) -> np.ndarray:
+    """The byte offsets at which the words between ASCII whitespace start, and at which they end."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    is_space = (data == ord(" ")) | (data - ord("\t") < 5)
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+
+
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word between ASCII whitespace, text after text, and each text's count.
+    """A hash of every word, text after text, and each text's count.
 
     A word of up to sixteen bytes is fixed by its length and its first and last eight bytes, which
     are read as two numbers. Only the rare longer words are hashed one by one.
     """
-    joined = b" ".join([b"", *texts, b" " * 8])
-    data = np.frombuffer(joined, np.uint8)
-    is_space = (data == ord(" ")) | (data - ord("\t") < 5)
-    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    joined = b" ".join([*texts, b" " * 8])
+    starts, ends = word_bounds(joined)
     lengths = ends - starts
 
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", joined, strides=(1,))
+    eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
     spare_bits = 8 * np.maximum(8 - lengths, 0).view(np.uint64)
     head, tail = (eight_bytes_at[at] << spare_bits for at in (starts, np.maximum(ends - 8, starts)))
     hashes = scramble(scramble(head + lengths.view(np.uint64) * GOLDEN) + tail)

@@ -1,8 +1,6 @@
 """The steps of the search for repeated passages that work on one batch or one subtree."""
 
-import re
-from collections.abc import Iterable, Iterator
-from itertools import compress
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +17,12 @@ from logwarden.llm.kernels.arrays import (
     run_starts,
     structs,
     utf8,
+    word_bounds,
     word_hashes,
 )
 
 _BATCH_BYTES = 512 << 10
 _EXCERPT_SUFFIXES = 4096
-_SPACED_WORD = re.compile(rb"\S+\s*")
 
 
 def level_depths(depth: int) -> list[int]:
@@ -74,20 +72,30 @@ def mark_anchors(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.R
 
 
 def cut_excerpts(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text, starts, counts) as the rows (doc_id, start, excerpt) that hold the first
-    ``depth`` words of those suffixes, joined by single spaces."""
-    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "excerpt": pa.binary()})
+    """Rows (doc_id, text, starts, ends) as rows (doc_id, start, excerpt, likeness).
+
+    The excerpts hold the first ``depth`` words of those suffixes, joined by single spaces.
+    ``likeness`` is a min-hash, which excerpts that overlap much tend to share.
+    """
     for batch in bounded(batches, "text", _BATCH_BYTES):
         excerpts = []
         for text, row in zip(utf8(batch["text"]), batch.drop_columns("text").to_pylist()):
             words = text.split()
-            wanted = _covered(len(words), row["starts"], row["counts"])
-            edges = np.flatnonzero(np.diff(wanted, prepend=False, append=False))
-            for first, end in edges.reshape(-1, 2).tolist():
+            for first, end in _stretches(_covered(len(words), row["starts"], row["ends"])):
                 for start in range(first, end, _EXCERPT_SUFFIXES):
                     excerpt = words[start : min(start + _EXCERPT_SUFFIXES, end) + depth - 1]
                     excerpts.append((row["doc_id"], start, b" ".join(excerpt)))
-        yield pa.record_batch(list(zip(*excerpts)), schema)
+        doc_ids, starts, texts = zip(*excerpts)
+        hashes, counts = word_hashes(texts)
+        likeness = np.minimum.reduceat(gram_hashes(hashes, min(depth, 3)), offsets_of(counts)[:-1])
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "start": pa.array(starts, pa.int32()),
+                "excerpt": pa.array(texts, pa.binary()),
+                "likeness": likeness.view(np.int64),
+            }
+        )
 
 
 def list_suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -114,7 +122,7 @@ def list_suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.
 
 
 def repeats_in_subtrees(group: pa.Table, depth: int) -> pa.Table:
-    """Every leaf below a deep internal node except the earliest, which is named as its source."""
+    """Rows (doc_id, starts) of all leaves but the earliest below each deep internal node."""
     leaves = group["leaves"].combine_chunks()
     counts = pc.list_value_length(leaves).to_numpy()
     nodes = np.repeat(deep_nodes(_edge_labels(group["path"], depth), counts), counts)
@@ -123,14 +131,12 @@ def repeats_in_subtrees(group: pa.Table, depth: int) -> pa.Table:
     nodes = nodes[nodes >= 0]
     order = np.lexsort((start, doc_id, nodes))
     doc_id, start, firsts = doc_id[order], start[order], run_starts(nodes[order])
-    source = np.repeat(firsts, np.diff(firsts, append=len(order)))
-    found = {
-        "doc_id": doc_id,
-        "start": start,
-        "source_id": doc_id[source],
-        "source_start": start[source],
-    }
-    return pa.table(found).filter((doc_id != doc_id[source]) | (start != start[source]))
+    earliest = np.repeat(firsts, np.diff(firsts, append=len(order)))
+    later = np.flatnonzero((doc_id != doc_id[earliest]) | (start != start[earliest]))
+    later = later[np.argsort(doc_id[later])]
+    documents = run_starts(doc_id[later])
+    starts = lists(np.append(documents, len(later)), start[later])
+    return pa.table({"doc_id": doc_id[later[documents]], "starts": starts})
 
 
 def deep_nodes(paths: np.ndarray, leaf_counts: np.ndarray) -> np.ndarray:
@@ -154,8 +160,11 @@ def without_spans(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Ar
     """Each text without the words in its spans; a word that stays keeps the whitespace after it."""
 
     def shorten(text: bytes, starts: list[int], lengths: list[int]) -> bytes:
-        words = _SPACED_WORD.findall(text)
-        return b"".join(compress(words, (~_covered(len(words), starts, lengths)).tolist())).rstrip()
+        begins, ends = np.append(word_bounds(text)[0], len(text)), np.add(starts, lengths)
+        return b"".join(
+            text[begins[first] : begins[end]]
+            for first, end in _stretches(~_covered(len(begins) - 1, starts, ends))
+        ).rstrip()
 
     rows = zip(utf8(texts), starts.to_pylist(), lengths.to_pylist())
     shortened = pa.array([shorten(*row) if row[1] else None for row in rows], pa.binary())
@@ -171,7 +180,13 @@ def _edge_labels(paths: pa.ChunkedArray, depth: int) -> np.ndarray:
     return labels.indices.to_numpy().reshape(-1, len(depths))
 
 
-def _covered(size: int, starts: list[int], lengths: list[int]) -> np.ndarray:
+def _covered(size: int, starts: Sequence[int], ends: Sequence[int]) -> np.ndarray:
     opened = np.bincount(starts, minlength=size + 1)
-    closed = np.bincount(np.add(starts, lengths), minlength=size + 1)
+    closed = np.bincount(ends, minlength=size + 1)
     return np.cumsum(opened - closed)[:size] > 0
+
+
+def _stretches(marked: np.ndarray) -> list[list[int]]:
+    """The first place and the end of each run of marked places."""
+    padded = np.concatenate([[False], marked, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()

@@ -21,11 +21,13 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.functions.sql import derive, named
+from logwarden.llm.expressions import let
 from logwarden.llm.kernels import suffix_trees
-from logwarden.llm.tables import join_facts, later_copies, settle, unused_name
+from logwarden.llm.tables import join_facts, later_copies, settle, settle_facts, unused_name
 from logwarden.session import split_count
 from logwarden.sources.store import Store, scratch_scope
 
@@ -33,11 +35,12 @@ _ANCHORED = (
     "doc_id long, content binary, n_words long, bytes long, "
     "anchors array<struct<anchor: long, start: int, count: int, recurs: boolean>>"
 )
-_EXCERPTS = "doc_id long, start int, excerpt binary"
+_EXCERPTS = "doc_id long, start int, excerpt binary, likeness long"
 _SUFFIXES = "path binary, leaves array<struct<doc_id: long, start: int>>"
-_LATER_LEAVES = "doc_id long, start int, source_id long, source_start int"
+_LATER_LEAVES = "doc_id long, starts array<int>"
 _LEAF_BYTES = 32
-_SMALL_SUBTREE_BYTES = 256 << 10
+# Even where memory would allow fewer, there are enough subtrees to keep the tasks even.
+_LEAST_SUBTREES, _SMALL_SUBTREE_BYTES = 400, 256 << 10
 # One wave shuffles suffixes of at most this many times the bytes of all texts.
 _WAVE_TO_CORPUS = 2
 
@@ -51,11 +54,10 @@ class RepeatSearch:
 
 
 def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Passages that occurred earlier: ``doc_id``, ``start``, ``length`` and where they came from.
+    """Each ``doc_id`` with repeats, and their ``spans`` as (``start``, ``length``) in words.
 
-    Positions count words from 0. Each passage extends as far as all its windows of ``min_words``
-    have their first occurrence in one stretch, from ``source_start`` of ``source_id``. Passages
-    with different sources may overlap.
+    Words count from 0. Each span extends for as long as every window of ``min_words`` in it also
+    occurs earlier, so two spans may overlap by less than a window.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     found = Store(docs.sparkSession)
@@ -67,7 +69,7 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
         originals = join_facts(anchored, set_aside, ["doc_id"], "left_anti")
         suffixes = settle(_possible_repeats(texts, originals, search), found.path("suffixes"))
     passages = _chain(_later_leaves(suffixes, corpus_bytes, search), search.min_words)
-    return passages.union(copies.selectExpr("doc_id", "0", "n_words", "first_id", "0"))
+    return passages.union(copies.selectExpr("doc_id", "array(struct(0, int(n_words)))"))
 
 
 def with_unrepeated_text(
@@ -75,8 +77,7 @@ def with_unrepeated_text(
 ) -> DataFrame:
     """Add as ``output`` each text without its ``maximal_repeats``; one without any is unchanged."""
     spans = unused_name(docs, "spans")
-    per_document = maximal_repeats(docs, search).groupBy("doc_id")
-    removals = settle(per_document.agg(F.collect_list(F.struct("start", "length")).alias(spans)))
+    removals = settle_facts(maximal_repeats(docs, search).toDF("doc_id", spans))
     affected = F.when(F.col(spans).isNotNull(), F.col("text"))
     # The flag only stops Spark from computing the text again for a later filter on it.
     shorten = F.arrow_udf(suffix_trees.without_spans, "string").asNondeterministic()
@@ -105,8 +106,8 @@ def _each_batch(rows: DataFrame, step: Callable, schema: str, search: RepeatSear
 
 
 def _exact_copies(anchored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Later copies of a whole text with their ``first_id``, and all ids that the trees skip."""
-    catalogue = settle(
+    """Later copies of a whole text, and all ids that the trees skip."""
+    catalogue = settle_facts(
         anchored.groupBy("doc_id").agg(
             F.when(F.min("content") == F.max("content"), F.min("content")).alias("content"),
             F.min("n_words").alias("n_words"),
@@ -123,15 +124,17 @@ def _possible_repeats(texts: DataFrame, anchored: DataFrame, search: RepeatSearc
     """
     anchors = anchored.select("doc_id", F.inline("anchors"))
     counted = anchors.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS n"))
-    shared = settle(counted.where("n > 1").select("anchor"))
+    shared = settle_facts(counted.where("n > 1").select("anchor"))
     runs = anchors.join(shared.hint("shuffle_hash"), "anchor", "left_semi").groupBy("doc_id")
-    wanted = settle(
-        runs.agg(F.collect_set(F.struct("start", "count")).alias("runs")).selectExpr(
-            "doc_id", "runs.start AS starts", "runs.count AS counts"
-        )
+    edges = runs.agg(*named(starts="collect_list(start)", ends="collect_list(start + count)"))
+    # Where one run ends and the next starts, the two are one stretch.
+    wanted = settle_facts(
+        derive(edges, starts="array_except(starts, ends)", ends="array_except(ends, starts)")
     )
     chosen = join_facts(texts, wanted, ["doc_id"], "inner")
-    excerpts = _each_batch(chosen, suffix_trees.cut_excerpts, _EXCERPTS, search).distinct()
+    excerpts = _each_batch(chosen, suffix_trees.cut_excerpts, _EXCERPTS, search)
+    # Copies of a passage then meet in one batch, where their suffixes come to share a row.
+    excerpts = excerpts.hint("rebalance", "likeness").sortWithinPartitions("likeness")
     return _each_batch(excerpts, suffix_trees.list_suffixes, _SUFFIXES, search).withColumns(
         {"prefix": _prefix(1), "load": F.length("path") + _LEAF_BYTES * F.size("leaves")}
     )
@@ -144,11 +147,11 @@ def _later_leaves(suffixes: DataFrame, corpus_bytes: int, search: RepeatSearch)
     def build(group: pa.Table) -> pa.Table:
         return repeats_in_subtrees(group, depth)
 
-    first_words = settle(suffixes.groupBy("prefix").agg(F.sum("load").alias("load")))
+    first_words = settle_facts(suffixes.groupBy("prefix").agg(F.sum("load").alias("load")))
     total = first_words.selectExpr("sum(load)").first()[0] or 1
     waves = math.ceil(total / (_WAVE_TO_CORPUS * corpus_bytes))
     groups = max(math.ceil(total / search.group_bytes), split_count(suffixes.sparkSession))
-    limit = min(search.group_bytes // 2, max(2 * total // groups, _SMALL_SUBTREE_BYTES))
+    limit = min(search.group_bytes // 2, max(total // _LEAST_SUBTREES, _SMALL_SUBTREE_BYTES))
     grouped = _lengthen_prefixes(suffixes, first_words, depth, limit).selectExpr(
         f"pmod(prefix, {groups}) AS group", "path", "leaves"
     )
@@ -167,7 +170,7 @@ def _lengthen_prefixes(
     """
     lengths = suffix_trees.level_depths(depth)
     is_crowded = F.col("load") > limit
-    crowded = settle(
+    crowded = settle_facts(
         join_facts(rows, first_words.where(is_crowded), ["prefix"], "left_semi")
         .select("load", F.posexplode(F.array(*map(_prefix, lengths))).alias("level", "prefix"))
         .groupBy("level", "prefix")
@@ -184,7 +187,7 @@ def _lengthen_prefixes(
         return rows
 
     nodes = rows.where("is_crowded").groupBy("path")
-    earliest = settle(nodes.agg(F.min(F.array_min("leaves")).alias("earliest")))
+    earliest = settle_facts(nodes.agg(F.min(F.array_min("leaves")).alias("earliest")))
     return join_facts(rows, earliest, ["path"], "left").selectExpr(
         "path",
         "if(is_crowded, array_append(leaves, earliest), leaves) AS leaves",
@@ -197,14 +200,17 @@ def _prefix(words: int) -> Column:
 
 
 def _chain(leaves: DataFrame, depth: int) -> DataFrame:
-    """Join leaves that follow each other, in the document and in their source, into passages."""
-    along = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start")
-    runs = (
-        leaves.repartition("doc_id")
-        .withColumn("shift", F.col("source_start") - F.col("start"))
-        .withColumn("run", F.col("start") - F.row_number().over(along))
-        .groupBy("doc_id", "source_id", "shift", "run")
-        .agg(F.min("start").alias("start"), (F.count("*") + depth - 1).alias("length"))
-    )
-    source_start = (F.col("start") + F.col("shift")).alias("source_start")
-    return runs.select("doc_id", "start", "length", "source_id", source_start)
+    """Join each document's leaves that follow each other into spans."""
+
+    def spans(starts: Column) -> Column:
+        def lacking_neighbour(step: int) -> Column:
+            return F.filter(starts, lambda at, i: ~F.get(starts, i + step).eqNullSafe(at + step))
+
+        def span(first: Column, last: Column) -> Column:
+            return F.struct(first.alias("start"), (last - first + depth).alias("length"))
+
+        return F.zip_with(lacking_neighbour(-1), lacking_neighbour(1), span)
+
+    starts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("starts")
+    gathered = leaves.repartition("doc_id").groupBy("doc_id").agg(starts)
+    return gathered.select("doc_id", let(F.col("starts"), spans).alias("spans"))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.sql import identifier, named
-from logwarden.operators.skew import fits_broadcast
+from logwarden.operators.skew import fits_broadcast, in_fewer_tasks
 from logwarden.sources.store import scratch_path, write_table
 
 _STEP_SETTINGS = {
@@ -31,6 +31,11 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
         return write_table(rows, path or scratch_path(rows.sparkSession))
 
 
+def settle_facts(rows: DataFrame) -> DataFrame:
+    """As ``settle``, for ids and counts, which need far fewer files than texts."""
+    return settle(in_fewer_tasks(rows))
+
+
 def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a stored table to wide rows, which stay in place if the table measures small enough.
 
@@ -47,7 +52,7 @@ def later_copies(catalogue: DataFrame) -> DataFrame:
     The firsts are stored before the join, so that Spark is free to split a huge group of copies.
     """
     contents = catalogue.groupBy("content").agg(*named(first_id="min(doc_id)", last="max(doc_id)"))
-    firsts = settle(contents.where("first_id < last").drop("last"))
+    firsts = settle_facts(contents.where("first_id < last").drop("last"))
     return settle(join_facts(catalogue, firsts, ["content"], "inner").where("doc_id != first_id"))
 
 

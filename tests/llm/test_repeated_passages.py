@@ -62,13 +62,13 @@ def test_only_paths_that_several_suffixes_share_end_in_an_internal_node():
     assert nodes[0] == nodes[2] != nodes[4]
 
 
-def test_a_repeat_is_reported_once_at_its_full_length_with_its_source(spark):
+def test_a_repeat_is_reported_once_at_its_full_length(spark):
     passage = prose(70, seed=1)
     texts = [f"a b c {passage} d", f"e {passage} f g", f"e {passage} f g"]
 
-    repeats = sorted(map(tuple, maximal_repeats(documents(spark, texts)).collect()))
+    repeats = keyed(maximal_repeats(documents(spark, texts)), "doc_id", "spans")
 
-    assert repeats == [(1, 1, 70, 0, 3), (2, 0, 73, 1, 0)]
+    assert repeats == {1: [{"start": 1, "length": 70}], 2: [{"start": 0, "length": 73}]}
 
 
 def test_cutting_keeps_layout_and_columns_and_drops_emptied_documents(spark):
