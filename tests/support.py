@@ -29,13 +29,11 @@ def keyed(result: DataFrame, key: str, value: str | None = None) -> dict:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view on each input table in the folder."""
+    """An in-memory database with a view on each table in the folder."""
     database = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 

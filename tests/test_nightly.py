@@ -3,8 +3,11 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logwarden.definitions import definition
+from logwarden.operators.features import DEVIATIONS
 from logwarden.plans.detection import score_events, score_new_batch
 from logwarden.plans.nightly import STAGES, nightly_audit_run
+from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.batch_tables import AppendTable
 from logwarden.sources.inputs import Inputs
 from logwarden.sources.store import Store
@@ -134,6 +137,28 @@ def test_the_handover_waits_for_a_finished_run_and_loses_nothing(spark, resumed_
     assert sorted(map(tuple, shown.collect())) == [(1, 1, None, 1), (2, 2, 1, 0)]
 
 
+def test_the_second_run_has_learnt_the_feed_before_the_changeover(spark, sample_inputs):
+    database = duckdb_over(sample_inputs)
+    feed = f"({definition('ingest_api_feed')})"
+    early = f"SELECT * FROM {feed} WHERE received_at < '2026-05-16'"
+    columns = ["message_id", "record_no", "total_events", "is_first_time_resource", *DEVIATIONS]
+
+    def expected(run_no, test):
+        features = definition("stream_feed_features")
+        rows = f"FROM ({features}) WHERE message_id {test} (SELECT message_id FROM ({early}))"
+        table = database.sql(f"SELECT {run_no} AS run_no, {', '.join(columns)} {rows}")
+        return table.to_arrow_table().to_pylist()
+
+    before = expected(1, "IN")
+    extended = f"FROM access_log UNION ALL BY NAME SELECT {', '.join(LOG_FIELDS)} FROM ({early})"
+    database.register("extended", database.sql(extended).to_arrow_table())
+    database.sql("CREATE OR REPLACE VIEW access_log AS FROM extended")
+
+    scores = live_feed.stream_nightly_handover(spark, sample_inputs, pace=Pace(batches=1))
+
+    assert_same_rows(scores.select("run_no", *columns), before + expected(2, "NOT IN"))
+
+
 def test_a_first_stage_can_run_alone(spark, sample_inputs):
     report = nightly_audit_run(spark, sample_inputs, stages=("ingest_user_profiles",))
     assert keyed(report, "stage", "stage_no") == {"ingest_user_profiles": 2}
