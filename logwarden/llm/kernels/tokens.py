@@ -2,14 +2,24 @@
 
 import json
 import os
+import re
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from logwarden.llm.kernels.arrays import bounded, byte_strings, offsets_of, places_within, utf8
+from logwarden.llm.kernels.arrays import (
+    bounded,
+    byte_strings,
+    lists,
+    offsets_of,
+    places_within,
+    utf8,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -17,13 +27,21 @@ _BATCH_BYTES = 4 << 20
 _REMEMBERED_BYTES = 16 << 20
 # The first bytes of all whitespace characters in UTF-8, and the other ASCII control characters.
 _MAYBE_WHITESPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_RUN_OF_LETTERS = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+_ID_OF = attrgetter("id")
 
 
 class WordTokenizer:
     """Gives exactly the ids of a ``tokenizers`` definition, but encodes each distinct word once.
 
-    Byte-level BPE never merges across the place before a space that a visible character follows, so
-    texts can be cut there. With any other kind of tokenizer, texts are encoded whole.
+    Byte-level BPE splits a text before it merges, always at these places among others: before a
+    space that a visible character follows, on both sides of such a line break, and between a letter
+    and a full stop or comma. With any other kind of tokenizer, texts are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -39,31 +57,50 @@ class WordTokenizer:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_offsets = offsets_of([len(text) for text in texts])
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._word_boundaries(data, text_offsets)
         words = byte_strings(cuts, data).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _word_boundaries(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
+
+        def before_word(character: str) -> np.ndarray:
+            at = np.flatnonzero(data[:-1] == ord(character))
+            return at[self._starts_word[data[at + 1]] & ~is_cut[at + 1]]
+
+        if self._starts_word.any():
+            spaces, breaks = before_word(" "), before_word("\n")
+            stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+            follows_letter = (data[stops - 1] | 0x20) - ord("a") < 26
+            is_cut[np.concatenate([spaces, breaks, breaks + 1, stops[follows_letter]])] = True
+        return np.flatnonzero(is_cut)
+
     def _ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encode = self._tokenizer.encode
-        ids = [
-            encode(word.decode(errors="replace"), add_special_tokens=False).ids
-            for word in new.to_pylist()
-        ]
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
         return self._ids.take(places)
 
+    def _encode_each(self, words: pa.BinaryArray) -> pa.ListArray:
+        """A run of letters needs no further splitting, and goes straight to the merges."""
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        is_one_run = pc.match_substring_regex(words.view(pa.string()), _RUN_OF_LETTERS)
+        is_one_run = pc.and_(is_one_run, self._starts_word.any())
+        ids, offsets = [], [0]
+        for word, is_simple in zip(words.to_pylist(), is_one_run.to_pylist()):
+            if is_simple:
+                ids += map(_ID_OF, merge(charmap_decode(word, "strict", _BYTE_SYMBOLS)[0]))
+            else:
+                ids += encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return lists(offsets, pa.array(ids, pa.uint32()))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -102,7 +139,8 @@ def _word_start_bytes(definition: dict) -> np.ndarray:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and all(re.fullmatch(r"[<\[][^\s.,]+", token["content"]) for token in added)
     )
     starts_word = np.full(256, is_plain_byte_level)
     starts_word[_MAYBE_WHITESPACE + [token["content"].encode()[0] for token in added]] = False

@@ -37,7 +37,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     plain, by_word = Tokenizer.from_str(definition), tokens.WordTokenizer(definition)
-    parts = [*"   \n\n\t\x1c\x85\xa0\u1680\u2003\u3000a1.é'<語\U0001f600"]
+    parts = [*"   \n\n\t\x1c\x85\xa0\u1680\u2003\u3000a1.,éЖ×'<語\U0001f600"]
     parts += ["the", "'s", "<|endoftext|>"]
     chance = random.Random(9)
 
