@@ -15,11 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.functions.sql import derive, named
 from logwarden.llm.expressions import WORD, count_matches, share
-from logwarden.llm.tables import settle
-from logwarden.operators.ordering import sum_before, with_row_number, with_running
+from logwarden.llm.tables import settle, settle_facts
+from logwarden.operators.ordering import with_row_number
 from logwarden.operators.skew import Lookup
 
+_DRAW_BITS, _DIGIT_BITS = 56, 8
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -32,7 +35,7 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``: the pattern, repeated in code point order, null last."""
-    sources = settle(docs.select("source").distinct())
+    sources = settle_facts(docs.select("source").distinct())
     ranked = with_row_number(sources, "rank", [F.col("source").asc_nulls_last()])
     place = ((F.col("rank") - 1) % len(pattern)).cast("int")
     return ranked.select("source", F.lit([float(w) for w in pattern])[place].alias("weight"))
@@ -46,17 +49,17 @@ def plan_copies(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     document. The choice depends on the seed, ids and sizes, never on partitioning.
     """
     size = count_matches("text", WORD)
-    sized = docs.select(
-        F.struct("*").alias("document"), _stratum(), "doc_id", size.alias("size")
-    ).withColumn("draw", F.xxhash64(F.lit(mix.seed), "doc_id", "size"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id", "size"), 64 - _DRAW_BITS)
+    sized = docs.select(F.struct("*").alias("document"), _stratum(), "doc_id", size.alias("size"))
+    sized = sized.withColumn("draw", draw)
 
     sizes = settle(sized.select("stratum", "size", "draw"))
     sources = sizes.groupBy("stratum").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("load")
     )
     wanted = weights.groupBy(_stratum()).agg(F.sum("weight").alias("weight"))
-    targets = settle(fill_to_caps(settle(sources.join(wanted, "stratum", "left")), mix))
-    quotas = settle(_with_cutoffs(targets, sizes))
+    targets = settle(fill_to_caps(settle_facts(sources.join(wanted, "stratum", "left")), mix))
+    quotas = settle_facts(_with_cutoffs(targets, sizes))
 
     lookup = Lookup(quotas.drop("load"), ["stratum"], loads=quotas)
     drawn = F.coalesce(F.col("draw") <= F.col("cutoff"), F.lit(False)).cast("int")
@@ -110,16 +113,26 @@ def _with_cutoffs(targets: DataFrame, sizes: DataFrame) -> DataFrame:
 
     Documents are taken in the order of their draws for as long as that brings the source nearer to
     its target. Independent coin flips would miss the target of a small source by far more.
+
+    Nothing is sorted. The draw at which the words run out is found a digit at a time, from the
+    words under each of its 256 possible next digits, so even a huge source is only ever summed.
     """
     whole_epochs = F.floor(share(F.col("target"), F.col("source_size"))).cast("int")
     quotas = targets.withColumn("whole_epochs", whole_epochs)
-    rests = quotas.selectExpr("stratum", "target - whole_epochs * source_size AS rest")
-    queued = with_running(sizes, "draw", ["stratum"], before=sum_before("size"))
-    cutoffs = (
-        Lookup(rests, ["stratum"], loads=targets)
-        .attach(queued)
-        .where("before + size / 2 < rest")
-        .groupBy("stratum")
-        .agg(F.max("draw").alias("cutoff"))
-    )
+    rest = "target - whole_epochs * source_size AS rest"
+    edges = quotas.selectExpr("stratum", rest, "0L AS prefix")
+    for shift in reversed(range(0, _DRAW_BITS, _DIGIT_BITS)):
+        lookup = Lookup(edges.select("stratum", "rest", "prefix"), ["stratum"], loads=targets)
+        digits = (
+            lookup.attach(sizes)
+            .where(F.shiftright("draw", shift + _DIGIT_BITS) == F.col("prefix"))
+            .groupBy("stratum", "rest", F.shiftright("draw", shift).alias("prefix"))
+            .agg(*named(words="sum(size)", lowest="min(draw)", highest="max(draw)"))
+        )
+        before = "sum(words) OVER (PARTITION BY stratum ORDER BY prefix) - words"
+        digits = derive(digits, rest=f"rest - ({before})")
+        edges = settle_facts(digits.where("0 < rest AND rest <= words"))
+        if edges.where("lowest < highest").isEmpty():
+            break
+    cutoffs = edges.selectExpr("stratum", "if(words / 2 < rest, lowest, lowest - 1) AS cutoff")
     return quotas.join(cutoffs, "stratum", "left")
