@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.kernels.probminhash import sketch, spanning_links
-from logwarden.llm.tables import join_facts, settle, unused_name
+from logwarden.llm.tables import join_facts, later_copies, settle, settle_facts, unused_name
 from logwarden.operators.links import connected_components
 
 _SKETCHES = "doc_id long, content binary, bytes long, buckets array<long>"
@@ -58,7 +58,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """One row of each class, with all its columns: the smallest id, then the smallest text."""
     kept = join_facts(docs, _duplicates(docs, settings).select("doc_id"), ["doc_id"], "left_anti")
-    repeated = settle(_texts(docs).groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    repeated = settle_facts(_texts(docs).groupBy("doc_id").count().where("count > 1"))
     if not repeated.isEmpty():
         place = unused_name(docs, "place")
         numbered = join_facts(kept, repeated, ["doc_id"], "left_semi").withColumn(
@@ -77,18 +77,18 @@ def _duplicates(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     """The ``doc_id`` and ``class_id`` of every document that is not the first of its class."""
     texts = _texts(docs)
     copies, members = _copies_and_neighbours(texts, settings)
-    wanted = settle(members.select("doc_id").distinct())
+    wanted = settle_facts(members.select("doc_id").distinct())
     candidates = settle(join_facts(texts, wanted, ["doc_id"], "left_semi").distinct())
 
     sizes = members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks"))
-    cut = settle(sizes.where("blocks > 1"))
+    cut = settle_facts(sizes.where("blocks > 1"))
     links = _verify(_cells_with_pivot(members, cut), candidates, settings)
     if not cut.isEmpty():
-        classes = settle(connected_components(links))
+        classes = settle_facts(connected_components(links))
         cells = _cells_across_blocks(members.join(cut, "pivot", "left_semi"), classes)
         links = _verify(cells, candidates, settings).union(classes)
     classes = connected_components(links.union(copies)).toDF("doc_id", "class_id")
-    return settle(classes.where("doc_id != class_id"))
+    return settle_facts(classes.where("doc_id != class_id"))
 
 
 def _copies_and_neighbours(
@@ -104,23 +104,19 @@ def _copies_and_neighbours(
         return sketch(batches, length, bands, rows)
 
     sketches = settle(texts.mapInArrow(sketch_texts, _SKETCHES))
-    firsts = sketches.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = settle(
-        sketches.join(firsts.where("n > 1"), "content")
-        .where("doc_id != first")
-        .select("doc_id", "first", "content")
-    )
+    copies = later_copies(sketches.select("doc_id", "content"))
 
     load = F.greatest(F.col("bytes") / settings.block_bytes, F.lit(1 / settings.block_documents))
-    entries = join_facts(sketches, copies.drop("first"), ["doc_id", "content"], "left_anti").select(
+    originals = join_facts(sketches, copies.drop("first_id"), ["doc_id", "content"], "left_anti")
+    entries = originals.select(
         "doc_id",
         F.least(load, F.lit(1)).cast("decimal(9, 8)").alias("load"),
         F.explode("buckets").alias("bucket"),
     )
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    shared = settle(buckets.where("n > 1").drop("n"))
+    shared = settle_facts(buckets.where("n > 1").drop("n"))
     members = join_facts(entries, shared, ["bucket"], "inner").select("pivot", "doc_id", "load")
-    return copies.drop("content"), settle(members.distinct())
+    return copies.drop("content"), settle_facts(members.distinct())
 
 
 def _cells_with_pivot(members: DataFrame, cut: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def _cells_across_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     The blocks of the other members are numbered from 0 up, those of the largest class from -1 down.
     """
     classed = members.join(classes.toDF("doc_id", "component"), "doc_id", "left")
-    classed = settle(classed.selectExpr(*members.columns, "coalesce(component, doc_id) AS node"))
+    classed = settle_facts(classed.withColumn("node", F.coalesce("component", "doc_id")))
     layouts = (
         classed.groupBy("pivot", "node")
         .agg(F.sum("load").alias("load"))
@@ -151,7 +147,7 @@ def _cells_across_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     block = "if(node = largest, ~pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside))"
     partners = "array_remove(sequence(if(block < 0, 0, -inside), outside - 1), block)"
     return (
-        join_facts(classed, settle(layouts.where("outside > 0")), ["pivot"], "inner")
+        join_facts(classed, settle_facts(layouts.where("outside > 0")), ["pivot"], "inner")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
