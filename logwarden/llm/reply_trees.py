@@ -68,6 +68,7 @@ def enumerate_paths(nodes: DataFrame) -> DataFrame:
 
     ``height`` is the distance from the leaf. Each join with a jump table doubles the known part of
     every path, so a thread of a million replies takes twenty rounds and no row holds a whole path.
+    The longest jumps come first, so a short path is a single row until the last few rounds.
     """
     parents = nodes.selectExpr("conv_id", "message_id AS ancestor")
     replies = nodes.selectExpr(*_NODE, "parent_id AS ancestor")
@@ -78,13 +79,13 @@ def enumerate_paths(nodes: DataFrame) -> DataFrame:
     answered = nodes.selectExpr("conv_id", "parent_id AS message_id").distinct()
     leaves = nodes.join(answered.unionByName(cyclic), _NODE, "left_anti")
     steps = leaves.selectExpr("conv_id", "message_id AS branch_id", "message_id", "0L AS height")
-    for level, jump in enumerate(jumps):
+    for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "height")
         above = F.struct(
             F.col("ancestor").alias("message_id"), (F.col("height") + 2**level).alias("height")
         )
-        steps = steps.join(jump, _NODE, "left").select(*_BRANCH, F.inline(F.array(here, above)))
-        steps = steps.where("message_id IS NOT NULL")
+        known = F.when(F.col("ancestor").isNull(), F.array(here)).otherwise(F.array(here, above))
+        steps = steps.join(jump, _NODE, "left").select(*_BRANCH, F.inline(known))
     return steps
 
 
