@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.kernels.probminhash import sketch, spanning_links
-from logwarden.llm.tables import join_facts, later_copies, settle, settle_facts, unused_name
+from logwarden.llm.tables import (
+    join_facts,
+    keep_only,
+    later_copies,
+    settle,
+    settle_facts,
+    unused_name,
+)
 from logwarden.operators.links import connected_components
 
 _SKETCHES = "doc_id long, content binary, bytes long, buckets array<long>"
@@ -75,7 +82,10 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _duplicates(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     """The ``doc_id`` and ``class_id`` of every document that is not the first of its class."""
-    texts = _texts(docs)
+    return keep_only(docs.sparkSession, lambda: _find_duplicates(_texts(docs), settings))
+
+
+def _find_duplicates(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     copies, members = _copies_and_neighbours(texts, settings)
     wanted = settle_facts(members.select("doc_id").distinct())
     candidates = settle(join_facts(texts, wanted, ["doc_id"], "left_semi").distinct())
@@ -88,7 +98,7 @@ def _duplicates(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
         cells = _cells_across_blocks(members.join(cut, "pivot", "left_semi"), classes)
         links = _verify(cells, candidates, settings).union(classes)
     classes = connected_components(links.union(copies)).toDF("doc_id", "class_id")
-    return settle_facts(classes.where("doc_id != class_id"))
+    return classes.where("doc_id != class_id")
 
 
 def _copies_and_neighbours(

@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 from logwarden.functions.sql import derive, named
 from logwarden.llm.expressions import let
 from logwarden.llm.kernels import suffix_trees
-from logwarden.llm.tables import join_facts, later_copies, settle, settle_facts, unused_name
+from logwarden.llm.tables import (
+    join_facts,
+    keep_only,
+    later_copies,
+    settle,
+    settle_facts,
+    unused_name,
+)
 from logwarden.session import split_count
 from logwarden.sources.store import Store, scratch_scope
 
@@ -77,12 +84,12 @@ def with_unrepeated_text(
 ) -> DataFrame:
     """Add as ``output`` each text without its ``maximal_repeats``; one without any is unchanged."""
     spans = unused_name(docs, "spans")
-    removals = settle_facts(maximal_repeats(docs, search).toDF("doc_id", spans))
+    removals = keep_only(docs.sparkSession, lambda: maximal_repeats(docs, search))
     affected = F.when(F.col(spans).isNotNull(), F.col("text"))
     # The flag only stops Spark from computing the text again for a later filter on it.
     shorten = F.arrow_udf(suffix_trees.without_spans, "string").asNondeterministic()
     shortened = shorten(affected, f"{spans}.start", f"{spans}.length")
-    joined = join_facts(docs, removals, ["doc_id"], "left")
+    joined = join_facts(docs, removals.toDF("doc_id", spans), ["doc_id"], "left")
     return joined.withColumn(output, F.coalesce(shortened, "text")).drop(spans)
 
 

@@ -1,18 +1,19 @@
 """Storing intermediate tables, and joining small facts to large texts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.sql import identifier, named
 from logwarden.operators.skew import fits_broadcast, in_fewer_tasks
-from logwarden.sources.store import scratch_path, write_table
+from logwarden.sources.store import scratch_path, scratch_scope, write_table
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Batches of texts are copied several times outside the heap on their way to Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 # What a row costs in a broadcast hash table beyond its own bytes; most of it, for rows of ids.
 _HASH_ENTRY_BYTES = 48
@@ -36,6 +37,13 @@ def settle_facts(rows: DataFrame) -> DataFrame:
     return settle(in_fewer_tasks(rows))
 
 
+def keep_only(spark: SparkSession, facts: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``facts`` returns, and remove every table that it stored on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return settle(in_fewer_tasks(facts()), path)
+
+
 def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a stored table to wide rows, which stay in place if the table measures small enough.
 

@@ -5,7 +5,8 @@ import pytest
 
 import corpus_pipeline
 from logwarden.llm import jobs
-from logwarden.llm.tables import read_table
+from logwarden.llm.tables import keep_only, read_table
+from logwarden.sources.filesystem import Location
 from logwarden.sources.store import materialise
 from tests.llm.corpora import DOCUMENTS, edited, odd_texts, prose, with_clashing_columns
 from tests.support import assert_same_rows, keyed, rows_of
@@ -69,3 +70,14 @@ def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
 
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_only_the_wanted_table_outlives_the_steps_that_made_it(spark):
+    steps = []
+
+    def facts():
+        steps.append(materialise(spark.range(3).coalesce(1)))
+        return steps[0].where("id > 0")
+
+    assert sorted(keyed(keep_only(spark, facts), "id")) == [1, 2]
+    assert not Location(spark, steps[0].inputFiles()[0]).exists()
