@@ -18,6 +18,8 @@ def bounded(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of the column, plus one row."""
     for batch in batches:
+        # Workers are reused, and would otherwise hold on to the peak of every earlier task.
+        pa.default_memory_pool().release_unused()
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         parts = offsets_of(sizes + 64)[:-1] // max_bytes
         for start, end in pairwise([*run_starts(parts), len(batch)]):

@@ -23,7 +23,7 @@ from logwarden.llm.kernels.arrays import (
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _REMEMBERED_BYTES = 16 << 20
 # The first bytes of all whitespace characters in UTF-8, and the other ASCII control characters.
 _MAYBE_WHITESPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
