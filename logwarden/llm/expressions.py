@@ -35,8 +35,14 @@ def words(text: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """The ``words`` joined by one space, without making a string of each."""
-    unusual_gap = rf"[{WHITESPACE}]{{2,}}|[\x09-\x0D]"
-    return F.trim(F.regexp_replace(or_empty(text), unusual_gap, " "))
+    spaced = or_empty(text)
+    for other in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+
+    def without_runs(bound: Column) -> Column:
+        return F.when(bound.contains("  "), F.regexp_replace(bound, "  +", " ")).otherwise(bound)
+
+    return F.trim(let(spaced, without_runs))
 
 
 def count_spaced_words(text: Column | str) -> Column:

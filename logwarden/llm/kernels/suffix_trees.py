@@ -122,7 +122,7 @@ def list_suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.
 
 
 def repeats_in_subtrees(group: pa.Table, depth: int) -> pa.Table:
-    """Rows (doc_id, starts) of all leaves but the earliest below each deep internal node."""
+    """For each deep internal node, rows (doc_id, starts) of all its leaves but the earliest."""
     leaves = group["leaves"].combine_chunks()
     counts = pc.list_value_length(leaves).to_numpy()
     nodes = np.repeat(deep_nodes(_edge_labels(group["path"], depth), counts), counts)
@@ -133,8 +133,7 @@ def repeats_in_subtrees(group: pa.Table, depth: int) -> pa.Table:
     doc_id, start, firsts = doc_id[order], start[order], run_starts(nodes[order])
     earliest = np.repeat(firsts, np.diff(firsts, append=len(order)))
     later = np.flatnonzero((doc_id != doc_id[earliest]) | (start != start[earliest]))
-    later = later[np.argsort(doc_id[later])]
-    documents = run_starts(doc_id[later])
+    documents = run_starts(earliest[later], doc_id[later])
     starts = lists(np.append(documents, len(later)), start[later])
     return pa.table({"doc_id": doc_id[later[documents]], "starts": starts})
 
