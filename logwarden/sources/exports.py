@@ -19,6 +19,10 @@ _CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false"}
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+# A line of only blanks does not count, since Spark skips it when it reads line by line.
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files. Quotes, padding and line breaks are kept; lists become JSON."""
@@ -33,9 +37,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     With the schema of a ``write_csv`` export the rows come back exactly. Without one, as for files
     from other systems, every column is text and an empty field is null even when it is quoted.
     Files with differing headers are an error, not silently misaligned.
+
+    Values that span lines tie a file to one task. Where that would leave cores idle, a parallel
+    pass looks for such values first, and without any the files are split at their line ends.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    return reader.csv(path, schema, nullValue="\0") if schema else reader.csv(path)
+
+    def read(multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
+        return reader.csv(path, schema, nullValue="\0") if schema else reader.csv(path)
+
+    by_file, lines = read(multi_line=True), spark.read.text(path)
+    gains_tasks = lines.rdd.getNumPartitions() > by_file.rdd.getNumPartitions()
+    if gains_tasks and lines.where(~F.col("value").rlike(_WHOLE_RECORD)).count() == 0:
+        return read(multi_line=False)
+    return by_file
 
 
 def write_json(rows: DataFrame, path: str) -> None:

@@ -111,6 +111,23 @@ def test_csv_exports_read_back_unchanged(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/log.csv", original.schema), original)
 
 
+@pytest.mark.parametrize(
+    ("record", "is_split"),
+    [('"a ""b"", c",""', True), (" a ,", True), ('"a\r\nb",c', False), ('a"b,"c\r\nd"', False)],
+)
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, record, is_split):
+    lines = ["\ufeffname,note", *(f"user{number},ok" for number in range(300)), record, "last,one"]
+    (tmp_path / "large.csv").write_bytes("\r\n".join(lines).encode())
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+
+    rows = read_csv(small_splits, f"{tmp_path}/large.csv")
+
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert rows.count() == 302
+    assert rows.collect() == read_csv(spark, f"{tmp_path}/large.csv").collect()
+
+
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     (stored,) = materialise(spark.range(1).coalesce(1)).inputFiles()
 
