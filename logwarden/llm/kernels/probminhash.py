@@ -22,6 +22,7 @@ from logwarden.llm.kernels.arrays import (
     places_within,
     run_starts,
     scramble,
+    structs,
     utf8,
     word_hashes,
 )
@@ -29,7 +30,7 @@ from logwarden.llm.kernels.arrays import (
 _BATCH_BYTES = 256 << 10
 _MATRIX_CELLS = 2 << 20
 # Rounding must never push a pair that is exactly at the threshold below it.
-_SINGLE_PRECISION_SLACK, _DOUBLE_PRECISION_SLACK = 1e-3, 1e-9
+_SINGLE_PRECISION_SLACK, DOUBLE_PRECISION_SLACK = 1e-3, 1e-9
 
 
 class Shingles(NamedTuple):
@@ -43,6 +44,12 @@ class Shingles(NamedTuple):
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
+    @property
+    def shares(self) -> np.ndarray:
+        """Each weight as a part of its text's whole weight."""
+        owners = self.owners
+        return self.weights / np.bincount(owners, self.weights)[owners]
+
     def of(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self.offsets[text], self.offsets[text + 1])
         return self.hashes[own], self.weights[own]
@@ -115,6 +122,14 @@ def sketch(
         )
 
 
+def list_shingles(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``text`` by its ``shingles``, a list of (shingle, share)."""
+    for batch in bounded(batches, "text", _BATCH_BYTES):
+        shingles = weighted_shingles(batch["text"], length)
+        entries = structs(shingle=shingles.hashes.view(np.int64), share=shingles.shares)
+        yield batch.drop_columns("text").append_column("shingles", lists(shingles.offsets, entries))
+
+
 def probability_jaccard(shingles: Shingles, first: int, second: int) -> float:
     """The sum over shared shingles i of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
 
@@ -139,7 +154,7 @@ def spanning_links(cell: pa.Table, length: int, threshold: float) -> pa.Table:
         for second in np.flatnonzero(possible[first] & (labels != labels[first])):
             low, high = sorted((labels[first], labels[second]))
             if low != high and (
-                probability_jaccard(shingles, first, second) >= threshold - _DOUBLE_PRECISION_SLACK
+                probability_jaccard(shingles, first, second) >= threshold - DOUBLE_PRECISION_SLACK
             ):
                 labels[labels == high] = low
     return pa.table({"a": nodes, "b": labels}).filter(nodes != labels)
@@ -151,8 +166,7 @@ def _similarity_bounds(shingles: Shingles) -> np.ndarray:
     If the shared shingles hold the shares a and b of the two texts' weight, the similarity is at
     most ab / (a + b - ab). One matrix product gives all those shares.
     """
-    owners, texts = shingles.owners, len(shingles.offsets) - 1
-    shares = shingles.weights / np.bincount(owners, shingles.weights)[owners]
+    owners, shares, texts = shingles.owners, shingles.shares, len(shingles.offsets) - 1
     order = np.argsort(shingles.hashes)
     holders = np.diff(run_starts(shingles.hashes[order]), append=len(order))
     entries, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]

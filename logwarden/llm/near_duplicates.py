@@ -5,8 +5,10 @@
    the pivot, form one neighbourhood, so a text travels once however many bands agree.
 3. A task verifies one cell, a bounded part of a neighbourhood, and emits a spanning forest of the
    pairs that reach the threshold. A large neighbourhood is cut into blocks that each get the pivot.
-4. Members of a cut neighbourhood that are then still outside its largest class meet all the others,
-   block against block. No candidate is skipped, yet a huge group of copies costs linear work.
+4. If a cut neighbourhood then still holds several classes, a count of its shingles rules out the
+   members that have too little in common with all other classes together. Those left outside the
+   largest class meet the rest, block against block. No link is skipped, yet a huge group of copies
+   costs linear work, and so does a crowd of different texts around the same boilerplate.
 5. The classes are the connected components of all links.
 
 Null and blank texts are copies of each other. Rows with the same id are one document. Rows without
@@ -20,7 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.llm.kernels.probminhash import sketch, spanning_links
+from logwarden.llm.kernels.probminhash import (
+    DOUBLE_PRECISION_SLACK,
+    list_shingles,
+    sketch,
+    spanning_links,
+)
 from logwarden.llm.tables import (
     join_facts,
     keep_only,
@@ -32,6 +39,7 @@ from logwarden.llm.tables import (
 from logwarden.operators.links import connected_components
 
 _SKETCHES = "doc_id long, content binary, bytes long, buckets array<long>"
+_SHINGLED = "doc_id long, node long, shingles array<struct<shingle: long, share: double>>"
 
 
 @dataclass(frozen=True)
@@ -94,9 +102,8 @@ def _find_duplicates(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     cut = settle_facts(sizes.where("blocks > 1"))
     links = _verify(_cells_with_pivot(members, cut), candidates, settings)
     if not cut.isEmpty():
-        classes = settle_facts(connected_components(links))
-        cells = _cells_across_blocks(members.join(cut, "pivot", "left_semi"), classes)
-        links = _verify(cells, candidates, settings).union(classes)
+        in_blocks = members.join(cut, "pivot", "left_semi")
+        links = _link_across_blocks(in_blocks, links, candidates, settings)
     classes = connected_components(links.union(copies)).toDF("doc_id", "class_id")
     return classes.where("doc_id != class_id")
 
@@ -137,13 +144,48 @@ def _cells_with_pivot(members: DataFrame, cut: DataFrame) -> DataFrame:
     return placed.selectExpr("struct(pivot, block) AS cell", "doc_id", "doc_id AS node")
 
 
-def _cells_across_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _link_across_blocks(
+    members: DataFrame, links: DataFrame, texts: DataFrame, settings: NearDuplicates
+) -> DataFrame:
+    """Complete the ``links`` found within blocks. A member's ``node`` is its class so far."""
+    classes = settle_facts(connected_components(links)).toDF("a", "b")
+    classed = members.join(classes.toDF("doc_id", "node"), "doc_id", "left")
+    classed = settle_facts(classed.withColumn("node", F.coalesce("node", "doc_id")))
+    undecided = _able_to_link(_in_several_classes(classed, "pivot"), texts, settings)
+    if undecided.isEmpty():
+        return classes
+    return classes.union(_verify(_cells_across_blocks(undecided), texts, settings))
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """The members that may yet reach the threshold with one of another class, stored.
+
+    Two texts are no more similar than the share of either's weight that lies in common shingles.
+    """
+    length = settings.shingle_words
+
+    def shingle_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return list_shingles(batches, length)
+
+    nodes = settle_facts(members.select("doc_id", "node").distinct())
+    shingled = join_facts(texts, nodes, ["doc_id"], "inner").mapInArrow(shingle_texts, _SHINGLED)
+    common = _in_several_classes(shingled.select("doc_id", "node", F.inline("shingles")), "shingle")
+    shares = common.groupBy("doc_id").agg(F.sum("share").alias("share"))
+    able = shares.where(F.col("share") >= settings.threshold - DOUBLE_PRECISION_SLACK)
+    return settle_facts(members.join(able, "doc_id", "left_semi"))
+
+
+def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` also comes with another ``node``."""
+    keys = rows.groupBy(key).agg((F.min("node") < F.max("node")).alias("is_shared"))
+    return join_facts(rows, settle_facts(keys.where("is_shared").select(key)), [key], "left_semi")
+
+
+def _cells_across_blocks(classed: DataFrame) -> DataFrame:
     """One cell for every two blocks, unless both lie within the neighbourhood's largest class.
 
     The blocks of the other members are numbered from 0 up, those of the largest class from -1 down.
     """
-    classed = members.join(classes.toDF("doc_id", "component"), "doc_id", "left")
-    classed = settle_facts(classed.withColumn("node", F.coalesce("component", "doc_id")))
     layouts = (
         classed.groupBy("pivot", "node")
         .agg(F.sum("load").alias("load"))

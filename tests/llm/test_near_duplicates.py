@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from logwarden.llm import near_duplicates
 from logwarden.llm.kernels.probminhash import probability_jaccard, signatures, weighted_shingles
 from logwarden.llm.near_duplicates import (
     NearDuplicates,
@@ -100,6 +101,23 @@ def test_no_link_is_lost_when_neighbourhoods_are_cut_into_blocks(strained_spark,
     assert keyed(classes, "doc_id", "class_id") == expected
 
 
+def test_a_crowd_around_one_boilerplate_is_not_compared_block_against_block(spark, monkeypatch):
+    boilerplate, twin = prose(150, seed=1), prose(50, seed=2)
+    own_parts = [prose(50, seed) for seed in range(100, 400)] + [twin, edited(twin, 1, seed=3)]
+    docs = documents(spark, [f"{boilerplate} {own}" for own in own_parts])
+    compared, cells_across_blocks = set(), near_duplicates._cells_across_blocks
+
+    def recording(members):
+        compared.update(row.doc_id for row in members.collect())
+        return cells_across_blocks(members)
+
+    monkeypatch.setattr(near_duplicates, "_cells_across_blocks", recording)
+    classes = near_duplicate_classes(docs, NearDuplicates(bands=4, rows=1, block_documents=8))
+
+    assert keyed(classes.where("NOT kept"), "doc_id", "class_id") == {301: 300}
+    assert compared <= {300, 301}
+
+
 def test_the_threshold_itself_counts(spark):
     first, second = prose(104, seed=1).split(), prose(104, seed=2).split()
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]
