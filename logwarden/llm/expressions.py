@@ -30,19 +30,16 @@ def ascii_lower(text: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII whitespace; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(_only_spaces(text), " "), "")
 
 
 def single_spaced(text: Column | str) -> Column:
     """The ``words`` joined by one space, without making a string of each."""
-    spaced = or_empty(text)
-    for other in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
 
     def without_runs(bound: Column) -> Column:
         return F.when(bound.contains("  "), F.regexp_replace(bound, "  +", " ")).otherwise(bound)
 
-    return F.trim(let(spaced, without_runs))
+    return F.trim(let(_only_spaces(text), without_runs))
 
 
 def count_spaced_words(text: Column | str) -> Column:
@@ -63,3 +60,11 @@ def indices(count: Column) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 if there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def _only_spaces(text: Column | str) -> Column:
+    """All ASCII whitespace as spaces, which can be split at without a regular expression."""
+    spaced = or_empty(text)
+    for other in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return spaced

@@ -9,12 +9,12 @@ one of fewer than ``window`` k-grams is one window. The work is linear in the le
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.expressions import indices, let, words
+from logwarden.llm.expressions import let, words
 
 _OFFSET_BITS = 8
 
@@ -42,33 +42,36 @@ class Winnowing:
         """The rolling hash of each k-gram: its word hashes as a polynomial over GF(2).
 
         Rolling one word on is ``(hash ^ leaving << k - 1) << 1 ^ entering``. SQL has no scan over
-        an array, so each value is written in the closed form of that recurrence. Words are hashed
-        once, and the low byte is left free for ``_select``.
+        an array, so all k-grams take in their words side by side, which gives the same values.
+        Words are hashed once, and the low byte is left free for ``_select``.
         """
 
+        def enter(gram: Column, word: Column) -> Column:
+            return F.shiftleft(gram, 1).bitwiseXOR(word)
+
         def roll(tokens: Column) -> Column:
-            padded = F.concat(tokens, F.array_repeat(F.lit(0).cast("long"), self.k - 1))
-            starts = _run_starts(F.size(tokens), self.k)
-            return let(padded, lambda bound: F.transform(starts, lambda at: self._gram(bound, at)))
+            count = F.greatest(F.size(tokens) - self.k + 1, F.lit(0))
+            places = (F.slice(tokens, step + 1, count) for step in range(self.k))
+            return reduce(lambda grams, entering: F.zip_with(grams, entering, enter), places)
 
-        hashed = F.transform(words(text), lambda word: F.shiftleft(F.xxhash64(word), _OFFSET_BITS))
-        return let(hashed, roll)
+        def padded(tokens: Column) -> Column:
+            filled = F.concat(tokens, F.array_repeat(F.lit(0), self.k - F.size(tokens)))
+            return F.when(F.size(tokens).between(1, self.k), filled).otherwise(tokens)
 
-    def _gram(self, tokens: Column, start: Column) -> Column:
-        terms = (F.shiftleft(tokens[start + step], self.k - 1 - step) for step in range(self.k))
-        return reduce(lambda left, right: left.bitwiseXOR(right), terms)
+        hashed = F.transform(words(text), lambda word: F.shiftleft(F.xxhash64(word), _OFFSET_BITS))
+        return let(let(hashed, padded), roll)
 
     def _select(self, grams: Column) -> Column:
-        last = self.window - 1
-
-        def minimum_position(start: Column) -> Column:
-            # The low byte holds the distance to the window's end, so the rightmost of a tie wins.
-            ranked = (F.get(grams, start + i) + (last - i) for i in range(self.window))
-            return start + last - F.least(*ranked).bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
-
-        chosen = F.transform(_run_starts(F.size(grams), self.window), minimum_position)
+        def position(minimum: Column, start: Column) -> Column:
+            return start + (self.window - 1) - minimum.bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
+
+        minima, width = grams, 1
+        while width < self.window:
+            step = min(width, self.window - width)
+            minima, width = let(minima, partial(_widen, step=step)), width + step
+        windows = F.greatest(F.size(grams) - self.window + 1, F.lit(1))
         return F.transform(
-            F.array_distinct(chosen),
+            F.array_distinct(F.transform(F.slice(minima, 1, windows), position)),
             lambda at: F.struct(grams[at].alias("hash"), at.alias("position")),
         )
 
@@ -109,6 +112,10 @@ def as_text(fingerprint: Column) -> Column:
     return F.concat_ws(" ", entries)
 
 
-def _run_starts(count: Column, length: int) -> Column:
-    """Where runs of ``length`` among ``count`` items start; too few items still make one run."""
-    return indices(F.greatest(count - length + 1, F.least(count, F.lit(1))))
+def _widen(minima: Column, step: int) -> Column:
+    """From the minimum of the window at each place, those of windows that are ``step`` wider.
+
+    The low byte holds the distance to the window's end, so the rightmost of a tie wins.
+    """
+    later = F.slice(minima, step + 1, F.size(minima))
+    return F.zip_with(minima, later, lambda left, right: F.least(left + step, right))
