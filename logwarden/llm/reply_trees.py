@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.expressions import or_empty
-from logwarden.llm.tables import settle
+from logwarden.llm.tables import join_facts, keep_only, settle, settle_facts
+from logwarden.operators.skew import hot_keys
 
 _NODE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch_id"]
@@ -20,12 +21,23 @@ _BRANCH = ["conv_id", "branch_id"]
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Flat rows (``conv_id``, ``turn``, ``role``, ``text``) as messages, each answering the last.
 
-    No row is lost: null turns come last, and rows of one turn are ordered by role and text.
+    No row is lost: null turns come last, and rows of one turn are ordered by role and text. Only
+    conversations with such rows or with gaps are sorted. In the others, the whole number ``turn``
+    already names the parent.
     """
-    order = (F.col("turn").asc_nulls_last(), F.col("role").asc_nulls_last(), or_empty("text"))
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", place.alias("message_id"), "role", "text")
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+    rows = turns.select("conv_id", F.col("turn").cast("long"), "role", "text")
+    consecutive = F.expr(
+        "count(*) = count(DISTINCT turn) AND count(*) - 1 <=> try_subtract(max(turn), min(turn))"
+    )
+    conversations = rows.groupBy("conv_id").agg(consecutive.alias("consecutive"))
+    irregular = settle_facts(conversations.where("NOT consecutive").select("conv_id"))
+    if not irregular.isEmpty():
+        order = (F.col("turn").asc_nulls_last(), F.col("role").asc_nulls_last(), or_empty("text"))
+        place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+        renumbered = join_facts(rows, irregular, ["conv_id"], "left_semi").withColumn("turn", place)
+        rows = join_facts(rows, irregular, ["conv_id"], "left_anti").union(renumbered)
+    messages = rows.withColumnRenamed("turn", "message_id")
+    return messages.selectExpr("*", "try_subtract(message_id, 1) AS parent_id", "0D AS score")
 
 
 def best_branches(messages: DataFrame, per_conversation: int | None = 1) -> DataFrame:
@@ -34,33 +46,12 @@ def best_branches(messages: DataFrame, per_conversation: int | None = 1) -> Data
     Paths rank by the mean of their messages' non-null scores, then by length, then by the smaller
     leaf id, which is also the path's ``branch_id``. Returns ``conv_id``, ``branch_id``,
     ``branch_rank``, ``branch_score``, ``turn`` (from 0), ``role`` and ``text``. Only ids and scores
-    take part in the search; texts are joined once, to the chosen paths.
+    take part in the search; texts are shuffled once, to meet the chosen paths.
     """
     messages = messages.dropna(subset=_NODE)
-    nodes = settle(
-        messages.groupBy(_NODE).agg(
-            F.min("parent_id").alias("parent_id"), F.max("score").alias("score")
-        )
-    )
-    steps = settle(enumerate_paths(nodes))
-
-    branches = (
-        steps.join(nodes, _NODE)
-        .groupBy(_BRANCH)
-        .agg(F.avg("score").alias("branch_score"), F.max("height").alias("root_height"))
-    )
-    order = (F.desc_nulls_last("branch_score"), F.desc("root_height"), "branch_id")
-    ranked = branches.withColumn(
-        "branch_rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    )
-    if per_conversation is not None:
-        ranked = ranked.where(F.col("branch_rank") <= per_conversation)
-
-    said = messages.groupBy(_NODE).agg(F.min(F.struct("role", "text")).alias("said"))
-    chosen = steps.join(ranked, _BRANCH).join(said, _NODE)
-    return chosen.selectExpr(
-        *_BRANCH, "branch_rank", "branch_score", "root_height - height AS turn", "said.*"
-    )
+    steps = keep_only(messages.sparkSession, lambda: _best_steps(messages, per_conversation))
+    chosen = _with_said(steps, messages.select(*_NODE, F.struct("role", "text").alias("said")))
+    return chosen.select(*_BRANCH, "branch_rank", "branch_score", "turn", "said.*")
 
 
 def enumerate_paths(nodes: DataFrame) -> DataFrame:
@@ -89,6 +80,43 @@ def enumerate_paths(nodes: DataFrame) -> DataFrame:
     return steps
 
 
+def _best_steps(messages: DataFrame, per_conversation: int | None) -> DataFrame:
+    nodes = settle(
+        messages.groupBy(_NODE).agg(
+            F.min("parent_id").alias("parent_id"), F.max("score").alias("score")
+        )
+    )
+    steps = settle(enumerate_paths(nodes))
+
+    branches = (
+        steps.join(nodes, _NODE)
+        .groupBy(_BRANCH)
+        .agg(F.avg("score").alias("branch_score"), F.max("height").alias("root_height"))
+    )
+    order = (F.desc_nulls_last("branch_score"), F.desc("root_height"), "branch_id")
+    ranked = branches.withColumn(
+        "branch_rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    )
+    if per_conversation is not None:
+        ranked = ranked.where(F.col("branch_rank") <= per_conversation)
+    return steps.join(ranked, _BRANCH).selectExpr(
+        *_BRANCH, "message_id", "branch_rank", "branch_score", "root_height - height AS turn"
+    )
+
+
+def _with_said(steps: DataFrame, said: DataFrame) -> DataFrame:
+    """Give each step what its message ``said``.
+
+    The two meet in a shuffle by conversation, which formatting then reuses. A tree with a large
+    share of all rows would overload its task, so if there is one they are joined by message.
+    """
+    together = steps.unionByName(said, allowMissingColumns=True)
+    if hot_keys(together, ["conv_id"]):
+        return steps.join(said.groupBy(_NODE).agg(F.min("said").alias("said")), _NODE)
+    spoken = F.min("said").over(Window.partitionBy(_NODE))
+    return together.repartition("conv_id").withColumn("said", spoken).where("turn IS NOT NULL")
+
+
 def _jump_tables(replies: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Each message's ``ancestor`` 1, 2, 4, ... replies up, and the messages that reach no root."""
     longest_path = replies.count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.chat_template import format_conversations, loss_texts, parse_turns
 from logwarden.llm.reply_trees import best_branches, chain_turns
-from tests.llm.corpora import assert_built_in, odd_texts, with_clashing_columns
+from tests.llm.corpora import assert_built_in, odd_texts, physical_plan, with_clashing_columns
 from tests.support import keyed, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -76,6 +76,25 @@ def test_chained_turns_keep_tied_repeated_and_unnumbered_rows(spark):
     assert paths_of(best_branches(chain_turns(turns))) == {(1, 1): [None, "a", "a", "b", "z"]}
 
 
+def test_chained_turns_may_start_anywhere_and_leave_gaps(spark):
+    numbers = {1: [5, 4, 6], 2: [30, 10, 20], 3: [2**63 - 1, -(2**63)], 4: [0, 2, 2], 5: [None]}
+    rows = [(conv, turn, "user", str(turn)) for conv, own in numbers.items() for turn in own]
+    turns = with_clashing_columns(spark.createDataFrame(rows, TURNS))
+
+    assert paths_of(best_branches(chain_turns(turns))) == {
+        (conv, 1): list(map(str, sorted(own))) for conv, own in numbers.items()
+    }
+
+
+def test_texts_are_shuffled_once_from_flat_rows_to_formatted_ones(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "Hello"), (1, 1, "assistant", "Hi")], TURNS)
+
+    formatted = format_conversations(best_branches(chain_turns(turns)))
+
+    assert physical_plan(formatted).count("Exchange") == 1
+    assert formatted.first().formatted == "<s>[INST]Hello[/INST][ANS]Hi</s>"
+
+
 def test_any_turns_are_read_back_exactly(spark):
     chance = random.Random(6)
     parts = "</s> <s> [INST] [/INST] [ANS] [SYS] [ROLE] [TEXT] [/ROLE]".split()
