@@ -13,7 +13,9 @@ from logwarden.llm.packing import place_pieces, tokenize_into_pieces
 from logwarden.llm.quality_classifier import describe_documents, fit_quality_model, score_documents
 from logwarden.llm.quality_rules import BASE_RULES, judge_documents
 from logwarden.llm.repeated_passages import with_unrepeated_text
+from logwarden.llm.source_divergence import audit_sources
 from logwarden.llm.tables import read_table
+from logwarden.llm.token_counts import count_tokens
 from logwarden.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -22,6 +24,7 @@ from logwarden.llm.url_filter import (
     judge_urls,
     label_by_rules,
 )
+from logwarden.llm.vector_codes import encode, integer_vectors, train_codebooks, with_label_error
 
 URL_RULES = (
     UrlRule(ALLOW, "com"),
@@ -33,6 +36,7 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 2
 QUALITY_THRESHOLD = 0.3
+TOKEN_LIMIT = 512
 
 # What ``repeat_removal`` returns, stated as plain single-machine SQL for DuckDB.
 REPEAT_REMOVAL_SQL = r"""
@@ -133,3 +137,28 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None =
     pieces = tokenize_into_pieces(docs, tokenizer_file or standard_tokenizer(), END_ID)
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context of ``TOKEN_LIMIT``."""
+    docs = read_table(spark, folder, "documents")
+    counted = count_tokens(docs, tokenizer_file or standard_tokenizer())
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as four bytes in hex, with what it and its label lose by that."""
+    vectors = integer_vectors(read_table(spark, folder, "embeddings"))
+    codebooks = train_codebooks(vectors)
+    return with_label_error(encode(vectors, codebooks)).select(
+        "vec_id",
+        F.expr("lower(array_join(transform(code, i -> lpad(hex(i), 2, '0')), '')) AS code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from every other one of its language, and its 200 telling terms."""
+    return audit_sources(read_table(spark, folder, "documents"))
