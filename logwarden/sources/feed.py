@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.dates import ISO_TIMESTAMP_PATTERN
-from logwarden.functions.sql import derive, first_match, literal, named, stage_break
+from logwarden.functions.sql import derive, first_match, literal, literals, named, stage_break
 from logwarden.functions.text import parse_strictly
 from logwarden.schemas import INPUT_TABLES, LOG_FIELDS, struct_type
 
@@ -14,6 +14,11 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 _END_MARK = "sha2(payload, 256)"
 # The opening quote of an array element, or key, whose text starts with a brace.
 _QUOTE_BEFORE_BRACE = r'([\[,]\s*+")(?=\{|\\u007[bB])'
+_EXTRA_FIELDS = (
+    "map_filter(from_json(element, 'map<string, variant>'), (name, value) ->"
+    f" name NOT IN ('', {literals(LOG_FIELDS)})"
+    " AND value IS NOT NULL AND NOT is_variant_null(value))"
+)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -21,10 +26,10 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*INPUT_TABLES["api_messages"]).distinct()
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, extras: bool = False) -> DataFrame:
     """Every element of every payload, with the nine log fields typed.
 
-    See ``logwarden.sources.records`` for how rejections are marked.
+    See ``logwarden.sources.records`` for how rejections and the ``extras`` are given.
     """
     arrays = derive(
         _with_element_texts(messages),
@@ -41,6 +46,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     values = {name: f"event.{name}" for name in LOG_FIELDS}
     values["timestamp"] = parse_strictly("event.timestamp", ISO_TIMESTAMP_PATTERN, "timestamp_ntz")
+    if extras:
+        values["extra_fields"] = _EXTRA_FIELDS
     faults = [
         ("NOT is_array", "'bad_payload'"),
         ("event IS NULL", "'not_object'"),
@@ -62,11 +69,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def _with_element_texts(messages: DataFrame) -> DataFrame:
     """Add ``elements``, the text of each array element; null unless the payload is one array."""
-    # A string element loses its quotes, so a space keeps one like "{}" from passing for an object.
-    payload = f"regexp_replace(payload, {literal(_QUOTE_BEFORE_BRACE)}, '$1 ')"
-    # The JSON reader stops after the first value and would accept an array followed by garbage.
-    # Finding the end mark right behind the payload proves that there is none.
-    wrapped = f"""'[' || {payload} || ',["' || {_END_MARK} || '"]]'"""
-    parsed = derive(messages, parts=f"from_json({wrapped}, 'array<array<string>>', {_STRICT_JSON})")
-    elements = f"if(get(parts, 1) = array({_END_MARK}), parts[0], NULL)"
-    return derive(parsed, elements=elements).drop("parts")
+
+    def parts_of(payload: str) -> str:
+        # The JSON reader stops after the first value and would accept an array followed by garbage.
+        # Finding the end mark right behind the payload proves that there is none.
+        wrapped = f"""'[' || {payload} || ',["' || {_END_MARK} || '"]]'"""
+        return f"from_json({wrapped}, 'array<array<string>>', {_STRICT_JSON})"
+
+    # A string element loses its quotes, so one like "{}" would pass for an object. A payload with
+    # such strings is read a second time with a space in each, which tells the two apart.
+    suspect = literal(_QUOTE_BEFORE_BRACE)
+    spaced = parts_of(f"regexp_replace(payload, {suspect}, '$1 ')")
+    told_apart = f"zip_with(parts[0], {spaced}[0], (a, b) -> if(startswith(b, '{{'), a, b))"
+    texts = f"if(payload RLIKE {suspect}, {told_apart}, parts[0])"
+    elements = f"if(get(parts, 1) = array({_END_MARK}), {texts}, NULL)"
+    return derive(derive(messages, parts=parts_of("payload")), elements=elements).drop("parts")

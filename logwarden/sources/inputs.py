@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from logwarden.functions.sql import derive, identifier
+from logwarden.functions.sql import derive
 from logwarden.schemas import INPUT_TABLES, required_columns
 from logwarden.sources.exports import read_csv
 from logwarden.sources.filesystem import Location
@@ -14,7 +15,7 @@ from logwarden.sources.store import materialise
 from logwarden.sources.uploads import list_upload_folder
 
 _EXTENSIONS = (".parquet", ".csv", ".json", "")
-_JSON_LINES_FOR_COLUMNS = 10_000
+_MAX_JSON_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def open_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"Input {table} not found in {source}")
     try:
-        return _read_by_extension(spark, path, INPUT_TABLES.get(table, ()))
+        return _read_by_extension(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -114,18 +115,18 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return derive(rows, **casts) if casts else rows
 
 
-def _read_by_extension(spark: SparkSession, path: str, declared: Sequence[str]) -> DataFrame:
+def _read_by_extension(spark: SparkSession, path: str) -> DataFrame:
     if file_format(path) == "csv":
         return read_csv(spark, path)
     if file_format(path) == "json":
-        return _read_json(spark, path, declared)
-    return spark.read.parquet(path)
+        return _read_json(spark, path)
+    return spark.read.parquet(path, mergeSchema=True)
 
 
-def _read_json(spark: SparkSession, path: str, declared: Sequence[str]) -> DataFrame:
-    """The first lines name the columns. Only if they lack a declared one are all lines searched."""
-    head = spark.read.text(path).selectExpr("json_object_keys(value)").take(_JSON_LINES_FOR_COLUMNS)
-    keys = {key for (own,) in head for key in own or ()}
-    if not keys or not keys.issuperset(declared):
-        return spark.read.json(path, primitivesAsString=True)
-    return spark.read.json(path, ", ".join(f"{identifier(key)} string" for key in sorted(keys)))
+def _read_json(spark: SparkSession, path: str) -> DataFrame:
+    """Every key of any line is a text column; a nested value stays JSON text."""
+    keys = spark.read.text(path).selectExpr("explode(json_object_keys(value))").distinct()
+    names = sorted(key for (key,) in keys.take(_MAX_JSON_COLUMNS + 1))
+    if len(names) > _MAX_JSON_COLUMNS:
+        raise ValueError(f"{path} has over {_MAX_JSON_COLUMNS} keys, too many to be columns")
+    return spark.read.json(path, StructType([StructField(name, StringType()) for name in names]))

@@ -3,6 +3,10 @@
 The upload and feed readers return every record, with a ``reason`` where it is rejected and the
 ``refused_text`` that goes with it. A file or message refused whole is one row with ``record_no``
 0. So each record ends up in exactly one of the two tables made here.
+
+On request the readers add ``extra_fields``, a map from each other named field that has a value to
+that value as a VARIANT. A field may thus have another type in every record, and no table's schema
+changes when a new one appears.
 """
 
 from pyspark.sql import DataFrame

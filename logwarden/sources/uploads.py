@@ -1,21 +1,30 @@
 """Uploaded CSV exports, each with a layout of its own.
 
-Spark's CSV reader applies one schema to all the files of a read. Files are therefore grouped by the
-width of their header and read by position, and each file's own header then says which position
-holds which column. Uploads that arrive as rows of a table are first written out as files by the
-executors. A file in an upload folder is only ever streamed, so it may be of any size; there, a
+Spark's CSV parser applies one schema to all that it reads. Files are therefore grouped by the width
+of their header and read by position, and each file's own header then says which position holds
+which column. Uploads that arrive as rows of a table are first written out by the executors, many to
+a file. A file in an upload folder is only ever streamed, so it may be of any size; there, a
 carriage return that ends a record's last value always counts as part of the line end.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from logwarden.functions.dates import CSV_TIMESTAMP_PATTERN, DATE_PATTERN
-from logwarden.functions.sql import derive, first_match, literal, literals, named, stage_break
+from logwarden.functions.sql import (
+    derive,
+    first_match,
+    literal,
+    literals,
+    named,
+    stage_break,
+    switch,
+)
 from logwarden.functions.text import parse_strictly
-from logwarden.operators.skew import Lookup, on_all_cores
+from logwarden.operators.skew import Lookup
 from logwarden.schemas import LOG_FIELDS, PROFILE_FIELDS, required_columns
 from logwarden.sources.filesystem import escape_glob
 from logwarden.sources.store import materialise, scratch_path
@@ -29,13 +38,10 @@ _TEXT_PATTERNS = {
     "boolean": r"(?i)true|false",
 }
 
+_RECORD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
 # Only with a declared line end does the parser leave line breaks inside quotes alone.
-_CSV_OPTIONS = {
-    "multiLine": "true",
-    "lineSep": "\n",
-    "escape": '"',
-    "columnNameOfCorruptRecord": "misfit",
-}
+_FILE_OPTIONS = {**_RECORD_OPTIONS, "multiLine": "true", "lineSep": "\n"}
+_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _RECORDS = "file_id bigint, record_no bigint, fields array<string>, misfit string"
 
 _BYTE_ORDER_MARK = literal("\ufeff")
@@ -44,32 +50,28 @@ _TEXT = f"if(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), con
 _FIRST_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++')
 _FIELD = literal(r',("(?:[^"]++|"")*+"|[^,]*+)')
 _QUOTED_OR_CLOSING_CR = literal(r'("[^"]*+")|\r(?=\n)')
-_FINAL_CR = literal(r"\r\z")
 
 _BELOW_FOLDER = literal(rf".*/((?:{'|'.join(UPLOAD_SCHEMAS)})/.*)")
 _FILE_NAME = f"regexp_extract(_metadata.file_path, {_BELOW_FOLDER})"
 _FILE_ID = f"xxhash64({_FILE_NAME}, _metadata.file_size, _metadata.file_modification_time)"
+_MODIFIED = "unix_micros(_metadata.file_modification_time)"
 
 
 def list_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``folder/log/**.csv`` and ``folder/profiles/**.csv`` as ``landing_files`` rows.
 
-    They have a ``path`` in place of the content. A file's id is the hash of its name, size and
+    They have the ``folder`` in place of the content. A file's id is the hash of its name, size and
     modification time, so it stays the same from run to run until the file is uploaded anew.
     """
-    files = spark.read.load(
-        f"{escape_glob(folder)}/{{{','.join(UPLOAD_SCHEMAS)}}}",
-        "binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-    )
+    files = spark.read.load(_folders_of(folder, UPLOAD_SCHEMAS), "binaryFile", **_CSV_FILES)
     return files.select(
         *named(
             file_id=_FILE_ID,
             file_name=_FILE_NAME,
             kind=f"substring_index({_FILE_NAME}, '/', 1)",
             arrived_at="convert_timezone('UTC', modificationTime)",
-            path="path",
+            modified=_MODIFIED,
+            folder=literal(folder),
         )
     )
 
@@ -81,7 +83,7 @@ def check_columns(files: DataFrame) -> DataFrame:
         f" array({literals(required_columns(LOG_FIELDS))}))"
     )
     if "content" not in files.columns:
-        files = files.join(_first_records(files), "file_id", "left")
+        files = files.join(_first_lines(files), "file_id", "left")
     files = derive(files, header=f"coalesce(regexp_extract({_TEXT}, {_FIRST_RECORD}, 0), '')")
     files = derive(files, header=_names("header"))
     files = derive(
@@ -92,20 +94,26 @@ def check_columns(files: DataFrame) -> DataFrame:
     return derive(files, accepted="size(missing_columns) = 0")
 
 
-def parse_uploads(files: DataFrame, kind: str) -> DataFrame:
+def parse_uploads(files: DataFrame, kind: str, extras: bool = False) -> DataFrame:
     """Every record of the files of one kind, typed by that kind's schema.
 
-    See ``logwarden.sources.records`` for how rejections are marked. The refused text of a whole
-    file is its content, or just its header if the file itself lies in a folder.
+    See ``logwarden.sources.records`` for how rejections and the ``extras`` are given. The refused
+    text of a whole file is its content, or just its header if the file itself lies in a folder.
     """
     spark, schema = files.sparkSession, UPLOAD_SCHEMAS[kind]
     checked = materialise(check_columns(files.where(f"kind = {literal(kind)}")))
     accepted = derive(checked.where("accepted"), width="size(header)")
-    groups = _read_staged(accepted) if "content" in files.columns else _read_in_place(accepted)
-    records = materialise(reduce(DataFrame.union, groups or [spark.createDataFrame([], _RECORDS)]))
+    widths = [width for (width,) in accepted.select("width").distinct().collect()]
+    read = _read_staged if "content" in files.columns else _read_in_place
+    records = materialise(read(accepted, widths) if widths else spark.createDataFrame([], _RECORDS))
 
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in schema)
-    layouts = accepted.selectExpr("file_id", f"array({positions}) AS positions").join(
+    layout = named(positions=f"array({positions})")
+    if extras:
+        others = f"array_except(header, array('', {literals(schema)}))"
+        places = f"transform({others}, name -> int(array_position(header, name)) - 1)"
+        layout += named(extra_positions=f"map_from_arrays({others}, {places})")
+    layouts = accepted.select("file_id", *layout).join(
         records.groupBy("file_id").agg(*named(header_no="min(record_no)")), "file_id"
     )
     placed = Lookup(materialise(layouts), ["file_id"]).attach(records)
@@ -117,65 +125,100 @@ def parse_uploads(files: DataFrame, kind: str) -> DataFrame:
     refused = checked.where("NOT accepted").select(
         "file_id", *named(record_no="0", reason="'missing_columns'", refused_text="content")
     )
-    return stage_break(_typed(texts, schema).unionByName(refused, allowMissingColumns=True))
+    typed = _typed(texts, schema, extras)
+    return stage_break(typed.unionByName(refused, allowMissingColumns=True))
 
 
-def _read_staged(accepted: DataFrame) -> list[DataFrame]:
-    spark, folder = accepted.sparkSession, scratch_path(accepted.sparkSession)
+def _read_staged(accepted: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """All records, headers included; one with another number of fields gives its ``misfit`` text.
+
+    Each upload is written between two lines that begin with a random mark, which no content can
+    know. The first names the upload. The second ends in a quote, which closes any that the upload
+    left open, so a broken upload cannot swallow the next.
+    """
+    spark, mark = accepted.sparkSession, uuid.uuid4().hex
+    folder = scratch_path(spark)
     with_lf = f"regexp_replace({_TEXT}, {_QUOTED_OR_CLOSING_CR}, '$1')"
-    contents = on_all_cores(accepted, "file_id").selectExpr("width", "file_id", with_lf)
-    contents.write.partitionBy("width", "file_id").text(folder)
-    return [
-        _read_records(spark, [f"{folder}/width={width}"], width, "bigint(file_id)")
-        for (width,) in accepted.select("width").distinct().collect()
-    ]
+    framed = rf"""'{mark}' || file_id || '\n' || {with_lf} || '\n{mark}"'"""
+    contents = accepted.selectExpr("width", framed).hint("rebalance", "width")
+    contents.write.partitionBy("width").text(folder)
+
+    def read(width: int) -> DataFrame:
+        columns = [f"field_{place}" for place in range(width)]
+        lines = spark.read.csv(f"{folder}/width={width}", _texts(columns), **_FILE_OPTIONS)
+        unframed = ", ".join(rf"replace({name}, '\n{mark}')" for name in columns)
+        return lines.select(
+            *named(
+                frame=f"if(startswith(field_0, '{mark}'), replace(field_0, '{mark}'), NULL)",
+                fields=f"array({unframed})",
+                misfit=rf"""btrim(replace(misfit, '\n{mark}"'), '\r\n')""",
+            )
+        )
 
+    lines = reduce(DataFrame.union, map(read, widths)).where("NOT misfit <=> ''")
+    # One task reads each file from start to end, so its records get consecutive numbers.
+    lines = derive(lines, task="spark_partition_id()", record_no="monotonically_increasing_id()")
+    upload = "last(try_cast(frame AS bigint), true) OVER (PARTITION BY task ORDER BY record_no)"
+    records = derive(lines, file_id=upload).where("frame IS NULL")
+    return records.select("file_id", "record_no", "fields", "misfit")
 
-def _read_in_place(accepted: DataFrame) -> list[DataFrame]:
-    by_width = accepted.groupBy("width").agg(*named(paths="collect_list(path)")).collect()
-    return [_read_originals(accepted.sparkSession, paths, width) for width, paths in by_width]
 
+def _read_in_place(accepted: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """As ``_read_staged``. One pass cuts all files into records, each then parsed at its width."""
+    reader = accepted.sparkSession.read.format("csv").schema(_texts(["single"]))
+    lines = _open_listed(accepted, reader.options(**_FILE_OPTIONS))
+    single = r"""if(single = '\r', '', '"' || replace(nvl(single, ''), '"', '""') || '"')"""
+    text = rf"coalesce(btrim(misfit, '\r\n'), {single})"
+    lines = lines.select(*named(file_id=_FILE_ID, text=text)).where("text != ''")
+    numbered = derive(lines, record_no="monotonically_increasing_id()")
+    placed = Lookup(accepted.select("file_id", "width"), ["file_id"]).attach(materialise(numbered))
 
-def _first_records(files: DataFrame) -> DataFrame:
-    """The text of each listed file's header, as its ``content``."""
-    paths = [path for (path,) in files.select("path").collect()]
-    if not paths:
-        return files.select("file_id", *named(content="string(NULL)"))
-    first = named(content="min_by(coalesce(misfit, fields[0]), record_no)")
-    return _read_originals(files.sparkSession, paths, width=1).groupBy("file_id").agg(*first)
+    def parsed(width: int) -> str:
+        columns = [f"field_{place}" for place in range(width)]
+        options = literals(part for option in _RECORD_OPTIONS.items() for part in option)
+        record = f"from_csv(text, '{_texts(columns)}', map({options}))"
+        fields = ", ".join(f"r.{name}" for name in columns)
+        return f"transform(array({record}), r -> struct(array({fields}) AS fields, r.misfit))[0]"
 
+    record = switch("width", {width: parsed(width) for width in widths})
+    records = derive(placed.where("width IS NOT NULL"), record=record)
+    return records.select("file_id", "record_no", "record.*")
 
-def _read_originals(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
-    last = f"regexp_replace(fields[{width - 1}], {_FINAL_CR}, '')"
-    records = _read_records(spark, paths, width, _FILE_ID)
-    return derive(records, fields=f"array_append(slice(fields, 1, {width - 1}), {last})")
 
+def _first_lines(files: DataFrame) -> DataFrame:
+    """Each listed file's first line that is not empty, as its ``content``."""
+    lines = _open_listed(files, files.sparkSession.read.format("text").option("lineSep", "\n"))
+    lines = lines.where(r"_metadata.file_block_start = 0 AND value NOT IN ('', '\r')")
+    numbered = derive(lines, file_id=_FILE_ID, place="monotonically_increasing_id()")
+    return numbered.groupBy("file_id").agg(*named(content=r"btrim(min_by(value, place), '\r')"))
 
-def _read_records(spark: SparkSession, paths: Sequence[str], width: int, file_id: str) -> DataFrame:
-    """All records, headers included; one with another number of fields gives its ``misfit`` text.
 
-    One task reads each file from start to end, so its records get consecutive numbers.
-    """
-    columns = [f"field_{place}" for place in range(width)]
-    schema = ", ".join(f"{name} string" for name in (*columns, "misfit"))
-    lines = spark.read.options(**_CSV_OPTIONS).csv(list(map(escape_glob, paths)), schema)
-    lines = derive(lines, misfit=r"btrim(misfit, '\r\n')")
-    is_blank = "misfit <=> ''" if width > 1 else r"field_0 <=> '\r' AND misfit IS NULL"
-    return lines.where(f"NOT ({is_blank})").select(
-        *named(
-            file_id=file_id,
-            record_no="monotonically_increasing_id()",
-            fields=f"array({', '.join(columns)})",
-            misfit="misfit",
-        )
-    )
+def _open_listed(files: DataFrame, reader: DataFrameReader) -> DataFrame:
+    """Read an upload folder, skipping unopened the files older or newer than all listed ones."""
+    summary = ("first(folder)", "collect_set(kind)", "min(modified)", "max(modified)")
+    folder, kinds, oldest, newest = files.selectExpr(*summary).first()
+    if not kinds:
+        return reader.load([])
+    rows = reader.load(_folders_of(folder, kinds), **_CSV_FILES)
+    return rows.where(f"{_MODIFIED} BETWEEN {oldest} AND {newest}")
+
+
+def _folders_of(folder: str, kinds: Sequence[str]) -> str:
+    return f"{escape_glob(folder)}/{{{','.join(kinds)}}}"
+
+
+def _texts(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in (*columns, "misfit"))
 
 
-def _typed(texts: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+def _typed(texts: DataFrame, schema: Mapping[str, str], extras: bool) -> DataFrame:
     values = {
         name: name if kind == "string" else parse_strictly(name, _TEXT_PATTERNS[kind], kind)
         for name, kind in schema.items()
     }
+    if extras:
+        filled = "map_filter(extra_positions, (_, at) -> get(fields, at) != '')"
+        values["extra_fields"] = f"transform_values({filled}, (_, at) -> fields[at]::variant)"
     faults = [("misfit IS NOT NULL", "'field_count'")]
     if "timestamp" in schema:
         unreadable = f"timestamp IS NOT NULL AND {values['timestamp']} IS NULL"

@@ -6,10 +6,11 @@ import pytest
 
 from logwarden.plans import ingestion
 from logwarden.schemas import LOG_FIELDS
+from logwarden.sources import uploads
 from logwarden.sources.batch_tables import AppendTable
 from logwarden.sources.inputs import Inputs
 from logwarden.sources.records import loaded, rejected
-from logwarden.sources.uploads import parse_uploads
+from logwarden.sources.uploads import list_upload_folder, parse_uploads
 from tests.support import Stopped, assert_same_rows, fail_once, frame, keyed
 from tests.tables import LOG_HEADER, MONDAY, awkward_rows, upload, write_inputs
 
@@ -18,11 +19,20 @@ RECORD = "2026-03-02 10:00:00,u1,ada,login,Wiki,low,success,192.0.2.1,night"
 ONE_GOOD_ONE_BAD = f"{LOG_HEADER}\n{RECORD}\ncut,short\n"
 
 
-def test_any_layout_and_quoting_reads_back_what_was_written(spark):
+def write_folder(folder, files):
+    for file in files:
+        path = folder / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((file["content"] or "").encode())
+    return str(folder)
+
+
+def test_any_layout_and_quoting_reads_back_what_was_written(spark, tmp_path):
     chance = random.Random(3)
     files, expected = [], []
     for file_id in range(60):
-        columns = chance.sample([*LOG_FIELDS, "note"], k=10)
+        columns = [*LOG_FIELDS, "note"][: 9 + file_id % 2]
+        chance.shuffle(columns)
         text = io.StringIO()
         writer = csv.DictWriter(
             text,
@@ -41,6 +51,26 @@ def test_any_layout_and_quoting_reads_back_what_was_written(spark):
         files.append(upload(file_id, text.getvalue()))
 
     assert_same_rows(loaded(parse_uploads(frame(spark, "landing_files", files), "log")), expected)
+    listed = list_upload_folder(spark, write_folder(tmp_path, files))
+    anonymous = [{name: row[name] for name in row if name != "file_id"} for row in expected]
+    assert_same_rows(loaded(parse_uploads(listed, "log")).drop("file_id"), anonymous)
+
+
+def test_many_uploads_share_a_file_and_a_broken_one_harms_no_other(spark, tmp_path, monkeypatch):
+    # Made up for the test: records with deliberately misplaced quotes.
+    broken = ['a,"never closed', '"', 'a"b,"c"d', '"a""', f'{RECORD[:-5]}"night']
+    files = [
+        upload(n, f"{LOG_HEADER}\n{RECORD}\n{broken[n % 5] if n % 2 else RECORD}")
+        for n in range(-100, 200)
+    ]
+    monkeypatch.setattr(uploads, "scratch_path", lambda _: f"{tmp_path}/staged")
+
+    records = parse_uploads(frame(spark, "landing_files", files), "log").collect()
+
+    assert sorted(row[:2] for row in records) == [(n, r) for n in range(-100, 200) for r in (1, 2)]
+    assert {row.time_classification for row in records if not row.reason} == {"night"}
+    assert {row.refused_text for row in records} == {None, *broken[:4]}
+    assert len(list(tmp_path.glob("staged/**/part-*"))) == 1
 
 
 def test_a_very_long_quoted_value_is_read_whole(spark):
@@ -61,11 +91,7 @@ def test_the_quarantine_keeps_the_refused_text(spark):
 
 def test_a_folder_of_files_loads_like_the_table(spark, tmp_path):
     files = [f for f in awkward_rows()["landing_files"] if f["kind"] != "other"]
-    for file in files:
-        path = tmp_path / "uploads" / file["file_name"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes((file["content"] or "").encode())
-    folder = Inputs(upload_folder=f"{tmp_path}/uploads")
+    folder = Inputs(upload_folder=write_folder(tmp_path / "uploads", files))
     table = write_inputs(tmp_path / "tables", landing_files=files)
 
     for job in (ingestion.ingest_csv_logs, ingestion.ingest_csv_profiles):
