@@ -2,22 +2,35 @@
 
 from pyspark.sql import DataFrame
 
+from logwarden.functions.sql import derive, named
 from logwarden.operators.forest import IsolationForest
-from logwarden.operators.percentiles import ScoreDistribution, score_counts
+from logwarden.operators.percentiles import ScoreDistribution
 from logwarden.operators.risk import with_boost, with_risk
+from logwarden.operators.skew import Lookup, fits_broadcast
 from logwarden.sources.store import Store, materialise
 
 
-def save_distribution(scores: DataFrame, store: Store) -> DataFrame:
-    """Store and return the distribution of the scores, among which later events are ranked too."""
-    return store.write("anomaly_score_counts", score_counts(scores, "anomaly_score"))
+def score_vectors(features: DataFrame, forest: IsolationForest) -> DataFrame:
+    """Each distinct feature vector with its ``load`` of events and ``anomaly_score``, stored."""
+    vectors = features.groupBy(*forest.features).agg(*named(load="count(*)"))
+    return materialise(forest.score(vectors).drop("mean_path_length"))
+
+
+def save_distribution(vectors: DataFrame, store: Store) -> DataFrame:
+    """Store and return the distribution of ``score_vectors``, among which later events rank too."""
+    counts = vectors.groupBy("anomaly_score").agg(*named(events="sum(load)"))
+    return store.write("anomaly_score_counts", counts.where("anomaly_score IS NOT NULL"))
 
 
 def detect(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
     """Rate every event, keeping all its columns, and save the distribution of the scores.
 
-    Features and forest run once. Their result is stored, since ranking needs all scores first.
+    Ranking needs all scores first. Only the distinct feature vectors are scored, stored and ranked
+    for that, so the wide rows never pass through Python and are written only by the caller.
     """
-    scores = materialise(with_boost(forest.score(features)).drop("mean_path_length"))
-    counts = save_distribution(scores, store)
-    return with_risk(ScoreDistribution(counts, "anomaly_score").rank(scores))
+    vectors, vector = score_vectors(features, forest), f"struct({', '.join(forest.features)})"
+    distribution = ScoreDistribution(save_distribution(vectors, store), "anomaly_score")
+    keyed = vectors.select(*named(_vector=vector), "load", "anomaly_score")
+    ranks = distribution.rank(keyed.drop("load"))
+    lookup = Lookup(ranks, ["_vector"], fits_broadcast(vectors), loads=keyed)
+    return with_risk(with_boost(lookup.attach(derive(features, _vector=vector)).drop("_vector")))

@@ -111,16 +111,10 @@ class Habits:
     """What each account's events are measured against, from stored account and role baselines.
 
     An account with a thin history gets the habits of its privilege level. ``by`` names further
-    keys, where there are several sets of baselines; ``sparse`` is as in ``Lookup``.
+    keys, where there are several sets of baselines.
     """
 
-    def __init__(
-        self,
-        accounts: DataFrame,
-        role_baselines: DataFrame,
-        by: Sequence[str] = (),
-        sparse: bool = False,
-    ):
+    def __init__(self, accounts: DataFrame, role_baselines: DataFrame, by: Sequence[str] = ()):
         keys, loads = [*by, "user_id"], None
         if "log_rows" in accounts.columns:
             loads = accounts.select(*keys, *named(load="log_rows"))
@@ -130,7 +124,7 @@ class Habits:
         roles = Lookup(role_baselines.drop("users"), [*by, "privilege_level"], small or None)
         habits = {own: f"if({THIN_HISTORY}, {role}, {own})" for own, role in ROLE_HABITS.items()}
         with_fallback = derive(roles.attach(accounts), **habits)
-        self._accounts = Lookup(with_fallback, keys, small, loads, sparse)
+        self._accounts = Lookup(with_fallback, keys, small, loads)
 
     def compare(self, events: DataFrame) -> DataFrame:
         """Add the account's columns and the four deviations."""
@@ -182,7 +176,7 @@ class KnownAccesses:
 
     def __init__(self, accesses: DataFrame):
         known = derive(accesses, _known="true")
-        self._accesses = Lookup(known, ["user_id", "resource"], sparse=True)
+        self._accesses = Lookup(known, ["user_id", "resource"])
 
     def mark_new(self, events: DataFrame, eligible: str = "true") -> DataFrame:
         """Set ``is_first_time_resource`` on ``eligible`` events whose pair the history lacks."""
@@ -217,10 +211,12 @@ def first_accesses(log: DataFrame) -> DataFrame:
     return derive(earliest, event_id=event_id).drop("packed")
 
 
-def with_earliest_flag(events: DataFrame, tie_breaks: Sequence[str]) -> DataFrame:
-    """Add ``is_earliest``, true for the first of the stored events of each account and resource."""
+def with_earliest_flag(
+    events: DataFrame, tie_breaks: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``is_earliest``, true for the first stored event of each account, resource and ``by``."""
     order = f"struct(timestamp IS NULL, timestamp, {', '.join(tie_breaks)})"
-    paired = derive(events, _pair=ACCESS_PAIR)
+    paired = derive(events, _pair=f"struct({', '.join([*by, ACCESS_PAIR])})")
     earliest = paired.groupBy("_pair").agg(*named(_earliest=f"min({order})"))
     joined = Lookup(earliest, ["_pair"]).attach(paired)
     return derive(joined, is_earliest=f"{order} = _earliest").drop("_pair", "_earliest")

@@ -6,17 +6,18 @@ Samples depend only on the seed and on ``event_id``, never on the order or parti
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from logwarden.functions.numeric import flag
 from logwarden.functions.sql import derive, literal, literals, named, translate
 from logwarden.operators import trees
 from logwarden.operators.features import FEATURES
@@ -102,8 +103,16 @@ class IsolationForest:
         offset = rank_values(counts).selectExpr(quantile(1 - contamination)).collect()[0][0]
         return replace(self, score_offset=offset)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``mean_path_length`` and ``anomaly_score``, from 0 to 1 with higher stranger."""
+    def with_decision(self, scored: DataFrame) -> DataFrame:
+        """Add ``decision_value``, the score's distance below the offset, and ``is_outlier``."""
+        decision = f"{literal(self.score_offset)} - anomaly_score"
+        return derive(scored, decision_value=decision, is_outlier=flag(f"{decision} < 0"))
+
+    def score(self, rows: DataFrame, inputs: Sequence[Column] = ()) -> DataFrame:
+        """Add ``mean_path_length`` and ``anomaly_score``, from 0 to 1 with higher stranger.
+
+        The features are the columns of their names, unless ``inputs`` gives them in order.
+        """
         shared = self._shared_trees
 
         @F.arrow_udf("double")
@@ -118,21 +127,52 @@ class IsolationForest:
         typical = {number: packed["typical_length"] for number, packed in shared.value.items()}
         # A forest grown from one event has no typical length; everything is as usual as that event.
         relative = f"coalesce(try_divide(mean_path_length, {translate(self.by, typical)}), 1)"
-        length = mean_path_length(F.expr(self.by), *self.features)
+        length = mean_path_length(F.expr(self.by), *(inputs or self.features))
         walked = rows.withColumn("mean_path_length", length)
         return derive(walked, anomaly_score=f"pow(2D, -{relative})")
 
+    def attribute(self, rows: DataFrame) -> DataFrame:
+        """Add ``contributions``, one for each feature, and the ``top_feature`` with the greatest.
+
+        A split that leaves an event among a share 1/2^b of its node credits its feature with b
+        bits. A contribution is the feature's bits on the event's paths, averaged over the trees.
+        Of equal ones the first feature is on top, and none is if all are 0.
+        """
+        shared, width = self._shared_trees, len(self.features)
+        credits = {n: trees.path_credits(nodes, width) for n, nodes in self._node_arrays.items()}
+        credits = self.nodes.sparkSession.sparkContext.broadcast(credits)
+
+        @F.arrow_udf("array<double>")
+        def contributions(forest: pa.Array, *features: pa.Array) -> pa.Array:
+            forest, matrix = forest.to_numpy(), trees.as_matrix(features)
+            bits = np.zeros(matrix.shape)
+            for n in shared.value.keys() & set(np.unique(forest)):
+                own = forest == n
+                bits[own] = trees.mean_credits(shared.value[n], credits.value[n], matrix[own])
+            offsets = np.arange(0, bits.size + 1, width, np.int32)
+            return pa.ListArray.from_arrays(offsets, bits.ravel())
+
+        rows = rows.withColumn("contributions", contributions(F.expr(self.by), *self.features))
+        greatest = "array_max(contributions)"
+        name = f"array({literals(self.features)})[array_position(contributions, {greatest}) - 1]"
+        return derive(rows, top_feature=f"if({greatest} > 0, {name}, NULL)")
+
     @cached_property
     def _shared_trees(self) -> Broadcast:
+        packed = {number: trees.pack(nodes) for number, nodes in self._node_arrays.items()}
+        return self.nodes.sparkSession.sparkContext.broadcast(packed)
+
+    @cached_property
+    def _node_arrays(self) -> dict[int, dict[str, np.ndarray]]:
+        """Each forest's node table, sorted by tree and node and with its features numbered."""
         position = f"array_position(array({literals(self.features)}), feature) - 1"
         nodes = derive(self.nodes, feature=position).fillna(-1).toArrow()
         nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
         columns = {name: nodes[name].to_numpy() for name in nodes.column_names}
-        packed = {}
-        for number in np.unique(columns["forest"]).tolist():
-            own = columns["forest"] == number
-            packed[number] = trees.pack({name: values[own] for name, values in columns.items()})
-        return self.nodes.sparkSession.sparkContext.broadcast(packed)
+        return {
+            number: {name: values[columns["forest"] == number] for name, values in columns.items()}
+            for number in np.unique(columns["forest"]).tolist()
+        }
 
 
 def sample_events(events: DataFrame, size: int, seed: int) -> DataFrame:

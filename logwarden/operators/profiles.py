@@ -44,8 +44,7 @@ def merge_profile_updates(
 
     Late and replayed updates therefore change nothing.
     """
-    updates = updates.select(*INPUT_TABLES["profile_updates"])
-    newest = _typed(_first_per_account(updates, "changed_at DESC, update_id DESC"), as_of)
+    newest = _newest_updates(updates, as_of)
     held = table.read().select(
         "user_id", *named(held_version="struct(changed_at, update_id)", held_outcome="outcome")
     )
@@ -57,6 +56,14 @@ def merge_profile_updates(
     table.apply(table.last_batch() + 1, changes)
 
 
+def updated_profiles(
+    profiles: DataFrame, updates: DataFrame, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The standard directory as it is after all the updates, without storing anything."""
+    newest = _newest_updates(updates, as_of).select(*PROFILE_COLUMNS)
+    return newest.union(profiles.join(newest, "user_id", "left_anti").select(*PROFILE_COLUMNS))
+
+
 def audit_profile_join(log: DataFrame, directory: DataFrame) -> DataFrame:
     """For each account in either raw table, whether a naive join would lose or multiply events."""
     logged = log.groupBy("user_id").agg(*named(log_rows="count(*)"))
@@ -81,6 +88,11 @@ def audit_profile_join(log: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def _newest_updates(updates: DataFrame, as_of: date) -> DataFrame:
+    updates = updates.select(*INPUT_TABLES["profile_updates"])
+    return _typed(_first_per_account(updates, "changed_at DESC, update_id DESC"), as_of)
+
+
 def _first_per_account(rows: DataFrame, order: str) -> DataFrame:
     """Spark applies the top-1 limit before the shuffle too, so copies of a row do not pile up."""
     place = f"row_number() OVER (PARTITION BY user_id ORDER BY {order})"

@@ -97,10 +97,9 @@ class Lookup:
     The table is measured once. If it is small it is broadcast. Otherwise both sides are shuffled,
     with the rows of hot keys salted and their table rows repeated for each of their salts.
 
-    Three arguments save work where the caller knows more. ``small`` is the outcome of
+    Two arguments save work where the caller knows more. ``small`` is the outcome of
     ``fits_broadcast`` on a table of the same size. ``loads`` holds each key with the ``load`` of
-    rows that will be joined to it. ``sparse`` says that the rows need few of the keys, as in a
-    micro-batch, so that a large table is better filtered than shuffled whole.
+    rows that will be joined to it.
     """
 
     def __init__(
@@ -109,13 +108,11 @@ class Lookup:
         keys: Sequence[str],
         small: bool | None = None,
         loads: DataFrame | None = None,
-        sparse: bool = False,
     ):
         self._table = table
         self._keys = list(keys)
         self._small = small
         self._loads = loads
-        self._sparse = sparse
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to ``rows``, replacing any of the same name; null if no match."""
@@ -125,22 +122,16 @@ class Lookup:
             self._small = fits_broadcast(self._table)
         if self._small:
             return rows.join(self._table.hint("broadcast"), self._keys, "left")
-        return self._salted_join(rows, self._needed_by(rows) if self._sparse else self._table)
+        return self._salted_join(rows)
 
-    def _needed_by(self, rows: DataFrame) -> DataFrame:
-        needed = rows.select(*self._keys).distinct()
-        if not fits_broadcast(needed):
-            return self._table
-        return self._table.join(needed.hint("broadcast"), self._keys, "left_semi")
-
-    def _salted_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+    def _salted_join(self, rows: DataFrame) -> DataFrame:
         hashed = key_hash(self._keys)
         hashes_by_parts = defaultdict(list)
         for key, parts in salt_counts(rows, self._keys, self._loads).items():
             hashes_by_parts[parts].append(key)
         cases = ((f"{hashed} IN ({literals(hot)})", str(n)) for n, hot in hashes_by_parts.items())
         parts = first_match(cases, "1")
-        copies = derive(table, _slot=f"explode(sequence(0, {parts} - 1))")
+        copies = derive(self._table, _slot=f"explode(sequence(0, {parts} - 1))")
         # Leading with a hash also lets a sort-merge join compare numbers instead of text.
         copies = derive(copies, _slot=f"{hashed} ^ _slot")
         # Null keys match nothing, but would all be shuffled to the same task.

@@ -1,10 +1,11 @@
 """Exact descriptive statistics, computed from value counts instead of from collected values."""
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 
 from logwarden.functions.numeric import ratio
@@ -88,55 +89,23 @@ def with_all_keys(counted: DataFrame, key: str, values: Sequence, *counts: str)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two of the null-free columns, from a single pass.
+    """The Pearson correlation of every two of the null-free columns, computed in the JVM.
 
     It is null where a column is constant. That is judged by its extremes, because rounding can
     leave it with a variance just above zero.
     """
-
-    def comoment(products: str, a: str, b: str) -> str:
-        return f"(sum(observations) * sum({products}) - sum({a}.total) * sum({b}.total))"
-
-    spreads = f"sqrt({comoment('a.squares', 'a', 'a')} * {comoment('b.squares', 'b', 'b')})"
-    pearson = ratio(comoment("products", "a", "b"), f"nanvl({spreads}, 0)")
-    both_vary = "min(a.low) < max(a.high) AND min(b.low) < max(b.high)"
-    pairs = (
-        _pair_sums(rows, columns)
-        .groupBy("pair")
-        .agg(*named(observations="sum(observations)", r=f"if({both_vary}, {pearson}, NULL)"))
-    )
-    names = list(combinations_with_replacement(columns, 2))
-    first, second = (f"array({literals(side)})[pair]" for side in zip(*names))
-    cells = f"{struct(column_a=first, column_b=second)}, {struct(column_a=second, column_b=first)}"
-    return with_all_keys(pairs, "pair", range(len(names)), "observations").selectExpr(
-        f"inline(array_distinct(array({cells})))",
-        "observations",
-        "if(abs(r) > 1, sign(r), r) AS correlation",
-    )
-
-
-def _pair_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Reduce each Arrow batch, by one matrix product, to one row per unordered pair of columns."""
-    firsts, seconds = np.triu_indices(len(columns))
-
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.array([column.to_numpy() for column in batch.columns], float)
-            products = values @ values.T
-            summaries = pa.StructArray.from_arrays(
-                [values.sum(axis=1), products.diagonal(), values.min(axis=1), values.max(axis=1)],
-                ["total", "squares", "low", "high"],
-            )
-            yield pa.record_batch(
-                {
-                    "pair": np.arange(len(firsts)),
-                    "observations": np.full(len(firsts), len(batch)),
-                    "products": products[firsts, seconds],
-                    "a": summaries.take(firsts),
-                    "b": summaries.take(seconds),
-                }
-            )
-
-    summary = "struct<total: double, squares: double, low: double, high: double>"
-    schema = f"pair long, observations long, products double, a {summary}, b {summary}"
-    return rows.select(*columns).mapInArrow(reduce_batches, schema)
+    rows, width = materialise(rows.select(*columns)), len(columns)
+    tests = (f"(min({name}) < max({name})) IS TRUE" for name in columns)
+    observations, *varies = rows.selectExpr("count(*)", *tests).first()
+    matrix = np.full((width, width), np.nan)
+    if any(varies):
+        varying = [name for name, does in zip(columns, varies) if does]
+        vectors = VectorAssembler(inputCols=varying, outputCol="_vector").transform(rows)
+        matrix[np.ix_(varies, varies)] = Correlation.corr(vectors, "_vector").first()[0].toArray()
+    cells = {
+        "column_a": np.repeat(columns, width),
+        "column_b": np.tile(columns, width),
+        "observations": np.full(matrix.size, observations),
+        "correlation": pa.array(matrix.clip(-1, 1).ravel(), from_pandas=True),
+    }
+    return rows.sparkSession.createDataFrame(pa.table(cells))

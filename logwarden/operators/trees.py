@@ -55,8 +55,8 @@ def grow_tree(sample: np.ndarray, features: tuple[str, ...], seed: list[int]) ->
 def pack(nodes: dict[str, np.ndarray]) -> dict:
     """Lay out a node table, sorted by tree and node and with features numbered, level by level.
 
-    The turns that a row takes down a tree spell a binary number. Its path length in that tree is
-    stored under that number. The result is plain data, which any executor can unpickle.
+    The turns that a row takes down a tree spell a binary number. Its leaf and path length in that
+    tree are stored under that number. The result is plain data, which any executor can unpickle.
     """
     roots = np.flatnonzero(nodes["node_id"] == 0)
     tree_of = np.cumsum(nodes["node_id"] == 0) - 1
@@ -70,10 +70,10 @@ def pack(nodes: dict[str, np.ndarray]) -> dict:
         thresholds.append(distinct)
 
     node_lengths = nodes["depth"] + expected_path_length(nodes["node_size"])
-    lengths, levels = np.zeros((len(roots), 2 ** nodes["depth"].max())), []
+    leaves, levels = np.zeros((len(roots), 2 ** nodes["depth"].max()), np.int32), []
     at, turns = roots, np.zeros(len(roots), int)
     while len(at):
-        lengths[tree_of[at], turns] = node_lengths[at]
+        leaves[tree_of[at], turns] = at
         by_tree = np.argsort(tree_of[at], kind="stable")
         splits = by_tree[is_split[at[by_tree]]]
         at, turns = at[splits], np.concatenate([turns[splits], turns[splits] + 2 ** len(levels)])
@@ -82,22 +82,52 @@ def pack(nodes: dict[str, np.ndarray]) -> dict:
     return {
         "thresholds": thresholds,
         "levels": levels[:-1],
-        "lengths": lengths,
+        "leaves": leaves,
+        "lengths": node_lengths[leaves],
         "typical_length": float(node_lengths[0]),
     }
 
 
+def path_credits(nodes: dict[str, np.ndarray], features: int) -> np.ndarray:
+    """For each node and feature, by how many bits that feature's splits above it have shrunk it."""
+    root_of = np.arange(len(nodes["node_id"])) - nodes["node_id"]
+    credits, sizes = np.zeros((len(root_of), features)), nodes["node_size"]
+    for depth in range(nodes["depth"].max()):
+        splits = np.flatnonzero((nodes["depth"] == depth) & (nodes["feature"] >= 0))
+        for side in _SIDES:
+            children = root_of[splits] + nodes[side][splits]
+            credits[children] = credits[splits]
+            credits[children, nodes["feature"][splits]] += np.log2(sizes[splits] / sizes[children])
+    return credits
+
+
 def mean_path_lengths(forest: dict, rows: np.ndarray) -> np.ndarray:
     """Each row's path length in a packed forest, averaged over the trees."""
+    return _mean_over_trees(forest, forest["lengths"], rows)
+
+
+def mean_credits(forest: dict, credits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ``path_credits`` of each row's leaves in a packed forest, averaged over the trees."""
+    return _mean_over_trees(forest, credits[forest["leaves"]], rows)
+
+
+def _mean_over_trees(forest: dict, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``values`` is laid out by tree and turns. Each distinct row is walked once."""
     as_bytes = np.ascontiguousarray(rows).view(f"V{rows[0].nbytes}").ravel()
     _, firsts, copies = np.unique(as_bytes, return_index=True, return_inverse=True)
     columns = np.pad(rows[firsts].T, ((0, 0), (0, -len(firsts) % 64)))
-    blocks = np.split(columns, range(_ROWS_PER_BLOCK, len(firsts), _ROWS_PER_BLOCK), axis=1)
-    return np.concatenate([_walk(forest, np.ascontiguousarray(block)) for block in blocks])[copies]
+    sums = []
+    for block in np.split(columns, range(_ROWS_PER_BLOCK, len(firsts), _ROWS_PER_BLOCK), axis=1):
+        turns = _walk(forest, np.ascontiguousarray(block))
+        sums.append(sum(own.take(taken, axis=0) for own, taken in zip(values, turns)))
+    return np.concatenate(sums)[copies] / len(values)
 
 
 def _walk(forest: dict, columns: np.ndarray) -> np.ndarray:
-    """The rows that reach a split are a bit set, so one AND sends 64 of them left or right."""
+    """The turns of each row in each tree.
+
+    The rows that reach a split are a bit set, so one AND sends 64 of them left or right.
+    """
     (tree_count, slots), row_count = forest["lengths"].shape, columns.shape[1]
     above, set_of_test = _rows_above(forest["thresholds"], columns)
     reaching = np.full((tree_count, row_count // 64), ~np.uint64(0))
@@ -109,7 +139,7 @@ def _walk(forest: dict, columns: np.ndarray) -> np.ndarray:
         turned[trees] = np.bitwise_or.reduceat(right, starts)
         turns += np.unpackbits(turned.view(np.uint8), axis=1) * turns.dtype.type(2**depth)
         reaching = np.concatenate([reaching ^ right, right])
-    return sum(map(np.take, forest["lengths"], turns)) / tree_count
+    return turns
 
 
 def _rows_above(thresholds: list[np.ndarray], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

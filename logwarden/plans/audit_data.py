@@ -1,11 +1,12 @@
 """The inputs of one run and the tables derived from them, each built when first asked for."""
 
+import hashlib
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.sql import derive, named
+from logwarden.functions.sql import derive, literal, named
 from logwarden.operators.baselines import (
     SCORING_BASELINE,
     account_habits,
@@ -23,15 +24,26 @@ from logwarden.operators.features import (
     log_features,
 )
 from logwarden.operators.forest import ForestSettings, IsolationForest
+from logwarden.operators.ordering import with_row_number
 from logwarden.operators.percentiles import ScoreDistribution, score_counts
-from logwarden.operators.profiles import DEFAULT_AS_OF, standardise_profiles
+from logwarden.operators.profiles import DEFAULT_AS_OF, standardise_profiles, updated_profiles
 from logwarden.operators.risk import RISK_COLUMNS, with_boost, with_deviation_score, with_risk
 from logwarden.operators.skew import on_all_cores
 from logwarden.operators.standardise import standardise_log
+from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.feed import distinct_messages, parse_messages
-from logwarden.sources.inputs import Source, as_inputs, open_input, read_input, require_columns
+from logwarden.sources.filesystem import Location
+from logwarden.sources.inputs import (
+    Source,
+    as_inputs,
+    locate,
+    open_input,
+    read_input,
+    require_columns,
+)
 from logwarden.sources.records import loaded
 from logwarden.sources.store import Store, concurrently, materialise
+from logwarden.sources.uploads import parse_uploads
 
 
 class AuditData:
@@ -40,6 +52,8 @@ class AuditData:
     If the source names stored ``scored_events``, all three ``scored_`` methods return those.
     """
 
+    _HISTORY_INPUTS = ("access_log", "user_profiles", "dept_resources")
+
     def __init__(self, spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF):
         self.spark = spark
         self.source = source
@@ -52,7 +66,14 @@ class AuditData:
 
     def validate(self) -> list[DataFrame]:
         """Open the three inputs of detection, so that a faulty one fails before any work."""
-        return self._side_by_side("log", "profiles", "dept_resources")
+        return self.side_by_side("log", "profiles", "dept_resources")
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """A name for the as-of date and the inputs of detection, which changes when they do."""
+        paths = (locate(self.spark, self.source, table) for table in self._HISTORY_INPUTS)
+        inputs = [(path, Location(self.spark, path).signature()) for path in paths if path]
+        return hashlib.sha256(repr((inputs, self.as_of)).encode()).hexdigest()[:16]
 
     @cached_property
     def log(self) -> DataFrame:
@@ -83,6 +104,46 @@ class AuditData:
         """The feed's accepted events, standardised."""
         return standardise_log(loaded(self.feed_records))
 
+    def log_followed_by_feed(self, messages: str = "true") -> DataFrame:
+        """The raw log and then the events of the ``messages`` that meet a condition, renumbered."""
+        logged = self.read("access_log").selectExpr(
+            "0 AS part", "event_id AS id", "0 AS place", *LOG_FIELDS
+        )
+        received = loaded(self.feed_records).where(messages)
+        events = logged.union(received.selectExpr("1", "message_id", "record_no", *LOG_FIELDS))
+        numbered = with_row_number(events, "event_id", ["part", "id", "place"])
+        return numbered.select("event_id", *LOG_FIELDS)
+
+    def deliveries(self, extras: bool = False, known: DataFrame | None = None) -> DataFrame:
+        """The standardised events of the uploads and of the feed, or of the one that there is.
+
+        Each has its ``origin``, ``origin_id`` and ``record_no``, and ``extra_fields`` if asked.
+        Files and messages whose origin and id are ``known`` are not parsed.
+        """
+        has_feed = locate(self.spark, self.source, "api_messages")
+        has_uploads = as_inputs(self.source).upload_folder or locate(
+            self.spark, self.source, "landing_files"
+        )
+
+        def unknown(rows: DataFrame, origin: str, key: str) -> DataFrame:
+            if known is None:
+                return rows
+            ids = known.where(f"origin = {literal(origin)}").select(*named(**{key: "origin_id"}))
+            return rows.join(ids.distinct(), key, "left_anti")
+
+        def tagged(records: DataFrame, origin: str, key: str) -> DataFrame:
+            fields = ("record_no", *LOG_FIELDS, *["extra_fields"] * extras)
+            return loaded(records).select(*named(origin=literal(origin), origin_id=key), *fields)
+
+        parts = []
+        if has_uploads or not has_feed:
+            files = unknown(self.read("landing_files"), "csv_log", "file_id")
+            parts.append(tagged(parse_uploads(files, "log", extras), "csv_log", "file_id"))
+        if has_feed:
+            messages = unknown(distinct_messages(self.read("api_messages")), "api", "message_id")
+            parts.append(tagged(parse_messages(messages, extras), "api", "message_id"))
+        return standardise_log(reduce(DataFrame.unionByName, parts))
+
     @cached_property
     def accounts(self) -> DataFrame:
         """The habits and profile of every account in the log, stored."""
@@ -110,7 +171,7 @@ class AuditData:
     def add_features(self, events: DataFrame) -> DataFrame:
         """Derive the features of some or all events of the log."""
         self.validate()
-        return log_features(events, *self._side_by_side("firsts", "habits", "systems"))
+        return log_features(events, *self.side_by_side("firsts", "habits", "systems"))
 
     def train_forest(
         self, store: Store, settings: ForestSettings = ForestSettings()
@@ -179,10 +240,25 @@ class AuditData:
         scores = with_deviation_score(self.habits.compare(kinds))
         return scores.groupBy("raw_score").agg(*named(events="sum(count)"))
 
-    def _side_by_side(self, *properties: str) -> list:
+    def side_by_side(self, *properties: str) -> list:
         """Build properties at the same time. They must not share one that is still unbuilt."""
         return concurrently(self.spark, lambda name: getattr(self, name), properties)
 
     @cached_property
     def _raw_log(self) -> DataFrame:
         return self.read("access_log")
+
+
+class CaughtUpData(AuditData):
+    """The same inputs once the log has taken in the feed, and the directory its updates."""
+
+    _HISTORY_INPUTS = (*AuditData._HISTORY_INPUTS, "api_messages", "profile_updates")
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        directory = standardise_profiles(self.read("user_profiles"), self.as_of)
+        return updated_profiles(directory, self.read("profile_updates"), self.as_of)
+
+    @cached_property
+    def _raw_log(self) -> DataFrame:
+        return self.log_followed_by_feed()

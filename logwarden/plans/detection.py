@@ -1,9 +1,12 @@
 """Jobs that train the anomaly model and turn features into risk."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logwarden.functions.numeric import flag
-from logwarden.functions.sql import derive, literal
+from logwarden.functions.sql import literal, named
+from logwarden.operators.estimators import detector_pipeline
 from logwarden.operators.features import DEVIATIONS, FEATURES, with_earliest_flag
 from logwarden.operators.forest import ForestSettings, IsolationForest, sample_events
 from logwarden.operators.percentiles import with_approximate_percentile
@@ -14,12 +17,14 @@ from logwarden.operators.risk import (
     with_risk,
     with_rule_points,
 )
+from logwarden.operators.score_summaries import ScoreSummaries
 from logwarden.operators.skew import Lookup
 from logwarden.operators.standardise import standardise_log
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.frozen import FrozenHistory
 from logwarden.plans.timing import Stopwatch
-from logwarden.sources.inputs import Source
+from logwarden.sources.filesystem import Location
+from logwarden.sources.inputs import Source, as_inputs, open_input, require_columns
 from logwarden.sources.records import loaded
 from logwarden.sources.store import Store, materialise
 from logwarden.sources.uploads import parse_uploads
@@ -75,9 +80,73 @@ def forest_anomaly_scores(
     forest = data.train_forest(Store(spark), settings)
     scored = forest.score(data.features)
     scored = materialise(scored.select("event_id", "user_id", "mean_path_length", "anomaly_score"))
-    offset = forest.calibrated(scored, settings.contamination).score_offset
-    decision = f"{literal(offset)} - anomaly_score"
-    return derive(scored, decision_value=decision, is_outlier=flag(f"{decision} < 0"))
+    return forest.calibrated(scored, settings.contamination).with_decision(scored)
+
+
+def forest_score_attribution(
+    spark: SparkSession, source: Source, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Show for every event how much each feature helped the forest to set it apart."""
+    data = AuditData(spark, source)
+    forest = data.train_forest(Store(spark), settings)
+    explained = forest.attribute(forest.score(data.features))
+    return explained.select("event_id", "user_id", "anomaly_score", "contributions", "top_feature")
+
+
+def apply_saved_detector(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    history: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Scale and judge the feed's events by the Spark ML model saved as ``detector_model``.
+
+    If there is none yet, it is first fitted on the log and saved; a saved one is never changed. The
+    events' features are measured against the baselines of ``history``.
+    """
+    data, store = AuditData(spark, source), Store(spark, output)
+    path = store.path("detector_model")
+    if not store.has("detector_model"):
+        if Location(spark, path).exists():
+            raise FileNotFoundError(f"The model in {path} was not saved to the end")
+        training = materialise(data.features.select("event_id", *settings.features))
+        detector_pipeline(settings).fit(training).write().session(spark).save(path)
+        Location(spark, f"{path}/_SUCCESS").touch()
+
+    model = PipelineModel.read().session(spark).load(path)
+    assembler, judge, _ = model.stages
+    events = data.feed.limit(0) if judge.forest.score_offset is None else data.feed
+    frozen = FrozenHistory(data, Store(spark, history or store.path("history")))
+    scaled = vector_to_array(F.col("scaled_features"))
+    features = (scaled[place].alias(name) for place, name in enumerate(assembler.getInputCols()))
+    return model.transform(frozen.features(events)).select(
+        "message_id", "record_no", *features, "anomaly_score", "decision_value", "is_outlier"
+    )
+
+
+def merged_score_ranks(
+    spark: SparkSession, source: Source, output: str | None = None, history: str | None = None
+) -> DataFrame:
+    """Add each night's scores to the stored summaries, and rank the feed against their merger.
+
+    The nights are those of the access log. If the source names ``scored_events``, such as the table
+    that ``score_new_batch`` wrote, only those nights are added, and no log is scored.
+    """
+    data, store = AuditData(spark, source), Store(spark, output)
+    frozen = FrozenHistory(data, Store(spark, history or store.path("history")))
+    if as_inputs(source).scored_events:
+        scored = open_input(spark, source, "scored_events")
+        require_columns(scored, "scored_events", ["timestamp", "anomaly_score"])
+    else:
+        scored = frozen.forest.score(data.features)
+    summaries = ScoreSummaries(store)
+    summaries.add(scored)
+
+    figures = ("anomaly_score", "percentile", "boost", "is_routine", "risk_score", "severity")
+    return frozen.forest_scorer(store.folder)(data.feed).select(
+        "message_id", "record_no", *named(history_events=f"{summaries.events()}L"), *figures
+    )
 
 
 def score_with_saved_model(
@@ -118,7 +187,7 @@ def score_new_batch(
 ) -> DataFrame:
     """Score the source's uploaded logs against a stored history, into ``scored_batch``.
 
-    ``history`` is a folder such as the output of a nightly run. It must be complete and is left
+    ``history`` holds published nights or the output of a nightly run. It must be whole and is left
     unchanged; no access log is read and nothing is trained. Without it, one is first built from the
     source's access log. Within the batch, only an account's earliest use of a system can be new.
     """

@@ -2,12 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.operators import access_reviews, history
+from logwarden.operators import access_reviews
 from logwarden.operators.access_reviews import REGULATED_SYSTEMS
+from logwarden.operators.account_history import FAMILIARITY, AccountHistory
+from logwarden.operators.history import late_arrivals, with_roles_then_and_now
 from logwarden.operators.links import group_probed_accounts
 from logwarden.plans.audit_data import AuditData
 from logwarden.sources.inputs import Source
-from logwarden.sources.store import materialise
+from logwarden.sources.store import Store, materialise
+
+
+def account_history_lookup(
+    spark: SparkSession, source: Source, history: str | None = None
+) -> DataFrame:
+    """Tell for each delivered event how often its account has used that system and that address.
+
+    The deliveries are the source's uploads and feed, or the one of them that it has. They are
+    looked up in the folder ``history``, which is left unchanged. Only if that has no account
+    history yet is the access log read, to store one there.
+    """
+    data, known = AuditData(spark, source), AccountHistory(Store(spark, history))
+    if not known.exists():
+        known.store(data.log)
+    event = ("origin", "origin_id", "record_no", "timestamp", "user_id", "resource", "source_ip")
+    return known.look_up(materialise(data.deliveries().select(*event))).select(*event, *FAMILIARITY)
 
 
 def cross_department_access(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +59,7 @@ def role_change_review(spark: SparkSession, source: Source) -> DataFrame:
     data = AuditData(spark, source)
     event = ("message_id", "record_no", "user_id", "timestamp")
     feed = materialise(data.feed.select(*event, "action", "sensitivity_score"))
-    checked = history.with_roles_then_and_now(feed, data.profiles, data.read("profile_updates"))
+    checked = with_roles_then_and_now(feed, data.profiles, data.read("profile_updates"))
     return checked.select(
         *event, "privilege_then", "privilege_now", "violation_then", "violation_now"
     )
@@ -56,4 +74,4 @@ def late_event_reconciliation(
     spark: SparkSession, source: Source, allowed_hours: float = 1
 ) -> DataFrame:
     """Count, per day, the events that a live job waiting ``allowed_hours`` would have missed."""
-    return history.late_arrivals(AuditData(spark, source).log, allowed_hours)
+    return late_arrivals(AuditData(spark, source).log, allowed_hours)

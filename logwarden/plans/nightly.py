@@ -1,14 +1,14 @@
 """The nightly run: ten stages from raw inputs to the audit log, each reading the ones before.
 
 When a stage has written all its tables, it marks each of them with a fingerprint of the inputs and
-the as-of date. Rewriting a table removes its mark, so neither a half-written table nor one made
-from other inputs is ever taken for finished.
+the as-of date; see ``logwarden.sources.run_marks``.
 
-The output folder is also a complete history for the streams and for ``score_new_batch``.
+The output folder is also a complete history for the streams and for ``score_new_batch``. They
+refuse it while another night is being written over it. ``logwarden.plans.publication`` keeps the
+nights apart instead, so that the last one is served until the next is whole.
 """
 
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 from functools import reduce
 from itertools import groupby
@@ -33,13 +33,13 @@ from logwarden.operators.risk import with_deviation_score
 from logwarden.plans.alerting import store_incidents
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.enforcement import store_audit_log
+from logwarden.plans.frozen import stored_accesses, stored_accounts
 from logwarden.plans.quality import store_evaluation
-from logwarden.sources.filesystem import Location
-from logwarden.sources.inputs import Source, locate
+from logwarden.sources.inputs import Source
+from logwarden.sources.nights import served_tables
+from logwarden.sources.run_marks import RunMarks, whole_run
 from logwarden.sources.store import Store, concurrently, materialise
 
-_MARK = "_FINISHED_"
-
 
 class Stage(NamedTuple):
     """``size`` is the aggregate over the first of its ``tables`` that the run reports."""
@@ -61,8 +61,13 @@ def _ingest_profiles(data: AuditData, store: Store) -> None:
 
 def _build_user_baselines(_: AuditData, store: Store) -> None:
     log, profiles = store.read("standard_log"), store.read("standard_profiles")
-    baselines = store.write("user_baselines", build_user_baselines(log, profiles))
-    store.write("accounts", all_accounts(baselines, profiles))
+    store_baselines(build_user_baselines(log, profiles), store)
+
+
+def store_baselines(baselines: DataFrame, store: Store) -> None:
+    """Write ``user_baselines``, and with the stored profiles the accounts for scoring."""
+    baselines = store.write("user_baselines", baselines)
+    stored_accounts(store).write(all_accounts(baselines, store.read("standard_profiles")))
 
 
 def _build_role_baselines(_: AuditData, store: Store) -> None:
@@ -74,9 +79,9 @@ def _derive_features(data: AuditData, store: Store) -> None:
     log = store.read("standard_log")
     firsts = materialise(first_accesses(log))
     features = store.write("features", log_features(log, firsts, habits, data.systems))
+    stored_accesses(store).write(accessed_resources(firsts))
     store.write_all(
         {
-            "known_accesses": lambda: accessed_resources(firsts),
             "expected_systems": lambda: data.dept_resources,
             "raw_score_counts": lambda: score_counts(with_deviation_score(features), "raw_score"),
         }
@@ -103,16 +108,21 @@ def _apply_policy(data: AuditData, store: Store) -> None:
     store_audit_log(store.read("scored_events"), store, datetime.combine(data.as_of, time.min))
 
 
+PROFILES = Stage("ingest_user_profiles", ("standard_profiles",), (), _ingest_profiles)
+ROLE_BASELINES = Stage(
+    "role_baselines", ("role_baselines",), ("user_baselines",), _build_role_baselines
+)
+
 STAGES = (
     Stage("ingest_access_log", ("standard_log",), (), _ingest_log),
-    Stage("ingest_user_profiles", ("standard_profiles",), (), _ingest_profiles),
+    PROFILES,
     Stage(
         "user_baselines",
         ("user_baselines", "accounts"),
         ("standard_log", "standard_profiles"),
         _build_user_baselines,
     ),
-    Stage("role_baselines", ("role_baselines",), ("user_baselines",), _build_role_baselines),
+    ROLE_BASELINES,
     Stage(
         "event_features",
         ("features", "known_accesses", "expected_systems", "raw_score_counts"),
@@ -164,15 +174,28 @@ def nightly_audit_run(
 
     Naming ``stages`` runs just those, finished or not, on the stored output of earlier stages.
     """
-    unknown = set(stages) - {stage.name for stage in STAGES}
-    if unknown:
+    store = Store(spark, output)
+    finished = run_stages(STAGES, AuditData(spark, source, as_of), store, stages)
+
+    def report_row(stage: Stage) -> DataFrame:
+        number = str(STAGES.index(stage) + 1)
+        figures = named(stage=literal(stage.name), stage_no=number, stored_rows=stage.size)
+        return store.read(stage.tables[0]).select(*figures)
+
+    return reduce(DataFrame.unionByName, concurrently(spark, report_row, finished))
+
+
+def run_stages(
+    stages: Sequence[Stage], data: AuditData, store: Store, only: Sequence[str] = ()
+) -> list[Stage]:
+    """Run the unfinished stages, or ``only`` the named ones, and return all that are finished."""
+    if unknown := set(only) - {stage.name for stage in stages}:
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
-    data, store = AuditData(spark, source, as_of), Store(spark, output)
     data.validate()
-    marks = _Marks(store, _fingerprint(data))
+    marks = RunMarks(store, data.fingerprint)
 
     def run_if_due(stage: Stage) -> None:
-        is_due = stage.name in stages if stages else not marks.on_all(stage.tables)
+        is_due = stage.name in only if only else not marks.on_all(stage.tables)
         if not is_due:
             return
         if not marks.on_all(stage.needs):
@@ -181,49 +204,15 @@ def nightly_audit_run(
         marks.put_on(stage.tables)
 
     # Neighbouring stages with the same needs do not depend on each other.
-    for _, independent in groupby(STAGES, key=lambda stage: stage.needs):
-        concurrently(spark, run_if_due, independent)
-
-    def report_row(stage: Stage) -> DataFrame:
-        number = str(STAGES.index(stage) + 1)
-        figures = named(stage=literal(stage.name), stage_no=number, stored_rows=stage.size)
-        return store.read(stage.tables[0]).select(*figures)
-
-    finished = [stage for stage in STAGES if marks.on_all(stage.tables)]
-    return reduce(DataFrame.unionByName, concurrently(spark, report_row, finished))
+    for _, independent in groupby(stages, key=lambda stage: stage.needs):
+        concurrently(data.spark, run_if_due, independent)
+    return [stage for stage in stages if marks.on_all(stage.tables)]
 
 
 def finished_run(spark: SparkSession, folder: str) -> Store:
-    """The output of a nightly run, provided that a single run has finished all its tables."""
-    marks = Location(spark, folder).matches(f"*/{_MARK}*")
-    tables = [table for stage in STAGES for table in stage.tables]
-    runs = {mark for table, mark in marks if table == tables[0]}
-    finished = {table for table, mark in marks if mark in runs}
-    if unfinished := [table for table in tables if table not in finished]:
-        raise FileNotFoundError(f"Nightly run {folder} has not finished {', '.join(unfinished)}")
-    return Store(spark, folder)
-
-
-class _Marks:
-    """Empty files inside table folders that say which run finished them."""
-
-    def __init__(self, store: Store, fingerprint: str):
-        self._store = store
-        self._name = f"{_MARK}{fingerprint}"
-
-    def on_all(self, tables: tuple[str, ...]) -> bool:
-        return all(self._mark(table).exists() for table in tables)
-
-    def put_on(self, tables: tuple[str, ...]) -> None:
-        for table in tables:
-            self._mark(table).touch()
-
-    def _mark(self, table: str) -> Location:
-        return Location(self._store.spark, self._store.path(f"{table}/{self._name}"))
-
-
-def _fingerprint(data: AuditData) -> str:
-    tables = ("access_log", "user_profiles", "dept_resources")
-    paths = filter(None, (locate(data.spark, data.source, table) for table in tables))
-    inputs = [(path, Location(data.spark, path).signature()) for path in paths]
-    return hashlib.sha256(repr((inputs, data.as_of)).encode()).hexdigest()[:16]
+    """A published night, or the output of a nightly run if one run has finished all its tables."""
+    store = Store(spark, folder)
+    if (night := served_tables(store)) is not store:
+        return night
+    whole_run(store, [table for stage in STAGES for table in stage.tables])
+    return store

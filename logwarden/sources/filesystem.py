@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,6 +29,19 @@ class Location:
         """Create an empty file here unless there is one."""
         self._fs.createNewFile(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def remove(self) -> None:
+        """Delete a uniquely named folder that the caller has itself written in this run."""
+        self._fs.delete(self._path, True)
+
     def subfolders_holding(self, file_name: str) -> list[str]:
         """The names of the direct subfolders that contain a file of this name."""
         return [match.getPath().getParent().getName() for match in self._glob(f"*/{file_name}")]
@@ -38,6 +52,10 @@ class Location:
         paths = (match.getPath().toString() for match in self._glob(pattern))
         return [tuple(path.split("/")[-depth:]) for path in paths]
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below this folder fits the glob pattern."""
+        return len(self._glob(pattern)) > 0
+
     def file_count(self, pattern: str) -> int:
         """The number of files that fit the glob pattern, or of all files below if none does."""
         return len(self._glob(pattern)) or self.signature()[0]

@@ -44,6 +44,10 @@ class Store:
         """Replace the table and return what is now stored."""
         return write_table(rows, self.path(name))
 
+    def read_or_write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table, which is built only if it is not there yet."""
+        return self.read(name) if self.has(name) else self.write(name, build())
+
     def write_by_month(self, name: str, events: DataFrame) -> DataFrame:
         """Like ``write``, with one folder per ``year_month`` so that readers can skip months.
 

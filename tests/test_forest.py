@@ -68,6 +68,32 @@ def scores(spark, awkward_inputs):
     return scored.toArrow().to_pandas().set_index("event_id").sort_index()
 
 
+def test_contributions_are_the_bits_of_the_splits_on_each_path(
+    spark, awkward_inputs, nodes, scores
+):
+    explained = keyed(detection.forest_score_attribution(spark, awkward_inputs), "event_id")
+
+    assert {i: row["anomaly_score"] for i, row in explained.items()} == dict(scores.anomaly_score)
+    for event in defined_rows(duckdb_over(awkward_inputs), "event_features")[::40]:
+        bits = dict.fromkeys(FEATURES, 0)
+        for node in (nodes[tree, 0] for tree in range(200)):
+            while node["feature"]:
+                side = "left_id" if event[node["feature"]] <= node["threshold"] else "right_id"
+                child = nodes[node["tree_id"], node[side]]
+                bits[node["feature"]] += math.log2(node["node_size"] / child["node_size"]) / 200
+                node = child
+        assert explained[event["event_id"]]["contributions"] == pytest.approx(list(bits.values()))
+        assert explained[event["event_id"]]["top_feature"] == max(bits, key=bits.get)
+
+
+def test_a_forest_that_never_splits_credits_no_feature(spark):
+    forest = IsolationForest.train(points(spark, 1), Store(spark), SMALL)
+
+    explained = forest.attribute(points(spark, 1)).first()
+
+    assert (explained.contributions, explained.top_feature) == ([0, 0, 0], None)
+
+
 def test_trees_are_well_formed(nodes):
     assert [nodes[tree, 0]["node_size"] for tree in range(200)] == [256] * 200
     for (tree, _), node in nodes.items():

@@ -60,7 +60,9 @@ def test_ranking_reads_stored_scores_and_does_not_walk_the_forest_again(
 ):
     plan = plan_of(AuditData(spark, sample_inputs).scored_in_full(Store(spark)))
 
-    assert not re.search("Python|access_log", plan)
+    assert "Python" not in plan
+    wide_scans = re.findall(r"Location: (.*)\n(?:.*\n)?ReadSchema: .*source_ip", plan)
+    assert len(wide_scans) == 1 and "access_log" in wide_scans[0]
 
 
 def test_the_rule_ranking_joins_only_exports(spark, sample_inputs, plan_of):
@@ -70,7 +72,8 @@ def test_the_rule_ranking_joins_only_exports(spark, sample_inputs, plan_of):
 
 
 def test_feature_reports_use_built_in_aggregates_on_all_tasks(spark, sample_inputs, plan_of):
-    for job in (exploration.approx_feature_quartiles, exploration.feature_importance):
+    reports = (exploration.approx_feature_quartiles, exploration.feature_importance)
+    for job in (*reports, exploration.feature_correlation):
         assert not re.search("Coalesce|Arrow|Python", plan_of(job(spark, sample_inputs)))
 
 

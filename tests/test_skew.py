@@ -57,19 +57,6 @@ def test_the_broadcast_check_counts_the_bytes_of_text(spark):
     assert not fits_broadcast(session.range(20).selectExpr("id", "repeat('x', 2000) AS text"))
 
 
-def test_a_sparse_lookup_filters_a_large_table_before_the_shuffle(spark, capsys):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, "10000")
-    events = session.range(30).selectExpr("id AS event_id", "nullif(id % 5 * 4000, 0) AS key")
-    table = session.range(ROWS).selectExpr("id AS key", "-id AS value")
-
-    joined = Lookup(table, ["key"], sparse=True).attach(events)
-
-    assert_same_rows(joined, events.join(table, "key", "left"))
-    joined.explain()
-    assert "LeftSemi, BuildRight" in capsys.readouterr().out
-
-
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_values_match_brute_force(either_spark, by):
     chance = random.Random(5)
