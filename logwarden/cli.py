@@ -22,26 +22,31 @@ from logwarden.plans import (
     ingestion,
     investigation,
     nightly,
+    publication,
     quality,
+    trail,
 )
 from logwarden.session import build_session
 from logwarden.sources.exports import write_csv
 from logwarden.sources.inputs import Inputs
-from logwarden.streaming import activity, live_feed, watermarked
+from logwarden.streaming import activity, live_feed, sequences, watermarked
 
 _JOB_MODULES = (
     nightly,
+    publication,
     ingestion,
     baselining,
     detection,
     quality,
     alerting,
     enforcement,
+    trail,
     dashboard,
     exploration,
     investigation,
     capacity,
     live_feed,
+    sequences,
     activity,
     watermarked,
 )
@@ -99,7 +104,9 @@ def _build_parser() -> argparse.ArgumentParser:
 
 
 def _keywords(job: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+    """Keyword-only parameters take values that no option could spell."""
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY]
 
 
 def _add_option(command, name: str, kind: type, default: object) -> None:

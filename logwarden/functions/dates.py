@@ -4,8 +4,6 @@
 which moves it when it falls into a daylight-saving gap. These expressions never do.
 """
 
-from datetime import timedelta
-
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -18,14 +16,14 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def interval(duration: timedelta) -> str:
-    """A duration of whole seconds as a SQL interval."""
-    return f"INTERVAL {duration // timedelta(seconds=1)} SECONDS"
+def in_micros(duration: str) -> str:
+    """An interval as a number of microseconds."""
+    return f"(({duration}) DIV {_MICROSECOND})"
 
 
 def micros_between(start: str, end: str) -> str:
     """Elapsed microseconds from ``start`` to ``end``."""
-    return f"(({end} - {start}) DIV {_MICROSECOND})"
+    return in_micros(f"{end} - {start}")
 
 
 def epoch_micros(timestamp: str) -> str:
@@ -33,9 +31,14 @@ def epoch_micros(timestamp: str) -> str:
     return micros_between(_EPOCH, timestamp)
 
 
+def from_epoch_micros(micros: str) -> str:
+    """The timestamp so many microseconds after 1970 began."""
+    return f"({_EPOCH} + ({micros}) * {_MICROSECOND})"
+
+
 def in_utc(instant: str) -> str:
     """An instant as the zone-less timestamp that a UTC clock shows."""
-    return f"({_EPOCH} + unix_micros({instant}) * {_MICROSECOND})"
+    return from_epoch_micros(f"unix_micros({instant})")
 
 
 def year_month(timestamp: str) -> str:
@@ -43,11 +46,6 @@ def year_month(timestamp: str) -> str:
     return f"date_format(date({timestamp}), 'yyyy-MM')"
 
 
-def week_number(timestamp: str) -> str:
-    """Whole weeks since 1970."""
-    return f"floor(unix_date(date({timestamp})) / 7)"
-
-
 def timestamp_text(timestamp: str) -> str:
     """The timestamp as yyyy-MM-dd HH:mm:ss, without its fraction."""
     return f"substring_index(string({timestamp}), '.', 1)"

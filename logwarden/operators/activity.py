@@ -1,75 +1,55 @@
-"""Each account's activity in windows and sessions, in a form that new events can extend."""
-
-from datetime import timedelta
+"""Each account's activity in windows and sessions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logwarden.functions.dates import epoch_micros, interval
+from logwarden.functions.dates import MICROS_PER_SECOND, epoch_micros, micros_between
 from logwarden.functions.sql import derive, named
 
-SESSION_GAP = timedelta(minutes=30)
-
-WINDOW_KEYS = ("user_id", "window_start", "window_end")
-SESSION_KEYS = ("user_id", "session_start", "session_end")
+SESSION_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
 
 # Each count that windows and sessions report, with what one event adds to it.
-_CONTRIBUTIONS = {
+CONTRIBUTIONS = {
     "events": "1",
     "exports": "is_export",
     "failures": "is_failure",
     "offhours_events": "is_offhours",
 }
 
-COUNT_EVENTS = {name: f"sum({value})" for name, value in _CONTRIBUTIONS.items()}
-_ADD_COUNTS = {name: f"sum({name})" for name in _CONTRIBUTIONS}
+COUNT_EVENTS = {name: f"sum({value})" for name, value in CONTRIBUTIONS.items()}
+WINDOW_TOTALS = {**COUNT_EVENTS, "max_sensitivity": "max(sensitivity_score)"}
+SESSION_TOTALS = {
+    "session_start": "min(timestamp)",
+    "session_end": "max(timestamp)",
+    **COUNT_EVENTS,
+}
 
+_MICROS = epoch_micros("timestamp")
+# An account's events in one gap-long slot of the clock always share a session.
+SESSION_SLOT = f"{_MICROS} - pmod({_MICROS}, {SESSION_GAP_MICROS})"
 
-def extend_windows(
-    events: DataFrame, held: DataFrame | None, hours: int, every_hours: int, all_held: bool = False
-) -> DataFrame:
-    """The totals of every window that the events fall into, including what ``held`` has for it.
 
-    With ``all_held``, the held windows that no event changes are returned too.
-    """
-    windowed = derive(events, window=f"window(timestamp, '{hours} hours', '{every_hours} hours')")
-    parts = windowed.select(
-        "user_id",
-        *named(window_start="window.start", window_end="window.end"),
-        *named(**_CONTRIBUTIONS, max_sensitivity="sensitivity_score", is_new="true"),
-    )
-    if held is not None:
-        parts = parts.unionByName(derive(held, is_new="false").select(*parts.columns))
-    totals = parts.groupBy(*WINDOW_KEYS).agg(
-        *named(**_ADD_COUNTS, max_sensitivity="max(max_sensitivity)", is_new="bool_or(is_new)")
-    )
-    return (totals if all_held else totals.where("is_new")).drop("is_new")
+def count_in_windows(events: DataFrame, hours: int, every_hours: int) -> DataFrame:
+    """The totals of each account in every window that it has events in, on a table or a stream."""
+    window = F.window("timestamp", f"{hours} hours", f"{every_hours} hours")
+    totals = events.groupBy("user_id", window).agg(*named(**WINDOW_TOTALS))
+    edges = named(window_start="window.start", window_end="window.end")
+    return totals.select("user_id", *edges, *WINDOW_TOTALS)
 
 
-def extend_sessions(events: DataFrame, held: DataFrame | None) -> DataFrame:
-    """The sessions formed by the events together with the ``held`` sessions.
+def count_in_sessions(events: DataFrame) -> DataFrame:
+    """The sessions of a table of events.
 
-    Events in one gap-long slot of the clock always share a session, so they are summed first. That
-    leaves even the busiest account with at most 48 pieces a day to put in order.
+    Each slot is summed first, so even the busiest account has 48 pieces a day to put in order.
     """
-    slot_micros = SESSION_GAP // timedelta(microseconds=1)
-    pieces = (
-        derive(events, micros=epoch_micros("timestamp"))
-        .groupBy("user_id", *named(slot=f"micros - pmod(micros, {slot_micros})"))
-        .agg(*named(session_start="min(timestamp)", session_end="max(timestamp)", **COUNT_EVENTS))
-        .drop("slot")
-    )
-    return _join_pieces(pieces if held is None else pieces.unionByName(held))
-
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge each account's intervals that overlap or lie within the gap of each other."""
-    timeline = "PARTITION BY user_id ORDER BY session_start"
-    reached = f"max(session_end) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = derive(pieces, opens=f"session_start > {reached} + {interval(SESSION_GAP)}")
+    pieces = events.groupBy("user_id", *named(slot=SESSION_SLOT)).agg(*named(**SESSION_TOTALS))
+    timeline = "OVER (PARTITION BY user_id ORDER BY slot)"
+    idle = micros_between(f"lag(session_end) {timeline}", "session_start")
+    marked = derive(pieces, opens=f"{idle} > {SESSION_GAP_MICROS}")
     span = named(session_start="min(session_start)", session_end="max(session_end)")
     return (
-        derive(marked, session=f"count_if(opens) OVER ({timeline})")
+        derive(marked, session=f"count_if(opens) {timeline}")
         .groupBy("user_id", "session")
-        .agg(*span, *named(**_ADD_COUNTS))
+        .agg(*span, *named(**{name: f"sum({name})" for name in CONTRIBUTIONS}))
         .drop("session")
     )

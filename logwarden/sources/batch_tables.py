@@ -6,9 +6,9 @@ batch that is delivered again is recognised by its number.
 """
 
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,144 +57,130 @@ class AppendTable:
         return f"{self.path}/batch={batch}"
 
 
-class PartitionedTable:
-    """An append table that a job also reads back, at the cost of the partitions it asks for.
+class _Load(NamedTuple):
+    """What one attempt at a batch has written to one partition."""
 
-    ``partition`` is SQL for a row's partition number. Folders are ordered by partition first, so
-    other partitions are not even listed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
-        self.partition = partition or "0"
-        self._is_partitioned = partition is not None
-        self._store = Store(spark, path)
-        self._commits = Location(spark, f"{path}/commits")
-        self._known_commits = set()
-        self._empty = None
-
-    def has(self, batch: int) -> bool:
-        return bool(self._commits.matches(f"{batch}/*"))
-
-    def exists(self) -> bool:
-        """Whether a batch has been begun, so that the table has columns and can be read."""
-        return self._empty is not None or self._store.has("columns")
-
-    def last_batch(self) -> int | None:
-        """The number of the last committed batch, or None before the first."""
-        return max((int(batch) for batch, _ in self._commits.matches("*/*")), default=None)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        return [part for (part,) in rows.selectExpr(self.partition).distinct().collect()]
-
-    def append(self, batch: int, rows: DataFrame, replaced: Collection[int] = ()) -> None:
-        """Store the rows unless already committed; they supersede ``replaced`` partitions."""
-        if self.has(batch):
-            return
-        if not self.exists():
-            self._empty = self._store.write("columns", rows.limit(0))
-        attempt = uuid.uuid4().hex[:12]
-        kind = f"if(_part IN ({literals(replaced)}), 'whole', 'more')" if replaced else "'more'"
-        placed = derive(derive(rows, _part=self.partition), _load=f"'{batch}_{attempt}_' || {kind}")
-        if self._is_partitioned:
-            placed = placed.hint("rebalance", "_part")
-        placed.write.parquet(self._store.path("data"), "append", ["_part", "_load"])
-        self._commit(batch, attempt).touch()
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given partitions, by default of all."""
-        return self.read_folders(chain.from_iterable(self.folders(partitions).values()))
-
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        if self._empty is None:
-            self._empty = self._store.read("columns")
-        reader, folders = self._store.spark.read.schema(self._empty.schema), list(folders)
-        return reader.parquet(*folders) if folders else self._empty
-
-    def folders(self, partitions: Collection[int] | None) -> dict[int, list[str]]:
-        """The committed folders that make up each of the partitions now."""
-        data = Location(self._store.spark, self._store.path("data"))
-        patterns = ["*/*"] if partitions is None else [f"_part={part}/*" for part in partitions]
-        loads = []
-        for part, load in chain.from_iterable(map(data.matches, patterns)):
-            if load.startswith("_load="):
-                batch, attempt, kind = load.removeprefix("_load=").split("_")
-                loads.append((int(batch), attempt, kind, part, load))
-
-        current, complete = defaultdict(list), set()
-        for batch, attempt, kind, part, load in sorted(loads, reverse=True):
-            if part not in complete and self._is_committed(batch, attempt):
-                number = int(part.removeprefix("_part="))
-                current[number].append(self._store.path(f"data/{part}/{load}"))
-                if kind == "whole":
-                    complete.add(part)
-        return current
-
-    def _is_committed(self, batch: int, attempt: str) -> bool:
-        if attempt not in self._known_commits and self._commit(batch, attempt).exists():
-            self._known_commits.add(attempt)
-        return attempt in self._known_commits
-
-    def _commit(self, batch: int, attempt: str) -> Location:
-        return Location(self._store.spark, self._store.path(f"commits/{batch}/{attempt}"))
+    batch: int
+    attempt: str
+    is_whole: bool
+    partition: int
+    folder: str
 
 
 class KeyedTable:
     """A table with one row per key, to which batches of upserts and removals are applied.
 
-    A batch writes only the rows that it changes. A partition that has gathered
-    ``CHANGES_PER_SNAPSHOT`` such batches is written whole when it is next touched, so a reader
-    never has to resolve more than that many. ``partition`` must follow from the keys alone, and
-    batch numbers must rise.
+    A batch writes only the rows that it changes. A partition is written whole once its changes
+    number more than ``CHANGES_PER_SNAPSHOT`` and weigh as much as its last snapshot, so rewriting
+    costs a fixed multiple of the changes. Readers get that many more batches to finish with the
+    superseded folders. Then those are removed that this same object has written.
+
+    ``partition`` is SQL for a number that follows from the keys alone. Batch numbers must rise.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], partition: str | None = None
     ):
         self.keys = list(keys)
-        self._versions = PartitionedTable(spark, path, partition)
-        self.has = self._versions.has
-        self.exists = self._versions.exists
-        self.last_batch = self._versions.last_batch
-
-    def read(
-        self,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        partitions: Collection[int] | None = None,
-    ) -> DataFrame:
+        self._partition = partition
+        self._store = Store(spark, path)
+        self._committed: set[str] = set()
+        self._written_here: set[str] = set()
+        self._superseded: list[_Load] = []
+
+    def has(self, batch: int) -> bool:
+        return self._at("commits").holds(f"{batch}/*")
+
+    def last_batch(self) -> int | None:
+        """The number of the last committed batch, or None before the first."""
+        return max((int(batch) for batch, _ in self._at("commits").matches("*/*")), default=None)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may select by key before versions are resolved."""
-        folders = self._versions.folders(partitions).values()
-        rows = narrow(self._versions.read_folders(chain.from_iterable(folders)))
-        if any(len(own) > 1 for own in folders):
+        partitions = self._current_loads().values()
+        rows = narrow(self._versions(chain.from_iterable(partitions)))
+        if any(len(loads) > 1 for loads in partitions):
             rows = self._newest(rows)
         return rows.where("NOT _removed").drop("_batch", "_removed")
 
-    def apply(
-        self,
-        batch: int,
-        upserts: DataFrame,
-        removals: DataFrame | None = None,
-        partitions: Collection[int] | None = None,
-    ) -> None:
-        """Remove the keys of ``removals``, then insert or replace the rows of ``upserts``.
-
-        ``partitions`` names those that the batch may touch; only they are considered for rewriting.
-        """
+    def apply(self, batch: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
+        """Remove the keys of ``removals``, then insert or replace the rows of ``upserts``."""
+        if self.has(batch):
+            return
         changes = derive(upserts, _removed="false")
         if removals is not None:
             removed = derive(removals.select(*self.keys), _removed="true")
             changes = changes.unionByName(removed, allowMissingColumns=True)
         changes = derive(changes, _batch=f"bigint({batch})")
+        if not self._store.has("columns"):
+            self._store.write("columns", changes.limit(0))
 
-        folders = self._versions.folders(partitions)
-        due = [part for part, own in folders.items() if len(own) > CHANGES_PER_SNAPSHOT]
+        due = {}
+        if len(self._written_here) % (CHANGES_PER_SNAPSHOT + 1) == 0:
+            self._remove_superseded()
+            due = {part: own for part, own in self._current_loads().items() if self._is_due(own)}
         if due:
-            versions = self._newest(self._versions.read(due).unionByName(changes))
+            held = self._versions(chain.from_iterable(due.values()))
             # This batch's removals stay, so that a partition that it empties is still replaced.
-            changes = versions.where(f"NOT _removed OR _batch = {batch}")
-        self._versions.append(batch, changes, replaced=due)
+            is_kept = f"NOT _removed OR _batch = {batch}"
+            changes = self._newest(held.unionByName(changes)).where(is_kept)
+        self._commit(batch, changes, whole=due.keys())
+        self._superseded += chain.from_iterable(due.values())
+
+    def _commit(self, batch: int, rows: DataFrame, whole: Collection[int]) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        kind = f"if(_part IN ({literals(whole)}), 'whole', 'more')" if whole else "'more'"
+        placed = derive(rows, _part=self._partition or "0")
+        placed = derive(placed, _load=f"'{batch}_{attempt}_' || {kind}")
+        if self._partition:
+            placed = placed.hint("rebalance", "_part")
+        placed.write.parquet(self._store.path("data"), "append", ["_part", "_load"])
+        self._at(f"commits/{batch}/{attempt}").touch()
+        self._written_here.add(attempt)
+
+    def _current_loads(self) -> dict[int, list[_Load]]:
+        """The committed folders that make up each partition now, the newest first."""
+        found = []
+        for part, name in self._at("data").matches("_part=*/_load=*"):
+            batch, attempt, kind = name.removeprefix("_load=").split("_")
+            number = int(part.removeprefix("_part="))
+            found.append(_Load(int(batch), attempt, kind == "whole", number, f"data/{part}/{name}"))
+
+        current = {}
+        for load in sorted(found, reverse=True):
+            newer = current.get(load.partition)
+            if not (newer and newer[-1].is_whole) and self._is_committed(load):
+                current.setdefault(load.partition, []).append(load)
+        return current
+
+    def _is_committed(self, load: _Load) -> bool:
+        marker = f"commits/{load.batch}/{load.attempt}"
+        if load.attempt not in self._committed and self._at(marker).exists():
+            self._committed.add(load.attempt)
+        return load.attempt in self._committed
+
+    def _is_due(self, loads: list[_Load]) -> bool:
+        if len(loads) <= CHANGES_PER_SNAPSHOT + 1:
+            return False
+        *changes, snapshot = (self._at(load.folder).signature()[1] for load in loads)
+        return sum(changes) >= snapshot
+
+    def _remove_superseded(self) -> None:
+        for load in self._superseded:
+            if load.attempt in self._written_here:
+                self._at(load.folder).remove()
+        self._superseded = []
+
+    def _versions(self, loads: Iterable[_Load]) -> DataFrame:
+        empty = self._store.read("columns")
+        folders = [self._store.path(load.folder) for load in loads]
+        return self._store.spark.read.schema(empty.schema).parquet(*folders) if folders else empty
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         keys = ", ".join(self.keys)
         order = "ORDER BY _batch DESC, _removed"
         age = f"row_number() OVER (PARTITION BY xxhash64({keys}), {keys} {order})"
         return derive(versions, _age=age).where("_age = 1").drop("_age")
+
+    def _at(self, name: str) -> Location:
+        return Location(self._store.spark, self._store.path(name))

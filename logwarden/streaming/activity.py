@@ -1,66 +1,52 @@
 """Streaming jobs that keep exact records of account activity, however late an event arrives.
 
-A watermark would drop late events, and without one Spark would hold every window in its state for
-ever. So the time-based jobs keep no Spark state: each micro-batch is merged with the stored rows
-of the weeks that it touches, and no other week is opened. ``logwarden.streaming.watermarked`` has
-the forms that publish each window once and for good.
+No watermark is set, so Spark's state, on disk, remembers everything, and a micro-batch touches only
+the keys of its own rows. The tables receive what changed and are never consulted.
+``logwarden.streaming.watermarked`` has the forms that forget each interval once it is published.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logwarden.functions.dates import interval, week_number
-from logwarden.functions.sql import derive, literal, named
+from logwarden.functions.dates import epoch_micros, from_epoch_micros
+from logwarden.functions.sql import derive, named
 from logwarden.operators.activity import (
-    SESSION_GAP,
-    SESSION_KEYS,
-    WINDOW_KEYS,
-    extend_sessions,
-    extend_windows,
+    CONTRIBUTIONS,
+    SESSION_GAP_MICROS,
+    SESSION_SLOT,
+    count_in_windows,
 )
 from logwarden.operators.baselines import account_habits
 from logwarden.operators.history import ATTRIBUTABLE
 from logwarden.operators.standardise import standardise_log
 from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.batch_tables import KeyedTable
+from logwarden.sources.buckets import BucketedTable
 from logwarden.sources.inputs import Source, read_input
+from logwarden.sources.store import materialise
+from logwarden.streaming.processors import SessionMerger
 from logwarden.streaming.runner import Pace, StreamJob
+from logwarden.streaming.state import combine_locally, once_per_key
 
-# Rows that belong to no single week share one partition, whose number no week has.
-_NO_WEEK = -(2**31)
-_EVENT_WEEK = f"coalesce({week_number('timestamp')}, {_NO_WEEK})"
-# An interval is filed under the week of its start, unless it is longer than this.
-_USUAL_LENGTH = timedelta(days=1)
+# The state holds 32 bytes for an event, however long its fields are.
+_FIELD_TEXTS = ", ".join(f"string({name})" for name in LOG_FIELDS)
+_EVENT_DIGEST = f"unhex(sha2(to_json(array({_FIELD_TEXTS})), 256))"
 
 
 def stream_dedup_events(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Pass on each event of the log once, under the lowest id of its first delivery."""
+    """Append each event of the log to ``events`` once, under the id of one of its first copies."""
     job = StreamJob(spark, "dedup_events", output, pace)
-    table = job.partitioned_table("events", _EVENT_WEEK)
-
-    def append_new(batch: DataFrame, number: int) -> None:
-        events = batch.groupBy(*LOG_FIELDS).agg(*named(event_id="min(event_id)"))
-        if table.exists():
-            same = f"struct({', '.join(LOG_FIELDS)})"
-            seen = table.read(table.partitions_of(batch)).select(*named(_event=same))
-            events = derive(events, _event=same).join(seen, "_event", "left_anti").drop("_event")
-        table.append(number, events)
-
-    job.run(standardise_log(job.read(source, "access_log")), append_new)
+    table = job.append_table("events")
+    events = standardise_log(job.read(source, "access_log")).select(*LOG_FIELDS, "event_id")
+    job.run(once_per_key(events, _EVENT_DIGEST, pace.forget_after), table.append, table.has)
     return table.read()
 
 
 def stream_first_access(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep track of the first time that each account touched each system, and of how often.
-
-    Spark's state holds one entry per account and system, and each batch stores those it changed.
-    """
+    """Keep track of the first time that each account touched each system, and of how often."""
     job = StreamJob(spark, "first_access", output, pace)
     table = job.keyed_table("first_accesses", ["user_id", "resource"])
     earliest = "min(struct(timestamp IS NULL, timestamp, event_id))"
@@ -70,7 +56,7 @@ def stream_first_access(
         .agg(*named(first=earliest, accesses="count(*)"))
         .select("first.event_id", "user_id", "resource", "first.timestamp", "accesses")
     )
-    job.run_stateful(firsts, table.has, table.apply, mode="update")
+    job.run(firsts, table.apply, table.has, mode="update")
     return table.read()
 
 
@@ -79,13 +65,9 @@ def stream_hourly_windows(
 ) -> DataFrame:
     """Count each account's exports, failures and off-hours accesses per clock hour."""
     job = StreamJob(spark, "hourly_windows", output, pace)
-    table = _interval_table(job, "windows", WINDOW_KEYS)
-
-    def merge(batch: DataFrame, number: int) -> None:
-        held, weeks = _held_near(table, batch)
-        table.apply(number, extend_windows(batch, held, hours=1, every_hours=1), partitions=weeks)
-
-    job.run(_attributable_events(job, source), merge)
+    table = _table_by_day(job, "windows", "window_start")
+    hours = count_in_windows(_attributable_events(job, source), hours=1, every_hours=1)
+    job.run(hours, table.apply, table.has, mode="update")
     return table.read()
 
 
@@ -94,21 +76,20 @@ def stream_sliding_windows(
 ) -> DataFrame:
     """Compare each account's 24-hour activity, every six hours, with its stored export habit."""
     job = StreamJob(spark, "sliding_windows", output, pace)
-    table = _interval_table(job, "windows", WINDOW_KEYS)
-    if not job.store.has("export_habits"):
-        habits = account_habits(standardise_log(read_input(spark, source, "access_log")))
-        job.store.write("export_habits", habits.select("user_id", "pct_export"))
-    habits = job.store.read("export_habits")
-
-    def merge(batch: DataFrame, number: int) -> None:
-        held, weeks = _held_near(table, batch)
-        windows = extend_windows(batch, held, hours=24, every_hours=6)
-        joined = windows.join(habits, "user_id", "left")
+    table = _table_by_day(job, "windows", "window_start")
+    habits = BucketedTable(job.store, "export_habits", ["user_id"])
+    if not habits.exists():
+        log = standardise_log(read_input(spark, source, "access_log"))
+        habits.write(account_habits(log).select("user_id", "pct_export"))
+
+    def compare(number: int, windows: DataFrame) -> None:
+        joined = habits.aligned(windows).join(habits.rows, "user_id", "left")
         compared = derive(joined, expected_exports="events * pct_export")
-        table.apply(number, compared.drop("pct_export"), partitions=weeks)
+        table.apply(number, compared.drop("pct_export"))
 
-    job.run(_attributable_events(job, source), merge)
-    return table.read().drop("max_sensitivity")
+    days = count_in_windows(_attributable_events(job, source), hours=24, every_hours=6)
+    job.run(days.drop("max_sensitivity"), compare, table.has, mode="update")
+    return table.read()
 
 
 def stream_user_sessions(
@@ -116,16 +97,39 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Group each account's accesses into sessions that end after 30 idle minutes.
 
-    A late event can extend a stored session or join two; the old rows are then removed.
+    A late event can extend a stored session or join two; the old rows are then removed. Spark's
+    session window cannot take back what it has emitted, so a stateful processor merges them.
     """
     job = StreamJob(spark, "user_sessions", output, pace)
-    table = _interval_table(job, "sessions", SESSION_KEYS)
+    table = _table_by_day(job, "sessions", "session_start")
+    micros, counts = epoch_micros("timestamp"), list(CONTRIBUTIONS)
+    events = _attributable_events(job, source).select(
+        "user_id",
+        *named(slot=SESSION_SLOT, first=micros, last=micros),
+        *named(**{name: f"bigint({value})" for name, value in CONTRIBUTIONS.items()}),
+    )
+    sums = dict.fromkeys(counts, "sum")
+    merger = SessionMerger(SESSION_GAP_MICROS)
+    changes = (
+        combine_locally(events, ["user_id", "slot"], first="min", last="max", **sums)
+        .select("user_id", *named(piece=f"array(first, last, {', '.join(counts)})"))
+        .groupBy("user_id")
+        .transformWithState(merger, merger.OUTPUT, "update", "none")
+        .select(
+            "user_id",
+            *named(session_start=from_epoch_micros("session[0]")),
+            *named(session_end=from_epoch_micros("session[1]")),
+            *named(**{name: f"session[{place}]" for place, name in enumerate(counts, start=2)}),
+            "is_outdated",
+        )
+    )
 
-    def merge(batch: DataFrame, number: int) -> None:
-        held, weeks = _held_near(table, batch, SESSION_GAP)
-        table.apply(number, extend_sessions(batch, held), removals=held, partitions=weeks)
+    def store(number: int, batch: DataFrame) -> None:
+        sessions = materialise(batch)
+        current = sessions.where("NOT is_outdated").drop("is_outdated")
+        table.apply(number, current, removals=sessions.where("is_outdated"))
 
-    job.run(_attributable_events(job, source), merge)
+    job.run(changes, store, mode="update")
     return table.read()
 
 
@@ -133,34 +137,5 @@ def _attributable_events(job: StreamJob, source: Source) -> DataFrame:
     return standardise_log(job.read(source, "access_log")).where(ATTRIBUTABLE)
 
 
-def _interval_table(job: StreamJob, name: str, keys: tuple[str, str, str]) -> KeyedTable:
-    _, start, end = keys
-    is_long = f"{end} - {start} > {interval(_USUAL_LENGTH)}"
-    return job.keyed_table(name, keys, f"if({is_long}, {_NO_WEEK}, {week_number(start)})")
-
-
-def _held_near(
-    table: KeyedTable, batch: DataFrame, margin: timedelta = timedelta()
-) -> tuple[DataFrame | None, list[int]]:
-    """The stored intervals that may lie within ``margin`` of an event, and their partitions."""
-    if not table.exists():
-        return None, []
-    _, start, end = table.keys
-
-    def overlap(earliest: str, latest: str) -> str:
-        reach = interval(margin)
-        return f"{end} >= {earliest} - {reach} AND {start} <= {latest} + {reach}"
-
-    span = named(earliest="min(timestamp)", latest="max(timestamp)")
-    starts = (f"timestamp - {interval(_USUAL_LENGTH + margin)}", f"timestamp + {interval(margin)}")
-    touched = (F.expr(f"collect_set({week_number(moment)})") for moment in starts)
-    *edges, weeks_before, weeks_after = batch.agg(*span, *touched).collect()[0]
-    weeks = sorted({_NO_WEEK, *weeks_before, *weeks_after})
-    overall = [f"cast({literal(edge)} AS timestamp_ntz)" for edge in edges]
-    accounts = batch.groupBy(*named(account="user_id")).agg(*span)
-
-    def near(stored: DataFrame) -> DataFrame:
-        own_span = F.expr(f"user_id = account AND {overlap('earliest', 'latest')}")
-        return stored.where(overlap(*overall)).join(accounts, own_span, "left_semi")
-
-    return table.read(near, weeks), weeks
+def _table_by_day(job: StreamJob, name: str, start: str) -> KeyedTable:
+    return job.keyed_table(name, ["user_id", start], f"unix_date(date({start}))")

@@ -2,8 +2,8 @@
 
 Live events are measured against a history that is frozen before the stream starts. They never
 affect each other, so neither their order nor their division into batches matters. The history is
-kept in the folder ``history``: the output of a nightly run, or by default a folder of the job's
-own. ``stream_nightly_handover`` moves from one nightly run to the next at a set time.
+kept in the folder ``history``: published nights, the output of a nightly run, or by default a
+folder of the job's own. ``stream_nightly_handover`` moves from one run to the next at a set time.
 """
 
 from collections.abc import Callable
@@ -14,19 +14,16 @@ from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.functions.dates import week_number
 from logwarden.functions.sql import derive, literal
 from logwarden.operators import policy
 from logwarden.operators.features import FEATURE_CONTEXT, FEATURES
 from logwarden.operators.narratives import with_recommendation
-from logwarden.operators.ordering import with_row_number
 from logwarden.operators.standardise import standardise_log
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.detection import NEW_EVENT_FIGURES
 from logwarden.plans.frozen import FrozenHistory, Scorer
 from logwarden.plans.nightly import finished_run, nightly_audit_run
-from logwarden.schemas import LOG_FIELDS
-from logwarden.sources.feed import distinct_messages, parse_messages
+from logwarden.sources.feed import parse_messages
 from logwarden.sources.inputs import Source, as_inputs
 from logwarden.sources.records import loaded, rejected
 from logwarden.sources.store import Store, concurrently
@@ -44,7 +41,7 @@ def stream_ingest_feed(
     """Continuously parse, validate and standardise the feed into the table ``events``."""
     job = StreamJob(spark, "ingest_feed", output, pace)
     events = job.append_table("events")
-    _run_on_new_events(job, source, lambda batch, number: events.append(number, batch))
+    _run_on_new_events(job, source, events.append)
     return events.read()
 
 
@@ -60,7 +57,7 @@ def stream_feed_features(
     frozen = _frozen(job, source, history)
     features = job.append_table("features")
     _run_on_new_events(
-        job, source, lambda batch, number: features.append(number, frozen.features(batch))
+        job, source, lambda number, batch: features.append(number, frozen.features(batch))
     )
     return features.read().select(*_RECORD, *FEATURE_CONTEXT, *FEATURES)
 
@@ -71,10 +68,14 @@ def stream_score_feed(
     output: str | None = None,
     pace: Pace = Pace(),
     history: str | None = None,
+    summaries: str | None = None,
 ) -> DataFrame:
-    """Score live events with the saved forest into ``scores``; serious ones go to ``alerts``."""
+    """Score live events with the saved forest into ``scores``; serious ones go to ``alerts``.
+
+    ``summaries`` names an output of ``merged_score_ranks`` to estimate the ranks from.
+    """
     job = StreamJob(spark, "score_feed", output, pace)
-    scores = _score_and_alert(job, source, _frozen(job, source, history).forest_scorer())
+    scores = _score_and_alert(job, source, _frozen(job, source, history).forest_scorer(summaries))
     figures = ("boost", "is_routine", "anomaly_score", "percentile", "risk_score", "severity")
     return scores.select(*_RECORD, "timestamp", "user_id", *figures)
 
@@ -136,7 +137,7 @@ def stream_alerts(
     alerts = job.append_table("alerts")
     event = (*_RECORD, "timestamp", "user_id", "resource")
 
-    def alert(batch: DataFrame, number: int) -> None:
+    def alert(number: int, batch: DataFrame) -> None:
         serious = score(batch).where(SERIOUS)
         shown = serious.select(*event, "raw_score", "percentile", "risk_score", "severity")
         alerts.append(number, with_recommendation(shown))
@@ -157,7 +158,7 @@ def stream_dlp_audit(
     score = _frozen(job, source, history).forest_scorer()
     audit_log, queue = job.append_table("audit_log"), job.append_table("review_queue")
 
-    def decide(batch: DataFrame, number: int) -> None:
+    def decide(number: int, batch: DataFrame) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         stored = audit_log.append(number, policy.audit_entries(score(batch), now))
         queue.append(number, stored.where("dlp_action = 'QUARANTINE'"))
@@ -174,7 +175,7 @@ def _frozen(job: StreamJob, source: Source, folder: str | None) -> FrozenHistory
 def _score_and_alert(job: StreamJob, source: Source, score: Scorer) -> DataFrame:
     scores, alerts = job.append_table("scores"), job.append_table("alerts")
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(number: int, batch: DataFrame) -> None:
         stored = scores.append(number, score(batch))
         alerts.append(number, with_recommendation(stored.where(SERIOUS)))
 
@@ -185,41 +186,26 @@ def _score_and_alert(job: StreamJob, source: Source, score: Scorer) -> DataFrame
 def _with_feed_in_log(job: StreamJob, source: Source, until: datetime) -> Source:
     """The source with its log followed by the feed's events so far, all numbered in that order."""
     if not job.store.has("extended_log"):
-        data = AuditData(job.spark, source)
-        received = loaded(data.feed_records).where(f"received_at < {literal(until)}")
-        logged = data.read("access_log").selectExpr(
-            "0 AS part", "event_id AS id", "0 AS place", *LOG_FIELDS
-        )
-        events = logged.union(received.selectExpr("1", *_RECORD, *LOG_FIELDS))
-        numbered = with_row_number(events, "event_id", ["part", "id", "place"])
-        job.store.write("extended_log", numbered.select("event_id", *LOG_FIELDS))
+        log = AuditData(job.spark, source).log_followed_by_feed(f"received_at < {literal(until)}")
+        job.store.write("extended_log", log)
     return replace(as_inputs(source), access_log=job.store.path("extended_log"))
 
 
 def _run_on_new_events(
-    job: StreamJob, source: Source, handle: Callable[[DataFrame, int], object]
+    job: StreamJob, source: Source, handle: Callable[[int, DataFrame], object]
 ) -> None:
     """Pass the standardised events of each message to ``handle`` once, whenever it comes again.
 
     The table ``records`` keeps every element received, a rejected one with its reason and text.
-    ``seen`` keeps the message ids by the week of receipt, which a redelivery repeats. A batch reads
-    only its own weeks, and no state grows on the executors.
     """
     records, quarantine = job.append_table("records"), job.append_table("quarantine")
-    seen = job.partitioned_table("seen", f"coalesce({week_number('received_at')}, 0)")
 
-    def receive(batch: DataFrame, number: int) -> None:
-        messages = distinct_messages(batch)
-        if seen.exists():
-            known = seen.read(seen.partitions_of(batch))
-            messages = messages.join(known, "message_id", "left_anti")
+    def receive(number: int, messages: DataFrame) -> None:
         stored = records.append(number, parse_messages(messages))
-        new_ids = stored.where("record_no <= 1").select("message_id", "received_at")
         steps = (
-            lambda: seen.append(number, new_ids),
             lambda: quarantine.append(number, rejected(stored, "api", "message_id")),
-            lambda: handle(standardise_log(loaded(stored)), number),
+            lambda: handle(number, standardise_log(loaded(stored))),
         )
         concurrently(job.spark, call, steps)
 
-    job.run(job.read(source, "api_messages"), receive)
+    job.run(job.read_messages(source), receive, records.has)

@@ -1,8 +1,9 @@
 """Reading an input as a stream and running a job over it."""
 
+import json
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from logwarden.operators.ordering import with_row_number
 from logwarden.schemas import INPUT_TABLES, struct_type
-from logwarden.sources.batch_tables import AppendTable, KeyedTable, PartitionedTable
+from logwarden.sources.batch_tables import AppendTable, KeyedTable
 from logwarden.sources.deliveries import has_ids, new_rows
 from logwarden.sources.exports import CSV_READ_OPTIONS
 from logwarden.sources.filesystem import Location
 from logwarden.sources.inputs import Source, conform, file_format, locate, open_input
 from logwarden.sources.store import Store, materialise, scratch_scope, write_table
+from logwarden.streaming.state import once_per_key
 
 MAX_FILES_PER_BATCH = 2_000
 
@@ -42,10 +44,15 @@ class Pace:
 
     By default it works off the files present, in about ``batches`` micro-batches, and stops. With
     ``interval`` (such as "1 minute") it keeps running and takes whatever has arrived.
+
+    A repeated message or event is recognised however late it comes. ``forget_after`` (such as
+    "7 days") bounds the state instead, so that a copy may pass if it comes later than that.
+    It cannot be added or taken away once a stream has started.
     """
 
     batches: int = 3
     interval: str | None = None
+    forget_after: str | None = None
 
 
 class StreamJob:
@@ -59,21 +66,34 @@ class StreamJob:
     def append_table(self, name: str) -> AppendTable:
         return AppendTable(self.spark, self.store.path(name))
 
-    def partitioned_table(self, name: str, partition: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.store.path(name), partition)
-
     def keyed_table(
         self, name: str, keys: Sequence[str], partition: str | None = None
     ) -> KeyedTable:
         return KeyedTable(self.spark, self.store.path(name), keys, partition)
 
-    def read(self, source: Source, table: str, may_follow: bool = True) -> DataFrame:
+    def hold_fixed(self, **settings: int) -> None:
+        """Refuse to go on with other settings than the state was built with."""
+        folder = self.store.path("settings")
+        for name, value in settings.items():
+            recorded = Location(self.spark, folder).matches(f"{name}=*")
+            if any(entry != f"{name}={value}" for (entry,) in recorded):
+                raise ValueError(f"The stream in {self.store.folder} began with another {name}")
+            Location(self.spark, f"{folder}/{name}={value}").touch()
+
+    def read_messages(self, source: Source, order: Sequence[str] = ()) -> DataFrame:
+        """The feed as a stream in which each message comes once, however often it is delivered."""
+        messages = self.read(source, "api_messages", order)
+        return once_per_key(messages, "message_id", self._pace.forget_after)
+
+    def read(self, source: Source, table: str, order: Sequence[str] = ()) -> DataFrame:
         """The input as a stream with its declared columns.
 
-        A folder of Parquet, CSV or JSON files whose rows have ids is followed as files arrive. From
-        any other input, the rows that no earlier start has taken are replayed in the order of their
-        ids: of n rows, row r comes in batch ``floor(batches * r / n)``.
+        A folder of Parquet, CSV or JSON files whose rows have ids is followed as files arrive,
+        unless the job depends on their ``order`` and is to stop at the end. Otherwise the rows that
+        no earlier start has taken are replayed, in that order and then by id: of n rows, row r
+        comes in batch ``floor(batches * r / n)``.
         """
+        may_follow = self._pace.interval or not order
         fields = INPUT_TABLES[table]
         raw, path = open_input(self.spark, source, table), locate(self.spark, source, table)
         if may_follow and has_ids(raw, table) and Location(self.spark, path).is_folder():
@@ -81,19 +101,30 @@ class StreamJob:
             reader = self._reader(raw.schema, Location(self.spark, path).file_count(f"*.{kind}"))
             options = CSV_READ_OPTIONS if kind == "csv" else {}
             return conform(reader.load(path, kind, **options), table).select(*fields)
-        newest = Location(self.spark, self._stage_new_rows(raw, table))
+        newest = Location(self.spark, self._stage_new_rows(raw, table, order))
         schema = StructType.fromDDL(struct_type(fields))
         reader = self._reader(schema, newest.file_count(f"{_CUTS}/*.parquet"))
         return reader.parquet(self.store.path(f"replay/*/{_CUTS}"))
 
     def run(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[int, DataFrame], object],
+        is_stored: Callable[[int], bool] = lambda number: False,
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Pass each micro-batch and its number to ``handle``, which must tolerate a repeat."""
+        """Pass the number and rows of each micro-batch to ``handle``, which must tolerate a repeat.
+
+        Computing the rows is what brings Spark's state up to date. So ``handle`` must compute them
+        exactly once, except for a batch that ``is_stored``, which it need not compute at all.
+        """
 
         def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
+            if is_stored(number):
+                batch.write.format("noop").mode("append").save()
             with scratch_scope(self.spark):
-                handle(batch, number)
+                handle(number, batch)
 
         interval = self._pace.interval
         writer = (
@@ -102,37 +133,34 @@ class StreamJob:
             .option("checkpointLocation", self.store.path("checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_defaults(self.spark):
+        with _query_settings(self.spark, settings or {}):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def run_stateful(
-        self,
-        stream: DataFrame,
-        is_stored: Callable[[int], bool],
-        store: Callable[[int, DataFrame], object],
-        mode: str = "append",
-    ) -> None:
-        """Store each micro-batch of a query that keeps state in Spark."""
+    def watermark_micros(self, number: int) -> int:
+        """The watermark that Spark has logged for a micro-batch, before it runs that batch."""
+        entry = Location(self.spark, self.store.path(f"checkpoint/offsets/{number}")).read_text()
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1_000
 
-        def handle(batch: DataFrame, number: int) -> None:
-            if is_stored(number):
-                # A repeated batch must still be computed, to bring the state up to it.
-                batch.write.format("noop").mode("append").save()
-            else:
-                store(number, batch)
+    def read_state(self, *fields: str) -> DataFrame:
+        """The ``key`` and ``value`` of all that the query's last aggregation now holds.
 
-        self.run(stream, handle, mode)
+        Spark names the fields of a value after their functions, several alike; these replace them.
+        """
+        state = self.spark.read.load(self.store.path("checkpoint"), "statestore")
+        kinds = (field.dataType.simpleString() for field in state.schema["value"].dataType)
+        renamed = struct_type(dict(zip(fields, kinds, strict=True)))
+        return state.selectExpr("key", f"cast(value AS {renamed}) AS value")
 
     def _reader(self, schema: StructType, files: int) -> DataStreamReader:
         limit = math.inf if self._pace.interval else math.ceil(files / self._pace.batches)
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", min(limit, MAX_FILES_PER_BATCH))
 
-    def _stage_new_rows(self, raw: DataFrame, table: str) -> str:
+    def _stage_new_rows(self, raw: DataFrame, table: str, order: Sequence[str]) -> str:
         """Add the rows that ``replay`` lacks to it as one load; return its newest load's folder."""
         replay, cuts = self.append_table("replay"), self._pace.batches
         loads = [replay.folder(load) for load in replay.batches()]
@@ -145,7 +173,8 @@ class StreamJob:
         cores = min(self.spark.sparkContext.defaultParallelism, MAX_FILES_PER_BATCH)
         files = max(1, min(math.ceil(count / cuts / _ROWS_PER_STAGED_FILE), cores))
         with scratch_scope(self.spark):
-            numbered = materialise(with_row_number(rows, "_place", list(INPUT_TABLES[table])[:1]))
+            row_id, *_ = INPUT_TABLES[table]
+            numbered = materialise(with_row_number(rows, "_place", [*order, row_id]))
             # Replaces what an interrupted start may have left of this load.
             write_table(rows.limit(0), f"{folder}/cuts")
             # One after the other, because a file stream takes the oldest files first.
@@ -158,14 +187,18 @@ class StreamJob:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open, while a query starts and copies them."""
+def _query_settings(spark: SparkSession, required: Mapping[str, str]) -> Iterator[None]:
+    """Apply the required settings and the open defaults while a query starts and copies them."""
     with _settings_lock:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+        before = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, *required)}
+        chosen = {key: value for key, value in before.items() if value is not None}
+        for key, value in {**_STATE_DEFAULTS, **chosen, **required}.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

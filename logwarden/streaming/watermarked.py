@@ -1,60 +1,59 @@
-"""Windows and sessions that are published once and for good when a watermark closes them.
+"""Windows and sessions that are published once and for good when Spark's watermark closes them.
 
-The watermark is the greatest timestamp so far, less the allowed ``lateness``. Spark's own watermark
-would discard late rows unseen and hide what is still open, so these jobs keep their state in a
-table instead: each micro-batch merges with the intervals that the last one left open, which are few
-however long the stream runs. Every row ends up in exactly one closed, open or late interval.
+The watermark is the greatest timestamp so far, less the allowed ``lateness``. Spark holds only the
+open intervals in its state, and emits and evicts each when it closes. It would discard late rows
+unseen, so the rows also travel beside the aggregation, and those behind the batch's watermark are
+stored. Every row ends up in exactly one closed, open or late interval.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logwarden.functions.dates import interval
-from logwarden.functions.sql import derive, literal
+from logwarden.functions.dates import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    epoch_micros,
+    from_epoch_micros,
+)
+from logwarden.functions.sql import derive, named
 from logwarden.operators.activity import (
-    SESSION_GAP,
-    SESSION_KEYS,
-    WINDOW_KEYS,
-    extend_sessions,
-    extend_windows,
+    SESSION_GAP_MICROS,
+    SESSION_TOTALS,
+    WINDOW_TOTALS,
+    count_in_sessions,
+    count_in_windows,
 )
 from logwarden.operators.history import ATTRIBUTABLE
 from logwarden.operators.standardise import standardise_log
 from logwarden.sources.inputs import Source
-from logwarden.sources.store import concurrently
+from logwarden.sources.store import concurrently, materialise
 from logwarden.streaming.runner import Pace, StreamJob
+from logwarden.streaming.state import CLOCK_LEAD, clock, duration_micros
 
 _EIGHT_BATCHES = Pace(batches=8)
+# By default Spark judges lateness by the watermark of one batch earlier, so that a row could still
+# join an interval that the current one has closed.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+_MICROS = epoch_micros("timestamp")
+_TWO_CENTURIES = 200 * 365 * MICROS_PER_DAY
 
 
 class _Intervals(NamedTuple):
-    """An interval closes, and a row is late, once the watermark reaches the time given as SQL."""
+    """``closing`` is the aggregated stream. A row is late once the watermark reaches ``late_at``.
+
+    ``still_open`` reads the intervals in Spark's state, and ``of_rows`` forms those of a table.
+    """
 
     name: str
-    keys: tuple[str, ...]
-    extend: Callable[[DataFrame, DataFrame | None], DataFrame]
-    closes_at: str
+    closing: DataFrame
     late_at: str
-
-
-_HOURS = _Intervals(
-    "windows",
-    WINDOW_KEYS,
-    partial(extend_windows, hours=1, every_hours=1, all_held=True),
-    closes_at="window_end",
-    late_at="cast(date(timestamp) AS timestamp_ntz) + (hour(timestamp) + 1) * INTERVAL 1 HOUR",
-)
-_SESSIONS = _Intervals(
-    "sessions",
-    SESSION_KEYS,
-    extend_sessions,
-    closes_at=f"session_end + {interval(SESSION_GAP)}",
-    late_at="timestamp",
-)
+    still_open: Callable[[], DataFrame]
+    of_rows: Callable[[DataFrame], DataFrame]
 
 
 def stream_closed_windows(
@@ -69,7 +68,32 @@ def stream_closed_windows(
     Rows for an hour that has already closed go to ``late_rows``. Returns the counts of all hours
     with their ``state``: closed, open or late.
     """
-    return _publish_when_closed(_HOURS, spark, source, output, pace, lateness)
+    job = StreamJob(spark, "closed_windows", output, pace)
+    events = _events(job, source)
+
+    def with_plain_times(hours: DataFrame) -> DataFrame:
+        start, end = (
+            from_epoch_micros(f"unix_micros(window.{edge}) - {CLOCK_LEAD}")
+            for edge in ("start", "end")
+        )
+        return hours.select("user_id", *named(window_start=start, window_end=end), *WINDOW_TOTALS)
+
+    hours = (
+        derive(events, clock=clock(_MICROS))
+        .withWatermark("clock", lateness)
+        .groupBy("user_id", F.window("clock", "1 hour"))
+        .agg(*named(**WINDOW_TOTALS))
+    )
+    intervals = _Intervals(
+        "windows",
+        closing=with_plain_times(hours),
+        late_at=clock(f"{_MICROS} - pmod({_MICROS}, {MICROS_PER_HOUR}) + {MICROS_PER_HOUR}"),
+        still_open=lambda: with_plain_times(
+            job.read_state(*WINDOW_TOTALS).select("key.*", "value.*")
+        ),
+        of_rows=lambda rows: count_in_windows(rows, hours=1, every_hours=1),
+    )
+    return _publish_when_closed(job, events, intervals)
 
 
 def stream_closed_sessions(
@@ -84,47 +108,59 @@ def stream_closed_sessions(
     Rows at or behind the watermark go to ``late_rows`` and form sessions only among themselves.
     Returns all sessions with their ``state``: closed, open or late.
     """
-    return _publish_when_closed(_SESSIONS, spark, source, output, pace, lateness)
-
-
-def _publish_when_closed(
-    intervals: _Intervals,
-    spark: SparkSession,
-    source: Source,
-    output: str | None,
-    pace: Pace,
-    lateness: str,
-) -> DataFrame:
-    job = StreamJob(spark, f"closed_{intervals.name}", output, pace)
-    closed, late_rows, progress = map(job.append_table, (intervals.name, "late_rows", "progress"))
-
-    def advance(batch: DataFrame, number: int) -> None:
-        # The interval of the greatest timestamp is always open, so these rows keep the watermark.
-        held = progress.read([number - 1]).where("state = 'open'") if number else None
-        before = _greatest(held, "watermark")
-        after = f"greatest({before}, {_greatest(batch, f'timestamp - INTERVAL {lateness}')})"
-        is_late = f"({intervals.late_at} <= {before}) IS TRUE"
-
-        def publish() -> None:
-            pending = held.drop("state", "watermark") if number else None
-            merged = intervals.extend(batch.where(f"NOT {is_late}"), pending)
-            state = f"if({intervals.closes_at} <= {after}, 'closed', 'open')"
-            stored = progress.append(number, derive(merged, state=state, watermark=after))
-            closed.append(number, stored.where("state = 'closed'").drop("watermark"))
-
-        concurrently(spark, call, (publish, lambda: late_rows.append(number, batch.where(is_late))))
-
-    # Which rows are late depends on the batches, so a run that ends cuts them by arrival order.
-    log = job.read(source, "access_log", may_follow=pace.interval is not None)
-    job.run(standardise_log(log).where(ATTRIBUTABLE), advance)
-
-    still_open = progress.read(progress.batches()[-1:]).where("state = 'open'").drop("watermark")
-    late = derive(intervals.extend(late_rows.read(), None), state="'late'")
-    result = reduce(DataFrame.unionByName, (closed.read(), still_open, late))
-    return result.select(*dict.fromkeys([*intervals.keys, "state", *result.columns]))
-
-
-def _greatest(rows: DataFrame | None, moment: str) -> str:
-    """The greatest value as a SQL constant, which is null without rows."""
-    text = None if rows is None else rows.selectExpr(f"string(max({moment}))").collect()[0][0]
-    return f"cast({literal(text)} AS timestamp_ntz)"
+    job = StreamJob(spark, "closed_sessions", output, pace)
+    events, moment = _events(job, source), _stretched(_MICROS)
+    gap = f"{_stretched(f'{_MICROS} + {SESSION_GAP_MICROS}')} - {moment}"
+    sessions = (
+        derive(events, clock=clock(moment))
+        .withWatermark("clock", f"{duration_micros(spark, lateness)} milliseconds")
+        # This discards rows behind the watermark; a session window admits them for one more gap.
+        .dropDuplicates(["event_id", "clock"])
+        .groupBy("user_id", F.session_window("clock", F.make_interval(secs=F.expr(gap) / 1e6)))
+        .agg(*named(**SESSION_TOTALS))
+    )
+    intervals = _Intervals(
+        "sessions",
+        closing=sessions.drop("session_window"),
+        late_at=clock(moment),
+        still_open=lambda: (
+            job.read_state("user_id", "window", *SESSION_TOTALS).select("value.*").drop("window")
+        ),
+        of_rows=count_in_sessions,
+    )
+    return _publish_when_closed(job, events, intervals)
+
+
+def _events(job: StreamJob, source: Source) -> DataFrame:
+    return standardise_log(job.read(source, "access_log", order=["event_id"])).where(ATTRIBUTABLE)
+
+
+def _stretched(micros: str) -> str:
+    """Spark's watermark counts milliseconds, so each microsecond from 1970 to 2169 becomes one."""
+    return f"({micros} + 999 * least(greatest({micros}, 0), {_TWO_CENTURIES}))"
+
+
+def _publish_when_closed(job: StreamJob, events: DataFrame, intervals: _Intervals) -> DataFrame:
+    closed, late_rows = job.append_table(intervals.name), job.append_table("late_rows")
+    emitted = intervals.closing.selectExpr("struct(*) AS closed")
+    passing = events.selectExpr("struct(*) AS row", f"unix_micros({intervals.late_at}) AS late_at")
+
+    def publish(number: int, batch: DataFrame) -> None:
+        kept = materialise(batch.where(f"row IS NULL OR late_at <= {job.watermark_micros(number)}"))
+        steps = (
+            lambda: closed.append(number, kept.where("row IS NULL").select("closed.*")),
+            lambda: late_rows.append(number, kept.where("row IS NOT NULL").select("row.*")),
+        )
+        concurrently(job.spark, call, steps)
+
+    both = emitted.unionByName(passing, allowMissingColumns=True)
+    job.run(both, publish, settings=_ONE_WATERMARK)
+
+    states = {
+        "closed": closed.read(),
+        "open": job.store.write(f"open_{intervals.name}", intervals.still_open()),
+        "late": intervals.of_rows(late_rows.read()),
+    }
+    user_id, start, end, *totals = intervals.closing.columns
+    marked = (derive(rows, state=f"'{state}'") for state, rows in states.items())
+    return reduce(DataFrame.unionByName, marked).select(user_id, start, end, "state", *totals)

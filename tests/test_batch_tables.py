@@ -34,7 +34,7 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, mo
     def rows(keys, value):
         return spark.createDataFrame([(key, value) for key in keys], "key string, value int")
 
-    for batch in (-5, 0, 9, 10, 11, 100):
+    for batch in (-5, 0, 9, 10, 11, 100, 101, 102):
         upserts, removals = (chance.sample(["a", "b", "c", "d", None], k=2) for _ in range(2))
         table.apply(batch, rows(upserts, batch), rows(removals, 0))
         table.apply(batch, rows(["replayed"], 0))
@@ -60,7 +60,34 @@ def test_rewriting_a_partition_that_becomes_empty_brings_no_row_back(spark, tmp_
     monkeypatch.setattr(batch_tables, "CHANGES_PER_SNAPSHOT", 0)
     table = KeyedTable(spark, str(tmp_path), ["id"], partition="id % 2")
     table.apply(0, spark.range(2))
+    table.apply(1, spark.range(2))
 
-    table.apply(1, spark.range(0), removals=spark.range(1), partitions=[0])
+    table.apply(2, spark.range(0), removals=spark.range(1))
 
     assert list(keyed(table.read(), "id")) == [1]
+    assert len(list(tmp_path.glob("data/*/*_whole"))) == 2
+
+
+def test_superseded_folders_are_removed_unless_an_earlier_run_wrote_them(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batch_tables, "CHANGES_PER_SNAPSHOT", 1)
+    KeyedTable(spark, str(tmp_path), ["id"]).apply(0, spark.range(0, 1, numPartitions=1))
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+
+    for batch in range(1, 10):
+        table.apply(batch, spark.range(batch, batch + 1, numPartitions=1))
+
+    kept = [batch for batch in range(10) if list(tmp_path.glob(f"data/*/_load={batch}_*"))]
+    assert kept == [0, 7, 8, 9]
+    assert sorted(keyed(table.read(), "id")) == list(range(10))
+
+
+def test_small_changes_do_not_rewrite_a_large_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "CHANGES_PER_SNAPSHOT", 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+
+    for batch, count in enumerate((100_000, 1, 1, 1)):
+        table.apply(batch, spark.range(0, count, numPartitions=1))
+
+    assert not list(tmp_path.glob("data/*/*_whole"))
