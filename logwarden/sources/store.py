@@ -64,9 +64,9 @@ class Store:
         return dict(zip(tables, stored))
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a DataFrame that reads it."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
