@@ -5,14 +5,16 @@
    the pivot, form one neighbourhood, so a text travels once however many bands agree.
 3. A task verifies one cell, a bounded part of a neighbourhood, and emits a spanning forest of the
    pairs that reach the threshold. A large neighbourhood is cut into blocks that each get the pivot.
-4. If a cut neighbourhood then still holds several classes, a count of its shingles rules out the
-   members that have too little in common with all other classes together. Those left outside the
-   largest class meet the rest, block against block. No link is skipped, yet a huge group of copies
-   costs linear work, and so does a crowd of different texts around the same boilerplate.
-5. The classes are the connected components of all links.
+4. A cut neighbourhood that then still holds several classes is a crowd, such as the pages of one
+   template. Its members are regrouped by their rarest shingles, one of which any two similar texts
+   must share, and verified as before. That costs a few copies of each text.
+5. Only if such a group is itself cut and still holds several classes do those outside its largest
+   class meet the rest, block against block. No link is skipped at any step.
+6. The classes are the connected components of all links.
 
 Null and blank texts are copies of each other. Rows with the same id are one document. Rows without
-an id belong to no class and are never dropped.
+an id belong to no class and are never dropped. Other columns, whatever their names, are neither
+read nor changed, and an empty table has no classes.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwarden.functions.sql import derive, named
 from logwarden.llm.kernels.probminhash import (
     DOUBLE_PRECISION_SLACK,
     list_shingles,
@@ -29,17 +32,20 @@ from logwarden.llm.kernels.probminhash import (
     spanning_links,
 )
 from logwarden.llm.tables import (
+    join_counted,
     join_facts,
     keep_only,
     later_copies,
     settle,
     settle_facts,
+    settle_selection,
     unused_name,
 )
 from logwarden.operators.links import connected_components
 
 _SKETCHES = "doc_id long, content binary, bytes long, buckets array<long>"
 _SHINGLED = "doc_id long, node long, shingles array<struct<shingle: long, share: double>>"
+_SEVERAL_CLASSES = "min(node) < max(node)"
 
 
 @dataclass(frozen=True)
@@ -98,12 +104,13 @@ def _find_duplicates(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     wanted = settle_facts(members.select("doc_id").distinct())
     candidates = settle(join_facts(texts, wanted, ["doc_id"], "left_semi").distinct())
 
-    sizes = members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks"))
-    cut = settle_facts(sizes.where("blocks > 1"))
-    links = _verify(_cells_with_pivot(members, cut), candidates, settings)
-    if not cut.isEmpty():
-        in_blocks = members.join(cut, "pivot", "left_semi")
-        links = _link_across_blocks(in_blocks, links, candidates, settings)
+    unlinked = members.withColumn("node", F.col("doc_id"))
+    links, crowds = _link_within_blocks(unlinked, candidates, settings)
+    if not crowds.isEmpty():
+        regrouped = _by_rarest_shingles(crowds, candidates, settings)
+        links, crowds = _link_within_blocks(regrouped, candidates, settings, links)
+    if not crowds.isEmpty():
+        links = links.union(_verify(_cells_across_blocks(crowds), candidates, settings))
     classes = connected_components(links.union(copies)).toDF("doc_id", "class_id")
     return classes.where("doc_id != class_id")
 
@@ -131,8 +138,8 @@ def _copies_and_neighbours(
         F.explode("buckets").alias("bucket"),
     )
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    shared = settle_facts(buckets.where("n > 1").drop("n"))
-    members = join_facts(entries, shared, ["bucket"], "inner").select("pivot", "doc_id", "load")
+    shared = settle_selection(buckets.where("n > 1"))
+    members = join_counted(entries, shared, "bucket").select("pivot", "doc_id", "load")
     return copies.drop("content"), settle_facts(members.distinct())
 
 
@@ -141,44 +148,57 @@ def _cells_with_pivot(members: DataFrame, cut: DataFrame) -> DataFrame:
     sized = join_facts(members, cut, ["pivot"], "left").fillna({"blocks": 1})
     blocks = "if(doc_id = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     placed = sized.withColumn("block", F.explode(F.expr(blocks)))
-    return placed.selectExpr("struct(pivot, block) AS cell", "doc_id", "doc_id AS node")
+    return placed.selectExpr("struct(pivot, block) AS cell", "doc_id", "node")
 
 
-def _link_across_blocks(
-    members: DataFrame, links: DataFrame, texts: DataFrame, settings: NearDuplicates
-) -> DataFrame:
-    """Complete the ``links`` found within blocks. A member's ``node`` is its class so far."""
-    classes = settle_facts(connected_components(links)).toDF("a", "b")
-    classed = members.join(classes.toDF("doc_id", "node"), "doc_id", "left")
+def _link_within_blocks(
+    members: DataFrame, texts: DataFrame, settings: NearDuplicates, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The links so far, and the members of the neighbourhoods that they leave undecided.
+
+    A member's ``node`` is its class so far.
+    """
+    sizes = members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks"))
+    cut = settle_facts(sizes.where("blocks > 1"))
+    links = _verify(_cells_with_pivot(members, cut), texts, settings)
+    links = links if known is None else links.union(known)
+    if cut.isEmpty():
+        return links, members.limit(0)
+
+    classes = settle_facts(connected_components(links)).toDF("doc_id", "node")
+    classed = members.drop("node").join(cut, "pivot", "left_semi").join(classes, "doc_id", "left")
     classed = settle_facts(classed.withColumn("node", F.coalesce("node", "doc_id")))
-    undecided = _able_to_link(_in_several_classes(classed, "pivot"), texts, settings)
-    if undecided.isEmpty():
-        return classes
-    return classes.union(_verify(_cells_across_blocks(undecided), texts, settings))
+    pivots = classed.groupBy("pivot").agg(*named(is_mixed=_SEVERAL_CLASSES)).where("is_mixed")
+    return classes.toDF("a", "b"), join_facts(classed, settle_facts(pivots), ["pivot"], "left_semi")
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """The members that may yet reach the threshold with one of another class, stored.
+def _by_rarest_shingles(crowds: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """New neighbourhoods for the members, by an exact weighted prefix filter; stored.
 
-    Two texts are no more similar than the share of either's weight that lies in common shingles.
+    Take the rarest shingle that two texts share, and let a and b be the shares of their weight in
+    it and in commoner shingles. Their similarity is at most ab / (a + b - ab). To reach a threshold
+    t, both must therefore be at least t, and one at least 2t / (1 + t).
     """
-    length = settings.shingle_words
+    length, least = settings.shingle_words, settings.threshold - DOUBLE_PRECISION_SLACK
 
     def shingle_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return list_shingles(batches, length)
 
-    nodes = settle_facts(members.select("doc_id", "node").distinct())
-    shingled = join_facts(texts, nodes, ["doc_id"], "inner").mapInArrow(shingle_texts, _SHINGLED)
-    common = _in_several_classes(shingled.select("doc_id", "node", F.inline("shingles")), "shingle")
-    shares = common.groupBy("doc_id").agg(F.sum("share").alias("share"))
-    able = shares.where(F.col("share") >= settings.threshold - DOUBLE_PRECISION_SLACK)
-    return settle_facts(members.join(able, "doc_id", "left_semi"))
-
-
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` also comes with another ``node``."""
-    keys = rows.groupBy(key).agg((F.min("node") < F.max("node")).alias("is_shared"))
-    return join_facts(rows, settle_facts(keys.where("is_shared").select(key)), [key], "left_semi")
+    members = settle_facts(crowds.select("doc_id", "load", "node").distinct())
+    chosen = join_facts(texts, members.drop("load").distinct(), ["doc_id"], "inner")
+    shingled = chosen.mapInArrow(shingle_texts, _SHINGLED)
+    held = shingled.select("doc_id", "node", F.inline("shingles"))
+    counts = held.groupBy("shingle").agg(*named(n="count(*)", is_mixed=_SEVERAL_CLASSES))
+    common = settle_selection(counts.where("is_mixed").drop("is_mixed"))
+
+    from_here = "sum(share) OVER (PARTITION BY doc_id ORDER BY n DESC, shingle)"
+    weighed = derive(join_counted(held, common, "shingle"), rest=from_here)
+    prefixes = settle(weighed.where(F.col("rest") >= least).drop("n", "share"))
+    totals = named(pivot="min(doc_id)", n="count(*)", most="max(rest)", is_mixed=_SEVERAL_CLASSES)
+    buckets = prefixes.groupBy("shingle").agg(*totals).where("is_mixed")
+    useful = buckets.where(F.col("most") >= 2 * least / (1 + least)).drop("most", "is_mixed")
+    placed = join_counted(prefixes, settle_selection(useful), "shingle").select("pivot", "doc_id")
+    return settle_selection(placed.distinct().join(members, "doc_id"))
 
 
 def _cells_across_blocks(classed: DataFrame) -> DataFrame:

@@ -6,14 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.sql import identifier, named
-from logwarden.operators.skew import fits_broadcast, in_fewer_tasks
+from logwarden.operators.skew import Lookup, fits_broadcast, in_fewer_tasks
 from logwarden.sources.store import scratch_path, scratch_scope, write_table
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Batches of texts are copied several times outside the heap on their way to Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.parquet.compression.codec": "zstd",
 }
 # What a row costs in a broadcast hash table beyond its own bytes; most of it, for rows of ids.
 _HASH_ENTRY_BYTES = 48
@@ -29,7 +28,7 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     A job of several steps then needs the disk of its largest step, not of all steps together.
     """
     with _step_settings(rows.sparkSession):
-        return write_table(rows, path or scratch_path(rows.sparkSession))
+        return write_table(rows, path or scratch_path(rows.sparkSession), compression="zstd")
 
 
 def settle_facts(rows: DataFrame) -> DataFrame:
@@ -37,6 +36,11 @@ def settle_facts(rows: DataFrame) -> DataFrame:
     return settle(in_fewer_tasks(rows))
 
 
+def settle_selection(rows: DataFrame) -> DataFrame:
+    """As ``settle_facts``, for the few rows that a large aggregation leaves, run on all tasks."""
+    return settle(rows.hint("rebalance"))
+
+
 def keep_only(spark: SparkSession, facts: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``facts`` returns, and remove every table that it stored on the way."""
     path = scratch_path(spark)
@@ -54,6 +58,17 @@ def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     return joined.selectExpr(*map(identifier, dict.fromkeys(texts.columns + joined.columns)))
 
 
+def join_counted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The rows whose key the stored ``facts`` have, with those facts.
+
+    Their ``n`` is the number of rows with the key. If they are too many to broadcast, it says which
+    keys are hot and must be split.
+    """
+    loads = facts.select(key, *named(load="n"))
+    lookup = Lookup(facts, [key], fits_broadcast(facts, _HASH_ENTRY_BYTES), loads)
+    return lookup.attach(rows).where("n IS NOT NULL")
+
+
 def later_copies(catalogue: DataFrame) -> DataFrame:
     """The stored rows whose ``content`` a smaller ``doc_id`` has too, with that id as ``first_id``.
 

@@ -7,7 +7,12 @@ import pyarrow as pa
 import pytest
 
 from logwarden.llm import near_duplicates
-from logwarden.llm.kernels.probminhash import probability_jaccard, signatures, weighted_shingles
+from logwarden.llm.kernels.probminhash import (
+    probability_jaccard,
+    signatures,
+    spanning_links,
+    weighted_shingles,
+)
 from logwarden.llm.near_duplicates import (
     NearDuplicates,
     drop_near_duplicates,
@@ -118,6 +123,31 @@ def test_a_crowd_around_one_boilerplate_is_not_compared_block_against_block(spar
     assert compared <= {300, 301}
 
 
+def templated_pages(count):
+    chance, template = random.Random(count), prose(150, seed=1)
+    snippets = [prose(25, seed) for seed in range(100, 400)]
+    return [" ".join([template, *chance.sample(snippets, 3)]) for _ in range(count)]
+
+
+def test_twice_the_pages_of_one_template_cost_about_twice_the_copies(spark, monkeypatch):
+    copies, verify = [], near_duplicates._verify
+
+    def counting(cells, *arguments):
+        copies[-1] += cells.count()
+        return verify(cells, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    for count in (1_500, 3_000):
+        copies.append(0)
+        texts, settings = templated_pages(count), NearDuplicates(block_documents=128)
+        classes = near_duplicate_classes(documents(spark, texts), settings)
+
+    assert copies[1] < 2.4 * copies[0]
+    together = spanning_links(pa.table({"node": range(len(texts)), "text": texts}), 5, 0.8)
+    linked = keyed(classes.where("NOT kept"), "doc_id", "class_id")
+    assert linked and linked == dict(zip(*together.to_pydict().values()))
+
+
 def test_the_threshold_itself_counts(spark):
     first, second = prose(104, seed=1).split(), prose(104, seed=2).split()
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]
