@@ -22,7 +22,7 @@ from logwarden.llm.url_filter import (
     UrlRule,
     fit_url_model,
     judge_urls,
-    label_by_rules,
+    label_by_host_words,
 )
 from logwarden.llm.vector_codes import encode, integer_vectors, train_codebooks, with_label_error
 
@@ -33,6 +33,15 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
+# Words that mark a host as gambling, adult content, drug selling, advertising, spam or piracy.
+UNWANTED_HOST_WORDS = (
+    *("bet", "bets", "betting", "casino", "jackpot", "lottery", "poker", "slots"),
+    *("adult", "escort", "porn", "xxx"),
+    *("pills", "steroids"),
+    *("ads", "adserver", "popunder"),
+    *("malware", "phishing", "spam"),
+    *("keygen", "torrent", "warez"),
+)
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 2
 QUALITY_THRESHOLD = 0.3
@@ -72,10 +81,15 @@ def standard_tokenizer(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page. The URLs that the rules decide teach the trees about the rest."""
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page, by the rules or else by trees that learn from ``labelled`` URLs.
+
+    Without those, the pages themselves are labelled by the words in their hosts.
+    """
     pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, URL_RULES, fit_url_model(label_by_rules(pages, URL_RULES)))
+    if labelled is None:
+        labelled = label_by_host_words(pages, UNWANTED_HOST_WORDS)
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

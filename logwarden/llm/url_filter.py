@@ -2,6 +2,7 @@
 
 Everything is built-in Spark functions. A null URL, or one without ``://``, has an empty host and
 path, fits no rule and is scored like any other. Repeated rows each count and get the same verdict.
+An empty table gives an empty one, and a model without any example allows everything.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ _SUFFIX_FEATURES = [f"{suffix}_{name}" for suffix in _SUFFIXES for name in ("lif
 # A suffix's block rate starts from this many URLs at the overall rate, so that a rare suffix does
 # not simply repeat the labels of its own few examples.
 _SUFFIX_PRIOR_URLS = 20
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -45,19 +47,26 @@ class UrlModel:
     suffix_tables: tuple[Lookup, ...]
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each ``url`` that a rule decides, with ``label`` 1 if it is blocked and 0 if allowed."""
-    blocked = matching_rule(F.col("url"), rules)["verdict"] == BLOCK
-    return pages.select("url", blocked.cast("int").alias("label")).where("label IS NOT NULL")
+def label_by_host_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Each ``url`` with ``label`` 1 if one of the words stands in its host, and else 0.
+
+    These are weak labels for want of reviewed ones. The trees never see the words, so what they
+    learn is how such addresses are spelt, which carries over to hosts without a listed word.
+    """
+    is_listed = F.arrays_overlap(F.split(url_host(F.col("url")), "[^a-z]+"), F.lit(list(words)))
+    return pages.select("url", is_listed.cast("int").alias("label"))
 
 
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
-    """Learn from all rows of ``url`` and ``label`` (1: block). Null labels are ignored."""
+    """Learn from all rows of ``url`` and ``label`` (1: block). Null labels are ignored.
+
+    Hosts are dealt into folds, and an example's suffix statistics come from the other folds. So the
+    trees trust those statistics only as far as they hold for hosts that were not counted in them.
+    """
     url = F.col("url")
-    lexical = lexical_features(url)
-    examples = settle(
-        labelled.where("label IS NOT NULL").select("label", *_aliased(lexical | _suffixes(url)))
-    )
+    lexical, fold = lexical_features(url), F.pmod(F.xxhash64(url_host(url)), F.lit(_FOLDS))
+    described = _aliased(lexical | _suffixes(url) | {"fold": fold})
+    examples = settle(labelled.where("label IS NOT NULL").select("label", *described))
     urls, block_rate = examples.select(F.count("*"), F.avg("label")).first()
     tables = tuple(_suffix_table(examples, suffix, urls, block_rate or 0.0) for suffix in _SUFFIXES)
     features = [*lexical, *_SUFFIX_FEATURES]
@@ -76,7 +85,8 @@ def judge_urls(
     url = F.col("url")
     parts = {"host": url_host(url), "path": url_path(url), "rule": matching_rule(url, rules)}
     described = pages.select("page_id", *_aliased(parts | lexical_features(url) | _suffixes(url)))
-    scored = _with_statistics(described, model.suffix_tables).withColumn(
+    unseen = described.withColumn("fold", F.lit(_FOLDS).cast("long"))
+    scored = _with_statistics(unseen, model.suffix_tables).withColumn(
         "block_score", model.trees.probability()
     )
     predicted = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
@@ -153,12 +163,20 @@ def _suffixes(url: Column) -> dict[str, Column]:
 
 
 def _suffix_table(examples: DataFrame, suffix: str, urls: int, block_rate: float) -> Lookup:
-    """How much more often than others the URLs with each suffix are blocked, and their share."""
-    lift = (F.sum("label") - block_rate * F.count("*")) / (F.count("*") + _SUFFIX_PRIOR_URLS)
-    table = examples.groupBy(suffix).agg(
-        lift.alias(f"{suffix}_lift"), share(F.count("*"), F.lit(urls)).alias(f"{suffix}_share")
+    """A suffix's share of the URLs, and how much more often those outside a ``fold`` are blocked.
+
+    Fold number ``_FOLDS`` holds no example; it is that of the URLs to be judged.
+    """
+    counts = examples.groupBy(suffix, F.col("fold").alias("counted")).agg(
+        F.count("*").alias("urls"), F.sum("label").alias("blocked")
+    )
+    folds = counts.selectExpr("*", f"explode(sequence(0L, {_FOLDS}L)) AS fold")
+    blocked, others = (F.expr(f"sum(if(counted = fold, 0, {n}))") for n in ("blocked", "urls"))
+    table = folds.groupBy(suffix, "fold").agg(
+        ((blocked - block_rate * others) / (others + _SUFFIX_PRIOR_URLS)).alias(f"{suffix}_lift"),
+        share(F.sum("urls"), F.lit(urls)).alias(f"{suffix}_share"),
     )
-    return Lookup(settle(table), [suffix])
+    return Lookup(settle(table), [suffix, "fold"])
 
 
 def _with_statistics(rows: DataFrame, suffix_tables: Sequence[Lookup]) -> DataFrame:

@@ -1,13 +1,22 @@
 """All addresses here are made up for the tests."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from logwarden.llm.boosted_trees import Boosting, fit_boosted_trees
-from logwarden.llm.jobs import URL_RULES
-from logwarden.llm.url_filter import fit_url_model, judge_urls, label_by_rules, lexical_features
+from logwarden.llm.jobs import UNWANTED_HOST_WORDS, URL_RULES, url_verdicts
+from logwarden.llm.tables import read_table
+from logwarden.llm.url_filter import (
+    fit_url_model,
+    judge_urls,
+    label_by_host_words,
+    lexical_features,
+    url_host,
+)
 from tests.llm.corpora import assert_built_in, prose, with_clashing_columns
 from tests.support import keyed, rows_of
 
@@ -16,7 +25,46 @@ PAGES = "page_id long, url string"
 
 @pytest.fixture(scope="module")
 def untrained(spark):
-    return fit_url_model(label_by_rules(spark.createDataFrame([], PAGES), URL_RULES))
+    return fit_url_model(label_by_host_words(spark.createDataFrame([], PAGES), ["casino"]))
+
+
+@pytest.fixture(scope="module")
+def many_pages(sample_inputs):
+    return str(Path(sample_inputs).with_name("sf0.1"))
+
+
+def is_unwanted(host):
+    return not set(re.split("[.-]", host)).isdisjoint(UNWANTED_HOST_WORDS)
+
+
+def test_the_job_follows_the_rules_and_else_blocks_only_unwanted_hosts(spark, many_pages):
+    urls = keyed(read_table(spark, many_pages, "pages"), "page_id", "url")
+
+    judged = rows_of(url_verdicts(spark, many_pages))
+
+    assert len(judged) == len(urls)
+    assert {row["verdict"] for row in judged if row["rule"] is None} == {"allow", "block"}
+    for row in judged:
+        host, path = re.search("://([^/?#]*)([^?#]*)", urls[row["page_id"]]).groups()
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        _, *decision = max(fitting, default=(0, None, "block" if is_unwanted(host) else "allow"))
+        assert list(row.values())[1:5] == [host, path, *decision]
+
+
+def test_hosts_that_were_held_out_are_judged_by_their_spelling(spark, many_pages):
+    pages, host = read_table(spark, many_pages, "pages"), url_host(F.col("url"))
+    held_out = host.rlike("casino|pills") | ~host.contains("-") & (F.crc32(host) % 3 == 0)
+
+    model = fit_url_model(label_by_host_words(pages.where(~held_out), UNWANTED_HOST_WORDS))
+
+    judged = rows_of(judge_urls(pages.where(held_out), (), model))
+    for unwanted, verdict in ((True, "block"), (False, "allow")):
+        own = [row["verdict"] for row in judged if is_unwanted(row["host"]) == unwanted]
+        assert own.count(verdict) >= 0.95 * len(own) > 0
 
 
 def test_the_longest_fitting_rule_decides(spark, untrained):
