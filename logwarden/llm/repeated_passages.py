@@ -3,7 +3,8 @@
 The suffix tree of all documents, over words, is never built whole. As in Mansour et al., "ERA"
 (2011), prefixes are lengthened until the suffixes below each fit in memory, and each task builds
 the subtrees of some prefixes. An internal node at depth ``min_words`` is a passage that occurs more
-than once; the trees stop there, and the leaves of consecutive nodes chain into maximal repeats.
+than once, and every maximal repeat lies at or below one. Its later occurrences cover exactly the
+words that the later leaves of those nodes cover, so the trees need not be built any deeper.
 
 Two kinds of suffix stay out of the trees, which spares shuffling twenty copies of the corpus: those
 of exact copies of a document, and those that a unique anchor already proves to be leaves. Neither
@@ -12,7 +13,8 @@ can be the first occurrence of a repeat. The trees compare real words, so the re
 Words are runs between ASCII whitespace, compared as they are; a null text has none. "Earlier" means
 a smaller ``doc_id``, or an earlier start in the same document. Rows that repeat both id and text
 are one document. Rows without an id, or whose id several texts share, have no place in that order:
-they stay whole and make nothing else a repeat.
+they stay whole and make nothing else a repeat. Other columns pass through, whatever their names. An
+empty table gives an empty one.
 """
 
 import math
@@ -28,11 +30,13 @@ from logwarden.functions.sql import derive, named
 from logwarden.llm.expressions import let
 from logwarden.llm.kernels import suffix_trees
 from logwarden.llm.tables import (
+    join_counted,
     join_facts,
     keep_only,
     later_copies,
     settle,
     settle_facts,
+    settle_selection,
     unused_name,
 )
 from logwarden.session import split_count
@@ -60,11 +64,12 @@ class RepeatSearch:
     group_bytes: int = 8 << 20
 
 
-def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Each ``doc_id`` with repeats, and their ``spans`` as (``start``, ``length``) in words.
 
     Words count from 0. Each span extends for as long as every window of ``min_words`` in it also
-    occurs earlier, so two spans may overlap by less than a window.
+    occurs earlier. It is a chain of overlapping maximal repeats, so it need not recur as a whole,
+    and two spans may overlap by less than a window.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     found = Store(docs.sparkSession)
@@ -82,9 +87,9 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
 def with_unrepeated_text(
     docs: DataFrame, output: str, search: RepeatSearch = RepeatSearch()
 ) -> DataFrame:
-    """Add as ``output`` each text without its ``maximal_repeats``; one without any is unchanged."""
+    """Add as ``output`` each text without its ``repeated_spans``; one without any is unchanged."""
     spans = unused_name(docs, "spans")
-    removals = keep_only(docs.sparkSession, lambda: maximal_repeats(docs, search))
+    removals = keep_only(docs.sparkSession, lambda: repeated_spans(docs, search))
     affected = F.when(F.col(spans).isNotNull(), F.col("text"))
     # The flag only stops Spark from computing the text again for a later filter on it.
     shorten = F.arrow_udf(suffix_trees.without_spans, "string").asNondeterministic()
@@ -131,8 +136,8 @@ def _possible_repeats(texts: DataFrame, anchored: DataFrame, search: RepeatSearc
     """
     anchors = anchored.select("doc_id", F.inline("anchors"))
     counted = anchors.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS n"))
-    shared = settle_facts(counted.where("n > 1").select("anchor"))
-    runs = anchors.join(shared.hint("shuffle_hash"), "anchor", "left_semi").groupBy("doc_id")
+    shared = settle_selection(counted.where("n > 1"))
+    runs = join_counted(anchors, shared, "anchor").groupBy("doc_id")
     edges = runs.agg(*named(starts="collect_list(start)", ends="collect_list(start + count)"))
     # Where one run ends and the next starts, the two are one stretch.
     wanted = settle_facts(

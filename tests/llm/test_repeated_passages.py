@@ -7,8 +7,8 @@ import pytest
 from logwarden.llm.kernels.suffix_trees import deep_nodes
 from logwarden.llm.repeated_passages import (
     RepeatSearch,
-    maximal_repeats,
     remove_repeated_passages,
+    repeated_spans,
     with_unrepeated_text,
 )
 from tests.llm.corpora import documents, edited, odd_texts, prose, with_clashing_columns, words_of
@@ -66,7 +66,7 @@ def test_a_repeat_is_reported_once_at_its_full_length(spark):
     passage = prose(70, seed=1)
     texts = [f"a b c {passage} d", f"e {passage} f g", f"e {passage} f g"]
 
-    repeats = keyed(maximal_repeats(documents(spark, texts)), "doc_id", "spans")
+    repeats = keyed(repeated_spans(documents(spark, texts)), "doc_id", "spans")
 
     assert repeats == {1: [{"start": 1, "length": 70}], 2: [{"start": 0, "length": 73}]}
 
