@@ -3,10 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER NEW_FOLDER
 
 A stage takes the session, the documents that the previous stage kept, and the input folder. All but
-the last return the columns of the documents.
+the last return the columns of the documents, extra ones included, whatever their names. Texts of
+any length are processed whole, and an empty table passes through every stage as an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,31 +20,47 @@ from logwarden.llm.quality_rules import keep_good_documents
 from logwarden.llm.repeated_passages import remove_repeated_passages
 from logwarden.llm.tables import read_table
 from logwarden.session import build_session
-from logwarden.sources.store import scratch_path, scratch_scope, write_table
+from logwarden.sources.store import Store, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule, and all those of sources that mostly fail."""
+    """Drop the documents that fail a rule, and all those of sources that mostly fail.
+
+    Null and empty texts fail. A null source is never condemned. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies, that with the smallest id.
+
+    Null and blank texts are one group. Of repeated rows one stays; rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of every passage of twenty words or more."""
+    """Keep only the first occurrence of every passage of twenty words or more.
+
+    A document with nothing left goes. Null and empty texts and rows without an id stay as they are,
+    and repeated rows are cut alike.
+    """
     return remove_repeated_passages(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its weight; a repeated document keeps its id."""
+    """Repeat or thin out each source to its weight; a repeated document keeps its id.
+
+    Null is a source like any other. Texts without words go, and repeated rows are taken alike.
+    """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and pack it into sequences of at most 1024 tokens."""
+    """Tokenize the mix and pack it into sequences of at most 1024 tokens.
+
+    Every row is packed, also if it is repeated or has no id. A null text is one end token.
+    """
     return pack_sequences(tokenize_into_pieces(docs, standard_tokenizer(), END_ID))
 
 
@@ -55,17 +73,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
-    Each result is written to the shared scratch folder and read back, so a lost executor repeats
-    part of one stage at most. A stage's own working tables are removed as soon as it ends.
+    Each result is written and read back, so a lost executor repeats part of one stage at most. A
+    stage's own working tables are removed as soon as it ends. The results go to the shared scratch
+    folder, or to ``work_folder``, where a later run over the same documents resumes from them.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        result_path = scratch_path(spark)
+    docs, results = read_table(spark, sf_dir, "documents"), Store(spark, work_folder)
+    for name, stage in STAGES:
         with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), result_path)
+            docs = results.read_or_write(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -73,5 +91,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed sequences")
+    parser.add_argument("--work-folder", help="keep each stage's result here, to resume from")
     options = parser.parse_args()
-    run(build_session(), options.folder).write.parquet(options.output)
+    run(build_session(), options.folder, options.work_folder).write.parquet(options.output)
