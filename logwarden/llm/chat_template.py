@@ -6,7 +6,8 @@ A control string inside a text gets a backslash after its first character, and o
 backslashes there gets one more: ``</s>`` becomes ``<\/s>``. No text can therefore pose as a turn,
 everything else stays as it was typed, and the escaping can be undone exactly.
 
-Null roles and texts are empty ones. Everything is built-in Spark functions.
+Null roles and texts are empty ones. Everything is built-in Spark functions. An empty table gives an
+empty one.
 """
 
 import re

@@ -9,7 +9,7 @@ Lesser General Public License" is not also a GPL. Of the remaining ones that sti
 a lower priority are suppressed. Equal intervals go to the higher priority, then the earlier rule.
 
 A null text is an empty one. Rows that repeat both id and text are one document. Other input columns
-are ignored. Only detections are shuffled, never texts.
+are ignored. Only detections are shuffled, never texts. An empty table gives an empty one.
 """
 
 import json

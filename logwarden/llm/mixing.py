@@ -6,7 +6,8 @@ twice, and a seeded choice of documents that hold 30% of its words a third time.
 
 A null text has no words, and a document without words is never taken. Null is a source like any
 other. A source without a weight, or without words, gets nothing. If the caps together are below the
-budget, every source stops at its cap. Repeated rows each count, and are taken equally often.
+budget, every source stops at its cap. Repeated rows each count, and are taken equally often. Other
+columns pass through, whatever their names. An empty table gives an empty one.
 """
 
 from collections.abc import Sequence

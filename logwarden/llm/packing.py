@@ -5,7 +5,8 @@ each group is packed by best-fit-decreasing. Its nearly full bins are final; the
 become items of the next round, in which several groups meet, and so on up a tree.
 
 A null text is an empty one, whose only token is the end id. Every row is packed, so repeated rows
-appear repeatedly and null ids are kept. Columns other than ``doc_id`` and ``text`` are ignored.
+appear repeatedly and null ids are kept. Columns other than ``doc_id`` and ``text`` are ignored. An
+empty table gives an empty one.
 """
 
 import math

@@ -6,7 +6,7 @@ score.
 
 A null text is an empty one. Every row is scored, repeated ones and those without an id included.
 Null labels are ignored, and a document with several labels counts with their mean. Other columns
-are ignored.
+are ignored. An empty table gives an empty one.
 """
 
 import pyarrow as pa

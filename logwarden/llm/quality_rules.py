@@ -5,7 +5,8 @@ condemn a small host for one bad page, so each rate is shrunk towards a beta pri
 all hosts. Everything is built-in Spark functions.
 
 A null text is an empty one, which fails as too short. Documents with a null host are judged by
-their own rules alone. Repeated rows each count and get the same verdict.
+their own rules alone. Repeated rows each count and get the same verdict. Other columns are not
+read, whatever their names. An empty table gives an empty one.
 """
 
 from collections.abc import Mapping

@@ -4,7 +4,7 @@ A message has a ``conv_id``, a ``message_id`` within it, the ``parent_id`` that
 ``role``, a ``text`` and a ``score``. A message whose parent is null or unknown starts a tree.
 Messages without a ``conv_id`` or ``message_id``, and those whose ancestors form a cycle, belong to
 no path. Of rows that repeat an id, the smallest parent, greatest score and smallest role and text
-count. Other columns are ignored.
+count. Other columns are ignored. An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, Window

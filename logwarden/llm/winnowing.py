@@ -6,6 +6,7 @@ hash, and the positions say where. About ``2 / (window + 1)`` of the hashes are
 
 Null and blank texts have the empty fingerprint. A text of fewer than ``k`` words is one k-gram, and
 one of fewer than ``window`` k-grams is one window. The work is linear in the length of the text.
+Repeated rows get equal fingerprints, and an empty table gives an empty one.
 """
 
 from dataclasses import dataclass
@@ -91,16 +92,25 @@ def likeness(first: Column, second: Column) -> Column:
 def matches(first: Column, second: Column) -> Column:
     """Where two texts agree: a ``position`` in the first and the earliest ``other_position``."""
 
-    def locate(hashes: Column) -> Column:
+    def locate(by_hash: Column) -> Column:
+        powers = F.sequence(F.log2(F.size(by_hash) + 1).cast("int"), F.lit(0))
+        steps = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+
         def pair(mark: Column) -> Column:
-            other = F.get(second, F.array_position(hashes, mark["hash"]).cast("int") - 1)
-            return F.struct(
-                mark["position"].alias("position"), other["position"].alias("other_position")
-            )
+            def advance(found: Column, step: Column) -> Column:
+                is_below = F.get(by_hash, found + step - 1)["hash"] < mark["hash"]
+                return F.when(is_below, found + step).otherwise(found)
+
+            def position(found: Column) -> Column:
+                other = F.get(by_hash, found)
+                return F.when(other["hash"] == mark["hash"], other["position"])
+
+            searched = F.aggregate(steps, F.lit(0), advance, position)
+            return F.struct(mark["position"].alias("position"), searched.alias("other_position"))
 
         return F.filter(F.transform(first, pair), lambda found: found["other_position"].isNotNull())
 
-    return let(second["hash"], locate)
+    return let(F.sort_array(second), locate)
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -1,15 +1,20 @@
 """The jobs and the pipeline on the sample tables."""
 
+import struct
+import zlib
+from collections import Counter, defaultdict
+
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from logwarden.llm import jobs
 from logwarden.llm.tables import keep_only, read_table
 from logwarden.sources.filesystem import Location
 from logwarden.sources.store import materialise
-from tests.llm.corpora import DOCUMENTS, edited, odd_texts, prose, with_clashing_columns
-from tests.support import assert_same_rows, keyed, rows_of
+from tests.llm.corpora import DOCUMENTS, edited, odd_texts, prose, with_clashing_columns, words_of
+from tests.support import Stopped, assert_same_rows, keyed, rows_of
 
 
 def test_repeat_removal_returns_the_rows_of_its_sql(spark, sample_inputs):
@@ -21,6 +26,77 @@ def test_repeat_removal_returns_the_rows_of_its_sql(spark, sample_inputs):
     assert_same_rows(jobs.repeat_removal(spark, sample_inputs), expected)
 
 
+@pytest.fixture(scope="module")
+def sample_documents(spark, sample_inputs):
+    return keyed(read_table(spark, sample_inputs, "documents"), "doc_id")
+
+
+def test_the_pieces_hold_every_id_and_fill_their_sequences(spark, sample_inputs, sample_documents):
+    tokenizer, expected = Tokenizer.from_file(jobs.standard_tokenizer()), []
+    for doc_id, document in sample_documents.items():
+        ids = tokenizer.encode(document["text"], add_special_tokens=False).ids + [2]
+        ends = range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)
+        for piece, end in enumerate(ends):
+            own = ids[max(end - 1024, 0) : end]
+            checksum = zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+            expected.append((doc_id, piece, end - len(own), len(own), checksum))
+
+    pieces = jobs.packed_pieces(spark, sample_inputs).orderBy("offset").collect()
+
+    assert sorted(piece[:5] for piece in pieces) == sorted(expected)
+    filled = Counter()
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) <= 1024 and len(filled) <= 1.02 * filled.total() / 1024 + 1
+
+
+def test_the_mix_meets_targets_that_are_reshared_one_cap_at_a_time(
+    spark, sample_inputs, sample_documents
+):
+    sizes = Counter()
+    for document in sample_documents.values():
+        sizes[document["source"]] += len(words_of(document["text"]))
+    weights, targets = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sorted(sizes))}, {}
+    while weights:
+        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        capped = [source for source in weights if weights[source] * level > 3 * sizes[source]]
+        for source in capped[:1] or list(weights):
+            targets[source] = min(weights.pop(source) * level, 3 * sizes[source])
+
+    by_source = defaultdict(list)
+    for row in jobs.source_mix(spark, sample_inputs).collect():
+        by_source[sample_documents[row.doc_id]["source"]].append(row)
+
+    for source, rows in by_source.items():
+        assert all(row.taken <= 3 * row.size and row.source_size == sizes[source] for row in rows)
+        assert rows[0].target == pytest.approx(targets[source])
+        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(r.size for r in rows)
+
+
+def test_the_base_rules_fail_short_and_repetitive_texts(spark, sample_inputs, sample_documents):
+    def fails(words):
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        counts = Counter(windows)
+        covered = {i + k for i, own in enumerate(windows) if counts[own] > 1 for k in range(5)}
+        return len(words) < 10 or 100 * len(covered) > 20 * len(words)
+
+    failed = keyed(jobs.quality_verdicts(spark, sample_inputs), "doc_id", "base_failed")
+
+    assert failed == {i: fails(words_of(row["text"])) for i, row in sample_documents.items()}
+
+
+def test_the_quality_scores_predict_the_held_out_labels(spark, sample_inputs):
+    folder = sample_inputs.replace("sf0.001", "sf0.01")
+    held_out = jobs.quality_scores(spark, folder).where("held_out")
+
+    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id").collect()
+
+    assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in judged)
+    assert {row.predicted for row in judged} == {0, 1}
+    assert sum(row.predicted == row.quality for row in judged) >= 0.9 * len(judged)
+
+
 def test_held_out_labels_do_not_change_any_score(spark, sample_inputs, tmp_path):
     scores = jobs.quality_scores(spark, sample_inputs)
     flipped = read_table(spark, sample_inputs, "labels").join(scores, "doc_id")
@@ -66,6 +142,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert sorted(i for row in results["pack"] for i in row["doc_ids"]) == ids("mix_sources")
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_whole_stage(
+    spark, sample_inputs, tmp_path, monkeypatch
+):
+    calls = []
+
+    def stage(spark, docs, folder):
+        calls.append(len(calls))
+        if len(calls) == 2:
+            raise Stopped
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, sample_inputs, str(tmp_path))
+
+    assert corpus_pipeline.run(spark, sample_inputs, str(tmp_path)).count()
+    assert len(calls) == 3
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
 
