@@ -125,7 +125,7 @@ def stream_user_sessions(
     )
 
     def store(number: int, batch: DataFrame) -> None:
-        sessions = materialise(batch)
+        sessions = materialise(batch.hint("rebalance"))
         current = sessions.where("NOT is_outdated").drop("is_outdated")
         table.apply(number, current, removals=sessions.where("is_outdated"))
 

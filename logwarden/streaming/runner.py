@@ -32,6 +32,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Spark turns this off for a stateful query. What is done with its batches has no state, and needs
+# it to split skewed joins and to size the files that it writes.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 _settings_lock = threading.Lock()
 
 _ROWS_PER_STAGED_FILE = 40_000
@@ -123,7 +126,7 @@ class StreamJob:
         def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
             if is_stored(number):
                 batch.write.format("noop").mode("append").save()
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), _settings(batch.sparkSession, _ADAPTIVE):
                 handle(number, batch)
 
         interval = self._pace.interval
@@ -133,8 +136,11 @@ class StreamJob:
             .option("checkpointLocation", self.store.path("checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _query_settings(self.spark, settings or {}):
-            query = writer.start()
+        # A query copies the session's settings when it starts.
+        with _settings_lock:
+            chosen = {key: self.spark.conf.get(key, own) for key, own in _STATE_DEFAULTS.items()}
+            with _settings(self.spark, {**chosen, **(settings or {})}):
+                query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -187,18 +193,15 @@ class StreamJob:
 
 
 @contextmanager
-def _query_settings(spark: SparkSession, required: Mapping[str, str]) -> Iterator[None]:
-    """Apply the required settings and the open defaults while a query starts and copies them."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, *required)}
-        chosen = {key: value for key, value in before.items() if value is not None}
-        for key, value in {**_STATE_DEFAULTS, **chosen, **required}.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

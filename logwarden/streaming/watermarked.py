@@ -146,7 +146,8 @@ def _publish_when_closed(job: StreamJob, events: DataFrame, intervals: _Interval
     passing = events.selectExpr("struct(*) AS row", f"unix_micros({intervals.late_at}) AS late_at")
 
     def publish(number: int, batch: DataFrame) -> None:
-        kept = materialise(batch.where(f"row IS NULL OR late_at <= {job.watermark_micros(number)}"))
+        is_closed_or_late = f"row IS NULL OR late_at <= {job.watermark_micros(number)}"
+        kept = materialise(batch.where(is_closed_or_late).hint("rebalance"))
         steps = (
             lambda: closed.append(number, kept.where("row IS NULL").select("closed.*")),
             lambda: late_rows.append(number, kept.where("row IS NOT NULL").select("row.*")),
