@@ -30,7 +30,6 @@ from logwarden.functions.sql import derive, named
 from logwarden.llm.expressions import let
 from logwarden.llm.kernels import suffix_trees
 from logwarden.llm.tables import (
-    join_counted,
     join_facts,
     keep_only,
     later_copies,
@@ -136,8 +135,9 @@ def _possible_repeats(texts: DataFrame, anchored: DataFrame, search: RepeatSearc
     """
     anchors = anchored.select("doc_id", F.inline("anchors"))
     counted = anchors.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS n"))
-    shared = settle_selection(counted.where("n > 1"))
-    runs = join_counted(anchors, shared, "anchor").groupBy("doc_id")
+    shared = settle_selection(counted.where("n > 1").select("anchor"))
+    # The shared anchors grow with the corpus, so they are joined by sorting, which can spill.
+    runs = anchors.join(shared.hint("merge"), "anchor", "left_semi").groupBy("doc_id")
     edges = runs.agg(*named(starts="collect_list(start)", ends="collect_list(start + count)"))
     # Where one run ends and the next starts, the two are one stretch.
     wanted = settle_facts(
