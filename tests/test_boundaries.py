@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from logwarden.operators.features import FEATURES
-from logwarden.plans import baselining, dashboard, exploration, investigation, quality
+from logwarden.plans import baselining, dashboard, exploration, ingestion, investigation, quality
 from logwarden.sources.inputs import Inputs
+from logwarden.streaming import activity
 from tests.tables import MONDAY, element, event, message, profile, update, write_inputs
 
 TICK = timedelta(microseconds=1)
@@ -186,3 +187,66 @@ def test_accounts_rank_by_top_risk_then_critical_events_then_id(run_on_scores):
         ("a", "Legal", 2, 1, 1, 1, 0, 80.0, 40.0, 3),
         ("d", None, 1, 0, 0, 0, 0, 0.0, 0.0, 1),
     }
+
+
+def test_an_event_is_judged_by_strictly_earlier_ones_once_there_are_five(run):
+    log = [event(n, **EXPORT) for n in range(2)] + [event(n) for n in range(2, 5)]
+    log += [event(n, timestamp=MONDAY + TICK, **EXPORT) for n in (5, 6)]
+
+    rows = run(baselining.point_in_time_deviations, access_log=log)
+
+    assert {(row[0], row[3], row[5], row[9]) for row in rows if row[9]} == {
+        *((n, 0, 0.15, 0.85) for n in (0, 1)),
+        *((n, 5, 0.4, 0.6) for n in (5, 6)),
+    }
+
+
+@pytest.fixture
+def three_events():
+    """A first sensitive export by night, the same by day, and a failed administrative operation."""
+    sensitive = {"resource_sensitivity": "high", **EXPORT}
+    log = [event(1, time_classification="night", **sensitive), event(2, **sensitive)]
+    log += [event(3, action="admin_operation", status="failure")]
+    return {"access_log": log, "user_profiles": [profile("u1")]}
+
+
+def test_each_label_names_the_rules_behind_it(run, three_events):
+    assert run(quality.pseudo_labels, **three_events) == {
+        (1, 0, 0, 0, 1, 1, 0, 0, 1),
+        (2, 0, 0, 0, 0, 0, 0, 0, 0),
+        (3, 0, 0, 0, 0, 0, 0, 1, 1),
+    }
+
+
+def test_a_boost_rule_is_measured_against_the_labels_even_if_it_never_fires(run, three_events):
+    together = ("offhours_export", "first_sensitive", "nonadmin_operation", "failed_access")
+    assert run(quality.boost_rule_precision, **three_events) == {
+        *((rule, 1, 0, 1, 1.0, 0.5) for rule in together),
+        *((rule, 0, 0, 0, 0.0, 0.0) for rule in ("stale_action", "cross_sensitive")),
+        ("privilege_mismatch", 2, 1, 1, 0.5, 0.5),
+    }
+
+
+def test_the_join_audit_counts_the_events_that_a_naive_join_would_add(run):
+    log = [event(n, user_id=user) for n, user in enumerate(["a", "a", "b", "c", "C", None])]
+    directory = [profile(user) for user in ("a", "a", "b", "b", "c", "d", None)]
+    directory.append(profile("a", email=None))
+
+    assert run(ingestion.profile_join_audit, access_log=log, user_profiles=directory) == {
+        ("a", 2, 3, 2, 4, "conflicting"),
+        ("b", 1, 2, 1, 1, "repeated"),
+        ("c", 1, 1, 1, 0, "ok"),
+        ("C", 1, 0, 0, 0, "no_profile"),
+        ("d", 0, 1, 1, 0, "no_events"),
+    }
+
+
+def test_a_sliding_window_holds_its_start_and_not_its_end(run):
+    noon = MONDAY + 2 * HOUR
+    log = [event(1, timestamp=noon - TICK, **EXPORT), event(2, timestamp=noon)]
+    counts = {-24: (1, 1), -18: (2, 1), -12: (2, 1), -6: (2, 1), 0: (1, 0)}
+
+    assert run(activity.stream_sliding_windows, access_log=log) == {
+        ("u1", noon + start * HOUR, noon + (start + 24) * HOUR, events, exports, 0, 0, events / 2)
+        for start, (events, exports) in counts.items()
+    }
