@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
 from logwarden.llm.kernels.arrays import (
+    GOLDEN,
     bounded,
     byte_strings,
     gram_hashes,
@@ -15,6 +16,7 @@ from logwarden.llm.kernels.arrays import (
     offsets_of,
     places_within,
     run_starts,
+    scramble,
     structs,
     utf8,
     word_bounds,
@@ -138,6 +140,29 @@ def repeats_in_subtrees(group: pa.Table, depth: int) -> pa.Table:
     return pa.table({"doc_id": doc_id[later[documents]], "starts": starts})
 
 
+def leaves_of_deep_nodes(group: pa.Table, depth: int) -> pa.Table:
+    """Rows (node, doc_id, start) of all leaves below a deep internal node, named by its path."""
+    counts = pc.list_value_length(group["leaves"]).to_numpy()
+    internal = group.filter(deep_nodes(_edge_labels(group["path"], depth), counts) >= 0)
+    names = pa.array(map(xxh3_128_digest, utf8(internal["path"])), pa.binary())
+    leaves = internal["leaves"].combine_chunks()
+    doc_id, start = leaves.flatten().flatten()
+    nodes = names.take(pc.list_parent_indices(leaves))
+    return pa.table({"node": nodes, "doc_id": doc_id, "start": start})
+
+
+def window_labels(texts: pa.Array, places: pa.ListArray, words: int) -> pa.ListArray:
+    """A hash of the ``words``, a power of two, from each place of a text; null if not inside it."""
+    hashes, n_words = word_hashes(utf8(texts))
+    for half in (1 << bit for bit in range(words.bit_length() - 1)):
+        hashes = scramble(hashes[:-half] * GOLDEN + hashes[half:])
+    counts, starts = pc.list_value_length(places).to_numpy(), places.flatten().to_numpy()
+    inside = (starts >= 0) & (starts + words <= np.repeat(n_words, counts))
+    labels = np.zeros(len(starts), np.uint64)
+    labels[inside] = hashes[(np.repeat(offsets_of(n_words)[:-1], counts) + starts)[inside]]
+    return lists(offsets_of(counts), pa.array(labels.view(np.int64), mask=~inside))
+
+
 def deep_nodes(paths: np.ndarray, leaf_counts: np.ndarray) -> np.ndarray:
     """The internal node that each path (a row of edge labels) ends in, or -1 if it ends in a leaf.
 

@@ -4,7 +4,8 @@ The suffix tree of all documents, over words, is never built whole. As in Mansou
 (2011), prefixes are lengthened until the suffixes below each fit in memory, and each task builds
 the subtrees of some prefixes. An internal node at depth ``min_words`` is a passage that occurs more
 than once, and every maximal repeat lies at or below one. Its later occurrences cover exactly the
-words that the later leaves of those nodes cover, so the trees need not be built any deeper.
+words that the later leaves of those nodes cover, so removal builds the trees no deeper.
+``maximal_repeats`` completes them, and lists each repeat at its full length.
 
 Two kinds of suffix stay out of the trees, which spares shuffling twenty copies of the corpus: those
 of exact copies of a document, and those that a unique anchor already proves to be leaves. Neither
@@ -27,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.sql import derive, named
-from logwarden.llm.expressions import let
+from logwarden.llm.deep_subtrees import left_diverse_nodes
+from logwarden.llm.expressions import count_spaced_words, let, single_spaced
 from logwarden.llm.kernels import suffix_trees
 from logwarden.llm.tables import (
     join_facts,
@@ -48,6 +50,7 @@ _ANCHORED = (
 _EXCERPTS = "doc_id long, start int, excerpt binary, likeness long"
 _SUFFIXES = "path binary, leaves array<struct<doc_id: long, start: int>>"
 _LATER_LEAVES = "doc_id long, starts array<int>"
+_DEEP_LEAVES = "node binary, doc_id long, start int"
 _LEAF_BYTES = 32
 # Even where memory would allow fewer, there are enough subtrees to keep the tasks even.
 _LEAST_SUBTREES, _SMALL_SUBTREE_BYTES = 400, 256 << 10
@@ -70,19 +73,24 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     occurs earlier. It is a chain of overlapping maximal repeats, so it need not recur as a whole,
     and two spans may overlap by less than a window.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    found = Store(docs.sparkSession)
-    with scratch_scope(docs.sparkSession):
-        anchored = settle(_each_batch(texts, suffix_trees.mark_anchors, _ANCHORED, search))
-        corpus_bytes = anchored.selectExpr("sum(bytes)").first()[0] or 1
-        copies, set_aside = _exact_copies(anchored)
-        copies = found.write("copies", copies.where(F.col("n_words") >= search.min_words))
-        originals = join_facts(anchored, set_aside, ["doc_id"], "left_anti")
-        suffixes = settle(_possible_repeats(texts, originals, search), found.path("suffixes"))
-    passages = _chain(_later_leaves(suffixes, corpus_bytes, search), search.min_words)
+    suffixes, copies, corpus_bytes = _suffixes_and_copies(_texts(docs), search)
+    later = _in_subtrees(
+        suffixes, suffix_trees.repeats_in_subtrees, _LATER_LEAVES, corpus_bytes, search
+    )
+    passages = _chain(later, search.min_words)
     return passages.union(copies.selectExpr("doc_id", "array(struct(0, int(n_words)))"))
 
 
+def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """Every repeat of ``min_words`` or more that any further word, before or after, makes rarer.
+
+    A row has the ``doc_id`` and ``start`` of the earliest occurrence, the ``length`` in words and
+    the number of ``occurrences``. Those may overlap, and those in copies of a document count. No
+    repeat runs across the end of a text.
+    """
+    return keep_only(docs.sparkSession, lambda: _find_maximal_repeats(_texts(docs), search))
+
+
 def with_unrepeated_text(
     docs: DataFrame, output: str, search: RepeatSearch = RepeatSearch()
 ) -> DataFrame:
@@ -112,6 +120,37 @@ def remove_repeated_passages(docs: DataFrame, search: RepeatSearch = RepeatSearc
     return rows.where(~is_changed | (F.col(kept) != "")).withColumns(updates).drop(kept)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+
+
+def _suffixes_and_copies(
+    texts: DataFrame, search: RepeatSearch
+) -> tuple[DataFrame, DataFrame, int]:
+    """The stored suffixes for the trees, the stored copies that stay out, and all texts' bytes."""
+    found = Store(texts.sparkSession)
+    with scratch_scope(texts.sparkSession):
+        anchored = settle(_each_batch(texts, suffix_trees.mark_anchors, _ANCHORED, search))
+        corpus_bytes = anchored.selectExpr("sum(bytes)").first()[0] or 1
+        copies, set_aside = _exact_copies(anchored)
+        copies = found.write("copies", copies.where(F.col("n_words") >= search.min_words))
+        originals = join_facts(anchored, set_aside, ["doc_id"], "left_anti")
+        suffixes = settle(_possible_repeats(texts, originals, search), found.path("suffixes"))
+    return suffixes, copies, corpus_bytes
+
+
+def _find_maximal_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    suffixes, copies, corpus_bytes = _suffixes_and_copies(texts, search)
+    leaves = _in_subtrees(
+        suffixes, suffix_trees.leaves_of_deep_nodes, _DEEP_LEAVES, corpus_bytes, search
+    )
+    mentions = leaves.selectExpr("doc_id", "0 AS later").union(copies.selectExpr("first_id", "1"))
+    involved = settle_selection(mentions.groupBy("doc_id").agg(*named(copies="1 + sum(later)")))
+    chosen = join_facts(texts, involved, ["doc_id"], "inner").distinct()
+    counted = chosen.withColumn("n_words", let(single_spaced("text"), count_spaced_words))
+    return left_diverse_nodes(leaves, settle(counted), search.min_words)
+
+
 def _each_batch(rows: DataFrame, step: Callable, schema: str, search: RepeatSearch) -> DataFrame:
     return rows.mapInArrow(partial(step, depth=search.min_words), schema)
 
@@ -152,12 +191,14 @@ def _possible_repeats(texts: DataFrame, anchored: DataFrame, search: RepeatSearc
     )
 
 
-def _later_leaves(suffixes: DataFrame, corpus_bytes: int, search: RepeatSearch) -> DataFrame:
+def _in_subtrees(
+    suffixes: DataFrame, step: Callable, schema: str, corpus_bytes: int, search: RepeatSearch
+) -> DataFrame:
     """Build all subtrees, in waves that bound the shuffle however much of the corpus repeats."""
-    depth, repeats_in_subtrees = search.min_words, suffix_trees.repeats_in_subtrees
+    depth = search.min_words
 
     def build(group: pa.Table) -> pa.Table:
-        return repeats_in_subtrees(group, depth)
+        return step(group, depth)
 
     first_words = settle_facts(suffixes.groupBy("prefix").agg(F.sum("load").alias("load")))
     total = first_words.selectExpr("sum(load)").first()[0] or 1
@@ -168,7 +209,7 @@ def _later_leaves(suffixes: DataFrame, corpus_bytes: int, search: RepeatSearch)
         f"pmod(prefix, {groups}) AS group", "path", "leaves"
     )
     in_waves = (grouped.where(f"group % {waves} = {wave}") for wave in range(waves))
-    built = (settle(wave.groupBy("group").applyInArrow(build, _LATER_LEAVES)) for wave in in_waves)
+    built = (settle(wave.groupBy("group").applyInArrow(build, schema)) for wave in in_waves)
     return reduce(DataFrame.union, built)
 
 

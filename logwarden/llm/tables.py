@@ -59,14 +59,18 @@ def join_facts(texts: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
 
 
 def join_counted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """The rows whose key the stored ``facts`` have, with those facts.
+    """As ``look_up_counted``, for just the rows whose key the ``facts`` have."""
+    return look_up_counted(rows, facts, key).where("n IS NOT NULL")
+
+
+def look_up_counted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The rows with the stored ``facts`` of their key, or nulls.
 
     Their ``n`` is the number of rows with the key. If they are too many to broadcast, it says which
     keys are hot and must be split.
     """
     loads = facts.select(key, *named(load="n"))
-    lookup = Lookup(facts, [key], fits_broadcast(facts, _HASH_ENTRY_BYTES), loads)
-    return lookup.attach(rows).where("n IS NOT NULL")
+    return Lookup(facts, [key], fits_broadcast(facts, _HASH_ENTRY_BYTES), loads).attach(rows)
 
 
 def later_copies(catalogue: DataFrame) -> DataFrame:

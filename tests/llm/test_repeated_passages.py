@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -7,6 +7,7 @@ import pytest
 from logwarden.llm.kernels.suffix_trees import deep_nodes
 from logwarden.llm.repeated_passages import (
     RepeatSearch,
+    maximal_repeats,
     remove_repeated_passages,
     repeated_spans,
     with_unrepeated_text,
@@ -28,6 +29,26 @@ def kept_by_hand(texts, length):
     return kept
 
 
+def maximal_repeats_by_hand(texts, least):
+    found = defaultdict(list)
+    for doc_id, words in enumerate(map(words_of, texts)):
+        padded = [doc_id, *words, doc_id]
+        for start in range(len(words)):
+            for end in range(start + least, len(words) + 1):
+                sighting = (doc_id, start), padded[start], padded[end + 1]
+                found[tuple(words[start:end])].append(sighting)
+    repeats = []
+    for passage, sightings in found.items():
+        places, before, after = zip(*sightings)
+        if len(set(before)) > 1 and len(set(after)) > 1:
+            repeats.append((*min(places), len(passage), len(places)))
+    return sorted(repeats)
+
+
+def listed_repeats(docs, search=RepeatSearch()):
+    return sorted(map(tuple, maximal_repeats(docs, search).collect()))
+
+
 def kept_words(docs, search):
     texts = keyed(with_unrepeated_text(docs, "rest", search), "doc_id", "rest")
     return {doc_id: words_of(text) for doc_id, text in texts.items()}
@@ -71,6 +92,36 @@ def test_a_repeat_is_reported_once_at_its_full_length(spark):
     assert repeats == {1: [{"start": 1, "length": 70}], 2: [{"start": 0, "length": 73}]}
 
 
+def test_maximal_repeats_equal_a_count_of_all_passages(spark):
+    words = prose(70, seed=1).split()
+    passage, head, tail = (" ".join(part) for part in (words, words[:45], words[24:]))
+    texts = [f"a {head} b", f"c {tail}", f"d\n{passage}\te", f"d {passage} f", head, head, None, ""]
+    texts += [prose(count, seed=count) for count in (19, 20, 33) for _ in range(3)]
+    texts += [edited(prose(80, seed=2), 1, seed) for seed in range(8)]
+    texts += ["ha " * 83, "tick tock " * 15, f"x {'ha ' * 30}y"]
+
+    assert listed_repeats(documents(spark, texts)) == maximal_repeats_by_hand(texts, 20)
+
+
+def test_maximal_repeats_are_the_same_where_crowded_nodes_are_split(strained_spark):
+    chance = random.Random(5)
+    texts = [" ".join(chance.choices("abc", [6, 2, 1], k=n % 11)) for n in range(300)]
+
+    repeats = listed_repeats(documents(strained_spark, texts), RepeatSearch(3, group_bytes=4000))
+
+    assert repeats == maximal_repeats_by_hand(texts, 3)
+
+
+def test_maximal_repeats_count_repeated_rows_once_and_skip_rows_without_a_place(spark):
+    passage = prose(20, seed=1)
+    rows = [(1, f"{passage} a"), (1, f"{passage} a"), (2, f"b {passage}"), (None, passage)]
+    rows += [(0, f"{passage} x"), (0, f"{passage} y"), (3, None)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
+
+    assert listed_repeats(docs) == [(1, 0, 20, 2)]
+    assert listed_repeats(documents(spark, [])) == []
+
+
 def test_cutting_keeps_layout_and_columns_and_drops_emptied_documents(spark):
     passage = prose(25, seed=1)
     first = f" {passage}\n"
