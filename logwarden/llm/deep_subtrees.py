@@ -1,11 +1,11 @@
 """Completing suffix subtrees below their deep nodes, to find where the repeats branch.
 
-Repeats can be as long as a document, so their words are never shuffled. The subtrees are refined
+Suffixes can be as long as a document, so they are never written out. The subtrees are refined
 instead, as in Apostolico et al., "Parallel Construction of a Suffix Tree with Applications" (1988).
 At first each leaf hangs directly from its deep node. Then, for a step that halves down to one word,
 the edges of a node that agree in their next ``step`` words move below a new node. That takes one
-pass per bit of the longest text's length, and a text that is one word over and over is no harder
-than any other. Edges are only ever counted and joined, so no task holds all those of a node.
+join with the texts per bit of the longest one's length, also for a text that is one word over and
+over. A node's edges are only counted and joined, so no task holds them all.
 
 An edge is a row with its upper ``node`` and that node's ``depth``, the earliest leaf below it
 (``doc_id``, ``start``), the ``occurrences`` that its leaves stand for, and the word ``before`` all

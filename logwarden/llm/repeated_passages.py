@@ -148,7 +148,7 @@ def _find_maximal_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     involved = settle_selection(mentions.groupBy("doc_id").agg(*named(copies="1 + sum(later)")))
     chosen = join_facts(texts, involved, ["doc_id"], "inner").distinct()
     counted = chosen.withColumn("n_words", let(single_spaced("text"), count_spaced_words))
-    return left_diverse_nodes(leaves, settle(counted), search.min_words)
+    return settle_selection(left_diverse_nodes(leaves, settle(counted), search.min_words))
 
 
 def _each_batch(rows: DataFrame, step: Callable, schema: str, search: RepeatSearch) -> DataFrame:
