@@ -1,19 +1,43 @@
-"""The full detector: isolation forest, percentile rank and risk rules."""
+"""The full detector: isolation forest, percentile rank and risk rules.
+
+Ranking needs all scores first. Only the distinct feature vectors are scored, stored and ranked for
+that, so the wide rows of the log never pass through Python and are written once at most.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logwarden.functions.sql import derive, named
+from logwarden.functions.sql import derive, literals, named, stage_break
+from logwarden.operators.features import EVENT_FEATURES
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.percentiles import ScoreDistribution
 from logwarden.operators.risk import with_boost, with_risk
 from logwarden.operators.skew import Lookup, fits_broadcast
-from logwarden.sources.store import Store, materialise
+from logwarden.sources.store import Store, materialise, together
+
+# With its feature vector, these decide an event's risk.
+RULE_OUTCOMES = ("boost", "is_routine")
+
+# The events' own features are three scores with four values each, and three flags.
+_MOST_EVENT_KINDS = 4**3 * 2**3
+
+
+def count_vectors(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct vector of the columns, with its ``load`` of events."""
+    return features.groupBy(*columns).agg(*named(load="count(*)"))
+
+
+def score_counted(vectors: DataFrame, forest: IsolationForest) -> DataFrame:
+    """The result of ``count_vectors`` with each vector's ``anomaly_score``, stored."""
+    return materialise(forest.score(vectors).drop("mean_path_length"))
 
 
 def score_vectors(features: DataFrame, forest: IsolationForest) -> DataFrame:
     """Each distinct feature vector with its ``load`` of events and ``anomaly_score``, stored."""
-    vectors = features.groupBy(*forest.features).agg(*named(load="count(*)"))
-    return materialise(forest.score(vectors).drop("mean_path_length"))
+    return score_counted(count_vectors(features, forest.features), forest)
 
 
 def save_distribution(vectors: DataFrame, store: Store) -> DataFrame:
@@ -23,14 +47,47 @@ def save_distribution(vectors: DataFrame, store: Store) -> DataFrame:
 
 
 def detect(features: DataFrame, forest: IsolationForest, store: Store) -> DataFrame:
-    """Rate every event, keeping all its columns, and save the distribution of the scores.
-
-    Ranking needs all scores first. Only the distinct feature vectors are scored, stored and ranked
-    for that, so the wide rows never pass through Python and are written only by the caller.
-    """
-    vectors, vector = score_vectors(features, forest), f"struct({', '.join(forest.features)})"
-    distribution = ScoreDistribution(save_distribution(vectors, store), "anomaly_score")
-    keyed = vectors.select(*named(_vector=vector), "load", "anomaly_score")
-    ranks = distribution.rank(keyed.drop("load"))
-    lookup = Lookup(ranks, ["_vector"], fits_broadcast(vectors), loads=keyed)
-    return with_risk(with_boost(lookup.attach(derive(features, _vector=vector)).drop("_vector")))
+    """Rate every event, keeping all its columns, and save the distribution of the scores."""
+    return RankedVectors(score_vectors(features, forest), store).rate(features)
+
+
+class RankedVectors:
+    """A log's scored vectors with their percentiles. Their distribution is saved in ``store``."""
+
+    def __init__(self, vectors: DataFrame, store: Store):
+        inputs = [name for name in vectors.columns if name not in ("load", "anomaly_score")]
+        self._key = f"struct({', '.join(inputs)})"
+        self._vectors = derive(vectors, _vector=self._key)
+        distribution, self._small = together(
+            store.spark,
+            lambda: ScoreDistribution(save_distribution(vectors, store), "anomaly_score"),
+            lambda: fits_broadcast(vectors),
+        )
+        self._ranked = distribution.rank(self._vectors)
+
+    def rate(self, features: DataFrame, only: str = "true") -> DataFrame:
+        """Add score, percentile, boost and risk to counted events whose vectors meet ``only``."""
+        ranks = self._ranked.where(only).select("_vector", "anomaly_score", "percentile")
+        lookup = Lookup(ranks, ["_vector"], self._small, loads=self._vectors)
+        keyed = derive(with_boost(features), _vector=self._key)
+        return with_risk(lookup.attach(keyed).drop("_vector"))
+
+    def rate_contenders(
+        self, log: DataFrame, add_features: Callable[[DataFrame], DataFrame], count: int
+    ) -> DataFrame:
+        """As ``rate``, for just the events that can be among the ``count`` riskiest.
+
+        The vectors must hold all features and the ``RULE_OUTCOMES``, so that their risks and loads
+        give the cut-off. An event's kind is the part of its vector that needs no baseline. Events
+        of a kind that never reaches the cut-off are dropped as they are read, before any join.
+        """
+        kind = " + ".join(f"{name} * {10**place}" for place, name in enumerate(EVENT_FEATURES))
+        rated = derive(with_risk(self._ranked), kind=kind, standing="array(risk_score, ml_score)")
+        standings = rated.groupBy("kind", "standing").agg(*named(events="sum(load)"))
+        # Each kind comes once with a standing, so ties with the last needed row are bounded too.
+        best = standings.orderBy(F.desc("standing")).take(count + _MOST_EVENT_KINDS)
+        reached = accumulate(row.events for row in best)
+        cut_off = next((row.standing for row, events in zip(best, reached) if events >= count), [])
+        kinds = sorted({row.kind for row in best if row.standing >= cut_off})
+        contends = f"{kind} IN ({literals(kinds)})" if kinds else "false"
+        return self.rate(add_features(stage_break(log).where(contends)), contends)

@@ -19,14 +19,19 @@ DEVIATIONS = (
     "sensitivity_above_base",
 )
 
-# The model's inputs, in the order in which it reads them.
-FEATURES = (
+# The features that an event has by itself, whatever its account did before.
+EVENT_FEATURES = (
     "sensitivity_score",
     "time_risk_score",
     "action_risk_score",
     "is_offhours",
     "is_export",
     "is_failure",
+)
+
+# The model's inputs, in the order in which it reads them.
+FEATURES = (
+    *EVENT_FEATURES,
     *DEVIATIONS,
     "is_first_time_resource",
     "cross_dept_access",

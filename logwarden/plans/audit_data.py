@@ -13,7 +13,7 @@ from logwarden.operators.baselines import (
     build_role_baselines,
     with_profiles,
 )
-from logwarden.operators.detector import detect
+from logwarden.operators.detector import RULE_OUTCOMES, RankedVectors, count_vectors, score_counted
 from logwarden.operators.evaluation import LABEL_INPUTS, with_label
 from logwarden.operators.features import (
     FEATURES,
@@ -42,14 +42,14 @@ from logwarden.sources.inputs import (
     require_columns,
 )
 from logwarden.sources.records import loaded
-from logwarden.sources.store import Store, concurrently, materialise
+from logwarden.sources.store import Store, concurrently, materialise, together
 from logwarden.sources.uploads import parse_uploads
 
 
 class AuditData:
     """What the jobs start from. A job reads only the inputs behind the tables that it uses.
 
-    If the source names stored ``scored_events``, all three ``scored_`` methods return those.
+    If the source names stored ``scored_events``, all ``scored_`` methods return those.
     """
 
     _HISTORY_INPUTS = ("access_log", "user_profiles", "dept_resources")
@@ -85,6 +85,10 @@ class AuditData:
         """The log, for work that is heavy per event."""
         return standardise_log(on_all_cores(self._raw_log))
 
+    @cached_property
+    def event_count(self) -> int:
+        return self.log.count()
+
     @cached_property
     def profiles(self) -> DataFrame:
         """The directory, one row per account."""
@@ -177,7 +181,8 @@ class AuditData:
         self, store: Store, settings: ForestSettings = ForestSettings()
     ) -> IsolationForest:
         """Train on the log's features, writing the nodes to ``store``."""
-        return IsolationForest.train(self.log, store, settings, self.add_features)
+        totals = {0: self._prepare_training()}
+        return IsolationForest.train(self.log, store, settings, self.add_features, totals=totals)
 
     def scored_in_full(
         self, store: Store, settings: ForestSettings = ForestSettings()
@@ -185,9 +190,19 @@ class AuditData:
         """Events rated by the full detector, with all columns. The detector is saved."""
         if self._has_stored_run:
             return self.stored_run()
-        forest = self.train_forest(store, settings)
-        forest.save_settings(store)
-        return detect(self.features, forest, store)
+        return self._ranked_vectors(store, settings).rate(self.features)
+
+    def scored_contenders(self, count: int, *columns: str) -> DataFrame:
+        """As ``scored_by_forest``, but only sure to hold the ``count`` riskiest events.
+
+        They are ranked among all events, yet no table of events is written.
+        """
+        if self._has_stored_run:
+            return self.stored_run(*columns)
+        vectors = self._ranked_vectors(Store(self.spark), ForestSettings(), *RULE_OUTCOMES)
+        rated = vectors.rate_contenders(self.log, self.add_features, count)
+        kept = ("anomaly_score", "event_id", *columns, *RULE_OUTCOMES, "percentile", *RISK_COLUMNS)
+        return rated.select(*dict.fromkeys(kept))
 
     def scored_by_forest(self, *columns: str) -> DataFrame:
         """As ``scored_in_full``, but faster for carrying only a few columns.
@@ -244,6 +259,25 @@ class AuditData:
         """Build properties at the same time. They must not share one that is still unbuilt."""
         return concurrently(self.spark, lambda name: getattr(self, name), properties)
 
+    def _prepare_training(self) -> int:
+        """Build all that a forest's sample needs, and return the number of events."""
+        self.validate()
+        return self.side_by_side("firsts", "habits", "systems", "event_count")[-1]
+
+    def _ranked_vectors(self, store: Store, settings: ForestSettings, *extra: str) -> RankedVectors:
+        """Train and save a forest, count the log's vectors meanwhile, then score and rank them."""
+
+        def counted() -> DataFrame:
+            features = with_boost(self.add_features(self.log))
+            return materialise(count_vectors(features, (*settings.features, *extra)))
+
+        self._prepare_training()
+        forest, vectors = together(self.spark, lambda: self.train_forest(store, settings), counted)
+        scored, _ = together(
+            self.spark, lambda: score_counted(vectors, forest), lambda: forest.save_settings(store)
+        )
+        return RankedVectors(scored, store)
+
     @cached_property
     def _raw_log(self) -> DataFrame:
         return self.read("access_log")

@@ -16,13 +16,7 @@ from logwarden.operators.baselines import (
     resource_totals,
     with_profiles,
 )
-from logwarden.operators.features import (
-    FEATURE_CONTEXT,
-    FEATURES,
-    Habits,
-    first_accesses,
-    log_features,
-)
+from logwarden.operators.features import FEATURE_CONTEXT, FEATURES, Habits, log_features
 from logwarden.operators.ordering import arrival_batches
 from logwarden.operators.profiles import DEFAULT_AS_OF
 from logwarden.operators.scaling import apply_scaling, fit_scaling
@@ -31,7 +25,7 @@ from logwarden.plans.audit_data import AuditData
 from logwarden.sources.batch_tables import AppendTable
 from logwarden.sources.deliveries import lastingly_numbered
 from logwarden.sources.inputs import Source, open_input
-from logwarden.sources.store import Store, concurrently, materialise
+from logwarden.sources.store import Store, materialise, together
 
 
 def user_baselines(
@@ -74,10 +68,14 @@ def event_features(
 ) -> DataFrame:
     """Derive the fifteen features; ``features`` also holds log, baseline and profile columns."""
     data = AuditData(spark, source, as_of)
-    baselines = build_user_baselines(data.log, data.profiles).drop("resource_set")
-    accounts, firsts = concurrently(spark, materialise, (baselines, first_accesses(data.log)))
-    habits = Habits(accounts, build_role_baselines(accounts))
-    features = log_features(data.spread_log, firsts, habits, data.systems)
+
+    def full_habits() -> Habits:
+        accounts = materialise(build_user_baselines(data.log, data.profiles).drop("resource_set"))
+        return Habits(accounts, build_role_baselines(accounts))
+
+    data.validate()
+    lookups = together(spark, lambda: data.firsts, full_habits, lambda: data.systems)
+    features = log_features(data.spread_log, *lookups)
     stored = Store(spark, output).write("features", features)
     return stored.select("event_id", *FEATURE_CONTEXT, *FEATURES)
 

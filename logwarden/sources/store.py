@@ -86,6 +86,11 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
         return [future.result() for future in pending]
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent Spark actions, run ``concurrently``."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir``.
 
