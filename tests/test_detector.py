@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logwarden.operators.detector import RULE_OUTCOMES, RankedVectors, count_vectors
 from logwarden.operators.features import FEATURES
 from logwarden.operators.risk import with_boost
+from logwarden.plans.alerting import incident_report
 from logwarden.sources.store import Store, materialise
 
 
@@ -58,3 +59,7 @@ def test_contenders_hold_the_riskiest_events_and_all_their_ties(either_spark, ev
         needed = events.expected_risk.nlargest(count, keep="all")
         assert needed.to_dict().items() <= found.items() <= events.expected_risk.to_dict().items()
         assert len(found) <= most
+
+
+def test_an_empty_log_has_no_incidents(spark, empty_inputs):
+    assert incident_report(spark, empty_inputs).collect() == []
