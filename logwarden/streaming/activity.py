@@ -5,6 +5,8 @@ the keys of its own rows. The tables receive what changed and are never consulte
 ``logwarden.streaming.watermarked`` has the forms that forget each interval once it is published.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.dates import epoch_micros, from_epoch_micros
@@ -25,11 +27,7 @@ from logwarden.sources.inputs import Source, read_input
 from logwarden.sources.store import materialise
 from logwarden.streaming.processors import SessionMerger
 from logwarden.streaming.runner import Pace, StreamJob
-from logwarden.streaming.state import combine_locally, once_per_key
-
-# The state holds 32 bytes for an event, however long its fields are.
-_FIELD_TEXTS = ", ".join(f"string({name})" for name in LOG_FIELDS)
-_EVENT_DIGEST = f"unhex(sha2(to_json(array({_FIELD_TEXTS})), 256))"
+from logwarden.streaming.state import EVENT_DIGEST, combine_locally, once_per_key
 
 
 def stream_dedup_events(
@@ -39,7 +37,7 @@ def stream_dedup_events(
     job = StreamJob(spark, "dedup_events", output, pace)
     table = job.append_table("events")
     events = standardise_log(job.read(source, "access_log")).select(*LOG_FIELDS, "event_id")
-    job.run(once_per_key(events, _EVENT_DIGEST, pace.forget_after), table.append, table.has)
+    job.run(once_per_key(events, EVENT_DIGEST, pace.forget_after), table.append, table.has)
     return table.read()
 
 
@@ -77,18 +75,10 @@ def stream_sliding_windows(
     """Compare each account's 24-hour activity, every six hours, with its stored export habit."""
     job = StreamJob(spark, "sliding_windows", output, pace)
     table = _table_by_day(job, "windows", "window_start")
-    habits = BucketedTable(job.store, "export_habits", ["user_id"])
-    if not habits.exists():
-        log = standardise_log(read_input(spark, source, "access_log"))
-        habits.write(account_habits(log).select("user_id", "pct_export"))
-
-    def compare(number: int, windows: DataFrame) -> None:
-        joined = habits.aligned(windows).join(habits.rows, "user_id", "left")
-        compared = derive(joined, expected_exports="events * pct_export")
-        table.apply(number, compared.drop("pct_export"))
-
+    compare = export_comparison(job, source)
     days = count_in_windows(_attributable_events(job, source), hours=24, every_hours=6)
-    job.run(days.drop("max_sensitivity"), compare, table.has, mode="update")
+    days = days.drop("max_sensitivity")
+    job.run(days, lambda number, rows: table.apply(number, compare(rows)), table.has, mode="update")
     return table.read()
 
 
@@ -133,6 +123,23 @@ def stream_user_sessions(
     return table.read()
 
 
+def export_comparison(job: StreamJob, source: Source) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives windows the ``expected_exports`` of their account's habit.
+
+    The habits are stored at the job's first start, bucketed so that no batch shuffles them.
+    """
+    habits = BucketedTable(job.store, "export_habits", ["user_id"])
+    if not habits.exists():
+        log = standardise_log(read_input(job.spark, source, "access_log"))
+        habits.write(account_habits(log).select("user_id", "pct_export"))
+
+    def compare(windows: DataFrame) -> DataFrame:
+        joined = habits.aligned(windows).join(habits.rows, "user_id", "left")
+        return derive(joined, expected_exports="events * pct_export").drop("pct_export")
+
+    return compare
+
+
 def _attributable_events(job: StreamJob, source: Source) -> DataFrame:
     return standardise_log(job.read(source, "access_log")).where(ATTRIBUTABLE)
 

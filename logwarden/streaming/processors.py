@@ -1,7 +1,9 @@
 """The stateful processors behind ``transformWithState``. Times are microseconds since 1970."""
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -40,33 +42,54 @@ class UseCounter(StatefulProcessor):
 class SessionMerger(StatefulProcessor):
     """Merges an account's new pieces into its sessions, and reports those gained and outdated.
 
-    A ``piece`` and a ``session`` are lists: the first time, the last time, and then any counts. The
-    gap bounds how many sessions an account can have in a day, however busy it is.
+    A ``piece`` and a ``session`` are lists: the first time, the last time, and then any counts.
+
+    An account's timeline is cut at ``edges`` into stretches of at most ``stretch_size`` sessions.
+    The newest lies beside the edges and the others in a map, from which a batch takes only those
+    that its pieces reach. Its cost therefore follows its own rows, not the account's history.
     """
 
     OUTPUT = "user_id string, session array<long>, is_outdated boolean"
+    _SESSIONS = "sessions array<array<long>>"
 
-    def __init__(self, gap: int):
-        self._gap = gap
+    def __init__(self, gap: int, stretch_size: int = 128):
+        self._gap, self._stretch_size = gap, stretch_size
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._sessions = handle.getValueState("sessions", "sessions array<array<long>>")
+        self._newest = handle.getValueState("newest", f"{self._SESSIONS}, edges array<long>")
+        self._older = handle.getMapState("older", "edge long", self._SESSIONS)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        (held,), merged = self._sessions.get() or ([],), []
-        for start, end, *counts in sorted([*held, *(row.piece for row in rows)]):
-            if merged and start <= merged[-1][1] + self._gap:
-                first, last, *totals = merged[-1]
-                merged[-1] = [first, max(last, end), *map(add, totals, counts)]
-            else:
-                merged.append([start, end, *counts])
-        self._sessions.update((merged,))
-
-        before, after = set(map(tuple, held)), set(map(tuple, merged))
-        for session in before ^ after:
-            yield Row(user_id=key[0], session=list(session), is_outdated=session in before)
+        newest, edges = self._newest.get() or ([], [-(2**63)])
+        reached = _stretches_reached(sorted(row.piece for row in rows), edges, self._gap)
+        changes = []
+        # Backwards, so that cutting a stretch does not renumber those still to come.
+        for low, high, pieces in reversed(reached):
+            reaches_newest = high == len(edges)
+            held = [session for edge in edges[:-1][low:high] for session in self._take(edge)]
+            held += newest if reaches_newest else []
+            merged = merge_sessions(held + pieces, self._gap)
+
+            stretches = _cut_evenly(merged, self._stretch_size)
+            edges[low + 1 : high] = [stretch[0][0] for stretch in stretches[1:]]
+            if reaches_newest:
+                newest = stretches.pop()
+            for edge, stretch in zip(edges[low:], stretches):
+                self._older.updateValue((edge,), (stretch,))
+
+            before, after = set(map(tuple, held)), set(map(tuple, merged))
+            changes += [(list(session), session in before) for session in before ^ after]
+        self._newest.update((newest, edges))
+
+        for session, is_outdated in changes:
+            yield Row(user_id=key[0], session=session, is_outdated=is_outdated)
+
+    def _take(self, edge: int) -> list[list[int]]:
+        (sessions,) = self._older.getValue((edge,))
+        self._older.removeKey((edge,))
+        return sessions
 
 
 class FailureMatcher(StatefulProcessor):
@@ -134,6 +157,39 @@ class FailureMatcher(StatefulProcessor):
                 yield match(user_id, *details, happened, count, first, last)
 
 
+def merge_sessions(pieces: list[list[int]], gap: int) -> list[list[int]]:
+    """The pieces in time order; those at most ``gap`` apart are joined and their counts added."""
+    merged = []
+    for start, end, *counts in sorted(pieces):
+        if merged and start <= merged[-1][1] + gap:
+            first, last, *totals = merged[-1]
+            merged[-1] = [first, max(last, end), *map(add, totals, counts)]
+        else:
+            merged.append([start, end, *counts])
+    return merged
+
+
+def _stretches_reached(pieces: list[list[int]], edges: list[int], gap: int) -> list[list]:
+    """The sorted pieces in runs of [low, high, pieces], which reach only ``edges[low:high]``.
+
+    Every edge but the first starts a session, so no piece behind it can join an earlier session.
+    """
+    runs = []
+    for piece in pieces:
+        low, high = bisect_right(edges, piece[0]) - 1, bisect_right(edges, piece[1] + gap)
+        if not runs or low >= runs[-1][1]:
+            runs.append([low, high, []])
+        runs[-1][1] = max(runs[-1][1], high)
+        runs[-1][2].append(piece)
+    return runs
+
+
+def _cut_evenly(sessions: list, most: int) -> list[list]:
+    parts = -(-len(sessions) // most)
+    cuts = (len(sessions) * part // parts for part in range(parts + 1))
+    return [sessions[start:end] for start, end in pairwise(cuts)]
+
+
 def preceding_failures(
     exports: np.ndarray, failures: np.ndarray, gap: int, apart: int
 ) -> np.ndarray:

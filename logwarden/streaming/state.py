@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.dates import MICROS_PER_DAY, in_micros
 from logwarden.functions.sql import derive
+from logwarden.schemas import LOG_FIELDS
 
 # Spark's watermark starts at 1970 and would discard anything older, so the clock runs ahead.
 CLOCK_LEAD = 2_000 * 365 * MICROS_PER_DAY
 
+# The state holds 32 bytes for an event, however long its fields are.
+_FIELD_TEXTS = ", ".join(f"string({name})" for name in LOG_FIELDS)
+EVENT_DIGEST = f"unhex(sha2(to_json(array({_FIELD_TEXTS})), 256))"
+
 
 def once_per_key(stream: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:
     """Pass on one row for each value of the SQL expression ``key``, in the batch of its first.
@@ -25,16 +30,21 @@ def once_per_key(stream: DataFrame, key: str, forget_after: str | None = None) -
     Spark's state remembers the keys for ever, or for at least the duration ``forget_after``. That
     is counted in processing time, so no row is ever discarded for being late.
     """
+    keyed = thin_out(stream, key)
+    if forget_after is None:
+        return keyed.dropDuplicates(["_key"]).drop("_key")
+    timed = derive(keyed, _taken_at="current_timestamp()").withWatermark("_taken_at", forget_after)
+    return timed.dropDuplicatesWithinWatermark(["_key"]).drop("_key", "_taken_at")
+
+
+def thin_out(stream: DataFrame, key: str) -> DataFrame:
+    """Add the SQL expression ``key`` as ``_key``, and keep its first row in each block of rows."""
 
     @F.arrow_udf("boolean")
     def is_first_in_block(keys: pa.Array) -> pa.Array:
         return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
 
-    keyed = derive(stream, _key=key).where(is_first_in_block.asNondeterministic()("_key"))
-    if forget_after is None:
-        return keyed.dropDuplicates(["_key"]).drop("_key")
-    timed = derive(keyed, _taken_at="current_timestamp()").withWatermark("_taken_at", forget_after)
-    return timed.dropDuplicatesWithinWatermark(["_key"]).drop("_key", "_taken_at")
+    return derive(stream, _key=key).where(is_first_in_block.asNondeterministic()("_key"))
 
 
 def combine_locally(stream: DataFrame, keys: Sequence[str], /, **functions: str) -> DataFrame:

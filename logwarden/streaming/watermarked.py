@@ -1,14 +1,13 @@
-"""Windows and sessions that are published once and for good when Spark's watermark closes them.
+"""Streaming jobs whose state is bounded by Spark's watermark: windows, sessions and deduplication.
 
-The watermark is the greatest timestamp so far, less the allowed ``lateness``. Spark holds only the
-open intervals in its state, and emits and evicts each when it closes. It would discard late rows
-unseen, so the rows also travel beside the aggregation, and those behind the batch's watermark are
-stored. Every row ends up in exactly one closed, open or late interval.
+The watermark is the greatest timestamp so far, less the allowed ``lateness``. Spark's state holds
+only what lies ahead of it; an interval is published once and for good when it closes, and evicted.
+Spark would discard late rows unseen, so the rows also travel beside the stateful step, and those
+behind the batch's watermark are stored. Closed, open and late counts add up to the input.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
-from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +21,20 @@ from logwarden.functions.dates import (
 )
 from logwarden.functions.sql import derive, named
 from logwarden.operators.activity import (
+    COUNT_EVENTS,
     SESSION_GAP_MICROS,
     SESSION_TOTALS,
     WINDOW_TOTALS,
     count_in_sessions,
-    count_in_windows,
 )
 from logwarden.operators.history import ATTRIBUTABLE
 from logwarden.operators.standardise import standardise_log
+from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.inputs import Source
-from logwarden.sources.store import concurrently, materialise
+from logwarden.sources.store import materialise, together
+from logwarden.streaming.activity import export_comparison
 from logwarden.streaming.runner import Pace, StreamJob
-from logwarden.streaming.state import CLOCK_LEAD, clock, duration_micros
+from logwarden.streaming.state import CLOCK_LEAD, EVENT_DIGEST, clock, duration_micros, thin_out
 
 _EIGHT_BATCHES = Pace(batches=8)
 # By default Spark judges lateness by the watermark of one batch earlier, so that a row could still
@@ -42,18 +43,27 @@ _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _MICROS = epoch_micros("timestamp")
 _TWO_CENTURIES = 200 * 365 * MICROS_PER_DAY
 
+_Step = Callable[[DataFrame], DataFrame]
 
-class _Intervals(NamedTuple):
-    """``closing`` is the aggregated stream. A row is late once the watermark reaches ``late_at``.
 
-    ``still_open`` reads the intervals in Spark's state, and ``of_rows`` forms those of a table.
+class _Flow(NamedTuple):
+    """``emitted`` is the stateful stream made of ``rows``, bound for the table ``name``.
+
+    One of the ``rows`` is late once the watermark reaches its ``late_at``.
     """
 
     name: str
-    closing: DataFrame
+    emitted: DataFrame
+    rows: DataFrame
     late_at: str
+
+
+class _Intervals(NamedTuple):
+    """``still_open`` reads the intervals in Spark's state; ``of_rows`` forms those of late rows."""
+
+    flow: _Flow
     still_open: Callable[[], DataFrame]
-    of_rows: Callable[[DataFrame], DataFrame]
+    of_rows: _Step
 
 
 def stream_closed_windows(
@@ -69,31 +79,32 @@ def stream_closed_windows(
     with their ``state``: closed, open or late.
     """
     job = StreamJob(spark, "closed_windows", output, pace)
-    events = _events(job, source)
+    hours = _windows(job, _events(job, source), lateness, WINDOW_TOTALS, hours=1, every_hours=1)
+    return _publish_when_closed(job, hours)
 
-    def with_plain_times(hours: DataFrame) -> DataFrame:
-        start, end = (
-            from_epoch_micros(f"unix_micros(window.{edge}) - {CLOCK_LEAD}")
-            for edge in ("start", "end")
-        )
-        return hours.select("user_id", *named(window_start=start, window_end=end), *WINDOW_TOTALS)
 
-    hours = (
-        derive(events, clock=clock(_MICROS))
-        .withWatermark("clock", lateness)
-        .groupBy("user_id", F.window("clock", "1 hour"))
-        .agg(*named(**WINDOW_TOTALS))
-    )
-    intervals = _Intervals(
-        "windows",
-        closing=with_plain_times(hours),
-        late_at=clock(f"{_MICROS} - pmod({_MICROS}, {MICROS_PER_HOUR}) + {MICROS_PER_HOUR}"),
-        still_open=lambda: with_plain_times(
-            job.read_state(*WINDOW_TOTALS).select("key.*", "value.*")
-        ),
-        of_rows=lambda rows: count_in_windows(rows, hours=1, every_hours=1),
-    )
-    return _publish_when_closed(job, events, intervals)
+def stream_closed_sliding_windows(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = _EIGHT_BATCHES,
+    lateness: str = "1 hour",
+    hours: int = 24,
+    every_hours: int = 6,
+) -> DataFrame:
+    """Append each account's rolling activity and expected exports to ``windows`` when they close.
+
+    Windows overlap, so a row can be too late for some of its windows and still count in the others.
+    It goes to ``late_rows`` once for each that it missed. Returns all windows with their ``state``:
+    closed, open or late. Added up over the states they are those of ``stream_sliding_windows``.
+    """
+    if not 0 < every_hours <= hours:
+        raise ValueError("Windows must start at least an hour and at most their length apart")
+    job = StreamJob(spark, "closed_sliding_windows", output, pace)
+    job.hold_fixed(hours=hours, every_hours=every_hours)
+    compare = export_comparison(job, source)
+    windows = _windows(job, _events(job, source), lateness, COUNT_EVENTS, hours, every_hours)
+    return _publish_when_closed(job, windows, compare)
 
 
 def stream_closed_sessions(
@@ -112,27 +123,58 @@ def stream_closed_sessions(
     events, moment = _events(job, source), _stretched(_MICROS)
     gap = f"{_stretched(f'{_MICROS} + {SESSION_GAP_MICROS}')} - {moment}"
     sessions = (
-        derive(events, clock=clock(moment))
-        .withWatermark("clock", f"{duration_micros(spark, lateness)} milliseconds")
+        _with_exact_watermark(events, lateness)
         # This discards rows behind the watermark; a session window admits them for one more gap.
         .dropDuplicates(["event_id", "clock"])
         .groupBy("user_id", F.session_window("clock", F.make_interval(secs=F.expr(gap) / 1e6)))
         .agg(*named(**SESSION_TOTALS))
     )
     intervals = _Intervals(
-        "sessions",
-        closing=sessions.drop("session_window"),
-        late_at=clock(moment),
+        _Flow("sessions", sessions.drop("session_window"), events, late_at=clock(moment)),
         still_open=lambda: (
             job.read_state("user_id", "window", *SESSION_TOTALS).select("value.*").drop("window")
         ),
         of_rows=count_in_sessions,
     )
-    return _publish_when_closed(job, events, intervals)
+    return _publish_when_closed(job, intervals)
+
+
+def stream_bounded_dedup(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = _EIGHT_BATCHES,
+    lateness: str = "1 hour",
+) -> DataFrame:
+    """Append each timely event to ``events`` once, remembering only those near the watermark.
+
+    Copies share their timestamp, so one that comes after its event is forgotten is behind the
+    watermark. Such rows, and those without a timestamp, go to ``late_rows``. When the stream stops,
+    the events that came only that way are stored in ``late_events``, under their smallest id.
+
+    So no copy passes and no event is lost, though the state spans only twice the ``lateness``.
+    Returns the nine fields of every event once, with its ``state``: timely or late.
+    """
+    job = StreamJob(spark, "bounded_dedup", output, pace)
+    rows = _log(job, source).select(*LOG_FIELDS, "event_id")
+    timed = thin_out(rows.where("timestamp IS NOT NULL"), EVENT_DIGEST)
+    firsts = _with_exact_watermark(timed, lateness).dropDuplicatesWithinWatermark(["_key"])
+    late_at = f"coalesce({clock(_stretched(_MICROS))}, timestamp_micros(0))"
+    timely, late_rows = _run(job, _Flow("events", firsts.select(*rows.columns), rows, late_at))
+
+    late = late_rows.groupBy(*LOG_FIELDS).agg(*named(event_id="min(event_id)"))
+    passed = timely.select(*named(digest=EVENT_DIGEST))
+    missed = derive(late, digest=EVENT_DIGEST).join(passed, "digest", "left_anti").drop("digest")
+    events = _with_states(timely=timely, late=job.store.write("late_events", missed))
+    return events.select(*LOG_FIELDS, "state")
+
+
+def _log(job: StreamJob, source: Source) -> DataFrame:
+    return standardise_log(job.read(source, "access_log", order=["event_id"]))
 
 
 def _events(job: StreamJob, source: Source) -> DataFrame:
-    return standardise_log(job.read(source, "access_log", order=["event_id"])).where(ATTRIBUTABLE)
+    return _log(job, source).where(ATTRIBUTABLE)
 
 
 def _stretched(micros: str) -> str:
@@ -140,28 +182,77 @@ def _stretched(micros: str) -> str:
     return f"({micros} + 999 * least(greatest({micros}, 0), {_TWO_CENTURIES}))"
 
 
-def _publish_when_closed(job: StreamJob, events: DataFrame, intervals: _Intervals) -> DataFrame:
-    closed, late_rows = job.append_table(intervals.name), job.append_table("late_rows")
-    emitted = intervals.closing.selectExpr("struct(*) AS closed")
-    passing = events.selectExpr("struct(*) AS row", f"unix_micros({intervals.late_at}) AS late_at")
+def _with_exact_watermark(events: DataFrame, lateness: str) -> DataFrame:
+    delay = f"{duration_micros(events.sparkSession, lateness)} milliseconds"
+    return derive(events, clock=clock(_stretched(_MICROS))).withWatermark("clock", delay)
+
+
+def _windows(
+    job: StreamJob,
+    events: DataFrame,
+    lateness: str,
+    totals: Mapping[str, str],
+    hours: int,
+    every_hours: int,
+) -> _Intervals:
+    # The offset undoes the clock's lead, so that windows start where they do on a plain clock.
+    offset = CLOCK_LEAD // MICROS_PER_HOUR % every_hours
+    window = F.window("clock", *(f"{count} hours" for count in (hours, every_hours, offset)))
+    start, end = (
+        from_epoch_micros(f"unix_micros(window.{edge}) - {CLOCK_LEAD}") for edge in ("start", "end")
+    )
+    edges, sums = named(window_start=start, window_end=end), named(**totals)
+
+    timed = derive(events, clock=clock(_MICROS))
+    closing = timed.withWatermark("clock", lateness).groupBy("user_id", window).agg(*sums)
+    flow = _Flow(
+        "windows",
+        emitted=closing.select("user_id", *edges, *totals),
+        rows=timed.select("*", window).select(*events.columns, *edges),
+        late_at=clock(epoch_micros("window_end")),
+    )
+    return _Intervals(
+        flow,
+        still_open=lambda: (
+            job.read_state(*totals).select("key.*", "value.*").select("user_id", *edges, *totals)
+        ),
+        of_rows=lambda rows: rows.groupBy("user_id", "window_start", "window_end").agg(*sums),
+    )
+
+
+def _publish_when_closed(
+    job: StreamJob, intervals: _Intervals, finish: _Step = lambda rows: rows
+) -> DataFrame:
+    closed, late_rows = _run(job, intervals.flow, finish)
+    still_open = job.store.write(f"open_{intervals.flow.name}", finish(intervals.still_open()))
+    late = finish(intervals.of_rows(late_rows))
+    user_id, start, end, *totals = closed.columns
+    marked = _with_states(closed=closed, open=still_open, late=late)
+    return marked.select(user_id, start, end, "state", *totals)
+
+
+def _run(
+    job: StreamJob, flow: _Flow, finish: _Step = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
+    """Run the stream, and return all that it has published and all rows that it has set aside."""
+    published, late_rows = job.append_table(flow.name), job.append_table("late_rows")
+    emitted = flow.emitted.selectExpr("struct(*) AS emitted")
+    passing = flow.rows.selectExpr("struct(*) AS row", f"unix_micros({flow.late_at}) AS late_at")
 
     def publish(number: int, batch: DataFrame) -> None:
-        is_closed_or_late = f"row IS NULL OR late_at <= {job.watermark_micros(number)}"
-        kept = materialise(batch.where(is_closed_or_late).hint("rebalance"))
-        steps = (
-            lambda: closed.append(number, kept.where("row IS NULL").select("closed.*")),
+        is_emitted_or_late = f"row IS NULL OR late_at <= {job.watermark_micros(number)}"
+        kept = materialise(batch.where(is_emitted_or_late).hint("rebalance"))
+        together(
+            job.spark,
+            lambda: published.append(number, finish(kept.where("row IS NULL").select("emitted.*"))),
             lambda: late_rows.append(number, kept.where("row IS NOT NULL").select("row.*")),
         )
-        concurrently(job.spark, call, steps)
 
     both = emitted.unionByName(passing, allowMissingColumns=True)
     job.run(both, publish, settings=_ONE_WATERMARK)
+    return published.read(), late_rows.read()
+
 
-    states = {
-        "closed": closed.read(),
-        "open": job.store.write(f"open_{intervals.name}", intervals.still_open()),
-        "late": intervals.of_rows(late_rows.read()),
-    }
-    user_id, start, end, *totals = intervals.closing.columns
-    marked = (derive(rows, state=f"'{state}'") for state, rows in states.items())
-    return reduce(DataFrame.unionByName, marked).select(user_id, start, end, "state", *totals)
+def _with_states(**tables: DataFrame) -> DataFrame:
+    marked = (derive(rows, state=f"'{state}'") for state, rows in tables.items())
+    return reduce(DataFrame.unionByName, marked)

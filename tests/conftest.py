@@ -6,7 +6,9 @@ import pytest
 
 from logwarden.schemas import INPUT_TABLES
 from logwarden.session import HOT_GROUP_ROWS, build_session
-from tests.tables import awkward_rows, write_inputs
+from logwarden.sources.inputs import Inputs
+from logwarden.streaming.runner import Pace
+from tests.tables import awkward_rows, deliver, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +61,14 @@ def awkward_inputs(sample_inputs, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_inputs(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def run_after(spark, tmp_path):
+    """Deliver more log rows, then start a streaming job again on the same output."""
+
+    def run(job, rows, **options):
+        source = Inputs(access_log=deliver(tmp_path / "log", "access_log", rows))
+        return job(spark, source, f"{tmp_path}/out", Pace(batches=1), **options)
+
+    return run

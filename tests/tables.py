@@ -200,3 +200,12 @@ def awkward_rows() -> dict[str, list[dict]]:
             ),
         ],
     }
+
+
+def at(minutes: int, **changes) -> dict:
+    """An event so many minutes after ``MONDAY``, with that number as its id."""
+    return event(minutes, timestamp=MONDAY + timedelta(minutes=minutes), **changes)
+
+
+def minutes(moment: datetime) -> int:
+    return (moment - MONDAY) // timedelta(minutes=1)
