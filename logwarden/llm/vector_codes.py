@@ -3,16 +3,19 @@
 All arithmetic is on integers, so codebooks and codes do not depend on the order or partitioning of
 the rows. Codebooks are trained on every vector. Each task adds up its vectors by nearest entry
 (see ``kernels.grid_cells``), so only the codebooks themselves are shuffled, collected or broadcast.
+
+Saved codebooks ``compress`` later embeddings without training, and ``decode`` any of their codes.
 """
 
 import hashlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.sql import derive, named
@@ -21,6 +24,7 @@ from logwarden.llm.tables import settle, settle_facts
 from logwarden.operators.skew import Lookup
 
 _TOTALS = "part long, entry long, members long, sums array<long>"
+_SAVED = "scale int, parts array<array<array<long>>>"
 _IS_FINITE = "forall(embedding, x -> (abs(x) < double('Infinity')) IS TRUE)"
 
 
@@ -41,9 +45,25 @@ class Quantiser:
 
 @dataclass(frozen=True)
 class Codebooks:
-    """For each part, its entries as the rows of an integer matrix."""
+    """For each part, its entries as the rows of an integer matrix, in units of 1 / ``scale``."""
 
     parts: tuple[np.ndarray, ...]
+    scale: int
+
+    @property
+    def length(self) -> int:
+        """The number of components of the vectors that they code."""
+        return sum(entries.shape[1] for entries in self.parts)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table. An existing one is refused: stored codes may depend on it."""
+        row = (self.scale, [entries.tolist() for entries in self.parts])
+        spark.createDataFrame([row], _SAVED).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        scale, parts = spark.read.schema(_SAVED).parquet(path).first()
+        return cls(tuple(np.array(entries, np.int64) for entries in parts), scale)
 
     def sha256(self) -> str:
         """A digest of all components in decimal, by part, entry and position, joined by commas."""
@@ -59,13 +79,9 @@ def integer_vectors(embeddings: DataFrame, settings: Quantiser = Quantiser()) ->
     common ones, the greatest), or it is so large that a squared distance could overflow 64 bits.
     Null ids and labels and repeated rows stay. Other columns are ignored.
     """
-    kept = embeddings.select("vec_id", "label", "embedding").where(_IS_FINITE)
-    lengths = kept.groupBy(*named(length="size(embedding)")).count()
+    lengths = _finite(embeddings).groupBy(*named(length="size(embedding)")).count()
     length = lengths.selectExpr("max(struct(count, length)).length").first()[0] or 0
-    limit = 2**30 / max(length, 1) ** 0.5 / settings.scale
-    fits = f"size(embedding) = {length} AND forall(embedding, x -> abs(x) < {limit}D)"
-    scaled = f"transform(embedding, x -> int(floor(double(x) * {settings.scale})))"
-    return settle(kept.select("vec_id", "label", *named(vector=f"if({fits}, {scaled}, NULL)")))
+    return settle(_as_integers(embeddings, length, settings.scale))
 
 
 def train_codebooks(vectors: DataFrame, settings: Quantiser = Quantiser()) -> Codebooks:
@@ -79,12 +95,12 @@ def train_codebooks(vectors: DataFrame, settings: Quantiser = Quantiser()) -> Co
     vectors = vectors.where("vector IS NOT NULL")
     first = vectors.orderBy(F.asc_nulls_last("vec_id"), "vector").take(settings.entries)
     if not first:
-        return Codebooks(())
+        return Codebooks((), settings.scale)
     seeds = np.array([row.vector for row in first], np.int64)
     parts = np.array_split(seeds, settings.parts, axis=1)
     for _ in range(settings.rounds):
         parts = _moved_to_means(vectors, parts, settings.cell_width)
-    return Codebooks(tuple(parts))
+    return Codebooks(tuple(parts), settings.scale)
 
 
 def encode(
@@ -105,6 +121,31 @@ def encode(
     return rows.select("vec_id", "label", "coded.*")
 
 
+def compress(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """``encode`` a table or a stream of embeddings with trained codebooks, without a shuffle.
+
+    Rows are dropped or left without a code as in ``integer_vectors``, but here the codebooks fix
+    the length. Codebooks that were trained on no vector are refused.
+    """
+    if not codebooks.parts:
+        raise ValueError("These codebooks were trained on no vector, so they can code none")
+    return encode(_as_integers(embeddings, codebooks.length, codebooks.scale), codebooks)
+
+
+def decode(coded: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Add, or replace, the ``embedding`` that each ``code`` stands for. Other columns stay.
+
+    A component is the middle of the values that round down to its integer. A code that is null, or
+    that these codebooks cannot have made, gives null. An empty table gives an empty one.
+    """
+    centres = json.dumps([((part + 0.5) / codebooks.scale).tolist() for part in codebooks.parts])
+    table = F.from_json(F.lit(centres), "array<array<array<double>>>")
+    last = len(codebooks.parts[0]) - 1 if codebooks.parts else -1
+    is_known = f"size(code) = {len(codebooks.parts)} AND forall(code, i -> i BETWEEN 0 AND {last})"
+    entries = F.transform("code", lambda entry, part: table[part][entry])
+    return coded.withColumn("embedding", F.when(F.expr(is_known), F.flatten(entries)))
+
+
 def with_label_error(coded: DataFrame) -> DataFrame:
     """Add ``label_error``, the error of all rows with the same label; null labels are one label.
 
@@ -115,6 +156,17 @@ def with_label_error(coded: DataFrame) -> DataFrame:
     return Lookup(settle_facts(totals), ["group"]).attach(coded).drop("group")
 
 
+def _finite(embeddings: DataFrame) -> DataFrame:
+    return embeddings.select("vec_id", "label", "embedding").where(_IS_FINITE)
+
+
+def _as_integers(embeddings: DataFrame, length: int, scale: int) -> DataFrame:
+    limit = 2**30 / max(length, 1) ** 0.5 / scale
+    fits = f"size(embedding) = {length} AND forall(embedding, x -> abs(x) < {limit}D)"
+    scaled = f"transform(embedding, x -> int(floor(double(x) * {scale})))"
+    return derive(_finite(embeddings), vector=f"if({fits}, {scaled}, NULL)").drop("embedding")
+
+
 def _moved_to_means(vectors: DataFrame, parts: list[np.ndarray], width: float) -> list[np.ndarray]:
     add_up = partial(grid_cells.entry_totals, codebooks=parts, relative_width=width)
     components = (

@@ -6,19 +6,24 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from logwarden.llm import jobs
 from logwarden.llm.kernels import grid_cells
 from logwarden.llm.kernels.grid_cells import CellSearch
 from logwarden.llm.tables import read_table
 from logwarden.llm.vector_codes import (
+    Codebooks,
     Quantiser,
+    compress,
+    decode,
     encode,
     integer_vectors,
     train_codebooks,
     with_label_error,
 )
-from tests.support import keyed
+from tests.llm.corpora import physical_plan
+from tests.support import assert_same_rows, keyed
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -135,3 +140,57 @@ def test_vectors_without_components_are_all_alike(spark, tmp_path):
     coded = run_job(spark, tmp_path, [(1, [], 3), (2, [], 3)])
 
     assert sorted(row[:4] for row in coded) == [(1, "00000000", 0, 0), (2, "00000000", 0, 0)]
+
+
+def test_saved_codebooks_give_the_same_codes_and_decode_them_within_their_error(spark, tmp_path):
+    points = np.random.default_rng(4).integers(-900, 900, (400, 7))
+    rows = [(vec_id, (point / 512).tolist(), 0) for vec_id, point in enumerate(points)]
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS)
+    settings = Quantiser(parts=3, entries=20, rounds=2, scale=512)
+    vectors = integer_vectors(embeddings, settings)
+    trained = train_codebooks(vectors, settings)
+
+    trained.save(spark, f"{tmp_path}/codebooks")
+    loaded = Codebooks.load(spark, f"{tmp_path}/codebooks")
+    decoded = decode(compress(embeddings, loaded), loaded)
+
+    assert "Exchange" not in physical_plan(decoded)
+    assert_same_rows(decoded.drop("embedding"), encode(vectors, trained, settings))
+    for row in decoded.collect():
+        entry = np.array(row.embedding) * 512 - 0.5
+        assert ((points[row.vec_id] - entry) ** 2).sum() == row.error
+    with pytest.raises(AnalysisException, match="already exists"):
+        trained.save(spark, f"{tmp_path}/codebooks")
+
+
+def test_a_stream_is_compressed_to_the_length_of_the_codebooks(spark, tmp_path):
+    codebooks = Codebooks((np.array([[0], [10]]), np.array([[-4], [4]])), scale=1)
+    rows = [(1, [9.0, 0.0], None), (2, [1.0], 0), (3, [1.0], 0), (4, None, 0)]
+    spark.createDataFrame(rows, EMBEDDINGS).write.parquet(f"{tmp_path}/in")
+
+    codes = compress(spark.readStream.schema(EMBEDDINGS).parquet(f"{tmp_path}/in"), codebooks)
+    writer = codes.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert keyed(stored, "vec_id", "code") == {1: [1, 0], 2: None, 3: None}
+
+
+def test_a_code_of_other_codebooks_is_decoded_as_null(spark):
+    codebooks = Codebooks((np.array([[0], [10]]), np.array([[-4], [4]])), scale=2)
+    codes = [[1, 0], None, [], [1], [0, 2], [-1, 0], [None, 0], [0, 0, 0]]
+    coded = spark.createDataFrame(list(enumerate(codes)), "i int, code array<int>")
+
+    decoded = keyed(decode(coded.selectExpr("*", "0 AS embedding"), codebooks), "i", "embedding")
+
+    assert decoded == dict.fromkeys(range(len(codes))) | {0: [5.25, -1.75]}
+
+
+def test_codebooks_without_entries_compress_nothing(spark):
+    embeddings = spark.createDataFrame([], EMBEDDINGS)
+    vectors = integer_vectors(embeddings)
+    codebooks = train_codebooks(vectors)
+
+    assert decode(encode(vectors, codebooks), codebooks).collect() == []
+    with pytest.raises(ValueError, match="trained on no vector"):
+        compress(embeddings, codebooks)
