@@ -8,6 +8,8 @@ of kept terms. Two shares p and q differ by ``floor((p - q)² / q)``. All arithm
 Only terms that occur are ever rows. Sources are compared in tiles of two blocks of sources and one
 shard of terms, so a task is bounded however large a language or a source is, and it returns one sum
 for two sources instead of a row for each term that they share (see ``kernels.term_rows``).
+
+A growing corpus is read only once: store each delivery's ``term_counts``, and ``audit_counts`` all.
 """
 
 from dataclasses import dataclass
@@ -25,6 +27,7 @@ SCALE = 1_000_000_000
 _GROUP = ["lang", "source"]
 _TILE = ["lang", "shard", "low_block", "high_block"]
 _COUNTS = "lang string, source string, term string, count long, documents long"
+_SUMS = {"count": "sum(count)", "documents": "sum(documents)"}
 _PAIRS = "lang string, source string, item string, value long"
 
 
@@ -57,42 +60,33 @@ def audit_sources(
     any other, and a language without kept terms has pairs of value 0. Every row is a document, also
     a repeated one. Other columns are ignored, and an empty table gives an empty one.
     """
-    shares = term_shares(docs, min_documents)
-    pairs = _ranked(pair_divergences(shares, tiling), "pair")
-    return pairs.unionByName(_ranked(overused_terms(shares), "term").where(f"rank <= {top_terms}"))
+    return _audit(term_shares(docs, min_documents), top_terms, tiling)
 
 
-def term_shares(docs: DataFrame, min_documents: int) -> TermShares:
-    """Count the terms of all whole texts, and store the counts of those that a language keeps."""
-    texts = docs.select(*(or_empty(name).alias(name) for name in (*_GROUP, "text")))
-    of_term, of_lang = "OVER (PARTITION BY term, lang)", "OVER (PARTITION BY lang)"
-    counts = (
-        texts.mapInArrow(term_rows.count_terms, _COUNTS)
-        .repartition("term", "lang")
-        .groupBy("term", *_GROUP)
-        .agg(*named(count="sum(count)", documents="sum(documents)"))
-    )
-    counts = derive(
-        counts,
-        documents=f"sum(documents) {of_term}",
-        lang_count=f"sum(count) {of_term}",
-        leads_term=f"source = first(source) {of_term}",
-    )
-    counts = settle(counts.where(f"documents >= {min_documents}").drop("documents"))
+def term_counts(docs: DataFrame) -> DataFrame:
+    """The ``count`` of every ``term`` in each ``lang`` and ``source``, and its ``documents`` there.
 
-    totals = counts.groupBy(*_GROUP).agg(
-        *named(words="sum(count)", load="count(*)", led="count_if(leads_term)")
-    )
-    groups = texts.select(*_GROUP).distinct().join(totals, _GROUP, "left").fillna(0)
-    groups = derive(groups, lang_words=f"sum(words) {of_lang}", vocabulary=f"sum(led) {of_lang}")
-    groups = settle_facts(derive(groups, baseline=_share("0", "words")).drop("led"))
+    Rare terms are included, since later documents may make their language keep them. Each group
+    also has a row with a null term, so that one without terms is known. Odd rows count as in
+    ``audit_sources``.
+    """
+    texts = _texts(docs)
+    rows = _partial_counts(texts).unionByName(texts.select(*_GROUP), allowMissingColumns=True)
+    return rows.groupBy(*_GROUP, "term").agg(*named(**_SUMS))
 
-    postings = _with_group(counts, groups, "words", "lang_words", "vocabulary").select(
-        *_GROUP,
-        "term",
-        *named(share=_share("count", "words"), lang_share=_share("lang_count", "lang_words")),
-    )
-    return TermShares(groups, postings)
+
+def audit_counts(
+    counts: DataFrame, min_documents: int = 3, top_terms: int = 200, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """The ``audit_sources`` of several tables as one, from the union of their ``term_counts``."""
+    shares = _shares(counts.where("term IS NOT NULL"), counts.where("term IS NULL"), min_documents)
+    return _audit(shares, top_terms, tiling)
+
+
+def term_shares(docs: DataFrame, min_documents: int) -> TermShares:
+    """Count the terms of all whole texts, and store the counts of those that a language keeps."""
+    texts = _texts(docs)
+    return _shares(_partial_counts(texts), texts, min_documents)
 
 
 def overused_terms(shares: TermShares) -> DataFrame:
@@ -133,6 +127,46 @@ def pair_divergences(shares: TermShares, tiling: Tiling = Tiling()) -> DataFrame
     return sums.groupBy(*_GROUP, "item").agg(*named(value="sum(value)"))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*(or_empty(name).alias(name) for name in (*_GROUP, "text")))
+
+
+def _partial_counts(texts: DataFrame) -> DataFrame:
+    return texts.mapInArrow(term_rows.count_terms, _COUNTS)
+
+
+def _audit(shares: TermShares, top_terms: int, tiling: Tiling) -> DataFrame:
+    pairs = _ranked(pair_divergences(shares, tiling), "pair")
+    return pairs.unionByName(_ranked(overused_terms(shares), "term").where(f"rank <= {top_terms}"))
+
+
+def _shares(partial_counts: DataFrame, members: DataFrame, min_documents: int) -> TermShares:
+    """``members`` has at least one row for every group."""
+    of_term, of_lang = "OVER (PARTITION BY term, lang)", "OVER (PARTITION BY lang)"
+    by_term = partial_counts.repartition("term", "lang").groupBy("term", *_GROUP)
+    counts = derive(
+        by_term.agg(*named(**_SUMS)),
+        documents=f"sum(documents) {of_term}",
+        lang_count=f"sum(count) {of_term}",
+        leads_term=f"source = first(source) {of_term}",
+    )
+    counts = settle(counts.where(f"documents >= {min_documents}").drop("documents"))
+
+    totals = counts.groupBy(*_GROUP).agg(
+        *named(words="sum(count)", load="count(*)", led="count_if(leads_term)")
+    )
+    groups = members.select(*_GROUP).distinct().join(totals, _GROUP, "left").fillna(0)
+    groups = derive(groups, lang_words=f"sum(words) {of_lang}", vocabulary=f"sum(led) {of_lang}")
+    groups = settle_facts(derive(groups, baseline=_share("0", "words")).drop("led"))
+
+    postings = _with_group(counts, groups, "words", "lang_words", "vocabulary").select(
+        *_GROUP,
+        "term",
+        *named(share=_share("count", "words"), lang_share=_share("lang_count", "lang_words")),
+    )
+    return TermShares(groups, postings)
+
+
 def _share(count: str, words: str) -> str:
     """Decimals are slow, so they are used only where the product would overflow 64 bits."""
 

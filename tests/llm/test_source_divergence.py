@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from logwarden.llm import jobs, source_divergence
-from logwarden.llm.source_divergence import Tiling, audit_sources
+from logwarden.llm.source_divergence import Tiling, audit_counts, audit_sources, term_counts
 from tests.llm.corpora import odd_texts, physical_plan, prose, with_clashing_columns
 from tests.support import assert_same_rows, defined_rows, duckdb_over
 
@@ -73,6 +73,17 @@ def test_any_tiling_gives_the_dense_sums(request, session, tiling):
     assert sorted(map(tuple, audit.collect())) == dense_audit(rows, top_terms=7)
 
 
+def test_stored_counts_of_three_deliveries_give_the_audit_of_all(spark, tmp_path):
+    rows = mixed_corpus() + [("once in every delivery", "fr", source) for source in "aab"]
+    for delivery in range(3):
+        docs = spark.createDataFrame(rows[delivery::3], COLUMNS).selectExpr("*", "0 AS term")
+        term_counts(docs).write.parquet(str(tmp_path), mode="append")
+
+    audit = audit_counts(spark.read.parquet(str(tmp_path)), top_terms=7)
+
+    assert sorted(map(tuple, audit.collect())) == dense_audit(rows, top_terms=7)
+
+
 def test_the_job_returns_the_rows_of_its_sql(spark, sample_inputs):
     expected = defined_rows(duckdb_over(sample_inputs), "source_divergence")
 
@@ -93,4 +104,6 @@ def test_shares_stay_exact_for_counts_in_the_trillions(spark):
 
 
 def test_an_empty_table_has_an_empty_audit(spark):
-    assert audit_sources(spark.createDataFrame([], COLUMNS)).collect() == []
+    docs = spark.createDataFrame([], COLUMNS)
+
+    assert audit_sources(docs).collect() == audit_counts(term_counts(docs)).collect() == []
