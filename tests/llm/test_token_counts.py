@@ -86,6 +86,16 @@ def test_only_unproven_seams_are_encoded_again_and_an_endless_word_stays_linear(
     assert len(read) > 2 and max(read[1:]) < 6 * 8_000 < len(text) < read[0]
 
 
+def test_a_text_of_over_a_hundred_standard_chunks_is_counted_exactly(spark):
+    text = "".join(prose(2_000, seed) + tricky_text(500, seed) for seed in range(150))
+    name = TOKENIZERS[0]
+
+    counted = count_tokens(documents(spark, [text]), path_of(name)).first()
+
+    assert counted.n_bytes > 100 * Chunking().size
+    assert counted.n_tokens == library_count(name)(text)
+
+
 def test_every_row_is_counted_whatever_its_id_and_other_columns(spark):
     long = prose(4_000, seed=3)
     rows = [(1, long, "a"), (1, long, "a"), (1, "é", None), (None, long + "!", "a"), (None,) * 3]
