@@ -75,7 +75,7 @@ def event_features(
 
     data.validate()
     lookups = together(spark, lambda: data.firsts, full_habits, lambda: data.systems)
-    features = log_features(data.spread_log, *lookups)
+    features = log_features(data.log, *lookups)
     stored = Store(spark, output).write("features", features)
     return stored.select("event_id", *FEATURE_CONTEXT, *FEATURES)
 

@@ -37,7 +37,7 @@ def measure_capacity(
         roles = scratch.write("role_baselines", build_role_baselines(accounts))
     with watch.stage("features"):
         steps = (lambda: data.firsts, lambda: Habits(accounts.select(*SCORING_BASELINE), roles))
-        derived = log_features(data.spread_log, *concurrently(spark, call, steps), data.systems)
+        derived = log_features(data.log, *concurrently(spark, call, steps), data.systems)
         features = scratch.write("features", derived.select("event_id", *FEATURES))
     with watch.stage("training"):
         forest = IsolationForest.train(features, scratch)

@@ -47,7 +47,7 @@ def _store_forest(data: AuditData, store: Store) -> None:
 
 
 def _store_systems(data: AuditData, store: Store) -> None:
-    stored_accesses(store).write(accessed_resources(data.firsts))
+    stored_accesses(store).write(accessed_resources(data.firsts.pairs))
     store.write("expected_systems", data.dept_resources)
 
 

@@ -77,6 +77,19 @@ def written_files(folder: Path) -> dict[str, list[Path]]:
     return {table.name: sorted(table.rglob("part-*")) for table in folder.iterdir()}
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the result's plan moves."""
+    pending, shuffles = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.initialPlan())
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return shuffles
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
