@@ -26,7 +26,7 @@ from logwarden.plans.nightly import finished_run, nightly_audit_run
 from logwarden.sources.feed import parse_messages
 from logwarden.sources.inputs import Source, as_inputs
 from logwarden.sources.records import loaded, rejected
-from logwarden.sources.store import Store, concurrently
+from logwarden.sources.store import Store, concurrently, tidy_scope
 from logwarden.streaming.runner import Pace, StreamJob
 
 SERIOUS = "severity IN ('CRITICAL', 'HIGH')"
@@ -106,7 +106,8 @@ def stream_nightly_handover(
         nightly_audit_run(spark, history, folder)
         return folder
 
-    folders = dict(enumerate(concurrently(spark, locate_run, (1, 2)), start=1))
+    # One after the other, so that the disks hold the working files of one run at most.
+    folders = {run_no: locate_run(run_no) for run_no in (1, 2)}
     has_history = not finished_run(spark, folders[1]).read("anomaly_score_counts").isEmpty()
 
     @cache
@@ -186,8 +187,9 @@ def _score_and_alert(job: StreamJob, source: Source, score: Scorer) -> DataFrame
 def _with_feed_in_log(job: StreamJob, source: Source, until: datetime) -> Source:
     """The source with its log followed by the feed's events so far, all numbered in that order."""
     if not job.store.has("extended_log"):
-        log = AuditData(job.spark, source).log_followed_by_feed(f"received_at < {literal(until)}")
-        job.store.write("extended_log", log)
+        data, received = AuditData(job.spark, source), f"received_at < {literal(until)}"
+        with tidy_scope(job.spark):
+            job.store.write("extended_log", data.log_followed_by_feed(received))
     return replace(as_inputs(source), access_log=job.store.path("extended_log"))
 
 
