@@ -1,11 +1,13 @@
 from datetime import datetime
 
+from logwarden.operators.baselines import ROLE_HABITS
 from logwarden.operators.evaluation import with_label
+from logwarden.operators.features import Habits
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.frozen import FrozenHistory
 from logwarden.plans.quality import monthly_retrain_backtest
-from logwarden.sources.store import Store
-from tests.support import keyed, rows_of
+from logwarden.sources.store import Store, materialise
+from tests.support import keyed, rows_of, shuffled_columns
 from tests.tables import awkward_rows, event, random_events, write_inputs
 
 OTHER_TABLES = {
@@ -46,3 +48,16 @@ def test_each_month_equals_live_scoring_against_the_months_before(spark, tmp_pat
 
 def test_an_empty_log_has_no_month_to_judge(spark, empty_inputs):
     assert monthly_retrain_backtest(spark, empty_inputs).collect() == []
+
+
+def test_kinds_of_event_are_shuffled_before_they_multiply_by_the_models(spark):
+    keys = ("id AS model", "'user' AS privilege_level")
+    own = ("'u1' AS user_id", "9 AS total_events", *(f"id / 4 AS {name}" for name in ROLE_HABITS))
+    accounts = spark.range(4).selectExpr(*keys, *own)
+    roles = spark.range(4).selectExpr(*keys, *(f"0D AS {name}" for name in ROLE_HABITS.values()))
+    kinds = spark.createDataFrame([("u1", 2)], "user_id string, month_no int")
+
+    joined = Habits(materialise(accounts), roles, ["model"]).join_each(kinds, "model >= month_no")
+
+    assert keyed(joined, "model", "pct_export") == {2: 0.5, 3: 0.75}
+    assert {"user_id", "month_no"} in shuffled_columns(joined)
