@@ -15,6 +15,7 @@ from logwarden.operators.detector import save_distribution, score_vectors
 from logwarden.operators.features import accessed_resources
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.profiles import DEFAULT_AS_OF
+from logwarden.operators.risk import with_deviation_score
 from logwarden.operators.skew import Lookup
 from logwarden.plans.audit_data import AuditData, CaughtUpData
 from logwarden.plans.frozen import stored_accesses
@@ -52,8 +53,10 @@ def _store_systems(data: AuditData, store: Store) -> None:
 
 
 def _store_distributions(data: AuditData, store: Store) -> None:
-    save_distribution(score_vectors(data.features, IsolationForest.load(store)), store)
-    store.write("raw_score_counts", data.deviation_counts())
+    vectors = score_vectors(data.features, IsolationForest.load(store))
+    save_distribution(vectors, store)
+    by_deviation = with_deviation_score(vectors).groupBy("raw_score")
+    store.write("raw_score_counts", by_deviation.agg(*named(events="sum(load)")))
 
 
 # What scoring needs of a night. Unlike the nightly run, it holds no table with a row per event.
