@@ -7,11 +7,13 @@ the slices are processed in parallel, and each receives what the slices before i
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.sql import derive, literals, named
+from logwarden.functions.dates import epoch_micros
+from logwarden.functions.sql import derive, literal, literals, named
 from logwarden.operators.skew import Lookup, hot_keys, key_hash, salt
 from logwarden.session import split_count
 from logwarden.sources.store import materialise
@@ -116,6 +118,31 @@ def with_row_number(
     return numbered.drop("_group", "_part", "_position", "_offset")
 
 
+def equal_ranges(rows: DataFrame, order: Sequence[str], count: int) -> list[DataFrame]:
+    """Cut a stored table so that of n rows in ``order``, row r is in range ``count * r // n``.
+
+    The order's columns are whole numbers or timestamps. Only they are sorted, and each range is a
+    filter on them. Whole rows are numbered only if a cut falls between two that tie.
+    """
+    total, kinds = rows.count(), dict(rows.dtypes)
+    ends = [-(-part * total // count) for part in range(count + 1)]
+    inner = {end for end in ends if 0 < end < total}
+    numbers = (epoch_micros(n) if kinds[n].startswith("timestamp") else n for n in order)
+    keys = {f"key_{place}": f"bigint({number})" for place, number in enumerate(numbers)}
+    reached = {total: "true", 0: "false"}
+    if inner:
+        numbered = with_row_number(rows.select(*named(**keys)), "_place", list(keys))
+        edges = numbered.where(f"_place IN ({literals(inner | {end + 1 for end in inner})})")
+        key_at = {place: key for place, *key in edges.select("_place", *keys).collect()}
+        if any(key_at[end] == key_at[end + 1] for end in inner):
+            rows = materialise(with_row_number(rows, "_place", order))
+            reached |= {end: f"_place <= {end}" for end in inner}
+        else:
+            reached |= {end: _at_most(list(keys.values()), key_at[end]) for end in inner}
+    ranges = (f"NOT ({reached[start]}) AND ({reached[end]})" for start, end in pairwise(ends))
+    return [rows.where(inside).drop("_place") for inside in ranges]
+
+
 def arrival_batches(rows: DataFrame, arrival_id: str, count: int) -> list[DataFrame]:
     """Cut a table into up to ``count`` consecutive ranges of an id, each a pushed-down filter."""
     cuts = _cut_points(rows, rows.count(), arrival_id, count)
@@ -141,6 +168,15 @@ def with_slice(rows: DataFrame, name: str, value: str, cuts: Sequence) -> DataFr
     return derive(rows, **{name: f"{binary_search('<')} + {binary_search('<=')}"}).drop("_cuts")
 
 
+def _at_most(keys: Sequence[str], limits: Sequence[int | None]) -> str:
+    """A condition, never null: the keys sort at or before the limits, nulls first."""
+    condition = "true"
+    for key, limit in reversed(list(zip(keys, limits))):
+        below = "false" if limit is None else f"{key} IS NULL OR {key} < {limit}L"
+        condition = f"({below} OR {key} <=> {literal(limit)} AND {condition})"
+    return condition
+
+
 def _cut_points(rows: DataFrame, row_count: int, value: str, parts: int) -> list:
     """Distinct ascending values that cut the rows into about ``parts`` equal parts.
 

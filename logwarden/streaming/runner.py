@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from logwarden.operators.ordering import with_row_number
+from logwarden.operators.ordering import equal_ranges
+from logwarden.operators.standardise import pack_labels, unpack_labels
 from logwarden.schemas import INPUT_TABLES, struct_type
 from logwarden.sources.batch_tables import AppendTable, KeyedTable
 from logwarden.sources.deliveries import has_ids, new_rows
@@ -180,18 +181,28 @@ class StreamJob:
         files = max(1, min(math.ceil(count / cuts / _ROWS_PER_STAGED_FILE), cores))
         with scratch_scope(self.spark):
             row_id, *_ = INPUT_TABLES[table]
-            numbered = materialise(with_row_number(rows, "_place", [*order, row_id]))
+            # A stored table is cheap to read once for each cut, and cannot change in between.
+            stored = rows if has_ids(raw, table) and not loads else materialise(rows)
+            batches = equal_ranges(stored, list(dict.fromkeys([*order, row_id])), cuts)
             # Replaces what an interrupted start may have left of this load.
             write_table(rows.limit(0), f"{folder}/cuts")
             # One after the other, because a file stream takes the oldest files first.
-            for cut in range(cuts):
-                first, last = (-(-edge * count // cuts) for edge in (cut, cut + 1))
-                batch = numbered.where(f"_place > {first} AND _place <= {last}").drop("_place")
-                write_table(batch.repartition(files), f"{folder}/cuts/cut-{cut}")
+            for cut, batch in enumerate(batches):
+                _write_files(batch, f"{folder}/cuts/cut-{cut}", files, row_id)
         Location(self.spark, f"{folder}/_SUCCESS").touch()
         return folder
 
 
+def _write_files(rows: DataFrame, path: str, files: int, row_id: str) -> None:
+    """Write exactly so many files, since the stream tells its batches apart by counting files.
+
+    Dealing by id needs no sort and keeps neighbours together, but few ids may leave a file out.
+    """
+    write_table(unpack_labels(pack_labels(rows).repartition(files, row_id)), path)
+    if Location(rows.sparkSession, path).file_count("*.parquet") < files:
+        write_table(rows.repartition(files), path)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -28,7 +28,8 @@ from logwarden.operators.activity import (
     count_in_sessions,
 )
 from logwarden.operators.history import ATTRIBUTABLE
-from logwarden.operators.standardise import standardise_log
+from logwarden.operators.skew import fits_broadcast, key_hash
+from logwarden.operators.standardise import pack_labels, standardise_log, unpack_labels
 from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.inputs import Source
 from logwarden.sources.store import materialise, together
@@ -157,13 +158,22 @@ def stream_bounded_dedup(
     """
     job = StreamJob(spark, "bounded_dedup", output, pace)
     rows = _log(job, source).select(*LOG_FIELDS, "event_id")
-    timed = thin_out(rows.where("timestamp IS NOT NULL"), EVENT_DIGEST)
-    firsts = _with_exact_watermark(timed, lateness).dropDuplicatesWithinWatermark(["_key"])
+    timed = pack_labels(thin_out(rows.where("timestamp IS NOT NULL"), EVENT_DIGEST).drop("_key"))
+    # The fields are shuffled anyway, so they are the key; a digest would add half as much again.
+    key = [*LOG_FIELDS, "_labels"]
+    firsts = _with_exact_watermark(timed, lateness).dropDuplicatesWithinWatermark(key)
+    firsts = unpack_labels(firsts)
     late_at = f"coalesce({clock(_stretched(_MICROS))}, timestamp_micros(0))"
     timely, late_rows = _run(job, _Flow("events", firsts.select(*rows.columns), rows, late_at))
 
     late = late_rows.groupBy(*LOG_FIELDS).agg(*named(event_id="min(event_id)"))
-    passed = timely.select(*named(digest=EVENT_DIGEST))
+    # Only an event with the hash of a late row can be its copy; the digest then decides.
+    hashed = key_hash(list(LOG_FIELDS))
+    hashes = late_rows.select(*named(_hash=hashed))
+    suspects = timely
+    if fits_broadcast(hashes):
+        suspects = derive(timely, _hash=hashed).join(hashes.hint("broadcast"), "_hash", "left_semi")
+    passed = suspects.select(*named(digest=EVENT_DIGEST))
     missed = derive(late, digest=EVENT_DIGEST).join(passed, "digest", "left_anti").drop("digest")
     events = _with_states(timely=timely, late=job.store.write("late_events", missed))
     return events.select(*LOG_FIELDS, "state")
@@ -241,7 +251,7 @@ def _run(
 
     def publish(number: int, batch: DataFrame) -> None:
         is_emitted_or_late = f"row IS NULL OR late_at <= {job.watermark_micros(number)}"
-        kept = materialise(batch.where(is_emitted_or_late).hint("rebalance"))
+        kept = materialise(batch.where(is_emitted_or_late))
         together(
             job.spark,
             lambda: published.append(number, finish(kept.where("row IS NULL").select("emitted.*"))),
