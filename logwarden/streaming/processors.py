@@ -20,25 +20,6 @@ from pyspark.sql.streaming.stateful_processor import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class UseCounter(StatefulProcessor):
-    """Adds up the ``uses`` of an account and system, and reports their total before each batch."""
-
-    OUTPUT = "user_id string, resource string, uses long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._total = handle.getValueState("total", "uses long")
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
-        self._total.update((initialState.uses,))
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
-    ) -> Iterator[Row]:
-        (before,) = self._total.get() or (0,)
-        self._total.update((before + sum(row.uses for row in rows),))
-        yield Row(user_id=key[0], resource=key[1], uses=before)
-
-
 class SessionMerger(StatefulProcessor):
     """Merges an account's new pieces into its sessions, and reports those gained and outdated.
 

@@ -9,16 +9,17 @@ from logwarden.functions.numeric import flag
 from logwarden.functions.sql import derive, named, translate
 from logwarden.operators.features import ACCESS_PAIR
 from logwarden.operators.history import ATTRIBUTABLE
-from logwarden.operators.ordering import sum_before, with_running
+from logwarden.operators.ordering import sum_before, sum_overall, with_running
 from logwarden.operators.skew import key_hash, salt, salt_counts
 from logwarden.operators.standardise import standardise_log
+from logwarden.sources.buckets import BucketedTable
 from logwarden.sources.feed import parse_messages
 from logwarden.sources.inputs import Source, read_input
 from logwarden.sources.records import loaded
 from logwarden.sources.store import materialise
-from logwarden.streaming.processors import FailureMatcher, UseCounter
+from logwarden.streaming.processors import FailureMatcher
 from logwarden.streaming.runner import Pace, StreamJob
-from logwarden.streaming.state import CLOCK_LEAD, clock, combine_locally, duration_micros
+from logwarden.streaming.state import CLOCK_LEAD, clock, duration_micros
 
 _RECORD = ("message_id", "record_no")
 _PAIR = ("user_id", "resource")
@@ -34,36 +35,47 @@ def stream_first_use_flags(
     Earlier uses are those of the access log, counted once before the first start, and those of the
     feed in the order of message and record. Null is an account and a system like any other.
 
-    Spark's state holds one total for each pair and sees only sums, never events. The events of a
-    batch are numbered from that total in slices, so even one busy pair is spread over tasks.
+    The log's counts are a bucketed table that no batch shuffles, and Spark's state holds one total
+    for each pair of the feed. The events of a batch are numbered from those two in slices, so even
+    one busy pair is spread over tasks.
     """
     job = StreamJob(spark, "first_use_flags", output, pace)
     flags = job.append_table("flags")
 
-    def logged_uses() -> DataFrame:
-        return read_input(spark, source, "access_log").groupBy(*_PAIR).agg(*named(uses="count(*)"))
+    history = BucketedTable(job.store, "logged_uses", ["pair"])
+    if not history.exists():
+        logged = read_input(spark, source, "access_log").groupBy(*_PAIR).count()
+        history.write(logged.select(*named(pair=ACCESS_PAIR, logged="count")))
 
-    history = job.store.read_or_write("logged_uses", logged_uses).groupBy(*_PAIR)
     events = loaded(parse_messages(job.read_messages(source, order=["message_id"])))
-    events = events.select(*_RECORD, "timestamp", *_PAIR, *named(uses="1L"))
-    totals = (
-        combine_locally(events, _PAIR, uses="sum")
-        .groupBy(*_PAIR)
-        .transformWithState(UseCounter(), UseCounter.OUTPUT, "append", "none", history)
-    )
-    # A pair's total so far stands before all its events, as a record that weighs that much.
-    totals = derive(totals, message_id=f"{-(2**63)}L", record_no="0")
+    events = events.select(*_RECORD, "timestamp", *_PAIR)
+    totals = events.groupBy(*_PAIR).agg(*named(total="count(*)"))
 
     def append_flags(number: int, batch: DataFrame) -> None:
-        uses = derive(materialise(batch), pair=ACCESS_PAIR)
-        counted = with_running(uses, _RECORD_ORDER, ["pair"], earlier_uses=sum_before("uses"))
+        stored = derive(materialise(batch), pair=ACCESS_PAIR)
+        pairs = history.aligned(stored.where("total IS NOT NULL").select("pair", "total"))
+        # A pair's total stands before all its events, as a record that weighs that much.
+        heads = pairs.join(history.rows, "pair", "left").select(
+            "pair",
+            *named(uses="total + coalesce(logged, 0)", message_id=f"{-(2**63)}L", record_no="0"),
+        )
+        uses = derive(stored.where("total IS NULL").drop("total"), uses="1L")
+        counted = with_running(
+            uses.unionByName(materialise(heads), allowMissingColumns=True),
+            _RECORD_ORDER,
+            ["pair"],
+            before=sum_before("uses"),
+            in_batch=sum_overall(flag("record_no > 0")),
+        )
+        # The total already includes this batch.
+        counted = derive(counted, earlier_uses="before - in_batch")
         flagged = derive(counted, is_first_time_resource=flag("earlier_uses = 0"))
         flagged = flagged.where("record_no > 0").select(
             *_RECORD, "timestamp", *_PAIR, "earlier_uses", "is_first_time_resource"
         )
         flags.append(number, flagged)
 
-    job.run(events.unionByName(totals, allowMissingColumns=True), append_flags)
+    job.run(events.unionByName(totals, allowMissingColumns=True), append_flags, mode="update")
     return flags.read()
 
 

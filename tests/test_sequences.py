@@ -49,6 +49,21 @@ def busy_feed():
     return [sent(n, at, *(some_event() for _ in range(6))) for n, at in enumerate(hours)] * 2
 
 
+def test_the_state_of_first_uses_holds_the_pairs_of_the_feed_alone(spark, tmp_path):
+    log = [event(n, resource=f"r{n}") for n in range(30)] + [event(30, user_id=None)]
+    feed = [message(n, [element(resource="r1"), element(user_id=None)]) for n in (1, 2)]
+    inputs = write_inputs(tmp_path / "in", access_log=log, api_messages=feed)
+
+    flags = sequences.stream_first_use_flags(spark, inputs, str(tmp_path), Pace(batches=2))
+
+    ordered = flags.orderBy("message_id", "record_no").collect()
+    assert [row.earlier_uses for row in ordered] == [1, 1, 2, 2]
+    checkpoint = f"{tmp_path}/first_use_flags/checkpoint"
+    operators = spark.read.load(checkpoint, "state-metadata")
+    totals = operators.where("operatorName = 'stateStoreSave'").first().operatorId
+    assert spark.read.load(checkpoint, "statestore", operatorId=totals).count() == 2
+
+
 def test_only_the_first_live_use_of_a_new_pair_is_flagged(spark, tmp_path, monkeypatch):
     new, nobody, append = element(resource="HRIS"), {}, AppendTable.append
     feed = [message(1, [new, element(), new, nobody]), message(2, [nobody, new]), message(3, [new])]
