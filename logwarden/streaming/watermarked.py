@@ -31,6 +31,7 @@ from logwarden.operators.history import ATTRIBUTABLE
 from logwarden.operators.skew import fits_broadcast, key_hash
 from logwarden.operators.standardise import pack_labels, standardise_log, unpack_labels
 from logwarden.schemas import LOG_FIELDS
+from logwarden.session import default_setting
 from logwarden.sources.inputs import Source
 from logwarden.sources.store import materialise, together
 from logwarden.streaming.activity import export_comparison
@@ -41,6 +42,8 @@ _EIGHT_BATCHES = Pace(batches=8)
 # By default Spark judges lateness by the watermark of one batch earlier, so that a row could still
 # join an interval that the current one has closed.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# Counting the rows of the state costs a further read for every row that is put or evicted.
+_UNCOUNTED_STATE = ("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 _MICROS = epoch_micros("timestamp")
 _TWO_CENTURIES = 200 * 365 * MICROS_PER_DAY
 
@@ -50,13 +53,15 @@ _Step = Callable[[DataFrame], DataFrame]
 class _Flow(NamedTuple):
     """``emitted`` is the stateful stream made of ``rows``, bound for the table ``name``.
 
-    One of the ``rows`` is late once the watermark reaches its ``late_at``.
+    One of the ``rows`` is late once the watermark reaches its ``late_at``. ``missed`` turns the
+    late rows into those that are set aside, given the watermark.
     """
 
     name: str
     emitted: DataFrame
     rows: DataFrame
     late_at: str
+    missed: Callable[[DataFrame, int], DataFrame] = lambda rows, watermark: rows
 
 
 class _Intervals(NamedTuple):
@@ -213,13 +218,22 @@ def _windows(
     )
     edges, sums = named(window_start=start, window_end=end), named(**totals)
 
+    def missed(late: DataFrame, watermark: int) -> DataFrame:
+        windows = derive(late, clock=clock(_MICROS)).select("*", window)
+        closed = windows.where(f"unix_micros(window.end) <= {watermark}")
+        return closed.select(*events.columns, *edges)
+
+    # An event travels once, and is late as soon as the first of its windows has closed.
+    length, step = hours * MICROS_PER_HOUR, every_hours * MICROS_PER_HOUR
+    first_end = f"{_MICROS} + {step} - pmod({_MICROS} - {length}, {step})"
     timed = derive(events, clock=clock(_MICROS))
     closing = timed.withWatermark("clock", lateness).groupBy("user_id", window).agg(*sums)
     flow = _Flow(
         "windows",
         emitted=closing.select("user_id", *edges, *totals),
-        rows=timed.select("*", window).select(*events.columns, *edges),
-        late_at=clock(epoch_micros("window_end")),
+        rows=events,
+        late_at=clock(first_end),
+        missed=missed,
     )
     return _Intervals(
         flow,
@@ -250,16 +264,18 @@ def _run(
     passing = flow.rows.selectExpr("struct(*) AS row", f"unix_micros({flow.late_at}) AS late_at")
 
     def publish(number: int, batch: DataFrame) -> None:
-        is_emitted_or_late = f"row IS NULL OR late_at <= {job.watermark_micros(number)}"
-        kept = materialise(batch.where(is_emitted_or_late))
+        watermark = job.watermark_micros(number)
+        kept = materialise(batch.where(f"row IS NULL OR late_at <= {watermark}"))
+        late = flow.missed(kept.where("row IS NOT NULL").select("row.*"), watermark)
         together(
             job.spark,
             lambda: published.append(number, finish(kept.where("row IS NULL").select("emitted.*"))),
-            lambda: late_rows.append(number, kept.where("row IS NOT NULL").select("row.*")),
+            lambda: late_rows.append(number, late),
         )
 
     both = emitted.unionByName(passing, allowMissingColumns=True)
-    job.run(both, publish, settings=_ONE_WATERMARK)
+    with default_setting(job.spark, *_UNCOUNTED_STATE):
+        job.run(both, publish, settings=_ONE_WATERMARK)
     return published.read(), late_rows.read()
 
 

@@ -9,12 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 
+from logwarden.functions.dates import epoch_micros
 from logwarden.operators.activity import count_in_windows
 from logwarden.operators.standardise import standardise_log
 from logwarden.sources.batch_tables import AppendTable
 from logwarden.sources.inputs import Inputs
+from logwarden.streaming import watermarked
 from logwarden.streaming.activity import stream_user_sessions
 from logwarden.streaming.processors import SessionMerger
+from logwarden.streaming.state import clock
 from logwarden.streaming.watermarked import stream_bounded_dedup, stream_closed_sliding_windows
 from tests.support import assert_same_rows, defined_rows, duckdb_over, fail_once, frame, keyed
 from tests.tables import MONDAY, at, event, minutes, write_inputs
@@ -106,6 +109,19 @@ def test_windows_of_any_length_add_up_to_those_of_the_whole_log(run_after, spark
     assert {window.state for window in windows.collect()} == {"closed", "open", "late"}
 
 
+@pytest.mark.parametrize(("hours", "every_hours"), [(24, 6), (10, 7)])
+def test_an_event_travels_once_and_is_late_when_its_first_window_ends(spark, hours, every_hours):
+    log = [at(minute) for minute in range(0, 15 * HOUR, 20)]
+    events = standardise_log(frame(spark, "access_log", log))
+    flow = watermarked._windows(None, events, "1 hour", {"n": "count(*)"}, hours, every_hours).flow
+
+    late_at = flow.rows.selectExpr("event_id", f"unix_micros({flow.late_at}) AS micros")
+
+    end = f"unix_micros({clock(epoch_micros('window_end'))}) AS micros"
+    ends = flow.missed(flow.rows, 2**62).selectExpr("event_id", end).groupBy("event_id")
+    assert keyed(late_at, "event_id", "micros") == dict(ends.min("micros").collect())
+
+
 def test_windows_with_gaps_between_them_are_refused(spark):
     with pytest.raises(ValueError, match="at most their length"):
         stream_closed_sliding_windows(spark, Inputs(), hours=1, every_hours=2)
