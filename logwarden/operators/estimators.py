@@ -24,6 +24,7 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.operators.detector import score_vectors
 from logwarden.operators.forest import ForestSettings, IsolationForest
 from logwarden.operators.scaling import fit_scaling
 from logwarden.sources.store import Store
@@ -64,7 +65,7 @@ class ForestEstimator(
         chosen = {name: self.getOrDefault(name) for name in self._SETTINGS}
         settings = ForestSettings(features=tuple(rows.columns[1:]), **chosen)
         forest = IsolationForest.train(rows, Store(dataset.sparkSession), settings)
-        calibrated = forest.calibrated(forest.score(rows), settings.contamination)
+        calibrated = forest.calibrated(score_vectors(rows, forest), settings.contamination, "load")
         return self._copyValues(ForestModel(calibrated))
 
 

@@ -97,9 +97,15 @@ class IsolationForest:
         )
         store.write("forest_settings", store.spark.range(0, 1, numPartitions=1).select(*settings))
 
-    def calibrated(self, scored: DataFrame, contamination: float) -> "IsolationForest":
-        """This forest with the offset that makes outliers of that share of the scored events."""
-        counts = scored.groupBy(*named(value="anomaly_score")).agg(*named(occurrences="count(*)"))
+    def calibrated(
+        self, scored: DataFrame, contamination: float, load: str = "1"
+    ) -> "IsolationForest":
+        """This forest with the offset that makes outliers of that share of the scored events.
+
+        ``load`` is SQL for the number of events that a row stands for.
+        """
+        counts = scored.groupBy(*named(value="anomaly_score"))
+        counts = counts.agg(*named(occurrences=f"sum({load})"))
         offset = rank_values(counts).selectExpr(quantile(1 - contamination)).collect()[0][0]
         return replace(self, score_offset=offset)
 
