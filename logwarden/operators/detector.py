@@ -8,11 +8,17 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.sql import derive, identifier, literals, named, stage_break
-from logwarden.operators.features import EVENT_FEATURES
+from logwarden.operators.features import (
+    DEVIATIONS,
+    EVENT_FEATURES,
+    FEATURES,
+    join_by_part,
+    part_keys,
+)
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.percentiles import ScoreDistribution
 from logwarden.operators.risk import with_boost, with_risk
@@ -25,8 +31,12 @@ RULE_OUTCOMES = ("boost", "is_routine")
 # The events' own features are three scores with four values each, and three flags.
 _MOST_EVENT_KINDS = 4**3 * 2**3
 
+# Within an account the deviations follow from the other features, each of which is one digit.
+_DIGITS = [name for name in FEATURES if name not in DEVIATIONS]
+_VECTOR_CODE = " + ".join(f"{name} * {10**place}L" for place, name in enumerate(_DIGITS))
 
-def count_vectors(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def count_vectors(features: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Each distinct vector of the columns, with its ``load`` of events."""
     return features.groupBy(*columns).agg(*named(load="count(*)"))
 
@@ -52,6 +62,31 @@ def detect(features: DataFrame, forest: IsolationForest, store: Store) -> DataFr
     return RankedVectors(score_vectors(features, forest), store, forest).rate(features)
 
 
+def count_account_vectors(features: DataFrame) -> DataFrame:
+    """``count_vectors`` for each account and ``_part``, where the feature join left the events."""
+    counted = count_vectors(features, (*part_keys(), "user_id", *FEATURES))
+    return counted.select("user_id", "_part", *FEATURES, "load")
+
+
+def rate_by_account(
+    features: DataFrame, vectors: DataFrame, forest: IsolationForest, store: Store
+) -> DataFrame:
+    """As ``detect``, for features with their ``_part`` and their ``count_account_vectors``.
+
+    The vectors are scored and ranked, then sent to their account. However many there are, no event
+    passes through Python or is moved again.
+    """
+    coded = derive(forest.score(vectors), _code=_VECTOR_CODE)
+    scored = materialise(coded.select("user_id", "_part", "_code", "load", "anomaly_score"))
+    distribution = ScoreDistribution(save_distribution(scored, store), "anomaly_score")
+    events = derive(with_boost(features), _own_code=_VECTOR_CODE)
+    # An equality would become a join key, by which Spark would shuffle the events anew. Searching
+    # is bounded: an account has a few vectors at most for each kind of event.
+    same_code = "_own_code >= _code AND _own_code <= _code"
+    ranked = join_by_part(events, distribution.rank(scored.drop("load")), same_code)
+    return with_risk(ranked.drop("_part", "_code", "_own_code"))
+
+
 class RankedVectors:
     """A log's scored vectors with their percentiles. Their distribution is saved in ``store``.
 

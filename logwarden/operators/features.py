@@ -137,7 +137,7 @@ class FirstAccesses:
     def __init__(self, log: DataFrame):
         self.pairs = materialise(first_accesses(log))
         self._parts = _part_counts(self.pairs)
-        lists = self._with_part(self.pairs).groupBy("user_id", "_part")
+        lists = self.with_part(self.pairs).groupBy("user_id", "_part")
         self._lists = materialise(lists.agg(*named(_first_ids="collect_list(event_id)")))
         self.events = self.pairs.selectExpr("coalesce(sum(load), 0)").collect()[0][0]
 
@@ -149,22 +149,21 @@ class FirstAccesses:
         """
         added = [name for name in accounts.columns if name != "user_id"]
         columns = dict.fromkeys([*events.columns, *added, "is_first_time_resource"])
-        rows = self._with_part(compact_events(stage_break(events).drop(*added)))
-        own, other = _part_keys("user_id", "_part"), _part_keys("_user_id", "_their_part")
-        tasks = self.events // EVENTS_PER_TASK
-        if tasks > int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-            rows = rows.repartition(tasks, *own)
+        rows = self.with_part(compact_events(stage_break(events).drop(*added)))
+        spark, tasks = events.sparkSession, self.events // EVENTS_PER_TASK
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Spark would merge partitions by their compressed size, into sorts that can spill.
+        if tasks > min(partitions, spark.sparkContext.defaultParallelism):
+            rows = rows.repartition(max(tasks, partitions), *part_keys())
 
         copies = derive(accounts, _part=f"explode(sequence(0L, {self._parts} - 1))")
-        for table in (copies, self._lists):
-            table = table.withColumnsRenamed({"user_id": "_user_id", "_part": "_their_part"})
-            matches = [left == right for left, right in zip(own, other)]
-            rows = rows.join(table.hint("merge"), matches, "left").drop("_user_id", "_their_part")
+        rows = join_by_part(join_by_part(rows, copies), self._lists)
         marked = derive(rows, is_first_time_resource=flag("array_contains(_first_ids, event_id)"))
         restored = restore_events(stage_break(marked.drop("_first_ids")))
         return stage_break(restored.selectExpr(*map(identifier, columns)))
 
-    def _with_part(self, events: DataFrame) -> DataFrame:
+    def with_part(self, events: DataFrame) -> DataFrame:
+        """Add ``_part``. Events that bring it to ``join`` keep it, for ``join_by_part``."""
         # Events without an account get negative parts, which tells them from an account named ''.
         part = f"pmod(xxhash64(event_id), {self._parts}) ^ if(user_id IS NULL, -1, 0)"
         return derive(events, _part=part)
@@ -185,11 +184,19 @@ def _part_counts(pairs: DataFrame) -> str:
     return first_match(cases, "1")
 
 
-def _part_keys(user_id: str, part: str) -> list[Column]:
+def part_keys(user_id: str = "user_id", part: str = "_part") -> list[Column]:
     """Join keys that are never null. Leading with a hash lets the sort compare numbers."""
     return [F.expr(key) for key in (f"xxhash64({user_id})", f"coalesce({user_id}, '')", part)]
 
 
+def join_by_part(rows: DataFrame, table: DataFrame, condition: str = "true") -> DataFrame:
+    """Left-join on account and ``_part``. Rows that were joined so before stay where they are."""
+    table = table.withColumnsRenamed({"user_id": "_user_id", "_part": "_their_part"})
+    keys = zip(part_keys(), part_keys("_user_id", "_their_part"))
+    matches = [*(own == other for own, other in keys), F.expr(condition)]
+    return rows.join(table.hint("merge"), matches, "left").drop("_user_id", "_their_part")
+
+
 class Habits:
     """What each account's events are measured against, from stored account and role baselines.
 

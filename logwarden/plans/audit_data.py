@@ -13,7 +13,14 @@ from logwarden.operators.baselines import (
     build_role_baselines,
     with_profiles,
 )
-from logwarden.operators.detector import RULE_OUTCOMES, RankedVectors, count_vectors, score_counted
+from logwarden.operators.detector import (
+    RULE_OUTCOMES,
+    RankedVectors,
+    count_account_vectors,
+    count_vectors,
+    rate_by_account,
+    score_counted,
+)
 from logwarden.operators.evaluation import LABEL_INPUTS, with_label
 from logwarden.operators.features import (
     FEATURES,
@@ -184,7 +191,21 @@ class AuditData:
         """Events rated by the full detector, with all columns. The detector is saved."""
         if self._has_stored_run:
             return self.stored_run()
-        return self._ranked_vectors(store, settings).rate(self.features)
+        if not set(settings.features) <= set(FEATURES):
+            # Other inputs can give an account any number of vectors.
+            return self._ranked_vectors(store, settings).rate(self.features)
+
+        def trained() -> IsolationForest:
+            forest = self.train_forest(store, settings)
+            forest.save_settings(store)
+            return forest
+
+        self._prepare_training()
+        features = self.add_features(self.firsts.with_part(self.log))
+        forest, vectors = together(
+            self.spark, trained, lambda: materialise(count_account_vectors(features))
+        )
+        return rate_by_account(features, vectors, forest, store)
 
     def scored_contenders(self, count: int, *columns: str) -> DataFrame:
         """As ``scored_by_forest``, but only sure to hold the ``count`` riskiest events.

@@ -72,6 +72,18 @@ def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, when: C
     monkeypatch.setattr(owner, name, failing)
 
 
+def record_calls(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> list[tuple]:
+    """A list that receives the positional arguments of each call of a function."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*arguments):
+        calls.append(arguments)
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 def written_files(folder: Path) -> dict[str, list[Path]]:
     """The data files of each table. Spark names them anew in every write."""
     return {table.name: sorted(table.rglob("part-*")) for table in folder.iterdir()}
@@ -90,6 +102,15 @@ def shuffled_columns(result: DataFrame) -> list[set[str]]:
     return shuffles
 
 
+def steps_above_first_scan(result: DataFrame) -> list[str]:
+    """The steps that the rows of the plan's leftmost table pass through."""
+    node, steps = result._jdf.queryExecution().executedPlan().initialPlan(), []
+    while node.children().size():
+        steps.append(node.nodeName())
+        node = node.children().head()
+    return steps
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)

@@ -12,6 +12,7 @@ from logwarden.schemas import INPUT_TABLES, LOG_FIELDS
 
 MONDAY = datetime(2026, 3, 2, 10, 0)
 LOG_HEADER = ",".join(LOG_FIELDS)
+MIXED_EVENTS = 300
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -209,3 +210,27 @@ def at(minutes: int, **changes) -> dict:
 
 def minutes(moment: datetime) -> int:
     return (moment - MONDAY) // timedelta(minutes=1)
+
+
+def mixed_inputs(folder: Path) -> str:
+    """``MIXED_EVENTS`` varied events of a busy, a quiet, a nameless and an absent account."""
+    chance = random.Random(7)
+    choices = {
+        "timestamp": [None, *(MONDAY + timedelta(hours=hours) for hours in range(9))],
+        "user_id": ["u1", "u1", "u1", "u2", "", None],
+        "action": ["login", "export_data", "admin_operation", "Other", None],
+        "resource": ["Wiki", "Vault", "Ledger", None],
+        "resource_sensitivity": ["low", "high", "restricted", None],
+        "status": ["success", "success", "failure"],
+        "time_classification": ["business_hours", "night", "weekend", None],
+    }
+    log = [
+        event(n, **{name: chance.choice(values) for name, values in choices.items()})
+        for n in range(MIXED_EVENTS)
+    ]
+    return write_inputs(
+        folder,
+        access_log=log,
+        user_profiles=[profile("u1"), profile("", privilege_level="admin")],
+        dept_resources=[{"department": "Legal", "resource": "Wiki"}],
+    )
