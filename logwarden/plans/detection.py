@@ -116,7 +116,7 @@ def apply_saved_detector(
 
     model = PipelineModel.read().session(spark).load(path)
     assembler, judge, _ = model.stages
-    events = data.feed.limit(0) if judge.forest.score_offset is None else data.feed
+    events = materialise(data.feed.limit(0) if judge.forest.score_offset is None else data.feed)
     frozen = FrozenHistory(data, Store(spark, history or store.path("history")))
     scaled = vector_to_array(F.col("scaled_features"))
     features = (scaled[place].alias(name) for place, name in enumerate(assembler.getInputCols()))
@@ -144,7 +144,7 @@ def merged_score_ranks(
     summaries.add(scored)
 
     figures = ("anomaly_score", "percentile", "boost", "is_routine", "risk_score", "severity")
-    return frozen.forest_scorer(store.folder)(data.feed).select(
+    return frozen.forest_scorer(store.folder)(materialise(data.feed)).select(
         "message_id", "record_no", *named(history_events=f"{summaries.events()}L"), *figures
     )
 
