@@ -12,11 +12,20 @@ from logwarden.operators import alerts, evaluation, policy, risk_reports
 from logwarden.operators.alerts import ALERT_DETAILS, AlertFilter
 from logwarden.operators.features import FEATURE_CONTEXT
 from logwarden.operators.narratives import NARRATIVE_INPUTS
-from logwarden.operators.policy import POLICY_INPUTS
+from logwarden.operators.policy import HELD_EXPORT, POLICY_INPUTS
+from logwarden.operators.risk import ALERT_THRESHOLD
 from logwarden.plans.audit_data import AuditData
 from logwarden.plans.detection import score_events
 from logwarden.sources.inputs import Inputs, Source, as_inputs
-from logwarden.sources.store import Store, materialise
+from logwarden.sources.store import Store, materialise, together
+
+_INCIDENTS = 20
+
+# All that the counting panels read of an event.
+_COUNTED = (
+    *("user_id", "department", "year_month", "is_export", "y_true_pseudo"),
+    *("risk_score", "severity", "is_anomaly", "dlp_policy_rule", "dlp_action"),
+)
 
 
 def dashboard_refresh(
@@ -25,17 +34,29 @@ def dashboard_refresh(
     output: str | None = None,
     filters: AlertFilter = AlertFilter(),
 ) -> DataFrame:
-    """Rebuild every dashboard table from the raw inputs and return the headline figures."""
+    """Rebuild every dashboard table from the raw inputs and return the headline figures.
+
+    Every event is counted from a few columns. Only those that a list can show are stored in full.
+    """
     shown = ("source_ip", "year_month", *FEATURE_CONTEXT, *NARRATIVE_INPUTS, *POLICY_INPUTS)
     scored = AuditData(spark, source).scored_by_forest(*shown)
-    events = materialise(evaluation.with_label(policy.with_decision(scored)))
+    events = evaluation.with_label(policy.with_decision(scored))
+    risky = f"risk_score >= {ALERT_THRESHOLD}"
+    on_a_list = f"{risky} OR is_anomaly = 1 OR ({filters.condition}) OR ({HELD_EXPORT})"
+    counted, listed = together(
+        spark,
+        lambda: materialise(events.select(*_COUNTED)),
+        lambda: materialise(events.where(on_a_list)),
+    )
+    # In a quiet log, the incidents reach below the alert threshold.
+    contenders = listed if listed.where(risky).count() >= _INCIDENTS else events
     lists = {
-        "filtered_alerts": lambda: alerts.rank_alerts(events, filters),
-        "review_queues": lambda: policy.review_queues(events),
-        "incidents": lambda: alerts.incidents(events),
-        "investigation_records": lambda: alerts.case_files(events, filters),
+        "filtered_alerts": lambda: alerts.rank_alerts(listed, filters),
+        "review_queues": lambda: policy.review_queues(listed),
+        "incidents": lambda: alerts.incidents(contenders, _INCIDENTS),
+        "investigation_records": lambda: alerts.case_files(listed, filters),
     }
-    return Store(spark, output).write_all(lists | _panels(events))["headline_figures"]
+    return Store(spark, output).write_all(lists | _panels(counted, listed))["headline_figures"]
 
 
 def reports_from_stored_run(
@@ -55,7 +76,7 @@ def reports_from_stored_run(
         source = Inputs(scored_events=run.path("scored_events"))
     needed = ("user_id", "year_month", "y_true_pseudo", *ALERT_DETAILS, *POLICY_INPUTS)
     events = policy.with_decision(AuditData(spark, source).stored_run(*needed))
-    tables = {"work_lists": lambda: policy.work_lists(events, filters)} | _panels(events)
+    tables = {"work_lists": lambda: policy.work_lists(events, filters)} | _panels(events, events)
     return Store(spark, output).write_all(tables)["work_lists"].drop("dlp_justification")
 
 
@@ -96,11 +117,14 @@ def user_risk_ranking(spark: SparkSession, source: Source) -> DataFrame:
     return risk_reports.rank_accounts(policy.with_decision(scored))
 
 
-def _panels(events: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The tables that no filter changes, from scored, decided and labelled events."""
+def _panels(events: DataFrame, listed: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The tables that no filter changes, from scored, decided and labelled events.
+
+    ``listed`` holds at least the flagged ones, with their details.
+    """
     return {
         "department_risk": lambda: risk_reports.rank_departments(events),
-        "flagged_timeline": lambda: alerts.flagged_events(events),
+        "flagged_timeline": lambda: alerts.flagged_events(listed),
         "headline_figures": lambda: risk_reports.headline_figures(events),
         "severity_distribution": lambda: risk_reports.count_by_severity(events),
         "monthly_risk": lambda: risk_reports.risk_by_month(events),
