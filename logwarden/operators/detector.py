@@ -16,8 +16,8 @@ from logwarden.operators.features import (
     DEVIATIONS,
     EVENT_FEATURES,
     FEATURES,
+    as_digits,
     join_by_part,
-    part_keys,
 )
 from logwarden.operators.forest import IsolationForest
 from logwarden.operators.percentiles import ScoreDistribution
@@ -32,8 +32,7 @@ RULE_OUTCOMES = ("boost", "is_routine")
 _MOST_EVENT_KINDS = 4**3 * 2**3
 
 # Within an account the deviations follow from the other features, each of which is one digit.
-_DIGITS = [name for name in FEATURES if name not in DEVIATIONS]
-_VECTOR_CODE = " + ".join(f"{name} * {10**place}L" for place, name in enumerate(_DIGITS))
+_VECTOR_CODE = as_digits([name for name in FEATURES if name not in DEVIATIONS])
 
 
 def count_vectors(features: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -62,16 +61,10 @@ def detect(features: DataFrame, forest: IsolationForest, store: Store) -> DataFr
     return RankedVectors(score_vectors(features, forest), store, forest).rate(features)
 
 
-def count_account_vectors(features: DataFrame) -> DataFrame:
-    """``count_vectors`` for each account and ``_part``, where the feature join left the events."""
-    counted = count_vectors(features, (*part_keys(), "user_id", *FEATURES))
-    return counted.select("user_id", "_part", *FEATURES, "load")
-
-
 def rate_by_account(
     features: DataFrame, vectors: DataFrame, forest: IsolationForest, store: Store
 ) -> DataFrame:
-    """As ``detect``, for features with their ``_part`` and their ``count_account_vectors``.
+    """As ``detect``, for features with their ``_part`` and their ``account_vectors``.
 
     The vectors are scored and ranked, then sent to their account. However many there are, no event
     passes through Python or is moved again.

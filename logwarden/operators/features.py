@@ -96,6 +96,10 @@ ACCESS_PAIR = "struct(user_id, resource)"
 
 _AFTER_ALL_TIMES = 5 * 10**18
 
+# All that tells the feature vectors of one account apart. Each is a single digit.
+_OWN_DIGITS = (*EVENT_FEATURES, "_is_admin_operation")
+_KIND_DIGITS = ("is_first_time_resource", "cross_dept_access", *_OWN_DIGITS)
+
 
 class ExpectedSystems:
     """Tells whether an access leaves the systems that the account's department should use.
@@ -149,18 +153,27 @@ class FirstAccesses:
         """
         added = [name for name in accounts.columns if name != "user_id"]
         columns = dict.fromkeys([*events.columns, *added, "is_first_time_resource"])
-        rows = self.with_part(compact_events(stage_break(events).drop(*added)))
+        rows = compact_events(stage_break(events).drop(*added))
+        restored = restore_events(stage_break(self.mark(rows, accounts)))
+        return stage_break(restored.selectExpr(*map(identifier, columns)))
+
+    def mark(self, events: DataFrame, accounts: DataFrame, method: str = "merge") -> DataFrame:
+        """As ``join``, for rows that are compact already. They keep their ``_part``."""
+        rows = self.with_part(events)
         spark, tasks = events.sparkSession, self.events // EVENTS_PER_TASK
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Spark would merge partitions by their compressed size, into sorts that can spill.
         if tasks > min(partitions, spark.sparkContext.defaultParallelism):
             rows = rows.repartition(max(tasks, partitions), *part_keys())
 
-        copies = derive(accounts, _part=f"explode(sequence(0L, {self._parts} - 1))")
-        rows = join_by_part(join_by_part(rows, copies), self._lists)
+        for table in (self.for_each_part(accounts), self._lists):
+            rows = join_by_part(rows, table, method=method)
         marked = derive(rows, is_first_time_resource=flag("array_contains(_first_ids, event_id)"))
-        restored = restore_events(stage_break(marked.drop("_first_ids")))
-        return stage_break(restored.selectExpr(*map(identifier, columns)))
+        return marked.drop("_first_ids")
+
+    def for_each_part(self, accounts: DataFrame) -> DataFrame:
+        """Repeat each account's row for every ``_part`` of its events."""
+        return derive(accounts, _part=f"explode(sequence(0L, {self._parts} - 1))")
 
     def with_part(self, events: DataFrame) -> DataFrame:
         """Add ``_part``. Events that bring it to ``join`` keep it, for ``join_by_part``."""
@@ -189,12 +202,14 @@ def part_keys(user_id: str = "user_id", part: str = "_part") -> list[Column]:
     return [F.expr(key) for key in (f"xxhash64({user_id})", f"coalesce({user_id}, '')", part)]
 
 
-def join_by_part(rows: DataFrame, table: DataFrame, condition: str = "true") -> DataFrame:
+def join_by_part(
+    rows: DataFrame, table: DataFrame, condition: str = "true", method: str = "merge"
+) -> DataFrame:
     """Left-join on account and ``_part``. Rows that were joined so before stay where they are."""
     table = table.withColumnsRenamed({"user_id": "_user_id", "_part": "_their_part"})
     keys = zip(part_keys(), part_keys("_user_id", "_their_part"))
     matches = [*(own == other for own, other in keys), F.expr(condition)]
-    return rows.join(table.hint("merge"), matches, "left").drop("_user_id", "_their_part")
+    return rows.join(table.hint(method), matches, "left").drop("_user_id", "_their_part")
 
 
 class Habits:
@@ -224,6 +239,26 @@ class Habits:
         """As ``compare``, for events of the log, and set ``is_first_time_resource``."""
         return with_deviations(firsts.join(events, self._table))
 
+    def compare_kinds(
+        self, log: DataFrame, firsts: FirstAccesses, systems: ExpectedSystems
+    ) -> DataFrame:
+        """As ``compare_logged``, with one row and its ``load`` for like events of a ``_part``.
+
+        An event travels as one number beside its keys, and is counted without being sorted. A task
+        holds only the accounts and first accesses of its own, bounded share of the events.
+        """
+        own = derive(stage_break(log), _is_admin_operation=flag("action = 'admin_operation'"))
+        own = own.select("event_id", "user_id", "resource", *named(_own=as_digits(_OWN_DIGITS)))
+        marked = firsts.mark(own, self._table.select("user_id", "department"), "shuffle_hash")
+        kind = named(_kind=as_digits(("is_first_time_resource", "cross_dept_access", "_own")))
+        groups = systems.flag_cross_department(marked).groupBy(*part_keys(), "user_id", *kind)
+        kinds = groups.agg(*named(load="count(*)")).select("user_id", "_part", "_kind", "load")
+
+        joined = join_by_part(kinds, firsts.for_each_part(self._table))
+        digits = {name: f"int(_kind DIV {10**n} % 10)" for n, name in enumerate(_KIND_DIGITS)}
+        action = "if(_is_admin_operation = 1, 'admin_operation', NULL)"
+        return with_deviations(derive(derive(joined, **digits), action=action))
+
     def join_each(self, kinds: DataFrame, applies: str) -> DataFrame:
         """Add the account's columns, once for each set of baselines that has it and ``applies``.
 
@@ -234,19 +269,32 @@ class Habits:
 
 def with_features(events: DataFrame, habits: Habits, systems: ExpectedSystems) -> DataFrame:
     """Complete the features of standardised events that carry ``is_first_time_resource``."""
-    return _with_flags(habits.compare(events), systems)
+    return _with_flags(systems.flag_cross_department(habits.compare(events)))
 
 
 def log_features(
     events: DataFrame, firsts: FirstAccesses, habits: Habits, systems: ExpectedSystems
 ) -> DataFrame:
     """The features of some or all events of a log, given the log's first accesses."""
-    return _with_flags(habits.compare_logged(events, firsts), systems)
+    return _with_flags(systems.flag_cross_department(habits.compare_logged(events, firsts)))
+
+
+def account_vectors(
+    log: DataFrame, firsts: FirstAccesses, habits: Habits, systems: ExpectedSystems
+) -> DataFrame:
+    """The distinct ``log_features`` of each account and ``_part``, each with its ``load``."""
+    features = _with_flags(habits.compare_kinds(log, firsts, systems))
+    return features.select("user_id", "_part", *FEATURES, "load")
+
+
+def as_digits(columns: Sequence[str]) -> str:
+    """SQL for the number whose decimal digits are the columns, lowest first."""
+    return " + ".join(f"{name} * {10**place}L" for place, name in enumerate(columns))
 
 
-def _with_flags(compared: DataFrame, systems: ExpectedSystems) -> DataFrame:
+def _with_flags(compared: DataFrame) -> DataFrame:
     features = derive(
-        systems.flag_cross_department(compared),
+        compared,
         priv_mismatch=flag(privilege_mismatch("privilege_level")),
         admin_op_by_nonadmin=flag(admin_operation_by_nonadmin("privilege_level")),
         stale_account_active=flag("stale_account = 1"),

@@ -16,7 +16,6 @@ from logwarden.operators.baselines import (
 from logwarden.operators.detector import (
     RULE_OUTCOMES,
     RankedVectors,
-    count_account_vectors,
     count_vectors,
     rate_by_account,
     score_counted,
@@ -28,6 +27,7 @@ from logwarden.operators.features import (
     ExpectedSystems,
     FirstAccesses,
     Habits,
+    account_vectors,
     log_features,
 )
 from logwarden.operators.forest import ForestSettings, IsolationForest
@@ -173,6 +173,12 @@ class AuditData:
         """The log with its features and what they were measured against. Not stored."""
         return self.add_features(self.log)
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """Each account's distinct feature vectors with their ``load`` of events. Not stored."""
+        self.validate()
+        return account_vectors(self.log, *self.side_by_side("firsts", "habits", "systems"))
+
     def add_features(self, events: DataFrame) -> DataFrame:
         """Derive the features of some or all events of the log."""
         self.validate()
@@ -202,9 +208,7 @@ class AuditData:
 
         self._prepare_training()
         features = self.add_features(self.firsts.with_part(self.log))
-        forest, vectors = together(
-            self.spark, trained, lambda: materialise(count_account_vectors(features))
-        )
+        forest, vectors = together(self.spark, trained, lambda: materialise(self.vectors))
         return rate_by_account(features, vectors, forest, store)
 
     def scored_contenders(self, count: int, *columns: str) -> DataFrame:
