@@ -73,18 +73,20 @@ def rank_features(scored: DataFrame) -> DataFrame:
     return derive(derive(importances, importance_rank=rank), in_top_five="importance_rank <= 5")
 
 
-def compare_distributions(history: DataFrame, live: DataFrame) -> DataFrame:
+def compare_distributions(history: DataFrame, live: DataFrame, load: str = "1") -> DataFrame:
     """Each feature's mean on both sides, and the exact Kolmogorov-Smirnov distance between them.
 
     Both sides are reduced to counts of their few distinct values, so the windows stay small.
+    ``load`` is SQL for the number of events that a row of the history stands for.
     """
-    sides = {"history": history, "live": live}
+    sides = {"history": derive(history, load=load), "live": derive(live, load="1")}
     values = (
-        derive(as_long_rows(rows, FEATURES, "feature"), side=literal(side))
+        derive(as_long_rows(rows, FEATURES, "feature", "load"), side=literal(side))
         for side, rows in sides.items()
     )
     counts = DataFrame.unionByName(*values).groupBy("feature", "value")
-    counts = counts.agg(*named(**{side: f"count_if(side = {literal(side)})" for side in sides}))
+    events = {side: f"sum(if(side = {literal(side)}, load, 0))" for side in sides}
+    counts = counts.agg(*named(**events))
 
     def share_so_far(side: str) -> str:
         total = f"sum({side}) OVER (PARTITION BY feature"

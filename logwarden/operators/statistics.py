@@ -16,10 +16,10 @@ from logwarden.sources.store import materialise
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 
-def as_long_rows(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+def as_long_rows(rows: DataFrame, columns: Sequence[str], name: str, *kept: str) -> DataFrame:
     """One row per row and column: the column's name in ``name`` and its ``value`` as a double."""
     cells = (struct(**{name: literal(column)}, value=f"double({column})") for column in columns)
-    return rows.selectExpr(inline(cells))
+    return rows.selectExpr(inline(cells), *kept)
 
 
 def value_counts(rows: DataFrame, by: str) -> DataFrame:

@@ -113,7 +113,7 @@ def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far each feature of the feed has moved from the log, as a cue to retrain."""
     data = AuditData(spark, source)
     live = FrozenHistory(data, Store(spark)).features(materialise(data.feed))
-    return feature_reports.compare_distributions(data.features, live)
+    return feature_reports.compare_distributions(data.vectors, live, "load")
 
 
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
