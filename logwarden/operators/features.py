@@ -123,6 +123,13 @@ class ExpectedSystems:
         crossing = f"{own} IS NOT NULL AND array_contains({own}, resource) IS NOT TRUE"
         return derive(rows, cross_dept_access=flag(crossing))
 
+    def blank_unlisted(self, rows: DataFrame) -> DataFrame:
+        """Make a ``resource`` null if it is known that no department expects it. Its flag stays."""
+        if len(self._listed) > MAX_INLINED_PAIRS:
+            return rows
+        listed = literals(sorted({resource for _, resource in self._listed}) or [None])
+        return derive(rows, resource=f"if(resource IN ({listed}), resource, NULL)")
+
     def _flag_by_join(self, rows: DataFrame) -> DataFrame:
         for marker, keys in (("_listed", ["department"]), ("_expected", self._pairs.columns)):
             marked = derive(self._pairs.select(*keys).distinct(), **{marker: "true"})
@@ -248,6 +255,7 @@ class Habits:
         holds only the accounts and first accesses of its own, bounded share of the events.
         """
         own = derive(stage_break(log), _is_admin_operation=flag("action = 'admin_operation'"))
+        own = systems.blank_unlisted(own)
         own = own.select("event_id", "user_id", "resource", *named(_own=as_digits(_OWN_DIGITS)))
         marked = firsts.mark(own, self._table.select("user_id", "department"), "shuffle_hash")
         kind = named(_kind=as_digits(("is_first_time_resource", "cross_dept_access", "_own")))

@@ -152,13 +152,16 @@ class AuditData:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The habits and profile of every account in the log, stored."""
-        return materialise(with_profiles(account_habits(self.log), self.profiles))
+        """The ``SCORING_BASELINE`` of every account in the log, stored.
+
+        Each task sends totals for every account that it meets, so no unused one is computed.
+        """
+        baselines = with_profiles(account_habits(self.log), self.profiles)
+        return materialise(baselines.select(*SCORING_BASELINE))
 
     @cached_property
     def habits(self) -> Habits:
-        accounts = self.accounts.select(*SCORING_BASELINE)
-        return Habits(accounts, build_role_baselines(accounts))
+        return Habits(self.accounts, build_role_baselines(self.accounts))
 
     @cached_property
     def systems(self) -> ExpectedSystems:
