@@ -96,6 +96,12 @@ ACCESS_PAIR = "struct(user_id, resource)"
 
 _AFTER_ALL_TIMES = 5 * 10**18
 
+# From what an account's events share to what each has of its own.
+_SHARED_FIRST = (
+    *("_part", "user_id", "username", "source_ip"),
+    *("resource", "_labels", "_own", "timestamp", "event_id"),
+)
+
 # All that tells the feature vectors of one account apart. Each is a single digit.
 _OWN_DIGITS = (*EVENT_FEATURES, "_is_admin_operation")
 _KIND_DIGITS = ("is_first_time_resource", "cross_dept_access", *_OWN_DIGITS)
@@ -166,7 +172,7 @@ class FirstAccesses:
 
     def mark(self, events: DataFrame, accounts: DataFrame, method: str = "merge") -> DataFrame:
         """As ``join``, for rows that are compact already. They keep their ``_part``."""
-        rows = self.with_part(events)
+        rows = _shared_columns_first(self.with_part(events))
         spark, tasks = events.sparkSession, self.events // EVENTS_PER_TASK
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Spark would merge partitions by their compressed size, into sorts that can spill.
@@ -189,6 +195,13 @@ class FirstAccesses:
         return derive(events, _part=part)
 
 
+def _shared_columns_first(events: DataFrame) -> DataFrame:
+    """Put values that repeat together side by side, where a shuffle compresses them as one."""
+    places = {name: place for place, name in enumerate(_SHARED_FIRST)}
+    ordered = sorted(events.columns, key=lambda name: places.get(name, -1))
+    return events.selectExpr(*map(identifier, ordered))
+
+
 def _part_counts(pairs: DataFrame) -> str:
     """SQL for the number of parts of an account, a power of two.
 
