@@ -78,6 +78,7 @@ _TOTALS = {
     "first_seen": ("min", "timestamp"),
     "last_seen": ("max", "timestamp"),
 }
+EVENT_TOTALS = {name: f"{combine}({value})" for name, (combine, value) in _TOTALS.items()}
 
 
 def account_habits(log: DataFrame) -> DataFrame:
@@ -90,8 +91,7 @@ def account_habits(log: DataFrame) -> DataFrame:
 
 def event_totals(log: DataFrame, *keys: str) -> DataFrame:
     """Additive totals of the events that have an account, for each value of the keys."""
-    totals = {name: f"{combine}({value})" for name, (combine, value) in _TOTALS.items()}
-    return log.where("user_id IS NOT NULL").groupBy(*keys).agg(*named(**totals))
+    return log.where("user_id IS NOT NULL").groupBy(*keys).agg(*named(**EVENT_TOTALS))
 
 
 def habits_from_totals(totals: DataFrame, *keys: str) -> DataFrame:
@@ -124,9 +124,15 @@ def with_profiles(habits: DataFrame, profiles: DataFrame) -> DataFrame:
     return habits.join(profiles.select("user_id", *PROFILE_CONTEXT), "user_id", "left")
 
 
-def build_user_baselines(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The full baseline of every account in the log."""
-    return with_profiles(habits_with_resources(resource_totals(log)), profiles)
+def build_user_baselines(
+    log: DataFrame, profiles: DataFrame, pairs: DataFrame | None = None
+) -> DataFrame:
+    """The full baseline of every account in the log.
+
+    ``pairs`` saves grouping the log, if its ``EVENT_TOTALS`` by account and resource are at hand.
+    """
+    totals = resource_totals(log) if pairs is None else pairs.where("user_id IS NOT NULL")
+    return with_profiles(habits_with_resources(totals), profiles)
 
 
 def build_role_baselines(user_baselines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

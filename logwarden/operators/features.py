@@ -151,8 +151,8 @@ class FirstAccesses:
     no list grows with it. Events without an account are split likewise.
     """
 
-    def __init__(self, log: DataFrame):
-        self.pairs = materialise(first_accesses(log))
+    def __init__(self, log: DataFrame, **totals: str):
+        self.pairs = materialise(first_accesses(log, **totals))
         self._parts = _part_counts(self.pairs)
         lists = self.with_part(self.pairs).groupBy("user_id", "_part")
         self._lists = materialise(lists.agg(*named(_first_ids="collect_list(event_id)")))
@@ -364,17 +364,17 @@ def all_accounts(user_baselines: DataFrame, profiles: DataFrame) -> DataFrame:
     return habits.join(profiles.select("user_id", *PROFILE_CONTEXT), "user_id", "full")
 
 
-def first_accesses(log: DataFrame) -> DataFrame:
+def first_accesses(log: DataFrame, **totals: str) -> DataFrame:
     """Each account and resource with its ``load`` of events and the ``event_id`` of the earliest.
 
     The order is by time, untimed last, then by id. Both are packed into one decimal, whose minimum
     is a hash aggregation that combines on the map side, where a window or the minimum of a struct
-    would sort the whole log.
+    would sort the whole log. ``totals`` are further SQL aggregates for the same pass.
     """
     micros = f"cast(coalesce({epoch_micros('timestamp')}, {_AFTER_ALL_TIMES}) AS decimal(19, 0))"
     packed = f"{micros} * {2**64} + event_id"
     earliest = log.groupBy("user_id", "resource").agg(
-        *named(packed=f"min({packed})", load="count(*)")
+        *named(packed=f"min({packed})", load="count(*)", **totals)
     )
     event_id = f"bigint(pmod(packed + {2**63}, {2**64}) - {2**63})"
     return derive(earliest, event_id=event_id).drop("packed")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import history
 from logwarden.operators.baselines import (
+    EVENT_TOTALS,
     HABIT_COLUMNS,
     PROFILE_CONTEXT,
     IncrementalBaselines,
@@ -16,7 +17,13 @@ from logwarden.operators.baselines import (
     resource_totals,
     with_profiles,
 )
-from logwarden.operators.features import FEATURE_CONTEXT, FEATURES, Habits, log_features
+from logwarden.operators.features import (
+    FEATURE_CONTEXT,
+    FEATURES,
+    FirstAccesses,
+    Habits,
+    log_features,
+)
 from logwarden.operators.ordering import arrival_batches
 from logwarden.operators.profiles import DEFAULT_AS_OF
 from logwarden.operators.scaling import apply_scaling, fit_scaling
@@ -69,13 +76,15 @@ def event_features(
     """Derive the fifteen features; ``features`` also holds log, baseline and profile columns."""
     data = AuditData(spark, source, as_of)
 
-    def full_habits() -> Habits:
-        accounts = materialise(build_user_baselines(data.log, data.profiles).drop("resource_set"))
-        return Habits(accounts, build_role_baselines(accounts))
+    def history() -> tuple[FirstAccesses, Habits]:
+        firsts = FirstAccesses(data.log, **EVENT_TOTALS)
+        baselines = build_user_baselines(data.log, data.profiles, firsts.pairs)
+        accounts = materialise(baselines.drop("resource_set"))
+        return firsts, Habits(accounts, build_role_baselines(accounts))
 
     data.validate()
-    lookups = together(spark, lambda: data.firsts, full_habits, lambda: data.systems)
-    features = log_features(data.log, *lookups)
+    (firsts, habits), systems = together(spark, history, lambda: data.systems)
+    features = log_features(data.log, firsts, habits, systems)
     stored = Store(spark, output).write("features", features)
     return stored.select("event_id", *FEATURE_CONTEXT, *FEATURES)
 
