@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from logwarden.functions.sql import (
     stage_break,
 )
 from logwarden.operators.baselines import PROFILE_CONTEXT, ROLE_HABITS, SCORING_BASELINE
-from logwarden.operators.skew import Lookup, fits_broadcast, key_hash
+from logwarden.operators.skew import KeyFilter, Lookup, fits_broadcast, key_hash
 from logwarden.operators.standardise import compact_events, restore_events
 from logwarden.session import hot_group_rows
 from logwarden.sources.store import materialise
@@ -157,6 +158,14 @@ class FirstAccesses:
         lists = self.with_part(self.pairs).groupBy("user_id", "_part")
         self._lists = materialise(lists.agg(*named(_first_ids="collect_list(event_id)")))
         self.events = self.pairs.selectExpr("coalesce(sum(load), 0)").collect()[0][0]
+        self._needed: KeyFilter | None = None
+
+    def narrowed_to(self, events: DataFrame) -> "FirstAccesses":
+        """For joining just these few events of a large log: other accounts are not shuffled."""
+        narrowed = copy(self)
+        if self.events > EVENTS_PER_TASK:
+            narrowed._needed = KeyFilter(events, ["user_id"])
+        return narrowed
 
     def join(self, events: DataFrame, accounts: DataFrame) -> DataFrame:
         """Give events of the log their account's columns and ``is_first_time_resource``.
@@ -180,7 +189,8 @@ class FirstAccesses:
             rows = rows.repartition(max(tasks, partitions), *part_keys())
 
         for table in (self.for_each_part(accounts), self._lists):
-            rows = join_by_part(rows, table, method=method)
+            needed = self._needed.apply(table) if self._needed else table
+            rows = join_by_part(rows, needed, method=method)
         marked = derive(rows, is_first_time_resource=flag("array_contains(_first_ids, event_id)"))
         return marked.drop("_first_ids")
 

@@ -40,7 +40,7 @@ from logwarden.operators.percentiles import ScoreDistribution, score_counts
 from logwarden.operators.profiles import DEFAULT_AS_OF, standardise_profiles, updated_profiles
 from logwarden.operators.risk import RISK_COLUMNS, with_boost, with_deviation_score, with_risk
 from logwarden.operators.skew import KeyFilter
-from logwarden.operators.standardise import standardise_log
+from logwarden.operators.standardise import pack_labels, standardise_log, unpack_labels
 from logwarden.schemas import LOG_FIELDS
 from logwarden.sources.feed import distinct_messages, parse_messages
 from logwarden.sources.filesystem import Location
@@ -192,12 +192,20 @@ class AuditData:
         self.validate()
         return log_features(events, *self.side_by_side("firsts", "habits", "systems"))
 
+    def add_features_to_few(self, events: DataFrame) -> DataFrame:
+        """As ``add_features``, for events of a small share of the accounts. Reads them twice."""
+        self.validate()
+        firsts, habits, systems = self.side_by_side("firsts", "habits", "systems")
+        return log_features(events, firsts.narrowed_to(events), habits, systems)
+
     def train_forest(
         self, store: Store, settings: ForestSettings = ForestSettings()
     ) -> IsolationForest:
         """Train on the log's features, writing the nodes to ``store``."""
         totals = {0: self._prepare_training()}
-        return IsolationForest.train(self.log, store, settings, self.add_features, totals=totals)
+        return IsolationForest.train(
+            self.log, store, settings, self.add_features_to_few, totals=totals
+        )
 
     def vector_scores(self, forest: IsolationForest) -> DataFrame:
         """The ``anomaly_score`` of all events of the log, each row with its ``load`` of them."""
@@ -246,7 +254,9 @@ class AuditData:
             return self.stored_run(*columns)
         scores = self.stored_scores(*columns)
         counts = materialise(score_counts(scores, "anomaly_score"))
-        return with_risk(ScoreDistribution(counts, "anomaly_score").rank(scores))
+        # If the scores outgrow a broadcast, events with a rare one are shuffled to be ranked.
+        ranked = unpack_labels(ScoreDistribution(counts, "anomaly_score").rank(pack_labels(scores)))
+        return with_risk(ranked)
 
     def stored_run(self, *columns: str) -> DataFrame:
         """The source's ``scored_events``, which must have the scores and the named columns."""
@@ -323,7 +333,7 @@ class AuditData:
         distribution = ScoreDistribution(counts, "raw_score")
         best = contenders(filters.apply(with_risk(distribution.rank(kinds))), count)
         events = KeyFilter(best, keys).apply(stage_break(self.log))
-        return self.add_features(events), distribution
+        return self.add_features_to_few(events), distribution
 
     def _ranked_vectors(self, store: Store, settings: ForestSettings, *extra: str) -> RankedVectors:
         """Train and save a forest, count the log's vectors meanwhile, then score and rank them."""
